@@ -1,10 +1,11 @@
 """File access on the storage that Spark reads, for the few files Spark cannot write itself."""
 
+import atexit
 import re
 import shutil
 import uuid
 from collections.abc import Iterable, Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 
 from pyarrow import NativeFile, fs
 from pyspark.sql import SparkSession
@@ -32,10 +33,19 @@ def exists(uri: str) -> bool:
     return filesystem.get_file_info(path).type != fs.FileType.NotFound
 
 
-def make_folder(uri: str) -> None:
+def temporary_folder(parent: str, prefix: str) -> str:
+    """Make a uniquely named folder, which is removed again when this process ends."""
+    uri = f"{parent}/{prefix}{uuid.uuid4().hex}"
     filesystem, path = resolve(uri)
     filesystem.create_dir(path)
 
+    @atexit.register
+    def remove() -> None:
+        with suppress(OSError):
+            filesystem.delete_dir(path)
+
+    return uri
+
 
 def open_file(uri: str) -> NativeFile:
     filesystem, path = resolve(uri)

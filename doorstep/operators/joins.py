@@ -90,9 +90,11 @@ class Blocks:
     def _deal(self, frame: DataFrame, cut_by: str, repeat_by: str) -> DataFrame:
         place = {cut_by: F.pmod(F.xxhash64(*frame.columns), cut_by) + 1, repeat_by: F.col("_turn")}
         block = F.pmod(F.xxhash64(self._key, place["_slices"], place["_copies"]), self._count)
+        # Fresh aliases keep the two sides apart when both derive from the same frame.
+        columns = (F.col(name).alias(name) for name in frame.columns)
         return (
             attach(frame, self._large, [self._key])
             .fillna(1, ["_slices", "_copies"])
             .withColumn("_turn", F.explode(F.sequence(F.lit(1), repeat_by)))
-            .select(*frame.columns, "_copies", block.alias("_block"))
+            .select(*columns, "_copies", block.alias("_block"))
         )

@@ -31,7 +31,7 @@ def build_session(name: str, settings: dict[str, str] | None = None) -> SparkSes
 
 
 def fresh_folder(spark: SparkSession, name: str) -> str:
-    """A path that nothing uses yet, on storage that every executor can reach."""
+    """A path that nothing uses yet, that every executor can reach, and that lasts for this run."""
     return f"{_run_folder(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
@@ -67,7 +67,7 @@ def _prepare_run_folder(context: SparkContext, configured: str | None) -> str:
     shared = files.qualify(SparkSession.active(), shared)
     if not (context.getCheckpointDir() or "").startswith(shared):
         context.setCheckpointDir(shared)
-    return f"{shared}/doorstep-{uuid.uuid4().hex[:12]}"
+    return files.temporary_folder(shared, prefix="doorstep-")
 
 
 def _single_machine_folder(context: SparkContext) -> str:
