@@ -22,6 +22,8 @@ SNAP_REACH = 1.5
 # Pairs of codes that the sea divides, whether or not the table of sea gaps lists them.
 KNOWN_SEA_GAPS = (("090006", "090035"),)
 
+_SHAPES_PER_TASK = 200
+
 
 def is_apart(gap_deg: Column) -> Column:
     return gap_deg > TOUCHING_DEG + EPSILON_DEG
@@ -86,7 +88,7 @@ def close_gaps(shapes: DataFrame, sea_gaps: DataFrame) -> tuple[DataFrame, DataF
     """
     gaps = stage(open_gaps(shapes, sea_gaps))
     geometries = shapes.select(shape_node().alias("node"), F.col("geometry").alias("value"))
-    snapped = propagate_in_order(gap_links(gaps), geometries, _snap_onto)
+    snapped = propagate_in_order(gap_links(gaps), geometries, _snap_onto, _SHAPES_PER_TASK)
     snapped = snapped.select("node.shape_id", "value")
 
     report = stage(

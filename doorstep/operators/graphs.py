@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from doorstep.batches import map_batches
-from doorstep.operators.joins import attach, stack
-from doorstep.session import stage
+from doorstep.operators.joins import stack
+from doorstep.session import stage, stage_table
 
 
 def connected_components(links: DataFrame, task_links: int = 1_000_000) -> DataFrame:
@@ -45,7 +45,9 @@ def connected_components(links: DataFrame, task_links: int = 1_000_000) -> DataF
     return solve(links, 0)
 
 
-def propagate_in_order(links: DataFrame, values: DataFrame, step: Callable) -> DataFrame:
+def propagate_in_order(
+    links: DataFrame, values: DataFrame, step: Callable, task_nodes: int = 200_000
+) -> DataFrame:
     """Give each linked node the value that updating nodes one by one, lowest first, would give.
 
     ``links`` has ``source``, ``target`` and ``weight``, with source below target; ``values`` has
@@ -61,25 +63,24 @@ def propagate_in_order(links: DataFrame, values: DataFrame, step: Callable) -> D
             )
         )
     )
-    state = stage(
+    state = stage_table(
         values.join(ends.groupBy("node").agg(F.every("final").alias("final")), "node").select(
             "node", F.to_json(F.struct("node")).alias("name"), "value", "final"
         )
     )
-    schema = state.select("name", F.col("value").alias("updated"), F.col("final").alias("done"))
-    schema = schema.schema.toNullable()
+    schema = state.selectExpr("name", "value AS updated", "final AS done").schema
     sweep = partial(_sweep, step=step, schema=to_arrow_schema(schema))
 
-    while not (waiting := state.where("NOT final")).isEmpty():
+    while count := (waiting := state.where("NOT final")).count():
         sources = state.toDF("source", "source_name", "source_value", "source_final")
         work = (
             links.join(waiting.withColumnRenamed("node", "target"), "target")
             .join(sources, "source")
-            .repartitionByRange("target")
+            .repartitionByRange(ceil(count / task_nodes), "target")
             .sortWithinPartitions("target", "source")
             .drop("target", "source")
         )
-        state = stage(
+        state = stage_table(
             state.join(map_batches(work, sweep, schema), "name", "left").select(
                 "node",
                 "name",
@@ -97,8 +98,8 @@ def fewest_hops(pairs: DataFrame, memberships: DataFrame, limit: int) -> DataFra
     run from both ends through the junctions, whose members are never paired up, and stop as soon as
     all pairs of their start are answered. A step from a node to a junction or back is half a hop.
     """
-    memberships = stage(memberships)
-    open_pairs = stage(pairs.toDF("origin", "goal"))
+    memberships = stage_table(memberships)
+    open_pairs = stage_table(pairs.toDF("origin", "goal"))
     answered = []
     earlier = frontier = None
     for hops in range(1, limit + 1):
@@ -110,9 +111,9 @@ def fewest_hops(pairs: DataFrame, memberships: DataFrame, limit: int) -> DataFra
         reached = reached.select("start", there).distinct()
         if earlier is not None:
             reached = reached.join(earlier, ["start", there], "left_anti")
-        earlier, frontier = frontier, stage(reached)
+        earlier, frontier = frontier, stage_table(reached)
 
-        met = stage(
+        met = stage_table(
             open_pairs.join(frontier.toDF("origin", "halfway"), "origin")
             .join(frontier.toDF("goal", "halfway"), ["goal", "halfway"], "left_semi")
             .select("origin", "goal", F.lit(hops).alias("hops"))

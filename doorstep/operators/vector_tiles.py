@@ -148,10 +148,12 @@ class _ValueTables:
         self.group = np.repeat(np.arange(len(groups)), groups.value_lengths().to_numpy())
         self.feature, self.key = np.nonzero(codes >= 0)
         code, owner = codes[codes >= 0] + first_codes[self.key], self.group[self.feature]
-        used, place = np.unique(owner * len(encoded) + code, return_inverse=True)
-        self.sizes = np.bincount(used // max(1, len(encoded)), minlength=len(groups))
-        self.place = place - (np.cumsum(self.sizes) - self.sizes)[owner]
-        self.values = encoded.take(used % max(1, len(encoded)))
+        # Values are listed in order of first use, so a group's bytes do not depend on its batch.
+        used = pa.array(owner * len(encoded) + code).dictionary_encode()
+        used_by, used_code = np.divmod(used.dictionary.to_numpy(), max(1, len(encoded)))
+        self.sizes = np.bincount(used_by, minlength=len(groups))
+        self.place = used.indices.to_numpy() - (np.cumsum(self.sizes) - self.sizes)[owner]
+        self.values = encoded.take(used_code)
 
 
 def _encoded_values(values: pa.Array) -> pa.Array:

@@ -127,18 +127,10 @@ def approx_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
         "name_estimate": street_key(),
         "point_estimate": point,
     }
-    estimates = (
-        F.theta_sketch_estimate(F.theta_union_agg(name, _SKETCH_BITS)).alias(name) for name in values
-    )
-    return (
-        Register(spark, data_dir)
-        .addresses()
-        .withColumns(values)
-        .groupBy("region_code")
-        .agg(
-            F.count("*").alias("address_count"),
-            *(F.theta_sketch_agg(name, _SKETCH_BITS).alias(name) for name in values),
-        )
-        .rollup("region_code")
-        .agg(*sums("address_count"), *estimates)
-    )
+    sketches = (F.theta_sketch_agg(name, _SKETCH_BITS).alias(name) for name in values)
+    rows = Register(spark, data_dir).addresses().withColumns(values)
+    regions = stage(rows.groupBy("region_code").agg(F.count("*").alias("address_count"), *sketches))
+    unions = (F.theta_union_agg(name, _SKETCH_BITS).alias(name) for name in values)
+    nation = regions.agg(*sums("address_count"), *unions)
+    estimates = {name: F.theta_sketch_estimate(name) for name in values}
+    return stack(regions, nation).withColumns(estimates)

@@ -11,7 +11,7 @@ from doorstep.functions.columns import sums
 from doorstep.functions.coordinates import is_mappable
 from doorstep.functions.text import province_of
 from doorstep.operators.cleaning import smallest_names
-from doorstep.operators.joins import attach
+from doorstep.operators.joins import attach, stack
 from doorstep.operators.ordering import top_rows
 from doorstep.operators.validation import is_flagged, quality_counts
 from doorstep.schema import CODE
@@ -50,21 +50,22 @@ def municipality_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report coordinate coverage and flagged addresses by province, region and nation."""
-    level = F.lit(["province", "region", None, "nation"])[F.grouping_id().cast("int")]
-    totals = (
-        Register(spark, data_dir)
-        .measured("region_code")
-        .groupBy("region_code", CODE)
-        .agg(*quality_counts())
-        .withColumn("province", province_of(F.col(CODE)))
-        .rollup("region_code", "province")
-        .agg(
-            level.alias("area_level"),
+    measured = Register(spark, data_dir).measured("region_code")
+    by_code = stage(measured.groupBy("region_code", CODE).agg(*quality_counts()))
+    by_code = by_code.withColumn("province", province_of(F.col(CODE)))
+
+    def totals(level: str, *keys: str) -> DataFrame:
+        counts = by_code.groupBy(*keys).agg(
             *sums("address_count", "located_count", "flagged_count"),
             F.count_distinct(CODE).alias("municipality_count"),
         )
+        return counts.select(F.lit(level).alias("area_level"), "*")
+
+    return stack(
+        totals("province", "region_code", "province"),
+        totals("region", "region_code"),
+        totals("nation"),
     )
-    return totals.select("area_level", *totals.drop("area_level").columns)
 
 
 def worst_addresses(spark: SparkSession, data_dir: str, *, per_code: int = 10) -> DataFrame:

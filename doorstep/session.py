@@ -46,6 +46,17 @@ def stage(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def stage_table(frame: DataFrame) -> DataFrame:
+    """Like :func:`stage`, for loops that join a frame with itself.
+
+    A checkpoint keeps the optimiser's size estimate, which such a loop raises to ever higher powers
+    until planning takes longer than the work. A written table has its true size.
+    """
+    path = fresh_folder(frame.sparkSession, "stage")
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
 def task_count(spark: SparkSession) -> int:
     """How many partitions to use for work that is heavy although its input is small."""
     shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))

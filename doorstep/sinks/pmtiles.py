@@ -35,9 +35,7 @@ _MAX_LEAVES = 800
 LEAF_TILES = 4_096
 
 
-def write_pmtiles(
-    tiles: DataFrame, path: str, metadata: dict, bounds: Box, leaf_tiles: int = LEAF_TILES
-) -> DataFrame:
+def write_pmtiles(tiles: DataFrame, path: str, metadata: dict, bounds: Box) -> DataFrame:
     """Replace the archive at ``path`` by the rows' ``mvt`` payloads, keyed by ``tile_id``.
 
     Returns the rows with the ``byte_offset`` and ``byte_length`` of each tile in place of ``mvt``.
@@ -45,7 +43,7 @@ def write_pmtiles(
     spark = tiles.sparkSession
     packed = stage(tiles.withColumn("mvt", _gzipped("mvt")))
     count, min_zoom, max_zoom = packed.agg(F.count("*"), F.min("z"), F.max("z")).first()
-    leaf_tiles = max(leaf_tiles, ceil(count / _MAX_LEAVES))
+    leaf_tiles = max(LEAF_TILES, ceil(count / _MAX_LEAVES))
     numbered = with_row_index(packed, ["tile_id"], "place")
     parts = fresh_folder(spark, "tile-archive")
     _write_parts(numbered.select("mvt"), f"{parts}/tiles")

@@ -1,5 +1,6 @@
 """Compare results regardless of row order, and run SQL over a folder of tables."""
 
+import json
 from math import isclose
 from pathlib import Path
 
@@ -25,6 +26,12 @@ def table_rows(data_dir: str, name: str) -> list[dict]:
     return pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()
 
 
+def published(output_dir: Path, name: str) -> Path:
+    """The newest version folder of an output."""
+    pointer = json.loads(Path(output_dir, name, "CURRENT.json").read_text())
+    return Path(output_dir, name, pointer["versions"][-1])
+
+
 def run_sql(data_dir: str, statement: str) -> list[dict]:
     with duckdb.connect() as connection:
         for name in TABLES:
