@@ -10,8 +10,7 @@ from doorstep.batches import as_points, batch_function
 from doorstep.geometry import wkb
 from doorstep.units import METRES_PER_DEGREE
 
-_PLAIN_DECIMAL = r"\A[0-9]{1,9}+[.,][0-9]*+\z"
-_ANY_DECIMAL = r"\A\s*+[+-]?+([0-9]++[.,]?+[0-9]*+|[.,][0-9]++)([eE][+-]?+[0-9]++)?+\s*+\z"
+_DECIMAL = r"\A\s*+[+-]?+([0-9]++[.,]?+[0-9]*+|[.,][0-9]++)([eE][+-]?+[0-9]++)?+\s*+\z"
 
 _WKB_POINT = np.dtype([("little_endian", "u1"), ("kind", "<u4"), ("point", "<c16")])
 
@@ -19,10 +18,12 @@ _WKB_POINT = np.dtype([("little_endian", "u1"), ("kind", "<u4"), ("point", "<c16
 def read_number(text: Column) -> Column:
     """A finite decimal with a comma or a point; null for 'NaN', '1.234,5', '12,5d' and the like."""
     value = F.replace(text, F.lit(","), F.lit(".")).try_cast("double")
-    # Nearly all values take the first branch, which cannot overflow and so casts only once.
-    return F.when(text.rlike(_PLAIN_DECIMAL), value).when(
-        text.rlike(_ANY_DECIMAL) & (F.abs(value) < float("inf")), value
-    )
+    # The cast also takes hexadecimal, type suffixes and control characters. Text that starts with 1
+    # to 9 and ends in a digit has none of these, which spares nearly all values the pattern.
+    last = F.substring(text.cast("binary"), -1, 1)
+    plain = (text >= "1") & (text < ":") & last.between(b"0", b"9")
+    finite = value - value == 0
+    return F.when(finite & (plain | text.rlike(_DECIMAL)), value)
 
 
 def is_located() -> Column:

@@ -1,5 +1,6 @@
 """Readings of the register's free text: codes, street names and house numbers."""
 
+import re
 import unicodedata
 
 import pyarrow as pa
@@ -15,6 +16,8 @@ WHITE_SPACE = (
 )
 CODE_LENGTH = 6
 
+_SPACES = re.compile(f"[{WHITE_SPACE}]+")
+
 
 def strip(text: Column | str) -> Column:
     """The text without outer Unicode white space."""
@@ -37,15 +40,13 @@ def house_number(number: Column | str = "civico") -> Column:
     return digits.try_cast("bigint")
 
 
-def street_key(name: Column | str = "odonimo") -> Column:
-    """A street name regardless of case, spacing and Unicode form; null if nothing is left."""
-    spaced = F.regexp_replace(F.upper(_composed(name)), r"(?U)\s+", " ")
-    return F.nullif(F.trim(spaced), F.lit(""))
-
-
 @batch_function("string")
-def _composed(texts: pa.Array) -> pa.Array:
-    """Unicode NFC, for which Spark has no function, applied once per distinct text of a batch."""
-    encoded = texts.dictionary_encode()
-    distinct = [unicodedata.normalize("NFC", text) for text in encoded.dictionary.to_pylist()]
-    return pa.array(distinct, pa.string()).take(encoded.indices)
+def street_key(names: pa.Array) -> pa.Array:
+    """A street name regardless of case, spacing and Unicode form; null if nothing is left.
+
+    Spark has no Unicode normalisation, so this runs in Python, once per distinct name of a batch.
+    """
+    encoded = names.dictionary_encode()
+    composed = (unicodedata.normalize("NFC", name) for name in encoded.dictionary.to_pylist())
+    keys = [_SPACES.sub(" ", name.upper()).strip(" ") or None for name in composed]
+    return pa.array(keys, pa.string()).take(encoded.indices)

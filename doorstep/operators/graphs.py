@@ -8,12 +8,12 @@ from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from doorstep.batches import map_batches
-from doorstep.operators.joins import stack
+from doorstep.operators.joins import broadcast_if_small, shuffled
 from doorstep.session import stage, stage_table
 
 
@@ -32,15 +32,12 @@ def connected_components(links: DataFrame, task_links: int = 1_000_000) -> DataF
         roots = map_batches(shares, partial(_contract, seed=depth), "node bigint, component bigint")
         if tasks <= 1:
             return stage(roots)
-        seen = stage(
-            roots.groupBy("node").agg(
-                F.min("component").alias("root"), F.collect_set("component").alias("roots")
-            )
-        )
-        between = seen.select("root", F.explode("roots").alias("other")).where("root != other")
-        merged = solve(between.distinct(), depth + 1).withColumnRenamed("node", "root")
-        component = F.coalesce("component", "root").alias("component")
-        return stage(seen.join(merged, "root", "left").select("node", component))
+        lowest = F.min("component").over(Window.partitionBy("node"))
+        seen = stage(roots.withColumn("root", lowest))
+        between = seen.where("root != component").select("root", "component").distinct()
+        merged = broadcast_if_small(solve(between, depth + 1).toDF("root", "merged"))
+        members = seen.where("root = component").join(merged, "root", "left")
+        return stage(members.select("node", F.coalesce("merged", "root").alias("component")))
 
     return solve(links, 0)
 
@@ -95,33 +92,26 @@ def fewest_hops(pairs: DataFrame, memberships: DataFrame, limit: int) -> DataFra
     """``(origin, goal, hops)`` for the pairs of different nodes at most ``limit`` hops apart.
 
     ``memberships`` has ``node`` and ``junction``; nodes of one junction are one hop apart. Searches
-    run from both ends through the junctions, whose members are never paired up, and stop as soon as
-    all pairs of their start are answered. A step from a node to a junction or back is half a hop.
+    step through the junctions instead of pairing up their members, go only half the limit from each
+    node, and meet in the middle.
     """
-    memberships = stage_table(memberships)
-    open_pairs = stage_table(pairs.toDF("origin", "goal"))
-    answered = []
-    earlier = frontier = None
-    for hops in range(1, limit + 1):
-        here, there = ("node", "junction") if hops % 2 else ("junction", "node")
-        starts = open_pairs.select(F.explode(F.array("origin", "goal")).alias("start")).distinct()
-        if frontier is None:
-            frontier = starts.withColumn("node", F.col("start"))
-        reached = frontier.join(starts, "start", "left_semi").join(memberships, here)
-        reached = reached.select("start", there).distinct()
-        if earlier is not None:
-            reached = reached.join(earlier, ["start", there], "left_anti")
-        earlier, frontier = frontier, stage_table(reached)
-
-        met = stage_table(
-            open_pairs.join(frontier.toDF("origin", "halfway"), "origin")
-            .join(frontier.toDF("goal", "halfway"), ["goal", "halfway"], "left_semi")
-            .select("origin", "goal", F.lit(hops).alias("hops"))
-            .distinct()
-        )
-        answered.append(met)
-        open_pairs = open_pairs.join(met, ["origin", "goal"], "left_anti")
-    return stack(*answered)
+    pairs, memberships = pairs.toDF("origin", "goal"), shuffled(stage(memberships))
+
+    def closest(reached: DataFrame, *keys: str) -> DataFrame:
+        return reached.groupBy(*keys).agg(F.min("hops").alias("hops"))
+
+    starts = pairs.select(F.explode(F.array("origin", "goal")).alias("start")).distinct()
+    reached = starts.selectExpr("start", "start AS node", "0 AS hops")
+    for hops in range(ceil(limit / 2)):
+        junctions = reached.where(F.col("hops") == hops).join(memberships, "node")
+        nodes = junctions.select("start", "junction").distinct().join(memberships, "junction")
+        further = nodes.select("start", "node", F.lit(hops + 1).alias("hops"))
+        reached = stage(closest(reached.union(further), "start", "node"))
+
+    outward = reached.where(F.col("hops") <= limit // 2).toDF("origin", "node", "outward")
+    paths = pairs.join(shuffled(outward), "origin")
+    paths = paths.join(shuffled(reached.toDF("goal", "node", "inward")), ["goal", "node"])
+    return closest(paths.withColumn("hops", F.col("outward") + F.col("inward")), "origin", "goal")
 
 
 def _contract(batches: Iterator[pa.RecordBatch], seed: int) -> Iterator[pa.RecordBatch]:

@@ -8,12 +8,13 @@ from math import ceil
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructField, StructType
 
 from doorstep.functions.columns import sums
 from doorstep.session import ship_package, stage, task_count
 
 BROADCAST_BYTES = 64 << 20
+ROW_OVERHEAD_BYTES = 96
 
 
 @dataclass(frozen=True)
@@ -29,21 +30,48 @@ def stack(*frames: DataFrame) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
 
 
+def shuffled(frame: DataFrame) -> DataFrame:
+    """Keep a frame that grows with the data from being broadcast.
+
+    Spark guesses sizes from compressed files, and can take millions of rows for a few megabytes.
+    """
+    return frame.hint("merge")
+
+
 def broadcast_if_small(frame: DataFrame, limit: int = BROADCAST_BYTES) -> DataFrame:
-    """Measure a frame and mark it for broadcast if it fits; otherwise its joins shuffle."""
-    size = frame.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
-    return F.broadcast(frame) if (size or 0) <= limit else frame
+    """Measure a frame, and mark it for broadcast if it fits or else for a shuffle."""
+    row_bytes = sum(map(_value_bytes, frame.schema), F.lit(ROW_OVERHEAD_BYTES))
+    size = frame.agg(F.sum(row_bytes)).first()[0] or 0
+    return F.broadcast(frame) if size <= limit else shuffled(frame)
 
 
 def attach(rows: DataFrame, facts: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join facts about groups onto the groups' rows. Null keys match each other.
 
     Adaptive execution splits a hot key only if both sides come straight out of a shuffle, which an
-    aggregate joined on its own grouping columns does not. Joining on a struct of them makes it so.
+    aggregate joined on its own grouping columns does not. Joining on a struct of them makes it so,
+    and leading with their hash keeps the sort cheap.
     """
-    others = [name for name in facts.columns if name not in keys]
-    keyed = facts.select(F.struct(*keys).alias("_key"), *others)
-    return rows.join(keyed, F.struct(*keys) == F.col("_key"), how).drop("_key")
+    key, digest = F.struct(*keys), F.xxhash64(*keys)
+    keyed = facts.select(digest.alias("_hash"), key.alias("_key"), *facts.drop(*keys).columns)
+    matching = (digest == F.col("_hash")) & (key == F.col("_key"))
+    return rows.join(keyed, matching, how).drop("_hash", "_key")
+
+
+def attach_summary(
+    rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "left"
+) -> DataFrame:
+    """:func:`attach` for facts that are usually few, which then spare the rows a shuffle."""
+    return attach(rows, broadcast_if_small(stage(summary)), keys, how)
+
+
+def _value_bytes(field: StructField) -> Column:
+    value = F.col(field.name)
+    if isinstance(field.dataType, ArrayType | MapType | StructType):
+        value = F.to_json(value)
+    elif not isinstance(field.dataType, StringType | BinaryType):
+        return F.lit(8)
+    return 8 + F.zeroifnull(F.octet_length(value))
 
 
 class Blocks:

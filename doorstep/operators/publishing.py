@@ -2,20 +2,20 @@
 
 import logging
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from doorstep.functions.columns import sums
 from doorstep.functions.coordinates import is_located
 from doorstep.operators.cleaning import is_unreadable, with_coordinates, with_names
-from doorstep.operators.joins import attach, broadcast_if_small
+from doorstep.operators.joins import attach_summary, broadcast_if_small
 from doorstep.operators.ordering import in_hilbert_order
 from doorstep.operators.validation import flag_per_shape
-from doorstep.schema import FIELDS, FLAGS, PUBLISHED_FIELDS
+from doorstep.schema import FLAGS, POINT, PUBLISHED_FIELDS
 from doorstep.session import stage
 from doorstep.sinks.geoparquet import Written, write_geoparquet
-from doorstep.sinks.output import KeyedOutput, write_table
+from doorstep.sinks.output import KeyedOutput, write_beside
 from doorstep.sources.archives import BROKEN, read_address_records
 
 log = logging.getLogger(__name__)
@@ -24,6 +24,14 @@ STORED_COLUMNS = (*PUBLISHED_FIELDS, "geometry", *FLAGS, "bbox")
 RECORD = ("archive_id", "record_no")
 
 
+class Build(NamedTuple):
+    """The files and rows of one run, and per dataset its ``failure`` or else its counts."""
+
+    written: Written
+    addresses: DataFrame
+    report: DataFrame
+
+
 def dataset_output(spark: SparkSession, output_dir: str | None, name: str) -> KeyedOutput:
     """The addresses or tiles of all datasets, which are replaced dataset by dataset."""
     return KeyedOutput(spark, output_dir, f"dataset_{name}", "dataset_id bigint")
@@ -58,40 +66,36 @@ def publish_datasets(
     lookup: DataFrame,
     shapes: DataFrame | None,
     output: KeyedOutput,
-) -> tuple[Written, DataFrame]:
+) -> Build:
     """Build all datasets of ``sources`` in one pass and replace the output of those that succeed.
 
-    Returns what was written, and per dataset its ``failure`` or else its ``address_count`` and
-    ``flagged_count``. One dataset's failure affects no other.
+    ``sources`` has ``dataset_id`` and ``archive_ids``. One dataset's failure affects no other.
     """
     chosen = broadcast_if_small(sources.select(F.explode("archive_ids").alias("archive_id")))
-    used = archives.select("archive_id", "dataset_id", "content").join(chosen, "archive_id", "semi")
-    records = stage(parsed_records(used))
+    used = archives.join(chosen, "archive_id", "left_semi")
+    records = stage(parsed_records(used.select("archive_id", "dataset_id", "content")))
 
     broken = records.where(F.col("problem").isin(*BROKEN)).groupBy("dataset_id")
     broken = broken.agg(F.min("problem").alias("failure"))
-    failure = F.when(F.array_size("archive_ids") > 0, F.col("failure")).otherwise("no_source")
-    outcomes = stage(
-        sources.join(broken, "dataset_id", "left").select("dataset_id", failure.alias("failure"))
-    )
-    failed = outcomes.dropna()
-    usable = records.where(F.col("problem").isNull() & is_located())
-    usable = attach(usable, broadcast_if_small(failed), ["dataset_id"], "left_anti")
-    addresses = project_addresses(usable, lookup, shapes, ["dataset_id", *RECORD])
+    usable = records.where(F.isnull("problem") & is_located())
+    usable = attach_summary(usable, broken, ["dataset_id"], "left_anti")
+    addresses = stage(project_addresses(usable, lookup, shapes, ["dataset_id", *RECORD]))
+    report = stage(_dataset_report(sources, broken, addresses))
 
+    ordered = in_hilbert_order(addresses, RECORD, within=["dataset_id"])
+    columns = ["dataset_id", *STORED_COLUMNS]
     with output.replacing() as folder:
-        ordered = in_hilbert_order(addresses, RECORD, within=["dataset_id"])
-        written = write_geoparquet(ordered, folder, ["dataset_id", *STORED_COLUMNS], "dataset_id")
-        rejected = records.dropna(subset="problem")
-        rejected = rejected.select("dataset_id", *RECORD, "problem", "record", *FIELDS)
-        write_table(rejected, f"{folder}/rejected")
-        report = write_table(_with_counts(outcomes, written), f"{folder}/datasets")
-        output.write_catalog(folder, outcomes.where("failure IS NULL").select("dataset_id"))
-
-    if failures := failed.count():
+        written = write_beside(
+            lambda: write_geoparquet(ordered, folder, columns, partition_by="dataset_id"),
+            folder,
+            rejected=records.dropna(subset="problem").drop(*POINT),
+            datasets=report,
+            catalog=output.next_catalog(folder, report.where("failure IS NULL")),
+        )
+    if failures := report.where("failure IS NOT NULL").count():
         log.warning("%d datasets have no usable source; see %s/datasets", failures, folder)
     report_counts(written)
-    return written, report
+    return Build(written, addresses, report)
 
 
 def report_counts(written: Written) -> None:
@@ -103,11 +107,16 @@ def report_counts(written: Written) -> None:
     )
 
 
-def _with_counts(outcomes: DataFrame, written: Written) -> DataFrame:
-    totals = written.manifest.groupBy("dataset_id").agg(*sums("row_count", "flagged_count"))
-    zero_if_built = F.when(F.col("failure").isNull(), 0)
-    return outcomes.join(totals, "dataset_id", "left").select(
-        *outcomes.columns,
-        F.coalesce("row_count", zero_if_built).alias("address_count"),
-        F.coalesce("flagged_count", zero_if_built).alias("flagged_count"),
+def _dataset_report(sources: DataFrame, broken: DataFrame, addresses: DataFrame) -> DataFrame:
+    counts = {"address_count": F.count("*"), "flagged_count": F.count_if("out_of_bounds")}
+    totals = addresses.groupBy("dataset_id").agg(*(counts[name].alias(name) for name in counts))
+    failure = F.when(F.array_size("archive_ids") > 0, F.col("failure")).otherwise("no_source")
+    return (
+        sources.join(broken, "dataset_id", "left")
+        .join(totals, "dataset_id", "left")
+        .select(
+            "dataset_id",
+            failure.alias("failure"),
+            *(F.when(failure.isNull(), F.zeroifnull(name)).alias(name) for name in counts),
+        )
     )

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from doorstep.operators.joins import attach
+from doorstep.operators.joins import attach, stack
 from doorstep.schema import CODE, ENTRANCE, FIELDS
 
 
@@ -34,13 +34,16 @@ def most_recent(seen: DataFrame, keys: Sequence[str], *extra) -> DataFrame:
     return seen.groupBy(*keys).agg(latest, *extra).select("*", "latest.*").drop("latest")
 
 
-def merge_entrances(stored: DataFrame | None, rows: DataFrame) -> DataFrame:
-    """One row per entrance serial, the most recent winning.
+def entrance_table(rows: DataFrame) -> DataFrame:
+    """The rows that have an entrance serial, in the layout of the stored register."""
+    seen = observations(rows).dropna(subset=ENTRANCE)
+    return seen.withColumn("in_first_release", F.isnull("recency.release_date"))
+
 
-    The table remembers each winner's ``recency``, so merging is repeatable and order-independent.
+def merge_entrances(*tables: DataFrame) -> DataFrame:
+    """One row per entrance serial of the tables, the most recent winning.
+
+    The result remembers each winner's ``recency``, so merging is repeatable and order-independent.
     """
-    seen = observations(rows).dropna(subset=ENTRANCE)
-    seen = seen.withColumn("in_first_release", F.isnull("recency.release_date"))
-    if stored is not None:
-        seen = stored.unionByName(seen)
-    return most_recent(seen, [ENTRANCE], F.some("in_first_release").alias("in_first_release"))
+    in_first = F.some("in_first_release").alias("in_first_release")
+    return most_recent(stack(*tables), [ENTRANCE], in_first)

@@ -14,13 +14,18 @@ from doorstep.batches import as_points, batch_function
 from doorstep.functions.columns import computed_once
 from doorstep.geometry import rings
 from doorstep.geometry.segments import SegmentTree
-from doorstep.operators.joins import BROADCAST_BYTES, Blocks, BlockSize, broadcast_if_small
+from doorstep.operators.joins import (
+    BROADCAST_BYTES,
+    ROW_OVERHEAD_BYTES,
+    Blocks,
+    BlockSize,
+    broadcast_if_small,
+)
 from doorstep.schema import CODE, POINT
 from doorstep.session import stage
 from doorstep.units import EPSILON_M, METRES_PER_DEGREE, TOLERANCE_M
 
 _INSIDE = -1.0
-_ROW_OVERHEAD_BYTES = 64
 
 
 class Boundaries:
@@ -41,7 +46,7 @@ class Boundaries:
     ):
         self._key, self._block_size = key, block_size
         self._shapes = shapes.select(key, "geometry").dropna()
-        self._weight = F.octet_length("geometry") + _ROW_OVERHEAD_BYTES
+        self._weight = F.octet_length("geometry") + ROW_OVERHEAD_BYTES
         self._shared = None
         if (self._shapes.agg(F.sum(self._weight)).first()[0] or 0) <= broadcast_bytes:
             outlines = _Outlines(self._shapes.toArrow(), key)

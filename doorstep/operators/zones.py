@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from doorstep.batches import as_points, batch_function
 from doorstep.functions.columns import computed_once, point_bounds
 from doorstep.functions.shapes import RING_TYPE, rings_to_arrow
-from doorstep.operators.joins import attach, stack
+from doorstep.operators.joins import attach, attach_summary, broadcast_if_small, stack
 from doorstep.schema import POINT
 from doorstep.session import stage
 
@@ -27,11 +27,13 @@ def fit_centres(points: DataFrame, key: str, zones: int, max_gain: float) -> Dat
     centres = stage(_starting_centres(points, key, zones))
     settled = []
     while True:
-        step = stage(_lloyd_step(with_zones(points, centres, key, zones), key, zones, max_gain))
-        settled.append(attach(centres, step.where("settled"), [key], "left_semi"))
-        centres = step.where("NOT settled").drop("settled")
-        if centres.isEmpty():
+        assigned = with_zones(points, centres, key, zones)
+        step = stage(_lloyd_step(assigned, key, zones, max_gain))
+        settled.append(attach(centres, step.where("converged AND NOT lacking"), [key], "left_semi"))
+        moving = step.where("lacking OR NOT converged")
+        if moving.isEmpty():
             return stage(stack(*settled))
+        centres = stage(_with_new_centres(moving, assigned, key))
 
 
 def with_zones(points: DataFrame, centres: DataFrame, key: str, zones: int) -> DataFrame:
@@ -44,7 +46,7 @@ def with_zones(points: DataFrame, centres: DataFrame, key: str, zones: int) -> D
 
     distances = F.array(*map(squared, range(zones))).alias("distances")
     return (
-        attach(points, centres, [key], "inner")
+        attach(points, broadcast_if_small(centres), [key], "inner")
         .select("*", computed_once(distances))
         .withColumn("squared", F.array_min("distances"))
         .withColumn("zone_no", (F.array_position("distances", F.col("squared")) - 1).cast("int"))
@@ -70,7 +72,7 @@ def _starting_centres(points: DataFrame, key: str, zones: int) -> DataFrame:
         for axis, low in zip(POINT, ("xmin", "ymin"))
     )
     return (
-        attach(points, points.groupBy(key).agg(*point_bounds()), [key])
+        attach_summary(points, points.groupBy(key).agg(*point_bounds()), [key])
         .groupBy(key, *cell)
         .agg(*_mean_point(), F.count("*").alias("weight"))
         .groupBy(key)
@@ -80,32 +82,33 @@ def _starting_centres(points: DataFrame, key: str, zones: int) -> DataFrame:
 
 
 def _lloyd_step(assigned: DataFrame, key: str, zones: int, max_gain: float) -> DataFrame:
-    """Per key whether it has ``settled``, and the next ``centres``.
-
-    While a key has too few zones, the point farthest from its centre founds another.
-    """
-    farthest = F.struct("squared", F.col("longitude").alias("x"), F.col("latitude").alias("y"))
+    """Per key its zones' means as ``centres``, and whether it ``converged`` or is ``lacking``."""
     dx, dy = F.col("x") - F.col("centre.x"), F.col("y") - F.col("centre.y")
-    lacking = (F.count("*") < zones) & (F.sum("squared") > 0)
-    converged = F.sum(F.col("rows") * (dx * dx + dy * dy)) <= F.sum("squared") * max_gain
-    founder = F.when(lacking, F.max("farthest").dropFields("squared"))
-    means = F.sort_array(F.collect_list(F.struct("x", "y")))
+    gain, cost = F.sum(F.col("rows") * (dx * dx + dy * dy)), F.sum("squared")
     return (
         assigned.groupBy(key, "centre")
-        .agg(
-            *_mean_point(),
-            F.count("*").alias("rows"),
-            F.sum("squared").alias("squared"),
-            F.max(farthest).alias("farthest"),
-        )
+        .agg(*_mean_point(), F.count("*").alias("rows"), cost.alias("squared"))
         .groupBy(key)
         .agg(
-            (converged & ~lacking).alias("settled"),
-            F.array_compact(F.array_append(means, founder)).alias("centres"),
+            F.sort_array(F.collect_list(F.struct("x", "y"))).alias("centres"),
+            (gain <= cost * max_gain).alias("converged"),
+            ((F.count("*") < zones) & (cost > 0)).alias("lacking"),
         )
     )
 
 
+def _with_new_centres(steps: DataFrame, assigned: DataFrame, key: str) -> DataFrame:
+    """Where a key has too few zones, the point farthest from its centre founds another."""
+    farthest = F.struct("squared", F.col("longitude").alias("x"), F.col("latitude").alias("y"))
+    founders = (
+        attach_summary(assigned, steps.where("lacking").select(key), [key], "left_semi")
+        .groupBy(key)
+        .agg(F.max(farthest).dropFields("squared").alias("founder"))
+    )
+    centres = F.array_compact(F.array_append("centres", F.col("founder")))
+    return attach(steps, founders, [key]).select(key, centres.alias("centres"))
+
+
 @batch_function(RING_TYPE)
 def _cluster_summary(summaries: pa.Array, zone_counts: pa.Array) -> pa.Array:
     found = []

@@ -27,7 +27,7 @@ from doorstep.schema import CODE, FLAGS, POINT
 from doorstep.session import stage
 from doorstep.sinks.geoparquet import write_geoparquet
 from doorstep.sinks.lookup import stored_lookup
-from doorstep.sinks.output import Output, write_table
+from doorstep.sinks.output import Output, write_beside
 from doorstep.sources.lookup import read_json_lookup
 from doorstep.sources.register import Register
 from doorstep.units import TOLERANCE_M
@@ -42,7 +42,8 @@ def parse_coordinates(
     """
     rows = Register(spark, data_dir).spread("address_rows")
     raw = rows.select("row_id", "coord_x_comune", "coord_y_comune")
-    Output(spark, output_dir, "unreadable_coordinates").publish(_unreadable(raw, strict))
+    unreadable = _unreadable(raw, strict).hint("rebalance")
+    Output(spark, output_dir, "unreadable_coordinates").publish(unreadable)
     parsed = with_coordinates(raw, strict).withColumn("status", coordinate_status())
     return with_point_geometry(parsed.select("row_id", "status", *POINT))
 
@@ -77,9 +78,13 @@ def publish_addresses(
     lookup = read_json_lookup(spark, lookup_file) if lookup_file else register.lookup()
     shapes = register.optional("boundary_shapes")
     addresses = project_addresses(register.located(), lookup, shapes, ["row_id"])
+    ordered = in_hilbert_order(addresses, ["row_id"])
     with Output(spark, output_dir, "addresses").replacing() as folder:
-        written = write_geoparquet(in_hilbert_order(addresses, ["row_id"]), folder, STORED_COLUMNS)
-        write_table(_unreadable(register.table("address_rows")), f"{folder}/rejected")
+        written = write_beside(
+            lambda: write_geoparquet(ordered, folder, STORED_COLUMNS),
+            folder,
+            rejected=_unreadable(register.table("address_rows")),
+        )
     report_counts(written)
     return written.read()
 
@@ -99,14 +104,14 @@ def build_addresses(
     register = Register(spark, data_dir)
     lookup = stored_lookup(register, output_dir, lookup_file)
     sources = source_sets(register.table("address_archives"), register.regions)
-    written, _ = publish_datasets(
+    build = publish_datasets(
         register.spread("address_archives"),
         stage(sources.select("dataset_id", "archive_ids")),
         lookup,
         register.optional("boundary_shapes"),
         dataset_output(spark, output_dir, "addresses"),
     )
-    return written.read()
+    return build.written.read()
 
 
 def stage_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -133,7 +138,7 @@ def out_of_bounds_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _unreadable(rows: DataFrame, strict: bool = False) -> DataFrame:
     parsed = with_coordinates(drop_missing_coordinates(rows), strict)
-    return parsed.where(is_unreadable()).drop(*POINT).hint("rebalance")
+    return parsed.where(is_unreadable()).drop(*POINT)
 
 
 def _flag_counts(register: Register, *keys: str) -> DataFrame:

@@ -24,7 +24,7 @@ from doorstep.operators.validation import Boundaries, is_flagged, with_shape_ids
 from doorstep.schema import CODE, POINT
 from doorstep.session import stage
 from doorstep.sinks.geoparquet import write_geoparquet
-from doorstep.sinks.output import Output, write_table
+from doorstep.sinks.output import Output, write_beside, write_table
 from doorstep.sources.geoparquet import check_metadata, read_geoparquet
 from doorstep.sources.register import Register
 from doorstep.sources.shapefile import decode_shapes, layer_records, stored_vertices
@@ -50,16 +50,16 @@ def build_boundaries(
     )
     shapes = stage(repaired(reprojected(layer)))
     closed, gaps = close_gaps(shapes, register.table("sea_gaps"))
-    result = closed.select("shape_id.*", CODE, "nome_comune", "was_invalid", "gap_count", "geometry")
-    reports = {
-        "rejected": _unreadable_bundles(records),
-        "repaired": shapes.where("was_invalid").select("shape_id.*", CODE, "nome_comune"),
-        "gaps": gaps,
-    }
+    columns = ["shape_id.*", CODE, "nome_comune"]
+    result = with_bbox(closed.select(*columns, "was_invalid", "gap_count", "geometry"))
     with Output(spark, output_dir, "boundaries").replacing() as folder:
-        written = write_geoparquet(with_bbox(result), folder)
-        for name, report in reports.items():
-            write_table(report.hint("rebalance"), f"{folder}/{name}")
+        written = write_beside(
+            lambda: write_geoparquet(result, folder),
+            folder,
+            rejected=_unreadable_bundles(records),
+            repaired=shapes.where("was_invalid").select(*columns),
+            gaps=gaps,
+        )
     log.info("Published %d boundaries to %s", written.row_count, written.path)
     return written.read().drop("bbox")
 

@@ -1,19 +1,25 @@
 """What later releases and redrawn boundaries change, and keeping stored tables up to date."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from doorstep.functions.coordinates import is_mappable, metres, read_number
 from doorstep.functions.mercator import DETAIL_ZOOM, tile_of
 from doorstep.operators.cleaning import located, with_coordinates
 from doorstep.operators.joins import attach, broadcast_if_small, stack
-from doorstep.operators.reissues import latest_release, merge_entrances, most_recent, observations
+from doorstep.operators.reissues import (
+    entrance_table,
+    latest_release,
+    merge_entrances,
+    most_recent,
+    observations,
+)
 from doorstep.operators.shapes import winning_patches
 from doorstep.operators.tiling import pyramid
 from doorstep.operators.validation import Boundaries, is_flagged, quality_counts
 from doorstep.schema import CODE, ENTRANCE, FIELDS, POINT
 from doorstep.session import stage
-from doorstep.sinks.output import KeyedOutput, Output, write_table
+from doorstep.sinks.output import KeyedOutput, Output
 from doorstep.sources.register import Register
 
 # What a map shows of an entrance, and what its history tracks.
@@ -24,11 +30,12 @@ _RAW_POINT = ("coord_x_comune", "coord_y_comune")
 def diff_releases(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the entrances added, removed or changed between the first release and a code's latest."""
     register = Register(spark, data_dir)
-    old_rows, new_rows = _old_and_new(register)
-    seen = stack(observations(old_rows), observations(new_rows)).dropna(subset=ENTRANCE)
+    sides = register.rows_sent_again(), latest_release(register.table("address_reissues"))
+    seen = stack(*map(observations, sides)).dropna(subset=ENTRANCE)
     reissued, version = F.isnotnull("recency.release_date"), F.struct("recency", *FIELDS)
     old, new = F.col("old"), F.col("new")
-    differing = F.concat_ws(",", *(F.when(~old[name].eqNullSafe(new[name]), name) for name in FIELDS))
+    names = (F.when(~old[name].eqNullSafe(new[name]), name) for name in FIELDS)
+    differing = F.concat_ws(",", *names)
     change = F.when(old.isNull(), "added").when(new.isNull(), "removed").otherwise("changed")
     moved = metres(*(read_number(new[name]) - read_number(old[name]) for name in _RAW_POINT))
     return (
@@ -58,18 +65,16 @@ def upsert_addresses(
     """
     register = Register(spark, data_dir)
     output = Output(spark, output_dir, "register")
-
-    def merge(stored: DataFrame | None, name: str) -> DataFrame:
-        unkeyed = register.table(name).where(F.isnull(ENTRANCE))
-        return output.publish(merge_entrances(stored, register.spread(name)), rejected=unkeyed)
-
-    if output.exists():
-        stored = spark.read.parquet(f"{output.folders()[0]}/data")
-    else:
-        stored = merge(None, "address_rows")
+    rows, lines = register.spread("address_rows"), register.table("address_reissues")
+    first = entrance_table(rows)
+    if not output.exists():
+        output.publish(first)
+    merged = output.publish(
+        merge_entrances(output.read(first.schema), entrance_table(lines)),
+        rejected=stack(rows, lines).where(F.isnull(ENTRANCE)),
+    )
     release_date = F.col("recency.release_date")
     action = F.when(release_date.isNull(), "kept").when(F.col("in_first_release"), "updated")
-    merged = merge(stored, "address_reissues")
     return merged.select(*FIELDS, release_date, action.otherwise("inserted").alias("merge_action"))
 
 
@@ -85,11 +90,11 @@ def replace_reissued_municipalities(
     catalog = f"{CODE} string, release_date date, line_count bigint"
     output = KeyedOutput(spark, output_dir, "validated_addresses", catalog)
 
-    def validated(rows: DataFrame, origin: str, row_id: str, release_date: Column) -> DataFrame:
+    def validated(rows: DataFrame, origin: str, row_id: str) -> DataFrame:
         points = rows.select(
             F.lit(origin).alias("origin"),
             F.col(row_id).alias("origin_id"),
-            release_date.cast("date").alias("release_date"),
+            "release_date",
             CODE,
             ENTRANCE,
             *POINT,
@@ -97,11 +102,11 @@ def replace_reissued_municipalities(
         measured = register.boundaries.with_offset(points)
         return measured.select(*points.columns, is_flagged().alias("out_of_bounds"))
 
-    first = validated(register.located(), "first", "row_id", F.lit(None))
+    no_date = F.lit(None).cast("date")
+    first = validated(register.located().withColumn("release_date", no_date), "first", "row_id")
     if not output.exists():
-        with output.replacing() as folder:
-            stored = write_table(first, f"{folder}/data")
-            output.write_catalog(folder, _line_counts(stored))
+        undated = register.table("address_rows").withColumn("release_date", no_date)
+        output.replace_keys(_line_counts(undated), first)
 
     lines = latest_release(register.table("address_reissues"))
     lines = stage(lines.select("line_id", "release_date", CODE, ENTRANCE, *_RAW_POINT).distinct())
@@ -114,9 +119,7 @@ def replace_reissued_municipalities(
     )
     if not due.isEmpty():
         resent = located(attach(lines, due.select(CODE), [CODE], "left_semi"))
-        with output.replacing() as folder:
-            write_table(validated(resent, "reissue", "line_id", F.col("release_date")), f"{folder}/data")
-            output.write_catalog(folder, due)
+        output.replace_keys(due, validated(resent, "reissue", "line_id"))
     return output.rows(first.schema)
 
 
@@ -126,9 +129,11 @@ def build_address_history(spark: SparkSession, data_dir: str) -> DataFrame:
     Rows are first reduced to one per entrance and release, which bounds the windows that follow.
     """
     register = Register(spark, data_dir)
-    seen = stack(*(observations(register.spread(name)) for name in ("address_rows", "address_reissues")))
-    seen = seen.dropna(subset=ENTRANCE).select(
-        ENTRANCE, "recency", F.col("recency.release_date").alias("valid_from"), *_LABELS, *_RAW_POINT
+    seen = (
+        stack(*map(observations, map(register.spread, ("address_rows", "address_reissues"))))
+        .dropna(subset=ENTRANCE)
+        .select(ENTRANCE, "recency", *_LABELS, *_RAW_POINT)
+        .withColumn("valid_from", F.col("recency.release_date"))
     )
     in_time = Window.partitionBy(ENTRANCE).orderBy("valid_from")
     state = F.struct(*_LABELS, *POINT)
@@ -149,11 +154,12 @@ def build_address_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def find_changed_tiles(spark: SparkSession, data_dir: str, *, zoom: int = DETAIL_ZOOM) -> DataFrame:
     """Find the tiles to rebuild after a reissue. Features that came back unchanged cancel out."""
-    old_rows, new_rows = _old_and_new(Register(spark, data_dir))
-    new_rows = new_rows.select("line_id", *_LABELS, *_RAW_POINT).distinct()
+    register = Register(spark, data_dir)
+    lines = latest_release(register.table("address_reissues"))
+    lines = lines.select("line_id", *_LABELS, *_RAW_POINT).distinct()
     signed = stack(
-        old_rows.select(*_LABELS, *_RAW_POINT, F.lit(-1).alias("balance")),
-        new_rows.select(*_LABELS, *_RAW_POINT, F.lit(1).alias("balance")),
+        register.rows_sent_again().select(*_LABELS, *_RAW_POINT, F.lit(-1).alias("balance")),
+        lines.select(*_LABELS, *_RAW_POINT, F.lit(1).alias("balance")),
     )
     balance = F.col("balance")
     leaves = (
@@ -192,10 +198,9 @@ def quality_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track from release to release whether each municipality's flagged addresses get fixed."""
     register = Register(spark, data_dir)
     lines = register.table("address_reissues").dropna(subset=CODE)
-    old_rows, _ = _old_and_new(register)
     rows = stack(
         lines.select("line_id", "release_date", CODE, *_RAW_POINT).distinct(),
-        old_rows.select(F.col("row_id").alias("line_id"), CODE, *_RAW_POINT),
+        register.rows_sent_again().select(F.col("row_id").alias("line_id"), CODE, *_RAW_POINT),
     )
     in_time = Window.partitionBy(CODE).orderBy("release_date")
     changes = {
@@ -211,12 +216,5 @@ def quality_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _old_and_new(register: Register) -> tuple[DataFrame, DataFrame]:
-    """For the codes that were sent again: their first rows, and the lines of their latest release."""
-    lines = register.table("address_reissues")
-    codes = broadcast_if_small(lines.select(CODE).distinct())
-    return register.spread("address_rows").join(codes, CODE, "left_semi"), latest_release(lines)
-
-
 def _line_counts(rows: DataFrame) -> DataFrame:
     return rows.groupBy(CODE, "release_date").agg(F.count("*").alias("line_count"))

@@ -7,7 +7,7 @@ from doorstep.functions.columns import computed_once
 from doorstep.functions.coordinates import is_located, is_mappable
 from doorstep.functions.text import house_number, street_key, strip
 from doorstep.operators.cleaning import located
-from doorstep.operators.joins import attach
+from doorstep.operators.joins import attach, shuffled
 from doorstep.operators.ordering import with_neighbours
 from doorstep.operators.proximity import nearest_points
 from doorstep.operators.validation import is_flagged
@@ -55,7 +55,8 @@ def interpolate_coordinates(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     unlocated = register.addresses().where(~is_located())
     unlocated = unlocated.select("row_id", *STREET, house_number().alias("number"))
-    return attach(unlocated, estimates, house).select("row_id", "basis", *POINT).fillna("none")
+    estimated = attach(unlocated, shuffled(estimates), house)
+    return estimated.select("row_id", "basis", *POINT).fillna("none")
 
 
 def geocode_by_text(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,16 +67,18 @@ def geocode_by_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     register = Register(spark, data_dir)
     text = ["odonimo", "civico", "esponente"]
+    lines = register.spread("address_reissues").select("line_id", CODE, *text)
+    rows = located(register.rows_sent_again())
+    measured = register.boundaries.with_offset(rows.select("row_id", CODE, *POINT, *text))
     answers = (
-        _match_keys(register.measured(*text).where(~is_flagged()))
+        _match_keys(measured.where(~is_flagged()))
         .dropna(subset="street_name")
         .groupBy(*_MATCH_KEY)
         .agg(F.min("row_id").alias("row_id"), *(F.min_by(x, "row_id").alias(x) for x in POINT))
     )
-    lines = _match_keys(register.table("address_reissues").select("line_id", CODE, *text))
     matched = F.when(F.isnotnull("row_id"), F.col("level")).otherwise(0)
     return (
-        attach(lines, answers.hint("shuffle_hash"), _MATCH_KEY)
+        attach(_match_keys(lines), shuffled(answers), _MATCH_KEY)
         .groupBy("line_id")
         .agg(
             F.lit(list(MATCH_LEVELS))[F.max(matched)].alias("match_level"),
@@ -91,7 +94,7 @@ def reverse_geocode(spark: SparkSession, data_dir: str, *, reach_m: float = 250.
     lines = stage(incoming.select("line_id", *POINT).distinct())
     nearest = nearest_points(lines, register.located().where(is_mappable()), reach_m)
     details = register.table("address_rows").select("row_id", CODE, "odonimo", "civico")
-    described = attach(lines, stage(nearest).join(details, "row_id"), POINT)
+    described = attach(lines, shuffled(nearest.join(shuffled(details), "row_id")), POINT)
     return described.select("line_id", *details.columns, "distance_m")
 
 
@@ -100,9 +103,9 @@ def _match_keys(rows: DataFrame) -> DataFrame:
     parsed = rows.select(
         "*",
         computed_once(
-            street_key().alias("street_name"),
+            street_key("odonimo").alias("street_name"),
             house_number().alias("number"),
-            F.upper(strip(F.coalesce("esponente", F.lit("")))).alias("suffix"),
+            F.coalesce(F.upper(strip("esponente")), F.lit("")).alias("suffix"),
         ),
     )
 

@@ -45,7 +45,7 @@ def merge_address_files(
     bad = records.where("verdict != 'good'").select(
         "archive_id", "record_no", F.col("verdict").alias("reason"), "record"
     )
-    return Output(spark, output_dir, "raw_addresses").publish(good, rejected=bad.hint("rebalance"))
+    return Output(spark, output_dir, "raw_addresses").publish(good, rejected=bad)
 
 
 def audit_address_files(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from doorstep.functions.columns import computed_once, long_array, point_bounds
+from doorstep.functions.columns import long_array, point_bounds
 from doorstep.functions.coordinates import is_mappable
 from doorstep.functions.hilbert import KEY_COUNT, hilbert_key
+from doorstep.operators.joins import shuffled
 from doorstep.operators.ordering import in_hilbert_order, with_row_index
 from doorstep.schema import CODE, FIELDS, POINT
 from doorstep.session import stage
@@ -33,7 +34,7 @@ def attach_by_position(
     numbered = with_row_index(points, ["row_id"], "row_index")
     keys = numbered.select("row_index", hilbert_key().alias("hilbert_key"))
     stored = Output(spark, output_dir, "sort_keys").publish(keys)
-    return numbered.join(stored, "row_index").select("row_id", "row_index", "hilbert_key")
+    return numbered.join(shuffled(stored), "row_index").select("row_id", "row_index", "hilbert_key")
 
 
 def extract_window(
@@ -89,7 +90,7 @@ def approx_hilbert_ranges(spark: SparkSession, data_dir: str, *, ranges: int = 1
     The cuts come from a quantile sketch; each range's count and bounds are exact.
     """
     located = Register(spark, data_dir).located()
-    keyed = stage(located.select(*POINT, computed_once(hilbert_key().alias("key"))))
+    keyed = stage(located.select(*POINT, hilbert_key().alias("key")))
     fractions = [number / ranges for number in range(ranges)]
     quantiles = keyed.agg(F.percentile_approx("key", fractions, 2_000)).first()[0]
     cuts = (quantiles or [0] * ranges)[1:]

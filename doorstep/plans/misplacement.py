@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from doorstep.functions.coordinates import is_located
 from doorstep.functions.projection import utm_to_lonlat
 from doorstep.operators.graphs import fewest_hops
-from doorstep.operators.joins import attach
+from doorstep.operators.joins import attach, shuffled
 from doorstep.operators.shapes import to_vertices
 from doorstep.operators.spatial_join import covering_codes
 from doorstep.operators.validation import is_flagged
@@ -89,7 +89,7 @@ def _with_found_codes(points: DataFrame, register: Register) -> DataFrame:
         .groupBy(*POINT)
         .agg(F.min(CODE).alias("found_istat"), F.count("*").alias("found_count"))
     )
-    return attach(points, found, POINT)
+    return attach(points, shuffled(found), POINT)
 
 
 def _junctions(register: Register) -> DataFrame:

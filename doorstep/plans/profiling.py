@@ -7,8 +7,9 @@ from doorstep.functions.columns import sums
 from doorstep.functions.coordinates import is_located
 from doorstep.functions.shapes import has_geometry
 from doorstep.functions.text import street_key, strip
-from doorstep.operators.joins import stack
+from doorstep.operators.joins import shuffled, stack
 from doorstep.schema import CODE, ENTRANCE, FIELDS, POINT
+from doorstep.session import stage
 from doorstep.sinks.output import Output
 from doorstep.sources.register import Register
 
@@ -97,20 +98,22 @@ def deduplicate_entrances(
     A located copy survives before an unlocated one, then the one that landed last. Rows without an
     entrance serial each stand alone.
     """
-    rows = Register(spark, data_dir).addresses()
+    register = Register(spark, data_dir)
+    last_located = F.max(F.when(is_located(), F.col("row_id")))
     # The hash skips nulls, so it is also told which fields are null.
     content = F.xxhash64(*FIELDS, *map(F.isnull, FIELDS))
     survivors = (
-        rows.withColumn("content", content)
+        register.addresses()
+        .withColumn("content", content)
         .groupBy(ENTRANCE, F.when(F.isnull(ENTRANCE), F.col("row_id")).alias("alone"))
         .agg(
-            F.coalesce(F.max(F.when(is_located(), F.col("row_id"))), F.max("row_id")).alias("row_id"),
+            F.coalesce(last_located, F.max("row_id")).alias("row_id"),
             F.count("*").alias("copy_count"),
             (F.min("content") != F.max("content")).alias("conflicting"),
         )
         .drop(ENTRANCE, "alone")
     )
-    kept = Register(spark, data_dir).spread("address_rows").join(survivors, "row_id")
+    kept = register.spread("address_rows").join(shuffled(survivors), "row_id")
     stored = Output(spark, output_dir, "entrances").publish(kept)
     return stored.select("row_id", ENTRANCE, CODE, "copy_count", "conflicting")
 
@@ -124,7 +127,7 @@ def approx_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     point = F.when(is_located(), F.xxhash64(*(F.col(axis) + 0.0 for axis in POINT)))
     values = {
         "entrance_estimate": F.when(F.isnotnull(ENTRANCE), F.xxhash64(ENTRANCE)),
-        "name_estimate": street_key(),
+        "name_estimate": street_key("odonimo"),
         "point_estimate": point,
     }
     sketches = (F.theta_sketch_agg(name, _SKETCH_BITS).alias(name) for name in values)

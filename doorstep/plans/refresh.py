@@ -1,19 +1,22 @@
 """The scheduled refresh: rebuild what has a newer release, and only then record that release."""
 
+from functools import partial
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from doorstep.functions.columns import sums
-from doorstep.operators.joins import attach, broadcast_if_small, stack
+from doorstep.operators.joins import attach_summary, stack
 from doorstep.operators.publishing import dataset_output, publish_datasets
 from doorstep.operators.releases import compare_with_markers, record_release, source_sets
 from doorstep.operators.tiling import address_tiles
 from doorstep.plans.boundaries import build_boundaries
 from doorstep.plans.lookup import build_lookup
 from doorstep.schema import TABLES
-from doorstep.session import output_folder, stage
+from doorstep.session import concurrently, output_folder, stage
 from doorstep.sinks.lookup import LOOKUP_FILE, stored_lookup
-from doorstep.sinks.output import Output, write_table
+from doorstep.sinks.output import Output
 from doorstep.sources.geoparquet import read_geoparquet
 from doorstep.sources.lookup import read_json_lookup
 from doorstep.sources.register import Register
@@ -70,28 +73,27 @@ class Refresh:
         register = self.register
         releases = source_sets(register.table("address_archives"), register.regions)
         plan = stage(compare_with_markers(releases, self.markers(), force))
-        written, report = publish_datasets(
-            register.spread("address_archives"), plan.where("due"), lookup, shapes, self.addresses
-        )
+        archives = register.spread("address_archives")
+        build = publish_datasets(archives, plan.where("due"), lookup, shapes, self.addresses)
+
         failed = (F.col("reason") == "bad_date") | F.col("failure").isNotNull()
         outcome = F.when(failed, "failed").when(F.col("due"), "built").otherwise("skipped")
+        outcomes = plan.join(build.report, "dataset_id", "left").withColumn("outcome", outcome)
         skipping = F.col("skip_tiles") if skip_tiles is None else F.lit(skip_tiles)
-        outcomes = plan.join(report, "dataset_id", "left").withColumn("outcome", outcome)
         tiled = outcomes.where((F.col("outcome") == "built") & ~skipping).select("dataset_id")
-        return outcomes.join(self._write_tiles(written.read, tiled), "dataset_id", "left").select(
+        tile_counts = self._write_tiles(build.addresses, tiled)
+        return outcomes.join(tile_counts, "dataset_id", "left").select(
             "dataset_id", "release_date", "outcome", "address_count", "flagged_count", "tile_count"
         )
 
-    def _write_tiles(self, read_addresses, datasets: DataFrame) -> DataFrame:
+    def _write_tiles(self, addresses: DataFrame, datasets: DataFrame) -> DataFrame:
         """Replace the tiles of the given datasets and return each one's ``tile_count``."""
-        datasets = stage(datasets)
         if datasets.isEmpty():
             return datasets.withColumn("tile_count", F.lit(None).cast("bigint"))
-        wanted = attach(read_addresses(), broadcast_if_small(datasets), ["dataset_id"], "left_semi")
-        with self.tiles.replacing() as folder:
-            tiles = write_table(address_tiles(stage(wanted), within=["dataset_id"]), f"{folder}/data")
-            self.tiles.write_catalog(folder, datasets)
-        counts = tiles.groupBy("dataset_id").agg(F.count("*").alias("tile_count"))
+        wanted = attach_summary(addresses, datasets, ["dataset_id"], "left_semi")
+        tiles = address_tiles(wanted, within=["dataset_id"])
+        stored = self.tiles.replace_keys(datasets, tiles)
+        counts = stored.groupBy("dataset_id").agg(F.count("*").alias("tile_count"))
         return datasets.join(counts, "dataset_id", "left").fillna(0)
 
 
@@ -177,23 +179,27 @@ def run_workflow(
     the rows written in this run and the rows stored after it.
     """
     refresh = Refresh(spark, data_dir, output_dir)
-    entries = build_lookup(spark, data_dir, output_dir=refresh.folder)
     boundaries = Output(spark, refresh.folder, "boundaries")
-    if regenerated := regenerate_boundaries or not boundaries.exists():
-        build_boundaries(spark, data_dir, output_dir=refresh.folder)
+    regenerating = regenerate_boundaries or not boundaries.exists()
+    jobs = [build_lookup, build_boundaries] if regenerating else [build_lookup]
+    concurrently(spark, *(partial(job, spark, data_dir, output_dir=refresh.folder) for job in jobs))
 
     lookup = read_json_lookup(spark, f"{refresh.folder}/{LOOKUP_FILE}")
     shapes = read_geoparquet(spark, f"{boundaries.folders()[0]}/data")
     shapes = shapes.withColumn("shape_id", F.concat_ws("/", "bundle_id", "record_no"))
     outcomes = refresh.run(lookup, shapes, force, skip_tiles)
 
-    written = outcomes.agg(*sums("address_count", "tile_count")).first()
-    entry_count, shape_count = entries.count(), shapes.count()
-    counts = [
-        ("lookup", entry_count, entry_count),
-        ("boundaries", shape_count if regenerated else 0, shape_count),
-        ("addresses", written.address_count, refresh.addresses.rows("dataset_id bigint").count()),
-        ("tiles", written.tile_count, refresh.tiles.rows("dataset_id bigint").count()),
-    ]
-    schema = "output_name string, written_count bigint, stored_count bigint"
-    return spark.createDataFrame(counts, schema)
+    written, entry_count, shape_count, address_count, tile_count = concurrently(
+        spark,
+        outcomes.agg(*sums("address_count", "tile_count")).first,
+        lookup.count,
+        shapes.count,
+        lambda: refresh.addresses.rows("dataset_id bigint").count(),
+        lambda: refresh.tiles.rows("dataset_id bigint").count(),
+    )
+    counts = {
+        "output_name": ["lookup", "boundaries", "addresses", "tiles"],
+        "written_count": [entry_count, shape_count if regenerating else 0, *written],
+        "stored_count": [entry_count, shape_count, address_count, tile_count],
+    }
+    return spark.createDataFrame(pa.table(counts))

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from doorstep.functions.columns import computed_once, point_bounds, sums
 from doorstep.functions.coordinates import is_mappable, metres
 from doorstep.functions.text import house_number, street_key
+from doorstep.operators.joins import shuffled
 from doorstep.operators.ordering import GroupMedians, with_neighbours
 from doorstep.operators.validation import is_flagged
 from doorstep.schema import CODE, POINT, STREET
@@ -34,7 +35,7 @@ def street_gazetteer(spark: SparkSession, data_dir: str) -> DataFrame:
             *point_bounds(x, y),
         )
     )
-    return names.join(places, list(STREET), "right")
+    return shuffled(names).join(places, list(STREET), "right")
 
 
 def find_street_outliers(
@@ -101,7 +102,7 @@ def find_similar_street_names(spark: SparkSession, data_dir: str) -> DataFrame:
     deletions = names.withColumn("place", F.explode(F.sequence(F.lit(1), F.length(name)))).select(
         "hash", place, shortened.alias("shortened")
     )
-    others = deletions.withColumnRenamed("hash", "other").hint("shuffle_hash")
+    others = shuffled(deletions.withColumnRenamed("hash", "other"))
     replaced = deletions.join(others, ["place", "shortened"]).where("hash < other")
     candidates = replaced.select("hash", "other").union(deletions.select("hash", "shortened"))
 
@@ -140,7 +141,7 @@ def _name_counts(register: Register, *keys: str) -> DataFrame:
         register.table("address_rows")
         .groupBy(*keys, "odonimo")
         .count()
-        .select(*keys, "count", computed_once(street_key().alias("street_name")))
+        .select(*keys, "count", computed_once(street_key("odonimo").alias("street_name")))
         .dropna()
         .groupBy(*keys, "street_name")
         .agg(*sums("count"))

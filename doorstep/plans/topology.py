@@ -10,7 +10,7 @@ from doorstep.functions.text import province_of
 from doorstep.operators import gaps
 from doorstep.operators.coverage import dissolve, uncovered_holes
 from doorstep.operators.graphs import connected_components, propagate_in_order
-from doorstep.operators.joins import attach, stack
+from doorstep.operators.joins import attach, shuffled
 from doorstep.operators.shapes import repaired, to_segments, with_bbox
 from doorstep.operators.spatial_join import ShapePairs
 from doorstep.schema import CODE
@@ -133,7 +133,7 @@ def find_shared_borders(spark: SparkSession, data_dir: str) -> DataFrame:
     length = metres(F.col("x2") - F.col("x1"), F.col("y2") - F.col("y1"))
     return (
         owned.withColumnRenamed(CODE, "istat_a")
-        .join(owned.withColumnRenamed(CODE, "istat_b").hint("shuffle_hash"), segment)
+        .join(shuffled(owned.withColumnRenamed(CODE, "istat_b")), segment)
         .where("istat_a < istat_b")
         .groupBy("istat_a", "istat_b")
         .agg(F.count("*").alias("segment_count"), F.sum(length).alias("border_m"))

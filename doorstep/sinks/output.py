@@ -7,9 +7,11 @@ was published is ever rewritten or deleted. An output has one writer at a time.
 
 import json
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import AbstractContextManager, contextmanager
 from datetime import UTC, datetime
+from functools import partial
+from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,10 +19,12 @@ from pyspark.sql.types import StructType
 
 from doorstep import files
 from doorstep.operators.joins import attach, broadcast_if_small, stack
-from doorstep.session import output_folder
+from doorstep.session import concurrently, output_folder
 
 POINTER = "CURRENT.json"
 
+T = TypeVar("T")
+
 
 def write_table(frame: DataFrame, path: str) -> DataFrame:
     """Write ZSTD Parquet to a new folder and return the rows as stored."""
@@ -28,6 +32,17 @@ def write_table(frame: DataFrame, path: str) -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
+def write_beside(write_main: Callable[[], T], folder: str, **tables: DataFrame) -> T:
+    """Run a write and meanwhile store side tables, such as rejected rows, in the same folder."""
+    if not tables:
+        return write_main()
+    writes = (
+        partial(write_table, table.hint("rebalance"), f"{folder}/{name}")
+        for name, table in tables.items()
+    )
+    return concurrently(SparkSession.active(), write_main, *writes)[0]
+
+
 class Output:
     """The output ``name`` below ``output_dir``, or in scratch space if no folder is given."""
 
@@ -57,9 +72,7 @@ class Output:
     def publish(self, data: DataFrame, **beside: DataFrame) -> DataFrame:
         """Replace the output by a table, and any named side tables; return the table as stored."""
         with self.replacing() as folder:
-            for name, frame in beside.items():
-                write_table(frame, f"{folder}/{name}")
-            return write_table(data, f"{folder}/data")
+            return write_beside(lambda: write_table(data, f"{folder}/data"), folder, **beside)
 
     def replacing(self, batch: int = -1) -> AbstractContextManager[str]:
         """A new folder that becomes the whole output if the block ends without an error."""
@@ -102,22 +115,30 @@ class KeyedOutput(Output):
     def catalog(self) -> DataFrame:
         return self.read(self._catalog_schema, "catalog")
 
-    def write_catalog(self, folder: str, replaced: DataFrame) -> None:
-        """Let the version being written stand for the given keys, even those without rows."""
-        others = attach(self.catalog(), replaced.select(self._key), [self._key], "left_anti")
+    def next_catalog(self, folder: str, replaced: DataFrame) -> DataFrame:
+        """The catalog to store in a new version that stands for these keys, even without rows."""
+        catalog = self.catalog()
+        others = attach(catalog, replaced.select(self._key), [self._key], "left_anti")
         claimed = replaced.withColumn("version", F.lit(folder.rpartition("/")[2]))
-        write_table(others.unionByName(claimed).hint("rebalance"), f"{folder}/catalog")
+        return others.union(claimed.select(*catalog.columns))
+
+    def replace_keys(self, replaced: DataFrame, data: DataFrame) -> DataFrame:
+        """Replace the rows of these keys by ``data`` in one step, and return it as stored."""
+        with self.replacing() as folder:
+            write = partial(write_table, data, f"{folder}/data")
+            return write_beside(write, folder, catalog=self.next_catalog(folder, replaced))
 
     def rows(self, schema: StructType | str) -> DataFrame:
         """The current rows of all keys."""
         catalog = self.catalog().select(self._key, "version")
         versions = [row.version for row in catalog.select("version").distinct().collect()]
-        stored = [
-            self.spark.read.schema(schema).parquet(f"{self.root}/{version}/data")
-            for version in versions
-        ]
-        labelled = [frame.withColumn("version", F.lit(at)) for frame, at in zip(stored, versions)]
-        if not labelled:
+        if not versions:
             return self._empty(schema)
-        current = attach(stack(*labelled), broadcast_if_small(catalog), catalog.columns, "left_semi")
+        stored = (
+            self.spark.read.schema(schema)
+            .parquet(f"{self.root}/{version}/data")
+            .withColumn("version", F.lit(version))
+            for version in versions
+        )
+        current = attach(stack(*stored), broadcast_if_small(catalog), catalog.columns, "left_semi")
         return current.drop("version")

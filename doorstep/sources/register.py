@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from doorstep import files
 from doorstep.operators.cleaning import located, normalize_lookup, with_coordinates
+from doorstep.operators.joins import broadcast_if_small
 from doorstep.operators.validation import Boundaries
 from doorstep.schema import CODE, POINT, TABLES
 
@@ -52,6 +53,11 @@ class Register:
         rows = self.addresses().select("row_id", CODE, *POINT, *columns)
         return self.boundaries.with_offset(rows)
 
+    def rows_sent_again(self) -> DataFrame:
+        """The first release's rows of the codes that a later release has too."""
+        codes = broadcast_if_small(self.table("address_reissues").select(CODE).distinct())
+        return self.spread("address_rows").join(codes, CODE, "left_semi")
+
     def lookup(self) -> DataFrame:
         if (entries := self.optional("municipality_rows")) is None:
             raise FileNotFoundError(f"There is no municipality list in {self._data_dir}.")

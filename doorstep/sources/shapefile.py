@@ -14,7 +14,6 @@ from zipfile import ZipFile
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from doorstep.batches import batch_function, shape_function, unpack_content
 from doorstep.functions.columns import unpacked
