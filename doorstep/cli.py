@@ -33,8 +33,8 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="doorstep", description="Address register jobs on Spark.")
     commands = parser.add_subparsers(title="jobs", metavar="JOB", required=True)
     for name, job in sorted(find_jobs().items()):
-        description = inspect.getdoc(job)
-        command = commands.add_parser(name, help=description.split("\n")[0], description=description)
+        about = inspect.getdoc(job)
+        command = commands.add_parser(name, help=about.split("\n")[0], description=about)
         command.set_defaults(job=job)
         command.add_argument("data_dir", help="folder of input tables")
         command.add_argument("--result", help="new folder for the result; by default it is shown")
@@ -58,10 +58,12 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 def _add_option(command: argparse.ArgumentParser, option: inspect.Parameter) -> None:
     kind = next(iter(get_args(option.annotation)), option.annotation)
+    # Without a folder of its own, an output would be gone as soon as the command ends.
+    required = option.default is option.empty or option.name == "output_dir"
     command.add_argument(
         f"--{option.name.replace('_', '-')}",
         default=option.default,
-        required=option.name == "output_dir",
-        help=None if option.default is None else f"default: {option.default}",
+        required=required,
+        help=None if required or option.default is None else f"default: {option.default}",
         **({"action": argparse.BooleanOptionalAction} if kind is bool else {"type": kind}),
     )

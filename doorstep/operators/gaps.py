@@ -7,6 +7,7 @@ from doorstep.functions.columns import unpacked
 from doorstep.functions.shapes import shortest_line
 from doorstep.geometry import pairs, rings, validity, wkb
 from doorstep.operators.graphs import propagate_in_order
+from doorstep.operators.joins import attach
 from doorstep.operators.spatial_join import ShapePairs, covering_codes
 from doorstep.schema import CODE, POINT
 from doorstep.session import stage
@@ -52,10 +53,16 @@ def drop_excluded_pairs(gaps: DataFrame, sea_gaps: DataFrame) -> DataFrame:
 
 def drop_covered_gaps(gaps: DataFrame, shapes: DataFrame) -> DataFrame:
     """Remove the gaps whose middle lies inside a third municipality."""
-    middles = gaps.withColumnsRenamed({"mid_longitude": "longitude", "mid_latitude": "latitude"})
-    covered = middles.join(covering_codes(middles, shapes).where("inside"), list(POINT))
-    by_third = covered.where(~F.col(CODE).isin(F.col("istat_a"), F.col("istat_b")))
-    return gaps.join(by_third.select("shape_a", "shape_b"), ["shape_a", "shape_b"], "left_anti")
+    middles = gaps.withColumns({axis: F.col(f"mid_{axis}") for axis in POINT})
+    around = (
+        covering_codes(middles, shapes)
+        .where("inside")
+        .groupBy(*POINT)
+        .agg(F.count("*").alias("codes"), F.array(F.min(CODE), F.max(CODE)).alias("extremes"))
+    )
+    foreign = F.array_except("extremes", F.array("istat_a", "istat_b"))
+    by_third = (F.col("codes") > 2) | (F.array_size(foreign) > 0)
+    return attach(middles, around, POINT).where(F.isnull("codes") | ~by_third).select(*gaps.columns)
 
 
 def open_gaps(shapes: DataFrame, sea_gaps: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from doorstep.functions.columns import long_array
 from doorstep.functions.hilbert import hilbert_key
-from doorstep.operators.joins import attach
+from doorstep.operators.joins import attach, attach_summary, broadcast_if_small
 from doorstep.session import stage
 
 _POSITION_BITS = 33
@@ -74,7 +74,7 @@ def with_neighbours(frame: DataFrame, keys: Sequence[str], position: str, value:
         )
         .where("below IS NOT NULL OR above IS NOT NULL")
     )
-    return attach(rows, carried, block).select(
+    return attach_summary(rows, carried, block).select(
         *frame.columns,
         F.coalesce(last_before(value, block, F.asc(position)), "below").alias("below"),
         F.coalesce(last_before(value, block, F.desc(position)), "above").alias("above"),
@@ -91,17 +91,17 @@ class GroupMedians:
     def __init__(self, frame: DataFrame, keys: Sequence[str], task_rows: int = 200_000):
         self._keys = list(keys)
         sizes = frame.groupBy(*keys).agg(F.count("*").alias("group_size"))
-        self._large = stage(sizes.where(F.col("group_size") > task_rows))
-        self._has_large = not self._large.isEmpty()
+        large = stage(sizes.where(F.col("group_size") > task_rows))
+        self._large = None if large.isEmpty() else broadcast_if_small(large)
 
     def add(self, frame: DataFrame, **medians: str) -> DataFrame:
         """Add ``group_size``, and under each given name the median of that non-null column."""
         frame = frame.drop("group_size")
-        if not self._has_large:
+        if self._large is None:
             return self._by_window(frame, medians)
         large = rows = attach(frame, self._large, self._keys, "inner")
         for name, column in medians.items():
-            large = attach(large, self._by_index(rows, column, name), self._keys)
+            large = attach_summary(large, self._by_index(rows, column, name), self._keys)
         small = attach(frame, self._large, self._keys, "left_anti")
         return stage(self._by_window(small, medians).unionByName(large))
 
@@ -117,7 +117,7 @@ class GroupMedians:
             (F.min("_index") + F.max("_index")).alias("_twice_middle")
         )
         return (
-            attach(ranked, middles, self._keys, "inner")
+            attach_summary(ranked, middles, self._keys, "inner")
             .where(F.abs(2 * F.col("_index") - F.col("_twice_middle")) <= 1)
             .groupBy(*self._keys)
             .agg(F.avg(column).alias(name))

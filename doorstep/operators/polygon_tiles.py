@@ -9,10 +9,16 @@ from pyspark.sql import functions as F
 from doorstep.batches import shape_function
 from doorstep.functions.mercator import EXTENT, tile_id
 from doorstep.geometry import rings, validity, wkb
-from doorstep.operators import vector_tiles
 from doorstep.operators.ordering import in_order
 from doorstep.operators.tiling import TILE
-from doorstep.operators.vector_tiles import CLOSE_PATH, LINE_TO, MOVE_TO, command
+from doorstep.operators.vector_tiles import (
+    CLOSE_PATH,
+    LINE_TO,
+    MOVE_TO,
+    POLYGON,
+    command,
+    encode_vector_tiles,
+)
 from doorstep.session import stage, task_count
 
 # Shapes reach this many pixels beyond a tile, so that outlines drawn along the cut stay hidden.
@@ -27,7 +33,7 @@ def polygon_tiles(
     zoomed = zoomed.repartition(task_count(shapes.sparkSession), "shape_id", "z")
     features = stage(zoomed.select(*attributes, "z", F.inline(_tile_pieces("geometry", "z"))))
     sizes = features.groupBy(*TILE).agg(F.count("*").alias("feature_count"))
-    tiles = vector_tiles.encode_vector_tiles(features, sizes, layer, vector_tiles.POLYGON, attributes)
+    tiles = encode_vector_tiles(features, sizes, layer, POLYGON, attributes)
     return in_order(stage(tiles.select(*TILE, tile_id(), "feature_count", "mvt")), "tile_id")
 
 

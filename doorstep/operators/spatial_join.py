@@ -38,19 +38,25 @@ class ShapePairs:
             ).where("box IS NOT NULL")
         )
         self.members = boxed.select("copy_of", "shape_id", CODE)
-        self._boxes = boxed.select("copy_of", "box").distinct()
+        self._boxes = boxed.groupBy("copy_of", "box").agg(
+            F.array(F.min(CODE), F.max(CODE)).alias("codes")
+        )
         self._geometries = boxed.select("copy_of", "geometry").distinct()
 
-    def candidates(self, reach: float = 0.0) -> DataFrame:
-        """Each two groups whose bounds come within reach, once: ``copy_a``, ``geometry_a``, ..."""
+    def candidates(self, reach: float = 0.0, any_codes: bool = False) -> DataFrame:
+        """Each two groups whose bounds come within reach, once: ``copy_a``, ``geometry_a``, ...
+
+        Unless ``any_codes`` is set, the two must have at least two different codes between them.
+        """
         boxes = stage(_filed(self._boxes, reach / 2))
-        own = _in_cells(boxes).select(*_CELL, F.col("copy_of").alias("copy_b"), "box")
+        own = _in_cells(boxes).withColumnRenamed("copy_of", "copy_b")
         probing = _in_cells(
             boxes.withColumnRenamed("cell_size", "own_size")
             .withColumn("cell_size", F.explode(_cell_sizes(boxes)))
             .where("cell_size >= own_size")
-        ).withColumnsRenamed({"copy_of": "copy_a", "box": "probe"})
+        ).withColumnsRenamed({"copy_of": "copy_a", "box": "probe", "codes": "probe_codes"})
 
+        codes = F.concat("codes", "probe_codes")
         a, b = F.col("probe"), F.col("box")
         west, south = F.greatest(a.xmin, b.xmin), F.greatest(a.ymin, b.ymin)
         pairs = (
@@ -59,6 +65,7 @@ class ShapePairs:
             .where((west <= F.least(a.xmax, b.xmax)) & (south <= F.least(a.ymax, b.ymax)))
             # Two boxes can share four cells; only the one with their overlap's corner reports them.
             .where((_cell(west) == F.col("cell_x")) & (_cell(south) == F.col("cell_y")))
+            .where(F.lit(any_codes) | (F.array_min(codes) < F.array_max(codes)))
             .select("copy_a", "copy_b")
         )
         for side in "ab":

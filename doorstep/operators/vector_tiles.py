@@ -41,12 +41,11 @@ def encode_vector_tiles(
     """One row per tile with its ``feature_count`` and its uncompressed, single-layer ``mvt``.
 
     ``sizes`` has the columns that identify a tile and its ``feature_count``. ``features`` has those
-    columns, the attributes and the drawing ``commands``. A crowded tile is encoded in slices by many
-    tasks, with equal features counted instead of repeated, and only the finished bytes are joined.
+    columns, the attributes and the drawing ``commands``. A crowded tile is encoded in slices by
+    many tasks, with equal features counted instead of repeated; only the finished bytes are joined.
     """
     tile = sizes.drop("feature_count").columns
-    content = ["commands", F.struct(*(F.col(name).alias(name) for name in attributes)).alias("tags")]
-    features = features.select(*tile, *content)
+    features = features.select(*tile, "commands", F.struct(*attributes).alias("tags"))
     crowded = stage(
         sizes.where(F.col("feature_count") > slice_features).select(
             *tile, F.ceil(F.col("feature_count") / slice_features).alias("slices")
@@ -87,7 +86,8 @@ def encode_vector_tiles(
         bodies = whole(features)
     else:
         marked = stage(attach(features, broadcast_if_small(crowded), tile))
-        bodies = whole(marked.where("slices IS NULL")).union(in_slices(marked.dropna(subset="slices")))
+        sliced = F.isnotnull("slices")
+        bodies = whole(marked.where(~sliced)).union(in_slices(marked.where(sliced)))
     mvt = _framed("body", F.lit(_layer_head(layer, attributes)))
     return bodies.select(*tile, "feature_count", mvt.alias("mvt"))
 
@@ -140,7 +140,8 @@ class _ValueTables:
     """The distinct attribute values of each group, and each non-null attribute's place in them."""
 
     def __init__(self, groups: pa.ListArray):
-        columns = [column.dictionary_encode() for column in groups.flatten().field("tags").flatten()]
+        attributes = groups.flatten().field("tags").flatten()
+        columns = [column.dictionary_encode() for column in attributes]
         encoded = pa.concat_arrays([_encoded_values(column.dictionary) for column in columns])
         first_codes = np.cumsum([0, *(len(column.dictionary) for column in columns)])
         codes = np.column_stack([column.indices.fill_null(-1).to_numpy() for column in columns])

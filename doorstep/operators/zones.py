@@ -20,9 +20,9 @@ _SUMMARY_STEPS = 40
 def fit_centres(points: DataFrame, key: str, zones: int, max_gain: float) -> DataFrame:
     """Per key the ``centres`` of non-empty zones, as many as asked for or as it has points.
 
-    Starting centres come from clustering a grid summary of bounded size. Lloyd steps over all points
-    follow, until moving the centres would gain at most ``max_gain`` of the squared distances. Sums
-    are exact decimals, so the result does not depend on partitioning.
+    Starting centres come from clustering a grid summary of bounded size. Lloyd steps over all
+    points follow, until moving the centres would gain at most ``max_gain`` of the squared
+    distances. Sums are exact decimals, so the result does not depend on partitioning.
     """
     centres = stage(_starting_centres(points, key, zones))
     settled = []
@@ -132,7 +132,7 @@ def _weighted_kmeans(
     for _ in range(_SUMMARY_STEPS):
         zone = np.abs(cells[:, None] - centres).argmin(axis=1)
         mass, x, y = (np.bincount(zone, weight * value) for value in (1, cells.real, cells.imag))
-        before, centres = centres, x[mass > 0] / mass[mass > 0] + 1j * (y[mass > 0] / mass[mass > 0])
+        before, centres = centres, (x + 1j * y)[mass > 0] / mass[mass > 0]
         if np.array_equal(before, centres):
             break
     return float(weight @ np.abs(cells[:, None] - centres).min(axis=1) ** 2), centres

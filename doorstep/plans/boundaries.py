@@ -202,13 +202,13 @@ def diff_boundary_editions(spark: SparkSession, data_dir: str) -> DataFrame:
     old = register.spread("boundary_shapes")
     new = stage(reprojected(layer.select(CODE, "geometry")))
 
-    def shifts(shapes: DataFrame, other: Boundaries, alone: str) -> DataFrame:
+    def shifts(shapes: DataFrame, other: DataFrame, alone: str) -> DataFrame:
         vertices = to_vertices(shapes.dropna(subset=CODE), [CODE])
-        return other.with_edge_distance(vertices).withColumn("presence", F.lit(alone))
+        return Boundaries(other).with_edge_distance(vertices).withColumn("presence", F.lit(alone))
 
     shift = F.max("edge_m")
     return (
-        stack(shifts(old, Boundaries(new), "old_only"), shifts(new, register.boundaries, "new_only"))
+        stack(shifts(old, new, "old_only"), shifts(new, old, "new_only"))
         .groupBy(CODE, "presence")
         .agg(shift.alias("edge_m"))
         .groupBy(CODE)

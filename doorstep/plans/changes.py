@@ -28,7 +28,7 @@ _RAW_POINT = ("coord_x_comune", "coord_y_comune")
 
 
 def diff_releases(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the entrances added, removed or changed between the first release and a code's latest."""
+    """List the entrances added, removed or changed from the first release to a code's latest."""
     register = Register(spark, data_dir)
     sides = register.rows_sent_again(), latest_release(register.table("address_reissues"))
     seen = stack(*map(observations, sides)).dropna(subset=ENTRANCE)

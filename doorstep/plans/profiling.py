@@ -36,7 +36,7 @@ def audit_code_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     counts = sums("address_count", "lookup_count", "boundary_count", "shape_count")
     listed, drawn = (
-        F.col("name").isNotNull() & (F.col(count) > 0) for count in ("lookup_count", "boundary_count")
+        F.isnotnull("name") & (F.col(count) > 0) for count in ("lookup_count", "boundary_count")
     )
     return (
         sightings.dropna(subset=CODE)

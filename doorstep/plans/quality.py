@@ -1,7 +1,7 @@
 """Reports on how many addresses have coordinates and how far those stray.
 
-An address's offset is its distance from the nearest shape of its code, or 0 if one covers it. Unlike
-in the published table, a repeated code never multiplies addresses here.
+An address's offset is its distance from the nearest shape of its code, or 0 if one covers it.
+Unlike in the published table, a repeated code never multiplies addresses here.
 """
 
 from pyspark.sql import DataFrame, SparkSession

@@ -136,7 +136,7 @@ def frequent_street_names(
 
 
 def _name_counts(register: Register, *keys: str) -> DataFrame:
-    """Rows per non-null keys and street name. Each spelling is counted first and normalised once."""
+    """Rows per non-null keys and street name. Spellings are counted first, then normalised."""
     return (
         register.table("address_rows")
         .groupBy(*keys, "odonimo")

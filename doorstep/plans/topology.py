@@ -10,7 +10,7 @@ from doorstep.functions.text import province_of
 from doorstep.operators import gaps
 from doorstep.operators.coverage import dissolve, uncovered_holes
 from doorstep.operators.graphs import connected_components, propagate_in_order
-from doorstep.operators.joins import attach, shuffled
+from doorstep.operators.joins import attach, shuffled, stack
 from doorstep.operators.shapes import repaired, to_segments, with_bbox
 from doorstep.operators.spatial_join import ShapePairs
 from doorstep.schema import CODE
@@ -68,6 +68,29 @@ def find_open_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return gaps.open_gaps(register.table("boundary_shapes"), register.table("sea_gaps"))
 
 
+def classify_near_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell for every near pair why it will or will not be closed, for review before snapping.
+
+    ``verdict`` is 'sea' if the pair is listed as divided by the sea, 'third_municipality' if one
+    lies between the two, and otherwise 'open'. ``listed_reversed`` marks the pairs that the list
+    has in the wrong order, where the entry has no effect.
+    """
+    register = Register(spark, data_dir)
+    shapes, sea_gaps = register.table("boundary_shapes"), register.table("sea_gaps")
+    near = stage(gaps.near_pairs(shapes))
+    on_land = gaps.drop_excluded_pairs(near, sea_gaps)
+    still_open = gaps.drop_covered_gaps(on_land, shapes)
+    listed = sea_gaps.toDF("istat_b", "istat_a").distinct().withColumn("listed", F.lit(True))
+    verdict = F.element_at(F.lit(["sea", "third_municipality", "open"]), F.count("*").cast("int"))
+    return (
+        stack(near, on_land, still_open)
+        .groupBy(*_PAIR, (F.col("gap_deg") * METRES_PER_DEGREE).alias("gap_m"))
+        .agg(verdict.alias("verdict"))
+        .join(listed, ["istat_a", "istat_b"], "left")
+        .select(*_PAIR, "gap_m", "verdict", F.isnotnull("listed").alias("listed_reversed"))
+    )
+
+
 def snap_gaps(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Repair the boundaries and close their open gaps, counting the gaps that survive.
 
@@ -101,9 +124,10 @@ def find_gap_chains(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def find_landmasses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group the boundaries into connected land, which reveals islands and shapes cut off by gaps."""
+    """Group the boundaries into connected land, revealing islands and shapes cut off by gaps."""
     index = ShapePairs(Register(spark, data_dir).table("boundary_shapes"))
-    touching = gaps.measure_gaps(index.candidates(gaps.TOUCHING_DEG), gaps.TOUCHING_DEG)
+    candidates = index.candidates(gaps.TOUCHING_DEG, any_codes=True)
+    touching = gaps.measure_gaps(candidates, gaps.TOUCHING_DEG)
     copies = index.members.groupBy("copy_of").agg(
         F.min("shape_id").alias("node"), F.count("*").alias("copies")
     )
@@ -112,14 +136,14 @@ def find_landmasses(spark: SparkSession, data_dir: str) -> DataFrame:
         .join(copies.toDF("copy_b", "b", "copies_b"), "copy_b")
         .select("a", "b", "copies_a", "copies_b")
     )
-    around = links.select("a", "copies_b").union(links.select("b", "copies_a")).toDF("node", "others")
-    members = (
-        attach(index.members, copies, ["copy_of"])
-        .transform(attach, around.groupBy("node").agg(F.sum("others").alias("others")), ["node"])
-        .transform(attach, connected_components(links.select("a", "b")), ["node"])
+    around = links.select("a", "copies_b").union(links.select("b", "copies_a"))
+    groups = (
+        copies.join(around.groupBy("a").sum("copies_b").toDF("node", "others"), "node", "left")
+        .join(connected_components(links.select("a", "b")), "node", "left")
         .withColumn("component", F.coalesce("component", "node"))
         .withColumn("neighbour_count", F.zeroifnull("others") + F.col("copies") - 1)
     )
+    members = attach(index.members, groups, ["copy_of"])
     return _with_groups(members, "landmass_id", "shape_count").select(
         "shape_id", CODE, "landmass_id", "shape_count", "neighbour_count"
     )

@@ -1,7 +1,7 @@
 """Write GeoParquet 1.1.
 
-Spark's own writer cannot add the ``geo`` footer, so each task streams its partition through PyArrow.
-File names depend only on the partition, so a retried task replaces its own file.
+Spark's own writer cannot add the ``geo`` footer, so each task streams its partition through
+PyArrow. File names depend only on the partition, so a retried task replaces its own file.
 """
 
 import json
@@ -61,7 +61,7 @@ def write_geoparquet(
     """Write ZSTD files to ``<folder>/data`` and their list to ``<folder>/manifest``.
 
     Row order is kept, and the frame must be sorted by ``partition_by`` first if that is given. It
-    has ``geometry`` and ``bbox``, or else ``longitude`` and ``latitude``: these two columns are then
+    has ``geometry`` and ``bbox``, or else ``longitude`` and ``latitude``: the former are then
     made while writing, which keeps them out of the shuffle. ``columns`` selects what is stored.
     """
     spark = frame.sparkSession
@@ -82,8 +82,8 @@ def write_geoparquet(
             yield pa.RecordBatch.from_pylist([entry], to_arrow_schema(manifest_schema))
 
     totals = Observation()
-    manifest = map_batches(frame, write_partition, manifest_schema)
-    manifest.observe(totals, *sums("row_count", "flagged_count")).write.parquet(f"{folder}/manifest")
+    entries = map_batches(frame, write_partition, manifest_schema)
+    entries.observe(totals, *sums("row_count", "flagged_count")).write.parquet(f"{folder}/manifest")
     if not totals.get["row_count"]:
         _write_file(f"{folder}/data/part-0000000.zstd.parquet", to_arrow_schema(schema), [])
     manifest = spark.read.schema(manifest_schema).parquet(f"{folder}/manifest")

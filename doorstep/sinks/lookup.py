@@ -24,7 +24,8 @@ def write_json_lookup(lookup: DataFrame, path: str, ties: Sequence[str]) -> tupl
     entries with their ``entry_index``, and how many there are.
     """
     spark = lookup.sparkSession
-    entries = with_row_index(lookup.select(CODE, "nome_comune", *ties), [CODE, *ties], "entry_index")
+    order = [CODE, *ties]
+    entries = with_row_index(lookup.select(*order, "nome_comune"), order, "entry_index")
     count = entries.count()
     comma = F.when(F.col("entry_index") < count - 1, ",").otherwise("")
     text = F.format_string(_ENTRY, _json_string(CODE), _json_string("nome_comune"), comma)

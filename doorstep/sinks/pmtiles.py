@@ -112,8 +112,8 @@ def _directory(ids: np.ndarray, lengths: np.ndarray, offsets: np.ndarray, run_le
     """Entries with a run length of 1 are tiles; with 0 they are leaf directories."""
     runs = np.full(len(ids), run_length)
     # An offset is stored plus one, or as zero where it follows on from the entry before.
-    follows_on = np.arange(len(ids)) > 0
-    columns = [len(ids)], np.diff(ids, prepend=0), runs, lengths, np.where(follows_on, 0, offsets + 1)
+    stored_offsets = np.where(np.arange(len(ids)) > 0, 0, offsets + 1)
+    columns = [len(ids)], np.diff(ids, prepend=0), runs, lengths, stored_offsets
     return _gzip(b"".join(pb.varints(np.concatenate(columns)).to_pylist()))
 
 

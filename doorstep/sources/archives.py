@@ -87,15 +87,14 @@ def read_address_records(archives: DataFrame) -> DataFrame:
         .when(~F.col("is_text"), "bad_text")
         .otherwise("good")
     )
+    fields = (delimited.value_at(values, F.col("positions")[i]) for i in range(len(FIELDS)))
     return (
         records.select(
             "*", computed_once(split.alias("values"), F.is_valid_utf8(text).alias("is_text"))
         )
         .withColumn("verdict", verdict)
         .withColumn("record", F.when(F.col("verdict") != "good", F.col("record")))
-        .withColumns(
-            {name: delimited.value_at(values, F.col("positions")[i]) for i, name in enumerate(FIELDS)}
-        )
+        .withColumns(dict(zip(FIELDS, fields)))
         .drop("status", "positions", "values", "is_text")
     )
 

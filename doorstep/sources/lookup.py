@@ -33,9 +33,10 @@ def read_latin1_csv(downloads: DataFrame) -> DataFrame:
     blocks = unpack_content(downloads, _list_blocks, delimited.BLOCK_COLUMNS)
     blocks = delimited.spread_blocks(blocks, "file_id").withColumn("header", values_of("header"))
     positions = {name: F.array_position("header", header) for name, header in HEADERS.items()}
+    values = F.col("values")
     verdict = (
         F.when(F.least(*positions.values()) == 0, "no_header")
-        .when(F.greatest(*positions.values()) > F.size("values"), "short")
+        .when(F.greatest(*positions.values()) > F.size(values), "short")
         .otherwise("good")
     )
     return (
@@ -47,7 +48,7 @@ def read_latin1_csv(downloads: DataFrame) -> DataFrame:
             "record_no",
             verdict.alias("verdict"),
             F.decode("record", ENCODING).alias("record"),
-            *(delimited.value_at(F.col("values"), at).alias(name) for name, at in positions.items()),
+            *(delimited.value_at(values, at).alias(name) for name, at in positions.items()),
         )
     )
 

@@ -123,8 +123,9 @@ def _attributes(stream: BinaryIO, encoding: str) -> Iterator[dict]:
     descriptors = stream.read(header_size - 32)
     spans, start = {}, 1
     for offset in range(0, len(descriptors) - 31, 32):
-        name, width = struct.unpack_from("11s5xB", descriptors, offset)
-        spans.setdefault(name.split(b"\0")[0].decode("latin-1").upper(), slice(start, start + width))
+        padded, width = struct.unpack_from("11s5xB", descriptors, offset)
+        name = padded.split(b"\0")[0].decode("latin-1").upper()
+        spans.setdefault(name, slice(start, start + width))
         start += width
     if missing := sorted(set(ATTRIBUTES.values()) - set(spans)):
         raise ValueError(f"the municipality layer lacks {', '.join(missing)}")

@@ -78,11 +78,12 @@ def stream_tile_counts(
     tile's latest release can also fall back when entrances leave.
     """
     output = Output(spark, output_dir, "tile_counts")
-    tile = (F.when(is_mappable(), number).alias(axis) for number, axis in zip(tile_of(DETAIL_ZOOM), "xy"))
+    x, y = (F.when(is_mappable(), number) for number in tile_of(DETAIL_ZOOM))
+    line = F.struct("release_date", "line_id", x.alias("x"), y.alias("y"))
     lines = (
         with_coordinates(Register(spark, data_dir).stream("address_reissues", files_per_batch))
         .dropna(subset=ENTRANCE)
-        .select(ENTRANCE, F.struct("release_date", "line_id", *tile).alias("line"))
+        .select(ENTRANCE, line.alias("line"))
     )
 
     def update(batch: DataFrame, folder: str) -> None:

@@ -5,7 +5,8 @@ from types import SimpleNamespace
 import pytest
 
 from doorstep import cli, session
-from tests.support.build import write_tables
+from tests.support.build import address_zip, box, fields, shapefile, write_tables, zipped
+from tests.support.compare import published
 
 # The jobs that report something even about no data, with their number of rows.
 FIXED_ROWS = {
@@ -23,7 +24,7 @@ def empty_dir(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"))
 
 
-@pytest.mark.parametrize("name", cli.find_jobs())
+@pytest.mark.parametrize("name", sorted(set(cli.find_jobs()) - {"land_downloads"}))
 def test_job_runs_on_empty_tables(spark, empty_dir, name):
     assert len(cli.find_jobs()[name](spark, empty_dir).collect()) == FIXED_ROWS.get(name, 0)
 
@@ -37,10 +38,26 @@ def test_keyword_arguments_become_options():
         cli.build_parser().parse_args(["build_lookup", "in"])
 
 
-def test_command_publishes_and_stores_its_result(spark, awkward_dir, tmp_path):
-    cli.main(["build_lookup", awkward_dir, f"--output-dir={tmp_path}", f"--result={tmp_path}/rows"])
-    assert (tmp_path / "lookup.json").exists()
-    assert spark.read.parquet(f"{tmp_path}/rows").count() == 5
+def test_commands_lead_from_downloaded_files_to_published_addresses(spark, tmp_path):
+    shell = box(789_000, 4_639_000, 791_000, 4_641_000)[::-1]
+    downloads = {
+        "addresses/1/NORD.zip": address_zip("20250301", fields("001001", 12.49, 41.86)),
+        "addresses/1/SUD.zip": address_zip("20250301", fields("001001", 12.6, 41.86)),
+        "municipalities/list.csv": b"Denominazione in italiano;Codice Comune formato numerico\n"
+        b"Uno;1001",
+        "boundaries/all.zip": zipped(shapefile("Com", [("001001", "Uno", [shell])])),
+    }
+    for name, content in downloads.items():
+        (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / name).write_bytes(content)
+    tables, counts = f"{tmp_path}/tables", f"{tmp_path}/counts"
+    cli.main(["land_downloads", tables, f"--downloads-dir={tmp_path}", "--regions=NORD,SUD"])
+    cli.main(["run_workflow", tables, f"--output-dir={tmp_path}/out", f"--result={counts}"])
+
+    stored = spark.read.parquet(str(published(tmp_path / "out", "dataset_addresses") / "data"))
+    rows = stored.select("dataset_id", "nome_comune", "out_of_bounds").collect()
+    assert sorted(rows) == [(1, "Uno", False), (1, "Uno", True)]
+    assert ("addresses", 2, 2) in spark.read.parquet(counts).collect()
 
 
 def test_a_cluster_must_name_its_shared_folder():

@@ -78,6 +78,16 @@ def test_open_gaps(spark, data_dir):
     assert set(found) == set(open_gaps(data_dir)) < set(near_pairs(data_dir))
 
 
+def test_near_pairs_are_classified(spark, awkward_dir):
+    found = by_key(topology.classify_near_pairs(spark, awkward_dir), "shape_a", "shape_b")
+    assert set(found) == set(near_pairs(awkward_dir))
+    assert {pair for pair in found if found[pair]["verdict"] == "open"} == {*open_gaps(awkward_dir)}
+    by_codes = {(row["istat_a"], row["istat_b"]): row for row in found.values()}
+    sea = {codes for codes, row in by_codes.items() if row["verdict"] == "sea"}
+    assert sea == {("001002", "002002"), ("090006", "090035")}
+    assert [c for c, row in by_codes.items() if row["listed_reversed"]] == [("001001", "002001")]
+
+
 def test_gap_chains(spark, data_dir):
     links, depth = open_gaps(data_dir), Counter()
     for a, b in links:
