@@ -20,9 +20,9 @@ def unpacked(struct: Column) -> Column:
     return F.inline(F.array(struct))
 
 
-def long_array(values: Iterable[int]) -> Column:
-    """A constant array, sent to the JVM in one call instead of one per element."""
-    return F.from_json(F.lit(str(list(values))), "array<bigint>")
+def constant_array(values: Iterable[float], element_type: str = "bigint") -> Column:
+    """An array of numbers, sent to the JVM in one call instead of one per element."""
+    return F.from_json(F.lit(str(list(values))), f"array<{element_type}>")
 
 
 def grid_cell(share: Column, bits: int) -> Column:

@@ -6,7 +6,7 @@ from itertools import product
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from doorstep.functions.columns import grid_cell, long_array
+from doorstep.functions.columns import grid_cell, constant_array
 
 WORLD_ORDER = 16
 KEY_COUNT = 4**WORLD_ORDER
@@ -27,7 +27,7 @@ def hilbert_key() -> Column:
 def hilbert_index(x: Column, y: Column, order: int) -> Column:
     """The index of cell (x, y) on the curve from (0, 0) to (2**order - 1, 0), up to order 28."""
     padding = -order % _STEP_BITS
-    table = long_array(_step_table())
+    table = constant_array(_step_table())
     index, orientation = F.lit(0).cast("bigint"), F.lit(0)
     for shift in reversed(range(0, order, _STEP_BITS)):
         column, row = (

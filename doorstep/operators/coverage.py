@@ -18,19 +18,32 @@ from doorstep.functions.shapes import envelope, measures
 from doorstep.geometry import rings, wkb
 from doorstep.geometry.overlay import overlay
 from doorstep.operators.graphs import connected_components
-from doorstep.operators.shapes import to_segments
+from doorstep.operators.shapes import SEGMENT, to_segments
 from doorstep.schema import BOUNDS
 from doorstep.session import stage
 from doorstep.units import EPSILON_DEG
 
 _CELL = ["cell_x", "cell_y"]
 _SMALLEST_CELL_DEG = 2.0**-3
+_MERGE_CELLS_DEG = (0.125, 1.0, 8.0)
 
 
-def dissolve(shapes: DataFrame, key: str) -> DataFrame:
-    """Per key the union of its valid shapes, as one valid geometry."""
+def dissolve(shapes: DataFrame, key: str, task_edges: int = 500_000) -> DataFrame:
+    """Per key the union of its valid shapes, as one valid geometry.
+
+    If cancelling leaves a key too many edges, as overlapping shapes do, shapes are first merged
+    with their neighbours in ever larger grid cells, which removes interior edges in parallel.
+    """
     directed = shapes.select(key, _interior_on_left("geometry").alias("geometry"))
-    return _unshared_edges(directed, [key]).select(key, _union("edges").alias("geometry"))
+    edges = stage(_unshared_edges(directed, [key]))
+    for size in _MERGE_CELLS_DEG:
+        if edges.groupBy(key).count().where(F.col("count") > task_edges).isEmpty():
+            break
+        box = envelope("geometry")
+        cell = {f"cell_{axis}": F.floor(box[f"{axis}min"] / size) for axis in "xy"}
+        directed = stage(_outlines(_unshared_edges(directed.withColumns(cell), [key, *_CELL])))
+        edges = stage(_unshared_edges(directed, [key]))
+    return _outlines(edges)
 
 
 def uncovered_holes(shapes: DataFrame, largest_deg2: float) -> DataFrame:
@@ -42,7 +55,7 @@ def uncovered_holes(shapes: DataFrame, largest_deg2: float) -> DataFrame:
     size = max(_SMALLEST_CELL_DEG, 2.0 ** ceil(log2(2 * sqrt(largest_deg2))))
     clipped = shapes.select(F.inline(_cut_into_cells("geometry", size=size)))
     cells = stage(
-        _unshared_edges(clipped, _CELL).select(
+        _gathered(_unshared_edges(clipped, _CELL)).select(
             *_CELL, _uncovered("edges", *_CELL, F.lit(size)).alias("patches")
         )
     )
@@ -82,14 +95,21 @@ def _unshared_edges(shapes: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per group, the edges left once those that run in opposite directions have cancelled."""
     return (
         to_segments(shapes, keys)
-        .groupBy(*keys, "x1", "y1", "x2", "y2")
+        .groupBy(*keys, *SEGMENT)
         .agg(F.sum("direction").alias("weight"))
         .where("weight != 0")
-        .groupBy(*keys)
-        .agg(F.collect_list(F.struct("x1", "y1", "x2", "y2", "weight")).alias("edges"))
     )
 
 
+def _gathered(edges: DataFrame) -> DataFrame:
+    keys = edges.drop(*SEGMENT, "weight").columns
+    return edges.groupBy(*keys).agg(F.collect_list(F.struct(*SEGMENT, "weight")).alias("edges"))
+
+
+def _outlines(edges: DataFrame) -> DataFrame:
+    return _gathered(edges).withColumn("geometry", _union("edges")).drop("edges")
+
+
 def _doors(patches: DataFrame, size: float) -> DataFrame:
     """The stretches ``low`` to ``high`` along which a patch touches the cell ``beyond``."""
     steps = {}

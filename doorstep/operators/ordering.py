@@ -6,8 +6,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from doorstep.functions.columns import long_array
-from doorstep.functions.hilbert import hilbert_key
+from doorstep.functions.columns import constant_array
 from doorstep.operators.joins import attach, attach_summary, broadcast_if_small
 from doorstep.session import stage
 
@@ -20,14 +19,6 @@ def in_order(frame: DataFrame, *order: str) -> DataFrame:
     return frame.repartitionByRange(*order).sortWithinPartitions(*order)
 
 
-def in_hilbert_order(
-    points: DataFrame, ties: Sequence[str], within: Sequence[str] = ()
-) -> DataFrame:
-    """Located rows along the Hilbert curve. ``ties`` lets a crowded cell span many partitions."""
-    keyed = points.withColumn("_hilbert_key", hilbert_key())
-    return in_order(keyed, *within, "_hilbert_key", *ties).drop("_hilbert_key")
-
-
 def with_row_index(frame: DataFrame, order: Sequence[str], name: str) -> DataFrame:
     """Number the rows from 0 without holes. The result is staged and partitioned in that order."""
     # The id holds the partition number in its upper bits and the position in its lower ones.
@@ -36,7 +27,7 @@ def with_row_index(frame: DataFrame, order: Sequence[str], name: str) -> DataFra
     sizes = dict(ordered.groupBy(partition).count().collect())
     starts = accumulate((sizes.get(i, 0) for i in range(max(sizes, default=0))), initial=0)
     position = F.col(name).bitwiseAND(2**_POSITION_BITS - 1)
-    return ordered.withColumn(name, F.get(long_array(starts), partition) + position)
+    return ordered.withColumn(name, F.get(constant_array(starts), partition) + position)
 
 
 def top_rows(

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from doorstep.functions.coordinates import is_located
 from doorstep.operators.cleaning import is_unreadable, with_coordinates, with_names
+from doorstep.operators.curve import in_hilbert_order
 from doorstep.operators.joins import attach_summary, broadcast_if_small
-from doorstep.operators.ordering import in_hilbert_order
 from doorstep.operators.validation import flag_per_shape
 from doorstep.schema import FLAGS, POINT, PUBLISHED_FIELDS
 from doorstep.session import stage

@@ -11,11 +11,24 @@ from doorstep.functions.shapes import envelope, from_polygons, has_geometry, rep
 from doorstep.operators.joins import attach
 from doorstep.schema import CODE
 
+SEGMENT = ("x1", "y1", "x2", "y2")
+
 
 def with_bbox(shapes: DataFrame) -> DataFrame:
     return shapes.withColumn("bbox", envelope("geometry"))
 
 
+def copy_id() -> Column:
+    """What boundary rows have in common if their code and geometry are the same."""
+    return F.concat_ws("/", F.sha2("geometry", 256), CODE)
+
+
+def without_copies(shapes: DataFrame) -> DataFrame:
+    """One boundary row per :func:`copy_id`, which becomes its ``shape_id``, with its ``copies``."""
+    counted = shapes.groupBy(CODE, "geometry").agg(F.count("*").alias("copies"))
+    return counted.withColumn("shape_id", copy_id())
+
+
 def to_vertices(shapes: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row per stored vertex, numbered from 0 by polygon, ring and vertex."""
     return (

@@ -4,8 +4,6 @@ Every box is filed in the finest grid whose cells are at least its size, so it t
 cells whether it is a rock or a continent, and no cell size needs tuning.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,18 +20,16 @@ _CELL = ["cell_size", "cell_x", "cell_y"]
 class ShapePairs:
     """Finds the pairs of shapes worth comparing, treating exact copies as one shape.
 
-    Shapes are copies if their geometry and their ``distinct_by`` columns are equal. ``members``
-    maps every shape to its group of copies, ``copy_of``.
+    ``members`` maps every shape to its group of copies, ``copy_of``.
     """
 
-    def __init__(self, shapes: DataFrame, distinct_by: Sequence[str] = ()):
-        identity = F.concat_ws("/", F.sha2("geometry", 256), *distinct_by)
+    def __init__(self, shapes: DataFrame):
         boxed = stage(
             shapes.select(
                 "shape_id",
                 CODE,
                 "geometry",
-                identity.alias("copy_of"),
+                F.sha2("geometry", 256).alias("copy_of"),
                 computed_once(envelope("geometry").alias("box")),
             ).where("box IS NOT NULL")
         )
@@ -46,7 +42,8 @@ class ShapePairs:
     def candidates(self, reach: float = 0.0, any_codes: bool = False) -> DataFrame:
         """Each two groups whose bounds come within reach, once: ``copy_a``, ``geometry_a``, ...
 
-        Unless ``any_codes`` is set, the two must have at least two different codes between them.
+        A group also pairs with itself. Unless ``any_codes`` is set, a pair needs at least two
+        different codes among its members.
         """
         boxes = stage(_filed(self._boxes, reach / 2))
         own = _in_cells(boxes).withColumnRenamed("copy_of", "copy_b")
@@ -61,7 +58,7 @@ class ShapePairs:
         west, south = F.greatest(a.xmin, b.xmin), F.greatest(a.ymin, b.ymin)
         pairs = (
             probing.join(own, _CELL)
-            .where("own_size < cell_size OR copy_a < copy_b")
+            .where("own_size < cell_size OR copy_a <= copy_b")
             .where((west <= F.least(a.xmax, b.xmax)) & (south <= F.least(a.ymax, b.ymax)))
             # Two boxes can share four cells; only the one with their overlap's corner reports them.
             .where((_cell(west) == F.col("cell_x")) & (_cell(south) == F.col("cell_y")))
@@ -75,18 +72,19 @@ class ShapePairs:
 
     def by_code(self, measured: DataFrame) -> DataFrame:
         """Expand symmetric results for groups to pairs of shapes with ``istat_a < istat_b``."""
-        pairs = measured
-        for side in "ab":
-            member = F.struct(CODE, "shape_id").alias(side)
-            members = self.members.select(F.col("copy_of").alias(f"copy_{side}"), member)
-            pairs = pairs.join(members, f"copy_{side}")
-        low, high = F.least("a", "b"), F.greatest("a", "b")
-        return pairs.where(F.col("a")[CODE] != F.col("b")[CODE]).select(
-            low["shape_id"].alias("shape_a"),
-            high["shape_id"].alias("shape_b"),
-            low[CODE].alias("istat_a"),
-            high[CODE].alias("istat_b"),
-            *measured.drop("copy_a", "copy_b", "geometry_a", "geometry_b").columns,
+        results = measured.drop("copy_a", "copy_b", "geometry_a", "geometry_b").columns
+        both_ways = F.array(F.array("copy_a", "copy_b"), F.array("copy_b", "copy_a"))
+        pairs = measured.select(*results, F.explode(F.array_distinct(both_ways)).alias("pair"))
+        pairs = pairs.withColumns({"copy_a": F.col("pair")[0], "copy_b": F.col("pair")[1]})
+        # Codes are paired before shapes, so that many copies under one code never meet each other.
+        codes = self.members.select("copy_of", CODE).distinct()
+        return (
+            pairs.join(codes.toDF("copy_a", "istat_a"), "copy_a")
+            .join(codes.toDF("copy_b", "istat_b"), "copy_b")
+            .where("istat_a < istat_b")
+            .join(self.members.toDF("copy_a", "shape_a", "istat_a"), ["copy_a", "istat_a"])
+            .join(self.members.toDF("copy_b", "shape_b", "istat_b"), ["copy_b", "istat_b"])
+            .select("shape_a", "shape_b", "istat_a", "istat_b", *results)
         )
 
 

@@ -51,6 +51,8 @@ class Boundaries:
         if (self._shapes.agg(F.sum(self._weight)).first()[0] or 0) <= broadcast_bytes:
             outlines = _Outlines(self._shapes.toArrow(), key)
             self._shared = shapes.sparkSession.sparkContext.broadcast(outlines)
+        else:
+            self._shapes = stage(self._shapes.distinct())
 
     def with_offset(self, rows: DataFrame) -> DataFrame:
         """Add ``inside`` (strictly) and ``offset_m``, the metres to the shapes or 0 if covered.

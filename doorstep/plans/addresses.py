@@ -9,11 +9,10 @@ from doorstep.operators.cleaning import (
     drop_missing_coordinates,
     is_unreadable,
     with_coordinates,
-    with_names,
     with_point_geometry,
 )
+from doorstep.operators.curve import in_hilbert_files
 from doorstep.operators.joins import stack
-from doorstep.operators.ordering import in_hilbert_order
 from doorstep.operators.publishing import (
     STORED_COLUMNS,
     dataset_output,
@@ -22,6 +21,7 @@ from doorstep.operators.publishing import (
     report_counts,
 )
 from doorstep.operators.releases import source_sets
+from doorstep.operators.shapes import without_copies
 from doorstep.operators.validation import flag_per_shape
 from doorstep.schema import CODE, FLAGS, POINT
 from doorstep.session import stage
@@ -78,12 +78,12 @@ def publish_addresses(
     lookup = read_json_lookup(spark, lookup_file) if lookup_file else register.lookup()
     shapes = register.optional("boundary_shapes")
     addresses = project_addresses(register.located(), lookup, shapes, ["row_id"])
-    ordered = in_hilbert_order(addresses, ["row_id"])
+    landed = register.table("address_rows")
     with Output(spark, output_dir, "addresses").replacing() as folder:
         written = write_beside(
-            lambda: write_geoparquet(ordered, folder, STORED_COLUMNS),
+            lambda: write_geoparquet(in_hilbert_files(addresses, landed), folder, STORED_COLUMNS),
             folder,
-            rejected=_unreadable(register.table("address_rows")),
+            rejected=_unreadable(landed),
         )
     report_counts(written)
     return written.read()
@@ -142,16 +142,21 @@ def _unreadable(rows: DataFrame, strict: bool = False) -> DataFrame:
 
 
 def _flag_counts(register: Register, *keys: str) -> DataFrame:
-    """Counts of the rows that publishing gives. The lookup multiplies counts instead of rows."""
+    """Counts of the rows that publishing gives. Repeats multiply the counts instead of the rows."""
+    shapes = stage(without_copies(register.table("boundary_shapes")))
     points = register.located().select("row_id", CODE, *POINT, *keys)
-    by_code = (
-        flag_per_shape(points, register.table("boundary_shapes"))
-        .groupBy(CODE, *keys)
-        .agg(
-            F.count("*").alias("published_count"),
-            F.count_if(F.isnull("out_of_bounds")).alias("unchecked_count"),
-            F.count_if("out_of_bounds").alias("flagged_count"),
-        )
+    by_shape = (
+        flag_per_shape(points, shapes)
+        .groupBy(*keys, CODE, "shape_id", "out_of_bounds")
+        .count()
+        .join(shapes.select("shape_id", "copies"), "shape_id", "left")
+        .join(register.lookup().groupBy(CODE).agg(F.count("*").alias("entries")), CODE, "left")
+        .fillna(1, ["copies", "entries"])
     )
-    named = with_names(by_code, register.lookup())
-    return named.groupBy(*keys).agg(*sums("published_count", "unchecked_count", "flagged_count"))
+    rows, flag = F.col("count") * F.col("copies") * F.col("entries"), F.col("out_of_bounds")
+    counts = {
+        "published_count": rows,
+        "unchecked_count": F.when(flag.isNull(), rows),
+        "flagged_count": F.when(flag, rows),
+    }
+    return by_shape.withColumns(counts).groupBy(*keys).agg(*sums(*counts))

@@ -9,8 +9,9 @@ from doorstep.functions.columns import computed_once, unpacked
 from doorstep.functions.projection import utm_to_lonlat
 from doorstep.functions.shapes import invalid_reason, measures, read_error
 from doorstep.operators.gaps import close_gaps
-from doorstep.operators.joins import stack
+from doorstep.operators.joins import attach, stack
 from doorstep.operators.shapes import (
+    copy_id,
     from_vertices,
     patched,
     repaired,
@@ -18,6 +19,7 @@ from doorstep.operators.shapes import (
     to_vertices,
     winning_patches,
     with_bbox,
+    without_copies,
 )
 from doorstep.operators.simplification import simplified
 from doorstep.operators.validation import Boundaries, is_flagged, with_shape_ids
@@ -160,21 +162,21 @@ def replace_geometries(
 def measure_municipalities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each boundary its centroid, its area, and the density of its own addresses within it."""
     register = Register(spark, data_dir)
-    shapes = register.table("boundary_shapes")
+    shapes = stage(without_copies(register.table("boundary_shapes")))
     points = register.located().select("row_id", CODE, *POINT)
     counts = (
         Boundaries(shapes, "shape_id")
         .with_containment(with_shape_ids(points, shapes))
-        .groupBy("shape_id")
+        .groupBy(F.col("shape_id").alias("copy_id"))
         .agg(F.count_if("covered").alias("address_count"))
     )
     km2 = F.col("area_deg2") * (METRES_PER_DEGREE / 1000) ** 2 * F.cos(F.radians("latitude"))
     return (
-        repaired(register.spread("boundary_shapes"))
-        .select("shape_id", CODE, unpacked(measures("geometry")))
+        repaired(register.spread("boundary_shapes").withColumn("copy_id", copy_id()))
+        .select("shape_id", CODE, "copy_id", unpacked(measures("geometry")))
         .where("area_deg2 > 0")
-        .select("shape_id", CODE, *POINT, km2.alias("area_km2"))
-        .join(counts, "shape_id", "left")
+        .transform(attach, counts, ["copy_id"])
+        .select("shape_id", CODE, *POINT, km2.alias("area_km2"), "address_count")
         .fillna(0, "address_count")
         .withColumn("per_km2", F.try_divide("address_count", "area_km2"))
     )

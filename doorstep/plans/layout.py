@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from doorstep.functions.columns import long_array, point_bounds
+from doorstep.functions.columns import constant_array, point_bounds
 from doorstep.functions.coordinates import is_mappable
 from doorstep.functions.hilbert import KEY_COUNT, hilbert_key
+from doorstep.operators.curve import even_cuts, in_hilbert_files, in_hilbert_order, with_range_no
 from doorstep.operators.joins import shuffled
-from doorstep.operators.ordering import in_hilbert_order, with_row_index
+from doorstep.operators.ordering import with_row_index
 from doorstep.schema import CODE, FIELDS, POINT
 from doorstep.session import stage
 from doorstep.sinks.geoparquet import write_geoparquet
@@ -49,10 +50,11 @@ def extract_window(
 ) -> DataFrame:
     """Publish the address points, then read a map window from only the row groups that meet it."""
     columns = ["row_id", CODE, "odonimo", "civico", "esponente"]
-    points = Register(spark, data_dir).located().select(*columns, *POINT)
+    register = Register(spark, data_dir)
+    points = register.located().select(*columns, *POINT)
     with Output(spark, output_dir, "address_points").replacing() as folder:
         written = write_geoparquet(
-            in_hilbert_order(points, ["row_id"]),
+            in_hilbert_files(points, register.table("address_rows")),
             folder,
             [*columns, "geometry", "bbox"],
             row_group_rows=_WINDOW_ROW_GROUP_ROWS,
@@ -91,13 +93,12 @@ def approx_hilbert_ranges(spark: SparkSession, data_dir: str, *, ranges: int = 1
     """
     located = Register(spark, data_dir).located()
     keyed = stage(located.select(*POINT, hilbert_key().alias("key")))
-    fractions = [number / ranges for number in range(ranges)]
-    quantiles = keyed.agg(F.percentile_approx("key", fractions, 2_000)).first()[0]
-    cuts = (quantiles or [0] * ranges)[1:]
-    edges, number = long_array([0, *cuts, KEY_COUNT]), F.col("range_no")
-    cuts_passed = sum(((F.col("key") >= cut).cast("int") for cut in cuts), F.lit(0))
-    contents = keyed.groupBy(cuts_passed.alias("range_no")).agg(
-        F.count("*").alias("address_count"), *point_bounds()
+    cuts = even_cuts(keyed, "key", ranges)
+    edges, number = constant_array([0, *cuts, KEY_COUNT]), F.col("range_no")
+    contents = (
+        with_range_no(keyed, "key", cuts)
+        .groupBy(number)
+        .agg(F.count("*").alias("address_count"), *point_bounds())
     )
     return (
         spark.range(ranges)

@@ -8,6 +8,7 @@ from doorstep.functions.projection import utm_to_lonlat
 from doorstep.operators.graphs import fewest_hops
 from doorstep.operators.joins import attach, shuffled
 from doorstep.operators.shapes import to_vertices
+from doorstep.operators.sharing import sharing_groups
 from doorstep.operators.spatial_join import covering_codes
 from doorstep.operators.validation import is_flagged
 from doorstep.schema import CODE, POINT
@@ -78,7 +79,9 @@ def trace_misplacement_flows(spark: SparkSession, data_dir: str, *, max_hops: in
         .groupBy(CODE, "found_istat")
         .agg(F.count("*").alias("address_count"))
     )
-    hops = fewest_hops(flows.select(CODE, "found_istat"), _junctions(register), max_hops)
+    vertices = to_vertices(register.spread("boundary_shapes"), [CODE])
+    junctions = sharing_groups(vertices, POINT).toDF("node", "junction")
+    hops = fewest_hops(flows.select(CODE, "found_istat"), junctions, max_hops)
     return flows.join(hops.toDF(CODE, "found_istat", "hops"), [CODE, "found_istat"], "left")
 
 
@@ -90,16 +93,3 @@ def _with_found_codes(points: DataFrame, register: Register) -> DataFrame:
         .agg(F.min(CODE).alias("found_istat"), F.count("*").alias("found_count"))
     )
     return attach(points, shuffled(found), POINT)
-
-
-def _junctions(register: Register) -> DataFrame:
-    """The codes at each shared vertex. All vertices of just two codes become a single junction."""
-    shapes = register.spread("boundary_shapes").dropna(subset=CODE)
-    visits = stage(to_vertices(shapes, [CODE]).select(CODE, *POINT).distinct())
-    shared = visits.groupBy(*POINT).agg(
-        F.count("*").alias("codes"), F.array(F.min(CODE), F.max(CODE)).alias("ends")
-    )
-    of_two = shared.where("codes = 2").select(F.explode("ends"), F.to_json("ends"))
-    of_more = attach(visits, shared.where("codes > 2"), POINT, "left_semi")
-    of_more = of_more.select(CODE, F.to_json(F.array(*POINT)))
-    return of_two.union(of_more).toDF("node", "junction").distinct()

@@ -17,7 +17,7 @@ from doorstep.operators.tiling import OVERVIEW_POINTS, TILE
 from doorstep.operators.validation import is_flagged, with_flags
 from doorstep.plans.addresses import publish_addresses
 from doorstep.schema import CODE, POINT
-from doorstep.session import output_folder
+from doorstep.session import output_folder, stage
 from doorstep.sinks.output import Output
 from doorstep.sinks.pmtiles import write_pmtiles
 from doorstep.sources.geoparquet import read_geoparquet
@@ -41,7 +41,8 @@ def build_tile_table(
         *((F.col(f"pixel_{axis}") % EXTENT).alias(f"pixel_{axis}") for axis in "xy"),
         *(name.lower() for name in tiling.ADDRESS_ATTRIBUTES),
     )
-    return Output(spark, output_dir, "tile_table").publish(in_order(rows, "x", "y", "row_id"))
+    ordered = in_order(stage(rows), "x", "y", "row_id")
+    return Output(spark, output_dir, "tile_table").publish(ordered)
 
 
 def build_address_tiles(

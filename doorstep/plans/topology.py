@@ -3,15 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from doorstep.functions.columns import unpacked
+from doorstep.functions.columns import sums, unpacked
 from doorstep.functions.coordinates import metres
 from doorstep.functions.shapes import measures, relation
 from doorstep.functions.text import province_of
 from doorstep.operators import gaps
 from doorstep.operators.coverage import dissolve, uncovered_holes
 from doorstep.operators.graphs import connected_components, propagate_in_order
-from doorstep.operators.joins import attach, shuffled, stack
-from doorstep.operators.shapes import repaired, to_segments, with_bbox
+from doorstep.operators.joins import attach, stack
+from doorstep.operators.shapes import SEGMENT, repaired, to_segments, with_bbox
+from doorstep.operators.sharing import sharing_groups
 from doorstep.operators.spatial_join import ShapePairs
 from doorstep.schema import CODE
 from doorstep.session import stage
@@ -126,7 +127,7 @@ def find_gap_chains(spark: SparkSession, data_dir: str) -> DataFrame:
 def find_landmasses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the boundaries into connected land, revealing islands and shapes cut off by gaps."""
     index = ShapePairs(Register(spark, data_dir).table("boundary_shapes"))
-    candidates = index.candidates(gaps.TOUCHING_DEG, any_codes=True)
+    candidates = index.candidates(gaps.TOUCHING_DEG, any_codes=True).where("copy_a != copy_b")
     touching = gaps.measure_gaps(candidates, gaps.TOUCHING_DEG)
     copies = index.members.groupBy("copy_of").agg(
         F.min("shape_id").alias("node"), F.count("*").alias("copies")
@@ -151,16 +152,21 @@ def find_landmasses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def find_shared_borders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the neighbour table: the pairs of codes with common segments, and their length."""
-    shapes = Register(spark, data_dir).spread("boundary_shapes").dropna(subset=CODE)
-    segment = ["x1", "y1", "x2", "y2"]
-    owned = to_segments(shapes, [CODE]).select(CODE, *segment).distinct()
     length = metres(F.col("x2") - F.col("x1"), F.col("y2") - F.col("y1"))
+    borders = stage(
+        sharing_groups(
+            to_segments(Register(spark, data_dir).spread("boundary_shapes"), [CODE]),
+            SEGMENT,
+            F.count("*").alias("segment_count"),
+            F.sum(length).alias("border_m"),
+        )
+    )
     return (
-        owned.withColumnRenamed(CODE, "istat_a")
-        .join(shuffled(owned.withColumnRenamed(CODE, "istat_b")), segment)
+        borders.withColumnRenamed(CODE, "istat_a")
+        .join(borders.select("group", F.col(CODE).alias("istat_b")), "group")
         .where("istat_a < istat_b")
         .groupBy("istat_a", "istat_b")
-        .agg(F.count("*").alias("segment_count"), F.sum(length).alias("border_m"))
+        .agg(*sums("segment_count", "border_m"))
     )
 
 
@@ -192,7 +198,7 @@ def _valid_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _meeting_pairs(shapes: DataFrame) -> DataFrame:
-    index = ShapePairs(shapes.dropna(subset=CODE), distinct_by=[CODE])
+    index = ShapePairs(shapes)
     related = index.candidates().select("*", unpacked(relation("geometry_a", "geometry_b")))
     return index.by_code(related.where("meeting"))
 

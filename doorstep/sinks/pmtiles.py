@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from doorstep import files
 from doorstep.batches import batch_function, map_batches
 from doorstep.functions import protobuf as pb
-from doorstep.functions.columns import long_array
+from doorstep.functions.columns import constant_array
 from doorstep.geometry.rings import Box
 from doorstep.operators.ordering import in_order, with_row_index
 from doorstep.session import fresh_folder, stage
@@ -57,7 +57,7 @@ def write_pmtiles(tiles: DataFrame, path: str, metadata: dict, bounds: Box) -> D
     leaf_sizes = sorted(entries.groupBy("leaf").agg(F.sum("byte_length")).collect())
     leaf_starts = list(accumulate((size for _, size in leaf_sizes), initial=0))
     running = F.sum("byte_length").over(Window.partitionBy("leaf").orderBy("tile_id"))
-    offset = F.get(long_array(leaf_starts), "leaf") + running - F.col("byte_length")
+    offset = F.get(constant_array(leaf_starts), "leaf") + running - F.col("byte_length")
     entries = stage(entries.withColumn("byte_offset", offset))
 
     root, leaf_bytes = _write_leaves(entries, f"{parts}/leaves")

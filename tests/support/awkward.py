@@ -266,7 +266,7 @@ def _bundles() -> list[tuple]:
     ]
     second = [
         ("001002", "Citt\xe0", [shell(1_020, 0, 1_000)]),
-        ("1003", "Anelli", [shell(0, 9_000, 900), shell(200, 9_200, 400), shell(300, 9_300, 50)[::-1]]),
+        ("1003", "Anelli", [shell(0, 9_000, 90), shell(20, 9_020, 40), shell(30, 9_030, 5)[::-1]]),
     ]
     cut_short = shapefile("Com", first)
     cut_short["Com.shp"] = cut_short["Com.shp"][:-40]

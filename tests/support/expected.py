@@ -50,7 +50,8 @@ def dataset_records(data_dir: str) -> dict[int, list[dict]]:
     regions = {row["region_code"] for row in table_rows(data_dir, "region_codes")}
     usable = {}
     for dataset, archives in current_archives(data_dir).items():
-        used = [archives.get(code, b"") for code in (regions if regions <= set(archives) else ["ITA"])]
+        chosen = regions if regions <= set(archives) else ["ITA"]
+        used = [archives.get(code, b"") for code in chosen]
         if all(decode.csv_member(content)[0] == "ok" for content in used):
-            usable[dataset] = [record for content in used for record in decode.good_records(content)]
+            usable[dataset] = [row for content in used for row in decode.good_records(content)]
     return usable

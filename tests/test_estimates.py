@@ -127,7 +127,8 @@ def test_elevation_beats_the_median_per_municipality(spark, sample_dir):
         training["all"].append(known[i])
     usual = {code: median(values) for code, values in training.items()}
     tested = [i for i in known if i % 5 == 0]
-    baseline = median(abs(usual.get(rows[i]["codice_istat"], usual["all"]) - known[i]) for i in tested)
+    guesses = {i: usual.get(rows[i]["codice_istat"], usual["all"]) for i in tested}
+    baseline = median(abs(guesses[i] - known[i]) for i in tested)
     assert median(abs(found[i]["estimate_m"] - known[i]) for i in tested) < baseline / 2
 
 
@@ -169,6 +170,7 @@ def test_zones_for_few_points_and_for_points_that_share_a_summary_cell(spark, tm
         "clump": [(50, 50), *((10 + i * i / 1e6, 45) for i in range(20))],
     }
     located = [(region, point) for region, points in places.items() for point in points]
-    rows = [address(i, "a", *point, region_code=region) for i, (region, point) in enumerate(located)]
+    rows = [address(i, "a", *point, region_code=name) for i, (name, point) in enumerate(located)]
     shapes = [(1, "a", "A", polygon(box(0, 0, 60, 60)))]
-    assert_zones_are_settled(spark, write_tables(tmp_path, address_rows=rows, boundary_shapes=shapes))
+    data_dir = write_tables(tmp_path, address_rows=rows, boundary_shapes=shapes)
+    assert_zones_are_settled(spark, data_dir)

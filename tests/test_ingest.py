@@ -60,7 +60,8 @@ def test_files_land_unaltered(spark, data_dir, tmp_path):
         assert (row["status"], row["member_name"], file.exists()) == (status, name, status == "ok")
         if status == "ok":
             assert file.read_bytes() == data
-            assert (row["byte_count"], row["sha256"]) == (len(data), hashlib.sha256(data).hexdigest())
+            assert row["byte_count"] == len(data)
+            assert row["sha256"] == hashlib.sha256(data).hexdigest()
 
 
 def test_merge_keeps_good_records_and_quarantines_the_rest(spark, data_dir, tmp_path):
@@ -121,9 +122,10 @@ def listed_entries(data_dir: str) -> list[dict]:
     for file in sorted(table_rows(data_dir, "municipality_files"), key=lambda row: row["file_id"]):
         header, *records = parse(file["content"].decode("latin-1")) or [[]]
         for values in (dict(zip(header, map(str.strip, record))) for record in records):
-            entry = values.get("Codice Comune formato numerico"), values.get("Denominazione in italiano")
-            if all(entry):
-                entries.append({"codice_istat": entry[0].rjust(6, "0"), "nome_comune": entry[1]})
+            code = values.get("Codice Comune formato numerico")
+            name = values.get("Denominazione in italiano")
+            if code and name:
+                entries.append({"codice_istat": code.rjust(6, "0"), "nome_comune": name})
     return sorted(entries, key=lambda entry: entry["codice_istat"])
 
 

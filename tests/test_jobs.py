@@ -32,7 +32,8 @@ def test_job_runs_on_empty_tables(spark, empty_dir, name):
 def test_keyword_arguments_become_options():
     command = "run_workflow in --output-dir out --force --no-skip-tiles"
     options = cli.build_parser().parse_args(command.split())
-    assert (options.force, options.skip_tiles, options.regenerate_boundaries) == (True, False, False)
+    assert (options.force, options.skip_tiles) == (True, False)
+    assert options.regenerate_boundaries is False
     assert cli.build_parser().parse_args("reverse_geocode in --reach-m 9.5".split()).reach_m == 9.5
     with pytest.raises(SystemExit):
         cli.build_parser().parse_args(["build_lookup", "in"])

@@ -81,12 +81,13 @@ def test_lookup_is_required_but_boundaries_are_not(spark, tmp_path, caplog):
 def test_datasets_are_published_like_landed_rows(spark, data_dir, tmp_path, several_files):
     built = rows_of(addresses.build_addresses(spark, data_dir, output_dir=tmp_path))
     records = [(dataset, r) for dataset, found in dataset_records(data_dir).items() for r in found]
-    # The statement knows no datasets, so each row carries its own in a field that is passed through.
+    # The statement knows no datasets, so each row carries its own in a field that passes through.
     as_rows = [
         record | {"row_id": i, "quota": json.dumps([dataset, record["quota"]])}
         for i, (dataset, record) in enumerate(records)
     ]
-    dimensions = {name: table_rows(data_dir, name) for name in ("municipality_rows", "boundary_shapes")}
+    names = "municipality_rows", "boundary_shapes"
+    dimensions = {name: table_rows(data_dir, name) for name in names}
     landed = write_tables(tmp_path / "in", address_rows=as_rows, **dimensions)
     expected = []
     for row in run_sql(landed, statements()["publish_addresses"]):

@@ -24,6 +24,7 @@ def expected_outcomes(spark, data_dir) -> list[dict]:
         stored, built = markers.get(dataset, {}), plan["due"] and dataset in usable
         points = filter(decode.is_mappable, [(r.longitude, r.latitude) for r in rows[dataset]])
         tiles = {(z, decode.tile_of(point, z)) for point in points for z in range(15)}
+        flags = [row.out_of_bounds for row in rows[dataset]]
         unbuilt = "skipped" if plan["reason"] == "up_to_date" else "failed"
         outcomes.append(
             {
@@ -31,7 +32,7 @@ def expected_outcomes(spark, data_dir) -> list[dict]:
                 "release_date": date,
                 "outcome": "built" if built else unbuilt,
                 "address_count": len(rows[dataset]) if built else None,
-                "flagged_count": sum(bool(r.out_of_bounds) for r in rows[dataset]) if built else None,
+                "flagged_count": flags.count(True) if built else None,
                 "tile_count": len(tiles) if built and not stored.get("skip_tiles") else None,
                 "marker_after": f"{date:%Y%m%d}" if built and date else stored.get("marker"),
             }
@@ -107,7 +108,8 @@ def test_second_workflow_run_rebuilds_only_undated_datasets(spark, awkward_dir,
         (2, "tiles", 15, alone),
     ]
     options = {"force": True, "regenerate_boundaries": True, "skip_tiles": True}
-    assert sorted(refresh.run_workflow(spark, awkward_dir, output_dir=tmp_path, **options).collect()) == [
+    forced = refresh.run_workflow(spark, awkward_dir, output_dir=tmp_path, **options)
+    assert sorted(forced.collect()) == [
         ("addresses", 17, 17),
         ("boundaries", 6, 6),
         ("lookup", 5, 5),

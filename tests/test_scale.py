@@ -12,12 +12,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from doorstep.functions.hilbert import hilbert_index
-from doorstep.operators import graphs, ordering, proximity
+from doorstep.operators import coverage, graphs, ordering, proximity
 from doorstep.operators.joins import Blocks, BlockSize, attach, broadcast_if_small
 from doorstep.operators.validation import Boundaries
 from doorstep.plans import addresses, layout, models, quality
 from doorstep.sources.register import Register
 from tests.support import decode, plane
+from tests.support.build import polygon
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.expected import addresses_of
 
@@ -45,11 +46,13 @@ def scattered_points(seed: int, count: int) -> list[tuple]:
     """A third on one spot, a third crowded around it and the rest thinly spread."""
     chance = random.Random(seed)
     spreads = (chance.choice([0, 0.0001, 0.004]) for _ in range(count))
-    return [(i, *(round(chance.gauss(0, spread), 5) for _ in "xy")) for i, spread in enumerate(spreads)]
+    places = ([round(chance.gauss(0, spread), 5) for _ in "xy"] for spread in spreads)
+    return [(i, *place) for i, place in enumerate(places)]
 
 
 def clusters_by_brute_force(points: list[tuple]) -> set[tuple]:
-    ids, places = np.array([row[0] for row in points]), np.array([complex(*row[1:]) for row in points])
+    ids = np.array([row[0] for row in points])
+    places = np.array([complex(*row[1:]) for row in points])
     links = (
         (ids[i], other)
         for i, place in enumerate(places)
@@ -60,7 +63,7 @@ def clusters_by_brute_force(points: list[tuple]) -> set[tuple]:
 
 
 @pytest.mark.parametrize("method", ["with_offset", "with_containment", "with_edge_distance"])
-def test_shuffled_validation_equals_broadcast_validation(spark, awkward_dir, like_a_cluster, method):
+def test_shuffled_and_broadcast_validation_agree(spark, awkward_dir, like_a_cluster, method):
     register = Register(spark, awkward_dir)
     rows = register.addresses().select("codice_istat", "longitude", "latitude")
     expected = rows_of(getattr(register.boundaries, method)(rows))
@@ -72,11 +75,11 @@ def test_shuffled_validation_equals_broadcast_validation(spark, awkward_dir, lik
 def test_hot_key_is_cut_into_bounded_blocks(spark):
     rows = spark.range(30_000).withColumn("key", F.when(F.col("id") % 3 > 0, F.col("id") % 500))
     blocks = Blocks(rows, spark.range(500).toDF("key"), "key", F.lit(1), BlockSize(rows=500))
-    sizes = blocks.apply(lambda left, _: pa.table({"size": [left.num_rows]}), "size bigint").collect()
+    sizes = blocks.apply(lambda left, _: pa.table({"size": [len(left)]}), "size bigint").collect()
     assert sum(size for (size,) in sizes) == 30_000 and max(sizes)[0] < 3_000
 
 
-def test_facts_about_a_hot_group_are_attached_by_several_tasks(spark, like_a_cluster, settings, capsys):
+def test_hot_group_is_joined_by_several_tasks(spark, like_a_cluster, settings, capsys):
     settings(
         {
             "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
@@ -107,11 +110,13 @@ def test_row_index_is_dense_across_partitions(spark, like_a_cluster):
 
 def test_medians_of_large_groups_are_exact(spark, like_a_cluster):
     chance = random.Random(2)
-    groups = {size: [float(chance.randrange(40)) for _ in range(size)] for size in (1, 4, 51, 60, 500)}
+    sizes = 1, 4, 51, 60, 500
+    groups = {size: [float(chance.randrange(40)) for _ in range(size)] for size in sizes}
     rows = [(size, value) for size, values in groups.items() for value in values]
     frame = spark.createDataFrame(rows, "key int, value double")
     found = ordering.GroupMedians(frame, ["key"], task_rows=50).add(frame, middle="value").collect()
-    assert sorted(found) == sorted((size, value, size, median(groups[size])) for size, value in rows)
+    expected = [(size, value, size, median(groups[size])) for size, value in rows]
+    assert sorted(found) == sorted(expected)
 
 
 def test_components_span_many_tasks(spark, like_a_cluster):
@@ -129,7 +134,8 @@ def test_components_span_many_tasks(spark, like_a_cluster):
 
 def test_propagation_equals_one_update_at_a_time(spark, like_a_cluster):
     chance = random.Random(4)
-    pairs = {*pairwise(range(300)), *(tuple(sorted(chance.sample(range(300), 2))) for _ in range(300))}
+    shortcuts = (tuple(sorted(chance.sample(range(300), 2))) for _ in range(300))
+    pairs = {*pairwise(range(300)), *shortcuts}
     links = [(a, b, chance.randrange(9)) for a, b in sorted(pairs)]
     expected = dict(enumerate(range(300)))
     values = spark.createDataFrame(expected.items(), "node int, value int")
@@ -174,10 +180,21 @@ def test_clusters_in_crowded_cells(spark, like_a_cluster):
     assert set(found.drop("longitude", "latitude").collect()) == clusters_by_brute_force(points)
 
 
+def test_overlapping_shapes_dissolve_alike_in_stages(spark, like_a_cluster):
+    chance = random.Random(8)
+    corners = [(chance.uniform(-0.3, 0.3), chance.uniform(-0.3, 0.3)) for _ in range(60)]
+    triangles = [polygon([(x, y), (x + 0.2, y + 0.03), (x + 0.05, y + 0.2)]) for x, y in corners]
+    frame = spark.createDataFrame([(1, shape) for shape in triangles], "key int, geometry binary")
+    ((_, outline),) = coverage.dissolve(frame, "key", task_edges=10).collect()
+    areas = plane.areas_by_owners(dict(enumerate(map(plane.edges_of, triangles))))
+    assert plane.is_valid(outline) and plane.area_of(outline) == pytest.approx(sum(areas.values()))
+
+
 def test_settlements(spark, data_dir):
     rows = addresses_of(data_dir)
     points = [(i, *row["point"]) for i, row in rows.items() if decode.is_mappable(row["point"])]
-    assert set(models.find_settlements(spark, data_dir).collect()) == clusters_by_brute_force(points)
+    found = models.find_settlements(spark, data_dir).collect()
+    assert sorted(found) == sorted(clusters_by_brute_force(points))
 
 
 @pytest.mark.parametrize("order", [1, 4, 6])
@@ -199,9 +216,11 @@ def test_validation_is_one_pruned_scan_without_a_shuffle(spark, sample_dir, sett
 
 
 def test_work_lists_are_cut_before_the_shuffle(spark, sample_dir, capsys):
-    assert "row_number(), 10, Partial" in plan_of(quality.worst_addresses(spark, sample_dir), capsys)
+    plan = plan_of(quality.worst_addresses(spark, sample_dir), capsys)
+    assert "row_number(), 10, Partial" in plan
 
 
 def test_window_filter_reaches_the_scan(spark, sample_dir, capsys):
     plan = plan_of(layout.extract_window(spark, sample_dir), capsys)
-    assert "GreaterThanOrEqual(bbox.xmax,12.55)" in plan and "LessThanOrEqual(bbox.ymin,41.72)" in plan
+    assert "GreaterThanOrEqual(bbox.xmax,12.55)" in plan
+    assert "LessThanOrEqual(bbox.ymin,41.72)" in plan

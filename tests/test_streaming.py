@@ -73,10 +73,13 @@ class StopsAtThePointer:
         (reissues.stream_landing_counts, "address_reissues"),
     ],
 )
-def test_order_batches_and_stops_change_nothing(spark, awkward_dir, tmp_path, monkeypatch, job, table):
+def test_order_batches_and_stops_change_nothing(
+    spark, awkward_dir, tmp_path, monkeypatch, job, table
+):
     rows = table_rows(awkward_dir, table)
     random.Random(3).shuffle(rows)
-    landing = write_tables(tmp_path / "in", **{name: table_rows(awkward_dir, name) for name in STATIC})
+    static = {name: table_rows(awkward_dir, name) for name in STATIC}
+    landing = write_tables(tmp_path / "in", **static)
     land(landing, table, rows[::4])
     job(spark, landing, output_dir=tmp_path)
     for number in (1, 2, 3):

@@ -31,11 +31,18 @@ def assert_tiles_show_the_addresses(found: dict, data_dir: str, per_tile: int =
         shown = Counter((pixel, frozenset(tags.items())) for ((pixel,),), tags in features)
         count = expected[key].total()
         assert shown <= expected[key] and tile["point_count"] == count
-        assert tile["feature_count"] == len(features) == (count if key[0] == 14 else min(count, per_tile))
+        limit = count if key[0] == 14 else per_tile
+        assert tile["feature_count"] == len(features) == min(count, limit)
 
 
 def test_tile_ids_count_along_the_curve_of_each_zoom(spark):
-    known = {(0, 0, 0): 0, (1, 0, 1): 2, (1, 1, 0): 4, (6, 34, 23): 4840, (14, 8760, 6089): 317278936}
+    known = {
+        (0, 0, 0): 0,
+        (1, 0, 1): 2,
+        (1, 1, 0): 4,
+        (6, 34, 23): 4840,
+        (14, 8760, 6089): 317278936,
+    }
     frame = spark.createDataFrame(list(known), "z int, x int, y int")
     assert {row[:3]: row.tile_id for row in frame.select("*", tile_id()).collect()} == known
 
@@ -57,7 +64,7 @@ def test_crowded_tiles_are_encoded_in_slices_and_repeatably(spark, awkward_dir):
     assert first == second
 
 
-def test_archive_serves_every_tile_by_byte_range(spark, awkward_dir, tmp_path, settings, monkeypatch):
+def test_archive_serves_tiles_by_byte_range(spark, awkward_dir, tmp_path, settings, monkeypatch):
     settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     monkeypatch.setattr("doorstep.sinks.pmtiles.LEAF_TILES", 7)
     index = by_key(tiles.build_tile_archive(spark, awkward_dir, output_dir=tmp_path), "z", "x", "y")

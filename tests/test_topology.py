@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 
 from doorstep.plans import boundaries, topology
+from doorstep.schema import BOUNDS
 from tests.support import plane
 from tests.support.build import box, polygon, write_tables
 from tests.support.compare import assert_same_rows, by_key, published, rows_of, table_rows
@@ -28,7 +29,8 @@ def all_cells(data_dir: str) -> list[plane.Trapezoid]:
 
 
 def coded_pairs(data_dir: str) -> list[tuple[int, int]]:
-    codes = {i: row["codice_istat"] for i, row in shapes_of(data_dir).items() if row["codice_istat"]}
+    shapes = shapes_of(data_dir)
+    codes = {i: row["codice_istat"] for i, row in shapes.items() if row["codice_istat"]}
     return [(a, b) for a, b in permutations(codes, 2) if codes[a] < codes[b]]
 
 
@@ -161,7 +163,7 @@ def test_provinces_are_the_union_of_their_municipalities(spark, data_dir):
         codes = {shapes_of(data_dir)[i]["codice_istat"] for i in members[name]}
         assert plane.is_valid(row["geometry"])
         assert [agreed, sum(areas.values())] == pytest.approx([row["area_deg2"]] * 2, rel=1e-9)
-        assert [row[side] for side in ("xmin", "ymin", "xmax", "ymax")] == [*plane.bounds_of(outline)]
+        assert [row[side] for side in BOUNDS] == [*plane.bounds_of(outline)]
         assert row["municipality_count"] == len(codes)
 
 
@@ -189,7 +191,8 @@ def snapped_by_hand(moving: bytes, fixed: bytes, reach: float) -> list[list[tupl
 
 def test_snapping_moves_only_the_larger_code(spark, data_dir, repaired_dir):
     found = by_key(topology.snap_gaps(spark, data_dir), "shape_id")
-    before = {row["shape_id"]: row["geometry"] for row in table_rows(repaired_dir, "boundary_shapes")}
+    repaired = table_rows(repaired_dir, "boundary_shapes")
+    before = {row["shape_id"]: row["geometry"] for row in repaired}
     gaps = open_gaps(repaired_dir)
     assert set(found) == set(before)
     for b, row in found.items():
@@ -210,7 +213,8 @@ def test_each_snap_sees_the_snaps_before_it(spark, tmp_path):
         (3, "000003", "c", polygon([(0.0102, 0.0104), (0.02, 0.015), (0.02, 0.02)])),
         (4, "000004", "faces an edge", polygon([(-0.0005, 0.005), (-0.01, 0), (-0.01, 0.01)])),
     ]
-    data_dir = write_tables(tmp_path / "in", boundary_shapes=shapes, sea_gaps=[("000001", "000003")])
+    sea_gaps = [("000001", "000003")]
+    data_dir = write_tables(tmp_path / "in", boundary_shapes=shapes, sea_gaps=sea_gaps)
     found = by_key(topology.snap_gaps(spark, data_dir, output_dir=tmp_path), "shape_id")
     assert all((0.01, 0.01) in plane.rings_of(found[i]["geometry"])[0] for i in (1, 2, 3))
     assert [found[i]["gaps_left"] for i in (1, 2, 3, 4)] == [0, 0, 0, 1]
