@@ -81,6 +81,21 @@ def creating(uri: str) -> Iterator[NativeFile]:
     filesystem.move(draft, path)
 
 
+@contextmanager
+def draft_folder(uri: str) -> Iterator[str]:
+    """Make a folder that did not exist before, and remove it again if the block fails."""
+    if exists(uri):
+        raise FileExistsError(uri)
+    filesystem, path = resolve(uri)
+    filesystem.create_dir(path)
+    try:
+        yield uri
+    except BaseException:
+        with suppress(OSError):
+            filesystem.delete_dir(path)
+        raise
+
+
 def copy_into(target: NativeFile, sources: Iterable[str]) -> None:
     """Append finished files to an open stream, a fixed-size buffer at a time."""
     for source in sources:

@@ -1,5 +1,6 @@
 """Cut edges where they meet, find what lies on either side, and trace the result into polygons."""
 
+from collections.abc import Callable
 from typing import NamedTuple
 
 import numpy as np
@@ -26,7 +27,11 @@ class Pieces(NamedTuple):
     left: np.ndarray
     right: np.ndarray
 
-    def polygons(self, is_interior) -> list[Polygon]:
+    def owned_by(self, owner: int) -> "Pieces":
+        own = slice(*np.searchsorted(self.owner, [owner, owner + 1]))
+        return Pieces(*(column[own] for column in self))
+
+    def polygons(self, is_interior: Callable[[np.ndarray], np.ndarray]) -> list[Polygon]:
         """Valid polygons of the area whose winding numbers satisfy ``is_interior``."""
         left, right = is_interior(self.left), is_interior(self.right)
         start, end = np.where(left, [self.start, self.end], [self.end, self.start])

@@ -9,9 +9,18 @@ from doorstep.geometry.wkb import Polygon, Ring
 
 def even_odd_polygons(open_rings: list[Ring]) -> list[Polygon]:
     """Valid polygons of exactly the area that the rings enclose an odd number of times."""
-    start, end = rings.edges(open_rings)
-    pieces = overlay(start, end, np.ones((len(start), 1), np.int64))
-    return pieces.polygons(lambda winding: winding[:, 0] % 2 == 1)
+    return even_odd_shapes([open_rings])[0]
+
+
+def even_odd_shapes(shapes: list[list[Ring]]) -> list[list[Polygon]]:
+    """:func:`even_odd_polygons` of several shapes, which is faster than one after another."""
+    start, end = rings.edges(rings.flattened(shapes))
+    owner = np.repeat(np.arange(len(shapes)), [sum(map(len, shape)) for shape in shapes])
+    pieces = overlay(start, end, np.ones((len(start), 1), np.int64), owner)
+    return [
+        pieces.owned_by(number).polygons(lambda winding: winding[:, 0] % 2 == 1)
+        for number in range(len(shapes))
+    ]
 
 
 def broken_rule(polygons: list[Polygon]) -> str | None:

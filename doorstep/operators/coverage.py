@@ -24,7 +24,8 @@ from doorstep.session import stage
 from doorstep.units import EPSILON_DEG
 
 _CELL = ["cell_x", "cell_y"]
-_SMALLEST_CELL_DEG = 2.0**-3
+_SMALLEST_CELL_DEG = 0.125
+_MOST_CELLS_ACROSS = 128
 _MERGE_CELLS_DEG = (0.125, 1.0, 8.0)
 
 
@@ -52,7 +53,11 @@ def uncovered_holes(shapes: DataFrame, largest_deg2: float) -> DataFrame:
     Every grid cell finds its uncovered patches, and patches that share a stretch of a cell's side
     are joined. Cells are larger than any hole, so a patch next to an empty cell is no hole.
     """
-    size = max(_SMALLEST_CELL_DEG, 2.0 ** ceil(log2(2 * sqrt(largest_deg2))))
+    box = envelope("geometry")
+    widths = shapes.select(F.greatest(box.xmax - box.xmin, box.ymax - box.ymin).alias("width"))
+    widest = widths.agg(F.max("width")).first()[0] or 0.0
+    wanted = max(_SMALLEST_CELL_DEG, 2 * sqrt(largest_deg2), widest / _MOST_CELLS_ACROSS)
+    size = 2.0 ** ceil(log2(wanted))
     clipped = shapes.select(F.inline(_cut_into_cells("geometry", size=size)))
     cells = stage(
         _gathered(_unshared_edges(clipped, _CELL)).select(

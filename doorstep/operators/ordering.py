@@ -23,11 +23,22 @@ def with_row_index(frame: DataFrame, order: Sequence[str], name: str) -> DataFra
     """Number the rows from 0 without holes. The result is staged and partitioned in that order."""
     # The id holds the partition number in its upper bits and the position in its lower ones.
     ordered = stage(in_order(frame, *order).withColumn(name, F.monotonically_increasing_id()))
-    partition = F.shiftright(name, _POSITION_BITS).cast("int")
-    sizes = dict(ordered.groupBy(partition).count().collect())
-    starts = accumulate((sizes.get(i, 0) for i in range(max(sizes, default=0))), initial=0)
     position = F.col(name).bitwiseAND(2**_POSITION_BITS - 1)
-    return ordered.withColumn(name, F.get(constant_array(starts), partition) + position)
+    return _numbered(ordered, name, F.shiftright(name, _POSITION_BITS), position)
+
+
+def with_stored_index(stored: DataFrame, name: str) -> DataFrame:
+    """Number the rows of a Parquet table in stored order, if each task wrote one file of it."""
+    part = F.split_part("_metadata.file_name", F.lit("-"), F.lit(2))
+    return _numbered(stored, name, part, F.col("_metadata.row_index"))
+
+
+def _numbered(frame: DataFrame, name: str, part: Column, position: Column) -> DataFrame:
+    """Add the sizes of all earlier parts, of which there is one per task, to each position."""
+    part = part.cast("int")
+    sizes = dict(frame.select(part.alias("part")).groupBy("part").count().collect())
+    starts = accumulate((sizes.get(i, 0) for i in range(max(sizes, default=0))), initial=0)
+    return frame.withColumn(name, F.get(constant_array(starts), part) + position)
 
 
 def top_rows(

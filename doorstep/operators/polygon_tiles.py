@@ -29,24 +29,24 @@ def polygon_tiles(
     shapes: DataFrame, layer: str, attributes: Sequence[str], min_zoom: int, max_zoom: int
 ) -> DataFrame:
     """Vector tiles of the shapes, ordered by ``tile_id``. Shapes smaller than a pixel drop out."""
-    zoomed = shapes.withColumn("z", F.explode(F.sequence(F.lit(min_zoom), F.lit(max_zoom))))
-    zoomed = zoomed.repartition(task_count(shapes.sparkSession), "shape_id", "z")
-    features = stage(zoomed.select(*attributes, "z", F.inline(_tile_pieces("geometry", "z"))))
+    spread = shapes.repartition(task_count(shapes.sparkSession), "shape_id")
+    pieces = _tile_pieces("geometry", zooms=range(min_zoom, max_zoom + 1))
+    features = stage(spread.select(*attributes, F.inline(pieces)))
     sizes = features.groupBy(*TILE).agg(F.count("*").alias("feature_count"))
     tiles = encode_vector_tiles(features, sizes, layer, POLYGON, attributes)
     return in_order(stage(tiles.select(*TILE, tile_id(), "feature_count", "mvt")), "tile_id")
 
 
-@shape_function("array<struct<x:int,y:int,commands:array<int>>>")
-def _tile_pieces(geometry: bytes | None, zoom: int) -> list[tuple]:
+@shape_function("array<struct<z:int,x:int,y:int,commands:array<int>>>")
+def _tile_pieces(geometry: bytes | None, *, zooms: range) -> list[tuple]:
     """Rounding to whole pixels thins a border alike from both sides, so no gaps open."""
-    projected = [rings.opened(_in_pixels(ring, zoom)) for ring in rings.open_rings(geometry)]
-    pieces = []
-    for x, y, parts in rings.cut_into_cells(projected, EXTENT, BUFFER_PIXELS):
-        local = [np.round(part - complex(x, y) * EXTENT) for part in parts]
-        if outline := _drawable_rings(validity.even_odd_polygons(local)):
-            pieces.append((x, y, _commands(outline)))
-    return pieces
+    shape, clipped = rings.open_rings(geometry), {}
+    for zoom in zooms:
+        projected = [rings.opened(_in_pixels(ring, zoom)) for ring in shape]
+        for x, y, parts in rings.cut_into_cells(projected, EXTENT, BUFFER_PIXELS):
+            clipped[zoom, x, y] = [np.round(part - complex(x, y) * EXTENT) for part in parts]
+    outlines = map(_drawable_rings, validity.even_odd_shapes(list(clipped.values())))
+    return [(*tile, _commands(outline)) for tile, outline in zip(clipped, outlines) if outline]
 
 
 def _in_pixels(ring: wkb.Ring, zoom: int) -> wkb.Ring:

@@ -23,10 +23,10 @@ from doorstep.operators.publishing import (
 from doorstep.operators.releases import source_sets
 from doorstep.operators.shapes import without_copies
 from doorstep.operators.validation import flag_per_shape
+from doorstep.plans.lookup import stored_lookup
 from doorstep.schema import CODE, FLAGS, POINT
 from doorstep.session import stage
 from doorstep.sinks.geoparquet import write_geoparquet
-from doorstep.sinks.lookup import stored_lookup
 from doorstep.sinks.output import Output, write_beside
 from doorstep.sources.lookup import read_json_lookup
 from doorstep.sources.register import Register

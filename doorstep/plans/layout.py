@@ -8,7 +8,7 @@ from doorstep.functions.coordinates import is_mappable
 from doorstep.functions.hilbert import KEY_COUNT, hilbert_key
 from doorstep.operators.curve import even_cuts, in_hilbert_files, in_hilbert_order, with_range_no
 from doorstep.operators.joins import shuffled
-from doorstep.operators.ordering import with_row_index
+from doorstep.operators.ordering import with_row_index, with_stored_index
 from doorstep.schema import CODE, FIELDS, POINT
 from doorstep.session import stage
 from doorstep.sinks.geoparquet import write_geoparquet
@@ -21,10 +21,11 @@ _WINDOW_ROW_GROUP_ROWS = 20_000
 
 def hilbert_sort(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Store the located addresses in Hilbert order, and return each one's key and place."""
-    keyed = Register(spark, data_dir).located().withColumn("hilbert_key", hilbert_key())
-    ordered = with_row_index(keyed, ["hilbert_key", "row_id"], "sort_index")
-    Output(spark, output_dir, "sorted_addresses").publish(ordered.drop("hilbert_key", "sort_index"))
-    return ordered.select("row_id", "hilbert_key", "sort_index")
+    ordered = in_hilbert_order(Register(spark, data_dir).located(), ["row_id"])
+    with Output(spark, output_dir, "sorted_addresses").replacing() as folder:
+        stored = write_table(ordered, f"{folder}/data", maxRecordsPerFile=0)
+    numbered = with_stored_index(stored, "sort_index")
+    return numbered.select("row_id", hilbert_key().alias("hilbert_key"), "sort_index")
 
 
 def attach_by_position(

@@ -9,9 +9,9 @@ from doorstep.functions.text import strip
 from doorstep.operators.cleaning import normalize_lookup, smallest_names, with_names
 from doorstep.schema import CODE
 from doorstep.session import output_folder, stage
-from doorstep.sinks.lookup import LOOKUP_FILE, stored_lookup, write_json_lookup
+from doorstep.sinks.lookup import LOOKUP_FILE, write_json_lookup
 from doorstep.sinks.output import Output
-from doorstep.sources.lookup import read_latin1_csv
+from doorstep.sources.lookup import read_json_lookup, read_latin1_csv
 from doorstep.sources.register import Register
 
 log = logging.getLogger(__name__)
@@ -51,6 +51,14 @@ def audit_municipality_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return downloads.select("file_id", "file_name").join(counts, "file_id", "left").fillna(0)
 
 
+def stored_lookup(register: Register, output_dir: str | None, path: str | None = None) -> DataFrame:
+    """The JSON lookup at ``path``, or else the register's list, stored as JSON and read back."""
+    if path is None:
+        path = f"{output_folder(register.spark, output_dir)}/{LOOKUP_FILE}"
+        write_json_lookup(register.lookup(), path, ["entry_id"])
+    return read_json_lookup(register.spark, path)
+
+
 def enrich_with_lookup(
     spark: SparkSession,
     data_dir: str,

@@ -12,10 +12,10 @@ from doorstep.operators.publishing import dataset_output, publish_datasets
 from doorstep.operators.releases import compare_with_markers, record_release, source_sets
 from doorstep.operators.tiling import address_tiles
 from doorstep.plans.boundaries import build_boundaries
-from doorstep.plans.lookup import build_lookup
+from doorstep.plans.lookup import build_lookup, stored_lookup
 from doorstep.schema import TABLES
 from doorstep.session import concurrently, output_folder, stage
-from doorstep.sinks.lookup import LOOKUP_FILE, stored_lookup
+from doorstep.sinks.lookup import LOOKUP_FILE
 from doorstep.sinks.output import Output
 from doorstep.sources.geoparquet import read_geoparquet
 from doorstep.sources.lookup import read_json_lookup

@@ -174,8 +174,8 @@ def find_coverage_holes(
     spark: SparkSession, data_dir: str, *, largest_deg2: float = 1e-4
 ) -> DataFrame:
     """Find slivers and small enclosed areas that belong to no municipality."""
-    shapes = repaired(Register(spark, data_dir).spread("boundary_shapes"))
-    return uncovered_holes(shapes, largest_deg2).where(F.col("area_deg2") > NEGLIGIBLE_DEG2)
+    holes = uncovered_holes(_valid_shapes(spark, data_dir), largest_deg2)
+    return holes.where(F.col("area_deg2") > NEGLIGIBLE_DEG2)
 
 
 def dissolve_provinces(

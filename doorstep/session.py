@@ -26,6 +26,7 @@ def build_session(name: str, settings: dict[str, str] | None = None) -> SparkSes
         "spark.ui.enabled": "false",
         "spark.sql.session.timeZone": "UTC",
         "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+        "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.checkpoint.compress": "true",
         "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     }
@@ -68,8 +69,11 @@ def concurrently(spark: SparkSession, *actions: Callable[[], object]) -> list:
 
 def task_count(spark: SparkSession) -> int:
     """How many partitions to use for work that is heavy although its input is small."""
-    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(spark.sparkContext.defaultParallelism, shuffle_partitions)
+    context = spark.sparkContext
+    if context.master.startswith("local"):
+        return context.defaultParallelism
+    # A cluster may not have all its executors yet, and counts on its shuffle setting instead.
+    return max(context.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
 def ship_package(spark: SparkSession) -> None:

@@ -8,9 +8,7 @@ from pyspark.sql import functions as F
 from doorstep import files
 from doorstep.operators.ordering import with_row_index
 from doorstep.schema import CODE
-from doorstep.session import fresh_folder, output_folder
-from doorstep.sources.lookup import read_json_lookup
-from doorstep.sources.register import Register
+from doorstep.session import fresh_folder
 
 LOOKUP_FILE = "lookup.json"
 
@@ -38,14 +36,6 @@ def write_json_lookup(lookup: DataFrame, path: str, ties: Sequence[str]) -> tupl
     return entries.select("entry_index", CODE, "nome_comune"), count
 
 
-def stored_lookup(register: Register, output_dir: str | None, path: str | None = None) -> DataFrame:
-    """The JSON lookup at ``path``, or else the register's list, stored as JSON and read back."""
-    if path is None:
-        path = f"{output_folder(register.spark, output_dir)}/{LOOKUP_FILE}"
-        write_json_lookup(register.lookup(), path, ["entry_id"])
-    return read_json_lookup(register.spark, path)
-
-
 def _json_string(name: str) -> Column:
     in_brackets = F.to_json(F.array(name))
     return in_brackets.substr(F.lit(2), F.length(in_brackets) - 2)

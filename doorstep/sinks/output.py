@@ -26,9 +26,9 @@ POINTER = "CURRENT.json"
 T = TypeVar("T")
 
 
-def write_table(frame: DataFrame, path: str) -> DataFrame:
+def write_table(frame: DataFrame, path: str, **options) -> DataFrame:
     """Write ZSTD Parquet to a new folder and return the rows as stored."""
-    frame.write.parquet(path, compression="zstd")
+    frame.write.options(**options).parquet(path, compression="zstd")
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
@@ -85,7 +85,8 @@ class Output:
     @contextmanager
     def _new_version(self, kept: list[str], batch: int) -> Iterator[str]:
         version = f"v{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
-        yield f"{self.root}/{version}"
+        with files.draft_folder(f"{self.root}/{version}") as folder:
+            yield folder
         with files.creating(f"{self.root}/{POINTER}") as stream:
             stream.write(json.dumps({"versions": [*kept, version], "batch": batch}).encode())
 

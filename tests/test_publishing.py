@@ -132,3 +132,10 @@ def test_failed_write_leaves_the_earlier_output(spark, tmp_path):
     with pytest.raises(PySparkException):
         output.publish(spark.range(9).selectExpr("id div (id - 8) AS id"), beside=spark.range(1))
     assert output.read("id bigint").count() == 3
+
+
+def test_failed_draft_is_removed(spark, tmp_path):
+    with pytest.raises(InterruptedError), Output(spark, tmp_path, "numbers").replacing() as folder:
+        spark.range(3).write.parquet(f"{folder}/data")
+        raise InterruptedError
+    assert list((tmp_path / "numbers").iterdir()) == []
