@@ -13,7 +13,7 @@ def spark():
     return build_session(
         "tests",
         {
-            "spark.master": "local[4]",
+            "spark.master": "local[4,2]",
             "spark.driver.memory": "6g",
             "spark.log.level": "OFF",
             "spark.sql.shuffle.partitions": "4",

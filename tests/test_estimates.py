@@ -8,10 +8,10 @@ import numpy as np
 import pytest
 
 from doorstep.plain_sql import statements
-from doorstep.plans import layout, misplacement, models, profiling, quality
+from doorstep.plans import layout, misplacement, models, profiling, quality, tiles
 from tests.support import decode
-from tests.support.build import address, box, polygon, write_tables
-from tests.support.compare import by_key, run_sql
+from tests.support.build import address, box, land, polygon, write_tables
+from tests.support.compare import assert_same_rows, by_key, rows_of, run_sql, table_rows
 from tests.support.expected import addresses_of
 
 
@@ -132,6 +132,25 @@ def test_elevation_beats_the_median_per_municipality(spark, sample_dir):
     assert median(abs(found[i]["estimate_m"] - known[i]) for i in tested) < baseline / 2
 
 
+@pytest.mark.parametrize(
+    "job",
+    [
+        models.predict_out_of_bounds,
+        models.impute_elevation,
+        models.cluster_survey_zones,
+        profiling.approx_distinct_counts,
+        quality.sample_for_review,
+        tiles.thin_tile_points,
+    ],
+)
+def test_order_and_split_of_the_input_do_not_matter(spark, sample_dir, tmp_path, job):
+    rows = table_rows(sample_dir, "address_rows")[::-1]
+    write_tables(tmp_path, boundary_shapes=table_rows(sample_dir, "boundary_shapes"))
+    for start in range(5):
+        land(tmp_path, "address_rows", rows[start::5])
+    assert_same_rows(rows_of(job(spark, tmp_path)), rows_of(job(spark, sample_dir)), tolerance=0)
+
+
 def test_held_out_elevations_are_never_used(spark, tmp_path):
     rows = [address(5, "a", 10, 45, quota="900"), address(6, "a", -70, -30, quota="6000")]
     alone = models.impute_elevation(spark, write_tables(tmp_path / "a", address_rows=rows))

@@ -6,12 +6,14 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import PySparkException
 
 from doorstep.functions.hilbert import hilbert_key
 from doorstep.plain_sql import statements
 from doorstep.plans import addresses, layout
 from doorstep.schema import BOUNDS
+from doorstep.sinks.geoparquet import write_geoparquet
 from doorstep.sinks.output import Output
 from doorstep.sources.geoparquet import check_metadata, read_geoparquet, read_points
 from tests.support.build import address, land, write_tables
@@ -134,6 +136,20 @@ def test_failed_write_leaves_the_earlier_output(spark, tmp_path):
     assert output.read("id bigint").count() == 3
 
 
+def test_retried_tasks_neither_lose_nor_double_rows(spark, tmp_path):
+    def fail_midway_once(batches):
+        for number, batch in enumerate(batches):
+            if number == 3 and TaskContext.get().attemptNumber() == 0:
+                raise InterruptedError
+            yield batch
+
+    points = spark.range(0, 100_000, 1, 2).selectExpr("id / 1e4 longitude", "1d latitude")
+    unreliable = points.mapInArrow(fail_midway_once, points.schema)
+    written = write_geoparquet(unreliable, tmp_path, row_group_rows=1)
+    stored = written.read()
+    assert written.row_count == stored.count() == stored.distinct().count() == 100_000
+
+
 def test_failed_draft_is_removed(spark, tmp_path):
     with pytest.raises(InterruptedError), Output(spark, tmp_path, "numbers").replacing() as folder:
         spark.range(3).write.parquet(f"{folder}/data")
