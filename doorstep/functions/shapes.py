@@ -1,5 +1,8 @@
 """Column functions over WKB polygons. Null, empty and unreadable geometry all count as none."""
 
+from collections.abc import Iterator
+from itertools import batched
+
 import numpy as np
 import pyarrow as pa
 
@@ -9,6 +12,9 @@ from doorstep.schema import BBOX_TYPE
 
 RING_TYPE = "array<struct<x:double,y:double>>"
 
+# Enough to spread NumPy's cost per call, and few enough to keep its working arrays small.
+_SHAPES_AT_ONCE = 32
+
 
 @shape_function("boolean")
 def has_geometry(geometry: bytes | None) -> bool:
@@ -42,22 +48,21 @@ def measures(geometry: bytes | None) -> tuple:
     return len(polygons), rings.area(polygons), centre.real, centre.imag
 
 
-@shape_function("string")
-def invalid_reason(geometry: bytes | None) -> str | None:
+@batch_function("string")
+def invalid_reason(geometry: pa.Array) -> pa.Array:
     """One OGC validity rule that a shape breaks; null for a valid shape or none."""
-    polygons = rings.open_polygons(geometry)
-    return validity.broken_rule(polygons) if polygons else None
+    return pa.array([reason for _, reason in _checked(geometry)], pa.string())
 
 
-@shape_function("struct<was_invalid:boolean,repaired:binary>")
-def repair(geometry: bytes | None) -> tuple:
+@batch_function("struct<was_invalid:boolean,repaired:binary>")
+def repair(geometry: pa.Array) -> pa.Array:
     """Whether a shape is invalid and, only if so, its valid replacement."""
-    polygons = rings.open_polygons(geometry)
-    if not polygons:
-        return None, None
-    if not validity.broken_rule(polygons):
-        return False, None
-    return True, wkb.write_closed(validity.even_odd_polygons(rings.flattened(polygons)))
+    was_invalid, repaired = [], []
+    for stored, reason in _checked(geometry):
+        was_invalid.append(bool(reason) if stored else None)
+        repaired.append(wkb.write_closed(validity.even_odd_polygons(stored)) if reason else None)
+    columns = [pa.array(was_invalid, pa.bool_()), pa.array(repaired, pa.binary())]
+    return pa.StructArray.from_arrays(columns, ["was_invalid", "repaired"])
 
 
 @shape_function("struct<gap_deg:double,mid_longitude:double,mid_latitude:double>")
@@ -73,8 +78,9 @@ def shortest_line(a: bytes | None, b: bytes | None, *, reach: float = np.inf) ->
 def relation(a: pa.Array, b: pa.Array) -> pa.Array:
     """How two valid shapes lie to each other."""
     shapes_a, shapes_b = ((rings.open_rings(value.as_py()) for value in side) for side in (a, b))
-    found = pairs.relate(zip(shapes_a, shapes_b))
-    return pa.StructArray.from_arrays(list(found), found._fields)
+    found = map(pairs.relate, batched(zip(shapes_a, shapes_b), _SHAPES_AT_ONCE))
+    columns = [np.concatenate(chunks) for chunks in zip(*found)]
+    return pa.StructArray.from_arrays(columns, pairs.Relations._fields)
 
 
 @batch_function(f"array<array<{RING_TYPE}>>")
@@ -102,6 +108,14 @@ def rings_from_arrow(lists: pa.ListArray) -> list[wkb.Ring]:
     return _regrouped(as_points(*lists.flatten().flatten()), lists)
 
 
+def _checked(geometry: pa.Array) -> Iterator[tuple[list[wkb.Ring], str | None]]:
+    """Each shape's open rings, and one rule that it breaks."""
+    for shapes in batched(map(rings.open_polygons, geometry.to_pylist()), _SHAPES_AT_ONCE):
+        stored = [rings.flattened(shape) for shape in shapes]
+        for shape, own, plain in zip(shapes, stored, validity.are_plain(stored)):
+            yield own, validity.broken_rule(shape) if own and not plain else None
+
+
 def _regrouped(items: list | np.ndarray, lists: pa.ListArray) -> list:
     ends = np.cumsum(lists.value_lengths().fill_null(0).to_numpy()).tolist()
     return [items[start:end] for start, end in zip([0, *ends], ends)]

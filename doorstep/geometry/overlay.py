@@ -27,10 +27,6 @@ class Pieces(NamedTuple):
     left: np.ndarray
     right: np.ndarray
 
-    def owned_by(self, owner: int) -> "Pieces":
-        own = slice(*np.searchsorted(self.owner, [owner, owner + 1]))
-        return Pieces(*(column[own] for column in self))
-
     def polygons(self, is_interior: Callable[[np.ndarray], np.ndarray]) -> list[Polygon]:
         """Valid polygons of the area whose winding numbers satisfy ``is_interior``."""
         left, right = is_interior(self.left), is_interior(self.right)

@@ -1,26 +1,32 @@
 """OGC validity of one shape, and its repair by the even-odd rule."""
 
+from collections.abc import Sequence
+
 import numpy as np
 
 from doorstep.geometry import rings
 from doorstep.geometry.overlay import overlay, split_at_contacts
+from doorstep.geometry.segments import run_starts
 from doorstep.geometry.wkb import Polygon, Ring
 
 
 def even_odd_polygons(open_rings: list[Ring]) -> list[Polygon]:
     """Valid polygons of exactly the area that the rings enclose an odd number of times."""
-    return even_odd_shapes([open_rings])[0]
-
-
-def even_odd_shapes(shapes: list[list[Ring]]) -> list[list[Polygon]]:
-    """:func:`even_odd_polygons` of several shapes, which is faster than one after another."""
-    start, end = rings.edges(rings.flattened(shapes))
-    owner = np.repeat(np.arange(len(shapes)), [sum(map(len, shape)) for shape in shapes])
-    pieces = overlay(start, end, np.ones((len(start), 1), np.int64), owner)
-    return [
-        pieces.owned_by(number).polygons(lambda winding: winding[:, 0] % 2 == 1)
-        for number in range(len(shapes))
-    ]
+    start, end = rings.edges(open_rings)
+    pieces = overlay(start, end, np.ones((len(start), 1), np.int64))
+    return pieces.polygons(lambda winding: winding[:, 0] % 2 == 1)
+
+
+def are_plain(shapes: Sequence[list[Ring]]) -> np.ndarray:
+    """Which shapes are one ring that never meets itself. Most are, and one pass clears them all."""
+    lone = [shape[0] if len(shape) == 1 else np.empty(0, complex) for shape in shapes]
+    sizes = np.array([len(ring) for ring in lone], np.int64)
+    owner = np.repeat(np.arange(len(lone)), sizes)
+    node, _, source = split_at_contacts(*rings.edges(lone), owner)
+    owner = owner[source]
+    distinct = owner[run_starts(owner, node[np.lexsort((node, owner))])]
+    counts = np.array([np.bincount(of, minlength=len(lone)) for of in (owner, distinct)])
+    return (counts == sizes).all(axis=0) & (sizes >= 3)
 
 
 def broken_rule(polygons: list[Polygon]) -> str | None:

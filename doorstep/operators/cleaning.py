@@ -7,7 +7,7 @@ from doorstep.functions.columns import computed_once
 from doorstep.functions.coordinates import is_located, point_geometry, read_number
 from doorstep.functions.text import pad_code, strip
 from doorstep.operators.joins import attach, broadcast_if_small
-from doorstep.schema import CODE, POINT
+from doorstep.schema import CODE, POINT, RAW_POINT
 
 
 def with_coordinates(rows: DataFrame, strict: bool = False) -> DataFrame:
@@ -23,9 +23,7 @@ def with_coordinates(rows: DataFrame, strict: bool = False) -> DataFrame:
     readable = F.col("_x").isNotNull() & F.col("_y").isNotNull()
     longitude, latitude = F.when(readable, F.col("_x")), F.when(readable, F.col("_y"))
     if strict:
-        problem = F.format_string(
-            "Unreadable coordinates: '%s', '%s'", "coord_x_comune", "coord_y_comune"
-        )
+        problem = F.format_string("Unreadable coordinates: '%s', '%s'", *RAW_POINT)
         longitude = longitude.when(_has_raw_coordinates(), F.raise_error(problem))
     point = computed_once(longitude.alias("longitude"), latitude.alias("latitude"))
     return parsed.select(*rows.columns, point)

@@ -52,18 +52,11 @@ def propagate_in_order(
     of its sources in turn. Every task sweeps one range of nodes and finishes all that do not wait
     for another range, so the passes are bounded by the longest chain and by the number of ranges.
     """
-    ends = links.select(
-        F.inline(
-            F.array(
-                F.struct(F.col("source").alias("node"), F.lit(True).alias("final")),
-                F.struct(F.col("target").alias("node"), F.lit(False).alias("final")),
-            )
-        )
-    )
+    ends = links.selectExpr("source AS node", "true AS final")
+    ends = ends.union(links.selectExpr("target", "false"))
+    linked = values.join(ends.groupBy("node").agg(F.every("final").alias("final")), "node")
     state = stage_table(
-        values.join(ends.groupBy("node").agg(F.every("final").alias("final")), "node").select(
-            "node", F.to_json(F.struct("node")).alias("name"), "value", "final"
-        )
+        linked.select("node", F.to_json(F.struct("node")).alias("name"), "value", "final")
     )
     schema = state.selectExpr("name", "value AS updated", "final AS done").schema
     sweep = partial(_sweep, step=step, schema=to_arrow_schema(schema))

@@ -53,6 +53,8 @@ def attach(rows: DataFrame, facts: DataFrame, keys: Sequence[str], how: str = "l
     and leading with their hash keeps the sort cheap.
     """
     key, digest = F.struct(*keys), F.xxhash64(*keys)
+    types = dict(rows.dtypes)
+    facts = facts.withColumns({name: F.col(name).cast(types[name]) for name in keys})
     keyed = facts.select(digest.alias("_hash"), key.alias("_key"), *facts.drop(*keys).columns)
     matching = (digest == F.col("_hash")) & (key == F.col("_key"))
     return rows.join(keyed, matching, how).drop("_hash", "_key")
@@ -75,17 +77,17 @@ def _value_bytes(field: StructField) -> Column:
 
 
 class Blocks:
-    """Rows and reference data, dealt into bounded blocks so that all with the same key meet.
+    """Rows and their targets, dealt into bounded blocks so that all with the same key meet.
 
     Small keys share a block. A large key is cut into slices on either side, and every slice of rows
-    meets every slice of reference data. Column ``_copies`` says how often a row was dealt.
+    meets every slice of targets. Column ``_copies`` says how often a row was dealt.
     """
 
     def __init__(
-        self, rows: DataFrame, reference: DataFrame, key: str, weight: Column, size: BlockSize
+        self, rows: DataFrame, targets: DataFrame, key: str, weight: Column, size: BlockSize
     ):
         loads = stack(
-            rows.select(key, F.lit(1).alias("rows")), reference.select(key, weight.alias("bytes"))
+            rows.select(key, F.lit(1).alias("rows")), targets.select(key, weight.alias("bytes"))
         )
         loads = stage(
             loads.groupBy(key)
@@ -93,12 +95,12 @@ class Blocks:
             .withColumn("_slices", F.greatest(F.lit(1), F.ceil(F.col("rows") / size.rows)))
             .withColumn("_copies", F.greatest(F.lit(1), F.ceil(F.col("bytes") / size.bytes)))
         )
-        row_blocks, reference_blocks, most_copies = loads.agg(
+        row_blocks, target_blocks, most_copies = loads.agg(
             F.sum(F.col("rows") / size.rows * F.col("_copies")),
             F.sum(F.col("bytes") / size.bytes * F.col("_slices")),
             F.max("_copies"),
         ).first()
-        needed = ceil(max(row_blocks or 0, reference_blocks or 0))
+        needed = ceil(max(row_blocks or 0, target_blocks or 0))
 
         self.repeats_rows = (most_copies or 1) > 1
         self._key = key
@@ -107,12 +109,12 @@ class Blocks:
             loads.where("_slices > 1 OR _copies > 1").select(key, "_slices", "_copies")
         )
         self._rows = self._deal(rows, cut_by="_slices", repeat_by="_copies")
-        self._reference = self._deal(reference, cut_by="_copies", repeat_by="_slices")
+        self._targets = self._deal(targets, cut_by="_copies", repeat_by="_slices")
 
     def apply(self, function: Callable[..., pa.Table], schema: StructType | str) -> DataFrame:
-        """Call ``function(rows, reference)`` with two Arrow tables per block."""
+        """Call ``function(rows, targets)`` with two Arrow tables per block."""
         ship_package(self._rows.sparkSession)
-        grouped = self._rows.groupBy("_block").cogroup(self._reference.groupBy("_block"))
+        grouped = self._rows.groupBy("_block").cogroup(self._targets.groupBy("_block"))
         return grouped.applyInArrow(function, schema)
 
     def _deal(self, frame: DataFrame, cut_by: str, repeat_by: str) -> DataFrame:

@@ -45,7 +45,10 @@ def _tile_pieces(geometry: bytes | None, *, zooms: range) -> list[tuple]:
         projected = [rings.opened(_in_pixels(ring, zoom)) for ring in shape]
         for x, y, parts in rings.cut_into_cells(projected, EXTENT, BUFFER_PIXELS):
             clipped[zoom, x, y] = [np.round(part - complex(x, y) * EXTENT) for part in parts]
-    outlines = map(_drawable_rings, validity.even_odd_shapes(list(clipped.values())))
+    outlines = (
+        _drawable_rings(rings.oriented([parts]) if plain else validity.even_odd_polygons(parts))
+        for parts, plain in zip(clipped.values(), validity.are_plain(list(clipped.values())))
+    )
     return [(*tile, _commands(outline)) for tile, outline in zip(clipped, outlines) if outline]
 
 

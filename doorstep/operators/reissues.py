@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from doorstep.operators.joins import attach, stack
@@ -27,7 +27,7 @@ def observations(rows: DataFrame) -> DataFrame:
     return rows.select(*FIELDS, recency.alias("recency"))
 
 
-def most_recent(seen: DataFrame, keys: Sequence[str], *extra) -> DataFrame:
+def most_recent(seen: DataFrame, keys: Sequence[str], *extra: Column) -> DataFrame:
     """Per key the fields and ``recency`` of its most recent observation, and further aggregates."""
     others = [name for name in FIELDS if name in seen.columns and name not in keys]
     latest = F.max(F.struct("recency", *others)).alias("latest")

@@ -10,7 +10,7 @@ from doorstep.functions.columns import computed_once, point_bounds
 from doorstep.functions.shapes import RING_TYPE, rings_to_arrow
 from doorstep.operators.joins import attach, attach_summary, broadcast_if_small, stack
 from doorstep.schema import POINT
-from doorstep.session import stage
+from doorstep.session import stage, stage_table
 
 _SUMMARY_SIDE = 64
 _RESTARTS = 3
@@ -33,7 +33,7 @@ def fit_centres(points: DataFrame, key: str, zones: int, max_gain: float) -> Dat
         moving = step.where("lacking OR NOT converged")
         if moving.isEmpty():
             return stage(stack(*settled))
-        centres = stage(_with_new_centres(moving, assigned, key))
+        centres = stage_table(_with_new_centres(moving, assigned, key))
 
 
 def with_zones(points: DataFrame, centres: DataFrame, key: str, zones: int) -> DataFrame:

@@ -24,7 +24,7 @@ from doorstep.operators.releases import source_sets
 from doorstep.operators.shapes import without_copies
 from doorstep.operators.validation import flag_per_shape
 from doorstep.plans.lookup import stored_lookup
-from doorstep.schema import CODE, FLAGS, POINT
+from doorstep.schema import CODE, FLAGS, POINT, RAW_POINT
 from doorstep.session import stage
 from doorstep.sinks.geoparquet import write_geoparquet
 from doorstep.sinks.output import Output, write_beside
@@ -40,8 +40,7 @@ def parse_coordinates(
 
     Unreadable rows are set aside with their raw text, or stop the job if it is ``strict``.
     """
-    rows = Register(spark, data_dir).spread("address_rows")
-    raw = rows.select("row_id", "coord_x_comune", "coord_y_comune")
+    raw = Register(spark, data_dir).spread("address_rows")
     unreadable = _unreadable(raw, strict).hint("rebalance")
     Output(spark, output_dir, "unreadable_coordinates").publish(unreadable)
     parsed = with_coordinates(raw, strict).withColumn("status", coordinate_status())
@@ -137,7 +136,8 @@ def out_of_bounds_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _unreadable(rows: DataFrame, strict: bool = False) -> DataFrame:
-    parsed = with_coordinates(drop_missing_coordinates(rows), strict)
+    """The id and raw text of the rows whose coordinates are present but are no numbers."""
+    parsed = with_coordinates(drop_missing_coordinates(rows).select("row_id", *RAW_POINT), strict)
     return parsed.where(is_unreadable()).drop(*POINT)
 
 

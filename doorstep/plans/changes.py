@@ -17,14 +17,13 @@ from doorstep.operators.reissues import (
 from doorstep.operators.shapes import winning_patches
 from doorstep.operators.tiling import pyramid
 from doorstep.operators.validation import Boundaries, is_flagged, quality_counts
-from doorstep.schema import CODE, ENTRANCE, FIELDS, POINT
+from doorstep.schema import CODE, ENTRANCE, FIELDS, POINT, RAW_POINT
 from doorstep.session import stage
 from doorstep.sinks.output import KeyedOutput, Output
 from doorstep.sources.register import Register
 
 # What a map shows of an entrance, and what its history tracks.
 _LABELS = (CODE, "odonimo", "civico", "esponente")
-_RAW_POINT = ("coord_x_comune", "coord_y_comune")
 
 
 def diff_releases(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,7 +36,7 @@ def diff_releases(spark: SparkSession, data_dir: str) -> DataFrame:
     names = (F.when(~old[name].eqNullSafe(new[name]), name) for name in FIELDS)
     differing = F.concat_ws(",", *names)
     change = F.when(old.isNull(), "added").when(new.isNull(), "removed").otherwise("changed")
-    moved = metres(*(read_number(new[name]) - read_number(old[name]) for name in _RAW_POINT))
+    moved = metres(*(read_number(new[name]) - read_number(old[name]) for name in RAW_POINT))
     return (
         seen.groupBy(CODE, ENTRANCE)
         .agg(
@@ -109,7 +108,7 @@ def replace_reissued_municipalities(
         output.replace_keys(_line_counts(undated), first)
 
     lines = latest_release(register.table("address_reissues"))
-    lines = stage(lines.select("line_id", "release_date", CODE, ENTRANCE, *_RAW_POINT).distinct())
+    lines = stage(lines.select("line_id", "release_date", CODE, ENTRANCE, *RAW_POINT).distinct())
     progress = F.struct("release_date", "line_count")
     due = stage(
         _line_counts(lines)
@@ -132,7 +131,7 @@ def build_address_history(spark: SparkSession, data_dir: str) -> DataFrame:
     seen = (
         stack(*map(observations, map(register.spread, ("address_rows", "address_reissues"))))
         .dropna(subset=ENTRANCE)
-        .select(ENTRANCE, "recency", *_LABELS, *_RAW_POINT)
+        .select(ENTRANCE, "recency", *_LABELS, *RAW_POINT)
         .withColumn("valid_from", F.col("recency.release_date"))
     )
     in_time = Window.partitionBy(ENTRANCE).orderBy("valid_from")
@@ -156,10 +155,10 @@ def find_changed_tiles(spark: SparkSession, data_dir: str, *, zoom: int = DETAIL
     """Find the tiles to rebuild after a reissue. Features that came back unchanged cancel out."""
     register = Register(spark, data_dir)
     lines = latest_release(register.table("address_reissues"))
-    lines = lines.select("line_id", *_LABELS, *_RAW_POINT).distinct()
+    lines = lines.select("line_id", *_LABELS, *RAW_POINT).distinct()
     signed = stack(
-        register.rows_sent_again().select(*_LABELS, *_RAW_POINT, F.lit(-1).alias("balance")),
-        lines.select(*_LABELS, *_RAW_POINT, F.lit(1).alias("balance")),
+        register.rows_sent_again().select(*_LABELS, *RAW_POINT, F.lit(-1).alias("balance")),
+        lines.select(*_LABELS, *RAW_POINT, F.lit(1).alias("balance")),
     )
     balance = F.col("balance")
     leaves = (
@@ -199,8 +198,8 @@ def quality_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     register = Register(spark, data_dir)
     lines = register.table("address_reissues").dropna(subset=CODE)
     rows = stack(
-        lines.select("line_id", "release_date", CODE, *_RAW_POINT).distinct(),
-        register.rows_sent_again().select(F.col("row_id").alias("line_id"), CODE, *_RAW_POINT),
+        lines.select("line_id", "release_date", CODE, *RAW_POINT).distinct(),
+        register.rows_sent_again().select(F.col("row_id").alias("line_id"), CODE, *RAW_POINT),
     )
     in_time = Window.partitionBy(CODE).orderBy("release_date")
     changes = {
@@ -208,7 +207,7 @@ def quality_trend(spark: SparkSession, data_dir: str) -> DataFrame:
         for kind in ("located", "flagged")
     }
     return (
-        register.boundaries.with_offset(with_coordinates(rows).drop(*_RAW_POINT))
+        register.boundaries.with_offset(with_coordinates(rows).drop(*RAW_POINT))
         .groupBy(CODE, "release_date")
         .agg(*quality_counts())
         .withColumns({"previous_date": F.lag("release_date").over(in_time), **changes})

@@ -4,6 +4,7 @@ CODE = "codice_istat"
 STREET = (CODE, "progressivo_nazionale")
 ENTRANCE = "progressivo_accesso"
 POINT = ("longitude", "latitude")
+RAW_POINT = ("coord_x_comune", "coord_y_comune")
 BOUNDS = ("xmin", "ymin", "xmax", "ymax")
 BBOX_TYPE = "struct<xmin:double,ymin:double,xmax:double,ymax:double>"
 

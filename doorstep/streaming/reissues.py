@@ -18,7 +18,7 @@ from doorstep.operators.cleaning import (
 )
 from doorstep.operators.joins import broadcast_if_small, stack
 from doorstep.operators.validation import with_flags
-from doorstep.schema import CODE, ENTRANCE, POINT
+from doorstep.schema import CODE, ENTRANCE, POINT, RAW_POINT
 from doorstep.session import stage
 from doorstep.sinks.output import Output, write_table
 from doorstep.sources.register import Register
@@ -50,7 +50,7 @@ def stream_validate_addresses(
     names, boundaries = stage(smallest_names(register.lookup())), register.boundaries
     lines = (
         drop_missing_coordinates(register.stream("address_reissues", files_per_batch))
-        .select("line_id", "release_date", CODE, "coord_x_comune", "coord_y_comune")
+        .select("line_id", "release_date", CODE, *RAW_POINT)
         .dropDuplicates(["line_id"])
     )
 

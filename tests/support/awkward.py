@@ -39,6 +39,7 @@ _ODD_POINTS = [
     ("10.", ",45e2"),
     ("0,0", "0,0"),
     ("0", "0"),
+    ("-0,0", "0"),
     ("45,01", "10,01"),
     ("-10,01", "45,01"),
     ("579590", "4984560"),

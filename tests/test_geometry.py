@@ -75,6 +75,13 @@ def test_validity_agrees_with_brute_force(shape):
     assert (validity.broken_rule(rings.open_polygons(shape)) is None) == plane.is_valid(shape)
 
 
+@thorough
+@given(st.lists(RING.map(polygon) | SHAPE, max_size=4))
+def test_quick_check_clears_exactly_the_valid_single_rings(shapes):
+    expected = [len(plane.rings_of(shape)) == 1 and plane.is_valid(shape) for shape in shapes]
+    assert validity.are_plain([rings.open_rings(shape) for shape in shapes]).tolist() == expected
+
+
 @thorough
 @given(SHAPE)
 def test_repair_is_valid_and_keeps_the_even_odd_area(shape):
