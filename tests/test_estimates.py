@@ -6,13 +6,16 @@ from statistics import mean, median
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from doorstep.functions.projection import utm_to_lonlat
 from doorstep.plain_sql import statements
 from doorstep.plans import layout, misplacement, models, profiling, quality, tiles
+from doorstep.sources.register import Register
 from tests.support import decode
 from tests.support.build import address, box, land, polygon, write_tables
 from tests.support.compare import assert_same_rows, by_key, rows_of, run_sql, table_rows
-from tests.support.expected import addresses_of
+from tests.support.expected import addresses_of, offset_of
 
 
 def by_region(data_dir: str) -> dict[str | None, list[dict]]:
@@ -97,6 +100,24 @@ def test_each_cause_of_a_coordinate_error(spark, tmp_path):
     ]
 
 
+def test_causes_are_the_first_correction_that_fits(spark, data_dir):
+    x, y = F.col("longitude"), F.col("latitude")
+    in_metres = Register(spark, data_dir).located().where(x.between(1e3, 2e6) & y.between(1e3, 9e6))
+    converted = in_metres.select("row_id", *utm_to_lonlat(x, y)).collect()
+    degrees = {row[0]: row[1:] for row in converted}
+    expected = []
+    for i, row in addresses_of(data_dir).items():
+        if row["flagged"]:
+            point, code = row["point"], row["codice_istat"]
+            tries = [("swapped", point[::-1]), ("sign", tuple(map(abs, point)))]
+            tries += [("projected", degrees[i])] if i in degrees else []
+            fitting = [(cause, *at) for cause, at in tries if offset_of(data_dir, code, at) <= 110]
+            otherwise = "zero" if point == (0, 0) else "misplaced", None, None
+            expected.append((i, *[*fitting, otherwise][0]))
+    found = misplacement.diagnose_coordinate_errors(spark, data_dir).collect()
+    assert sorted(found) == sorted(expected)
+
+
 def test_risk_beats_the_rate_per_survey_method(spark, sample_dir):
     rows = addresses_of(sample_dir)
     found = by_key(models.predict_out_of_bounds(spark, sample_dir), "row_id")
