@@ -35,6 +35,7 @@ def build_parser() -> argparse.ArgumentParser:
     for name, job in sorted(find_jobs().items()):
         about = inspect.getdoc(job)
         command = commands.add_parser(name, help=about.split("\n")[0], description=about)
+        command.formatter_class = argparse.RawDescriptionHelpFormatter
         command.set_defaults(job=job)
         command.add_argument("data_dir", help="folder of input tables")
         command.add_argument("--result", help="new folder for the result; by default it is shown")

@@ -33,10 +33,22 @@ def with_stored_index(stored: DataFrame, name: str) -> DataFrame:
     return _numbered(stored, name, part, F.col("_metadata.row_index"))
 
 
-def _numbered(frame: DataFrame, name: str, part: Column, position: Column) -> DataFrame:
+def with_total_before(
+    frame: DataFrame, order: Sequence[str], amount: Column, name: str
+) -> DataFrame:
+    """Add the sum of an integer amount over all earlier rows, in an order that has no ties."""
+    ordered = stage(in_order(frame, *order).withColumn(name, F.spark_partition_id()))
+    running = F.sum(amount).over(Window.partitionBy(name).orderBy(*order))
+    return _numbered(ordered, name, F.col(name), running - amount, amount)
+
+
+def _numbered(
+    frame: DataFrame, name: str, part: Column, position: Column, row_size: Column | int = 1
+) -> DataFrame:
     """Add the sizes of all earlier parts, of which there is one per task, to each position."""
     part = part.cast("int")
-    sizes = dict(frame.select(part.alias("part")).groupBy("part").count().collect())
+    rows = frame.select(part.alias("part"), F.lit(row_size).alias("size"))
+    sizes = dict(rows.groupBy("part").sum("size").collect())
     starts = accumulate((sizes.get(i, 0) for i in range(max(sizes, default=0))), initial=0)
     return frame.withColumn(name, F.get(constant_array(starts), part) + position)
 
@@ -46,7 +58,8 @@ def top_rows(
 ) -> DataFrame:
     """The first rows of each group with their ``place``, from 1.
 
-    Spark applies such a limit before the shuffle too, so a large group sends few rows per task.
+    Spark applies a limit of up to 1,000 before the shuffle too, so a large group sends few rows per
+    task. For more, raise ``spark.sql.optimizer.windowGroupLimitThreshold``.
     """
     place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     return frame.withColumn("place", place).where(F.col("place") <= count)

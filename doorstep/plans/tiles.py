@@ -19,7 +19,7 @@ from doorstep.plans.addresses import publish_addresses
 from doorstep.schema import CODE, POINT
 from doorstep.session import output_folder, stage
 from doorstep.sinks.output import Output
-from doorstep.sinks.pmtiles import write_pmtiles
+from doorstep.sinks.pmtiles import ARCHIVE_BYTES, write_pmtiles
 from doorstep.sources.geoparquet import read_geoparquet
 from doorstep.sources.register import Register
 
@@ -70,10 +70,12 @@ def build_tile_archive(
     output_dir: str | None = None,
     published: str | None = None,
     zoom: int = DETAIL_ZOOM,
+    archive_bytes: int = ARCHIVE_BYTES,
 ) -> DataFrame:
-    """Pack the address tiles into ``addresses.pmtiles``, which web maps read by byte range.
+    """Pack the address tiles into a PMTiles archive, which web maps read by byte range.
 
-    Returns the archive's index: every tile with its counts and its byte range in the file.
+    Tiles beyond ``archive_bytes`` continue in further archives, all written in parallel. Returns
+    the index: every tile with its counts, its archive and its byte range there.
     """
     folder = output_folder(spark, output_dir)
     addresses, bounds = _published_addresses(spark, data_dir, folder, published)
@@ -82,7 +84,8 @@ def build_tile_archive(
     layer = {"id": tiling.ADDRESS_LAYER, "fields": fields, "minzoom": 0, "maxzoom": zoom}
     metadata = {"name": tiling.ADDRESS_LAYER, "vector_layers": [layer]}
     tiles = tiling.address_tiles(addresses, zoom)
-    return write_pmtiles(tiles, f"{folder}/addresses.pmtiles", metadata, bounds)
+    with Output(spark, folder, "tile_archive").replacing() as version:
+        return write_pmtiles(tiles, version, metadata, bounds, archive_bytes)
 
 
 def build_boundary_tiles(

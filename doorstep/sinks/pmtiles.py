@@ -1,29 +1,32 @@
-"""Pack vector tiles into one PMTiles archive, version 3.
+"""Pack vector tiles into PMTiles archives, version 3.
 
-Executors compress the tiles, work out their offsets and write the tile data and the leaf
-directories in parts. What remains is a root of bounded size and copying the parts end to end.
+A file has one writer, so a map of any size is cut along ``tile_id`` into archives of bounded size,
+each complete in itself and written by its own task. A country's addresses usually fit into one.
 """
 
 import gzip
 import json
 import struct
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from itertools import accumulate
 from math import ceil
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from doorstep import files
 from doorstep.batches import batch_function, map_batches
 from doorstep.functions import protobuf as pb
-from doorstep.functions.columns import constant_array
 from doorstep.geometry.rings import Box
-from doorstep.operators.ordering import in_order, with_row_index
+from doorstep.operators.ordering import with_total_before
 from doorstep.session import fresh_folder, stage
+from doorstep.sinks.output import write_table
+
+ARCHIVE_BYTES = 1 << 30
+LEAF_TILES = 4_096
 
 # The header: magic number, version, eleven offsets, sizes and counts, six flags, bounds and centre.
 _HEADER = struct.Struct("<7sB11Q6B4iB2i")
@@ -32,95 +35,78 @@ _CLUSTERED, _GZIP, _VECTOR_TILES = 1, 2, 1
 
 # Header and root must fit the first 16 KiB, which this many root entries always do.
 _MAX_LEAVES = 800
-LEAF_TILES = 4_096
 
 
-def write_pmtiles(tiles: DataFrame, path: str, metadata: dict, bounds: Box) -> DataFrame:
-    """Replace the archive at ``path`` by the rows' ``mvt`` payloads, keyed by ``tile_id``.
+def write_pmtiles(
+    tiles: DataFrame, folder: str, metadata: dict, bounds: Box, archive_bytes: int = ARCHIVE_BYTES
+) -> DataFrame:
+    """Write the rows' ``mvt`` payloads to ``<folder>/archives`` and their index to ``data``.
 
-    Returns the rows with the ``byte_offset`` and ``byte_length`` of each tile in place of ``mvt``.
+    The index has the other columns and each tile's ``archive``, ``byte_offset`` and
+    ``byte_length``. ``manifest`` lists the range of ids in each archive. Returns the index.
     """
-    spark = tiles.sparkSession
     packed = stage(tiles.withColumn("mvt", _gzipped("mvt")))
-    count, min_zoom, max_zoom = packed.agg(F.count("*"), F.min("z"), F.max("z")).first()
-    leaf_tiles = max(LEAF_TILES, ceil(count / _MAX_LEAVES))
-    numbered = with_row_index(packed, ["tile_id"], "place")
-    parts = fresh_folder(spark, "tile-archive")
-    _write_parts(numbered.select("mvt"), f"{parts}/tiles")
-
-    entries = numbered.withColumns(
-        {
-            "leaf": F.expr(f"int(place div {leaf_tiles})"),
-            "byte_length": F.octet_length("mvt").cast("bigint"),
-        }
-    ).drop("mvt", "place")
-    leaf_sizes = sorted(entries.groupBy("leaf").agg(F.sum("byte_length")).collect())
-    leaf_starts = list(accumulate((size for _, size in leaf_sizes), initial=0))
-    running = F.sum("byte_length").over(Window.partitionBy("leaf").orderBy("tile_id"))
-    offset = F.get(constant_array(leaf_starts), "leaf") + running - F.col("byte_length")
-    entries = stage(entries.withColumn("byte_offset", offset))
-
-    root, leaf_bytes = _write_leaves(entries, f"{parts}/leaves")
-    description = _gzip(json.dumps(metadata).encode())
-    sizes = [len(root), len(description), leaf_bytes, leaf_starts[-1]]
-    starts = list(accumulate(sizes[:-1], initial=_HEADER.size))
-    with files.creating(files.qualify(spark, path)) as target:
-        target.write(_header(starts, sizes, count, (min_zoom or 0, max_zoom or 0), bounds))
-        target.write(root + description)
-        for section in ("leaves", "tiles"):
-            files.copy_into(target, files.part_files(f"{parts}/{section}"))
-    absolute = (F.col("byte_offset") + starts[-1]).alias("byte_offset")
-    return entries.select(*tiles.drop("mvt").columns, absolute, "byte_length")
-
-
-def _write_leaves(entries: DataFrame, folder: str) -> tuple[bytes, int]:
-    """Write the leaf directories; return the root that lists them, and their total size."""
-    listed = F.sort_array(F.collect_list(F.struct("tile_id", "byte_length", "byte_offset")))
-    leaves = entries.groupBy("leaf").agg(F.min("tile_id").alias("tile_id"), listed.alias("entries"))
-    leaves = stage(in_order(leaves, "leaf").select("tile_id", _leaf("entries").alias("directory")))
-    _write_parts(leaves.select("directory"), folder)
-    listing = sorted(leaves.select("tile_id", F.octet_length("directory")).collect())
-    first_ids, lengths = np.array(listing, np.int64).reshape(-1, 2).T
-    return _directory(first_ids, lengths, np.cumsum(lengths) - lengths, 0), int(lengths.sum())
-
-
-def _write_parts(payloads: DataFrame, folder: str) -> None:
-    """Write each partition's bytes end to end into a file of its own."""
-
-    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        with files.creating(f"{folder}/part-{TaskContext.get().partitionId()}") as target:
+    placed = with_total_before(packed, ["tile_id"], F.octet_length("mvt"), "bytes_before")
+    number = F.expr(f"int(bytes_before div {archive_bytes})")
+    total_bytes = packed.agg(F.sum(F.octet_length("mvt"))).first()[0] or 1
+    shares = placed.repartitionById(ceil(total_bytes / archive_bytes), number)
+    spool, description = fresh_folder(tiles.sparkSession, "tiles"), json.dumps(metadata).encode()
+
+    def write_archive(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        name, rows, lengths = f"part-{TaskContext.get().partitionId():05d}.pmtiles", [], []
+        # The directories precede the tiles but depend on all their lengths.
+        with files.creating(f"{spool}/{name}") as tile_data:
             for batch in batches:
-                target.writelines(batch[0].to_pylist())
-        yield pa.record_batch({"written": [True]})
-
-    map_batches(payloads, write, "written boolean").write.format("noop").mode("append").save()
-
-
-def _header(
-    starts: Sequence[int], sizes: Sequence[int], count: int, zooms: tuple[int, int], bounds: Box
-) -> bytes:
-    west, south, east, north = (round(degrees * 1e7) for degrees in bounds)
-    sections = (number for section in zip(starts, sizes) for number in section)
-    centre = sum(zooms) // 2, (west + east) // 2, (south + north) // 2
+                lengths += map(tile_data.write, batch["mvt"].to_pylist())
+                rows.append(batch.drop_columns(["mvt", "bytes_before"]))
+        if not rows:
+            return
+        index, lengths = pa.Table.from_batches(rows), np.array(lengths, np.int64)
+        with files.creating(f"{folder}/archives/{name}") as archive:
+            start = archive.write(_front_matter(index, lengths, description, bounds))
+            files.copy_into(archive, [f"{spool}/{name}"])
+        index = index.append_column("archive", pa.repeat(name, len(index)))
+        index = index.append_column("byte_offset", pa.array(start + _offsets(lengths)))
+        yield from index.append_column("byte_length", pa.array(lengths)).to_batches()
+
+    schema = tiles.drop("mvt").schema.toNullable()
+    schema = schema.add("archive", "string").add("byte_offset", "long").add("byte_length", "long")
+    written = map_batches(shares.sortWithinPartitions("tile_id"), write_archive, schema)
+    index = write_table(written, f"{folder}/data")
+    id_range = F.min("tile_id").alias("first_tile_id"), F.max("tile_id").alias("last_tile_id")
+    write_table(index.groupBy("archive").agg(*id_range), f"{folder}/manifest")
+    return index
+
+
+def _front_matter(index: pa.Table, lengths: np.ndarray, description: bytes, bounds: Box) -> bytes:
+    """Everything before the tile data: header, root directory, metadata and leaf directories."""
+    ids, offsets = index["tile_id"].to_numpy(), _offsets(lengths)
+    step = max(LEAF_TILES, ceil(len(ids) / _MAX_LEAVES))
+    spans = [slice(first, first + step) for first in range(0, len(ids), step)]
+    leaves = [_directory(ids[span], lengths[span], offsets[span.start], 1) for span in spans]
+    root = _directory(ids[::step], np.array([len(leaf) for leaf in leaves]), 0, 0)
+
+    sections = [root, _gzip(description), b"".join(leaves)]
+    sizes = [*map(len, sections), int(lengths.sum())]
+    layout = (n for pair in zip(accumulate(sizes, initial=_HEADER.size), sizes) for n in pair)
+    zooms = index["z"][0].as_py(), index["z"][-1].as_py()
     flags = _CLUSTERED, _GZIP, _GZIP, _VECTOR_TILES, *zooms
-    return _HEADER.pack(
-        _MAGIC, _VERSION, *sections, count, count, count, *flags, west, south, east, north, *centre
-    )
+    west, south, east, north = box = [round(degrees * 1e7) for degrees in bounds]
+    centre = sum(zooms) // 2, (west + east) // 2, (south + north) // 2
+    header = _HEADER.pack(_MAGIC, _VERSION, *layout, *[len(ids)] * 3, *flags, *box, *centre)
+    return b"".join([header, *sections])
 
 
-def _directory(ids: np.ndarray, lengths: np.ndarray, offsets: np.ndarray, run_length: int) -> bytes:
-    """Entries with a run length of 1 are tiles; with 0 they are leaf directories."""
-    runs = np.full(len(ids), run_length)
+def _directory(ids: np.ndarray, lengths: np.ndarray, offset: int, run_length: int) -> bytes:
+    """Entries that lie end to end from an offset: tiles with a run length of 1, leaves with 0."""
     # An offset is stored plus one, or as zero where it follows on from the entry before.
-    stored_offsets = np.where(np.arange(len(ids)) > 0, 0, offsets + 1)
-    columns = [len(ids)], np.diff(ids, prepend=0), runs, lengths, stored_offsets
+    offsets = np.where(np.arange(len(ids)) > 0, 0, offset + 1)
+    columns = [len(ids)], np.diff(ids, prepend=0), np.full(len(ids), run_length), lengths, offsets
     return _gzip(b"".join(pb.varints(np.concatenate(columns)).to_pylist()))
 
 
-@batch_function("binary")
-def _leaf(leaves: pa.Array) -> pa.Array:
-    columns = ([column.to_numpy() for column in leaf.values.flatten()] for leaf in leaves)
-    return pa.array([_directory(*entries, run_length=1) for entries in columns], pa.binary())
+def _offsets(lengths: np.ndarray) -> np.ndarray:
+    return np.cumsum(lengths) - lengths
 
 
 @batch_function("binary")

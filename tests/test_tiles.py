@@ -11,6 +11,7 @@ from doorstep.functions.mercator import tile_id
 from doorstep.operators.tiling import ADDRESS_ATTRIBUTES, address_tiles
 from doorstep.plain_sql import statements
 from doorstep.plans import addresses, tiles
+from doorstep.sinks.pmtiles import write_pmtiles
 from tests.support import decode, plane
 from tests.support.compare import by_key, published, run_sql
 from tests.support.expected import addresses_of, shapes_of
@@ -54,6 +55,17 @@ def test_address_tiles_decode_to_the_published_rows(spark, data_dir, tmp_path):
     assert stored == sorted(stored)
 
 
+def test_tiles_from_an_earlier_publication_with_its_own_lookup(spark, awkward_dir, tmp_path):
+    lookup = tmp_path / "names.json"
+    lookup.write_text(json.dumps([{"codice_istat": "001001", "nome_comune": "Uno", "extra": 1}]))
+    addresses.publish_addresses(spark, awkward_dir, output_dir=tmp_path, lookup_file=str(lookup))
+    source = str(published(tmp_path, "addresses") / "data")
+    (world,) = tiles.build_address_tiles(spark, tmp_path, published=source, zoom=0).collect()
+    features = decode.tile_features(world.mvt, "addresses", 1)
+    assert len(features) == world.point_count
+    assert {tags.get("NOME_COMUNE") for _, tags in features} == {"Uno", None}
+
+
 def test_crowded_tiles_are_encoded_in_slices_and_repeatably(spark, awkward_dir):
     rows = addresses.publish_addresses(spark, awkward_dir)
     first, second = (
@@ -64,21 +76,36 @@ def test_crowded_tiles_are_encoded_in_slices_and_repeatably(spark, awkward_dir):
     assert first == second
 
 
-def test_archive_serves_tiles_by_byte_range(spark, awkward_dir, tmp_path, settings, monkeypatch):
+@pytest.mark.parametrize("archive_bytes", [1 << 30, 30_000])
+def test_archives_serve_tiles_by_byte_range(spark, awkward_dir, tmp_path, settings, archive_bytes):
     settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
-    monkeypatch.setattr("doorstep.sinks.pmtiles.LEAF_TILES", 7)
-    index = by_key(tiles.build_tile_archive(spark, awkward_dir, output_dir=tmp_path), "z", "x", "y")
-    archive = (tmp_path / "addresses.pmtiles").read_bytes()
-    ranges = decode.archive_tiles(archive)
-    assert list(ranges) == sorted(row["tile_id"] for row in index.values())
-    for row in index.values():
-        start, size = ranges[row["tile_id"]]
-        assert (start, size) == (row["byte_offset"], row["byte_length"])
-        row["mvt"] = gzip.decompress(archive[start : start + size])
-    assert_tiles_show_the_addresses(index, awkward_dir)
-    start, size = struct.unpack_from("<2Q", archive, 24)
-    (layer,) = json.loads(gzip.decompress(archive[start : start + size]))["vector_layers"]
-    assert (layer["id"], tuple(layer["fields"])) == ("addresses", ADDRESS_ATTRIBUTES)
+    options = {"output_dir": tmp_path, "archive_bytes": archive_bytes}
+    index = by_key(tiles.build_tile_archive(spark, awkward_dir, **options), "tile_id")
+    files = sorted((published(tmp_path, "tile_archive") / "archives").iterdir())
+    assert (len(files) == 1) == (archive_bytes == 1 << 30)
+    found = {}
+    for file in files:
+        archive = file.read_bytes()
+        for number, (start, size) in decode.archive_tiles(archive).items():
+            row = index.pop(min(index))
+            assert (row["tile_id"], row["archive"]) == (number, file.name)
+            assert (row["byte_offset"], row["byte_length"]) == (start, size)
+            payload = gzip.decompress(archive[start : start + size])
+            found[row["z"], row["x"], row["y"]] = row | {"mvt": payload}
+        start, size = struct.unpack_from("<2Q", archive, 24)
+        (layer,) = json.loads(gzip.decompress(archive[start : start + size]))["vector_layers"]
+        assert (layer["id"], tuple(layer["fields"])) == ("addresses", ADDRESS_ATTRIBUTES)
+    assert_tiles_show_the_addresses(found, awkward_dir)
+
+
+def test_archive_with_several_leaf_directories(spark, tmp_path):
+    ids = range(0, 30_000, 3)
+    rows = spark.range(0, 30_000, 3).selectExpr("8 AS z", "id AS tile_id", "binary(string(id)) mvt")
+    write_pmtiles(rows, tmp_path.as_uri(), {}, (0, 0, 1, 1))
+    archive = (tmp_path / "archives/part-00000.pmtiles").read_bytes()
+    ranges = decode.archive_tiles(archive).items()
+    payloads = {i: int(gzip.decompress(archive[at : at + size])) for i, (at, size) in ranges}
+    assert payloads == dict(zip(ids, ids))
 
 
 def test_boundary_tiles_show_each_address_in_its_municipality(spark, data_dir):
