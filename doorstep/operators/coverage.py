@@ -14,37 +14,29 @@ from pyspark.sql import functions as F
 
 from doorstep.batches import as_points, batch_function, shape_function
 from doorstep.functions.columns import computed_once
+from doorstep.functions.hilbert import hilbert_key
 from doorstep.functions.shapes import envelope, measures
 from doorstep.geometry import rings, wkb
 from doorstep.geometry.overlay import overlay
 from doorstep.operators.graphs import connected_components
+from doorstep.operators.joins import attach_summary
+from doorstep.operators.ordering import with_total_before
 from doorstep.operators.shapes import SEGMENT, to_segments
 from doorstep.schema import BOUNDS
-from doorstep.session import stage
+from doorstep.session import stage, stage_table, task_count
 from doorstep.units import EPSILON_DEG
 
 _CELL = ["cell_x", "cell_y"]
 _SMALLEST_CELL_DEG = 0.125
 _MOST_CELLS_ACROSS = 128
-_MERGE_CELLS_DEG = (0.125, 1.0, 8.0)
+_TASK_EDGES = 48_000
+_MERGE_GROWTH = 12
 
 
-def dissolve(shapes: DataFrame, key: str, task_edges: int = 500_000) -> DataFrame:
-    """Per key the union of its valid shapes, as one valid geometry.
-
-    If cancelling leaves a key too many edges, as overlapping shapes do, shapes are first merged
-    with their neighbours in ever larger grid cells, which removes interior edges in parallel.
-    """
+def dissolve(shapes: DataFrame, key: str, task_edges: int = _TASK_EDGES) -> DataFrame:
+    """Per key the union of its valid shapes, as one valid geometry."""
     directed = shapes.select(key, _interior_on_left("geometry").alias("geometry"))
-    edges = stage(_unshared_edges(directed, [key]))
-    for size in _MERGE_CELLS_DEG:
-        if edges.groupBy(key).count().where(F.col("count") > task_edges).isEmpty():
-            break
-        box = envelope("geometry")
-        cell = {f"cell_{axis}": F.floor(box[f"{axis}min"] / size) for axis in "xy"}
-        directed = stage(_outlines(_unshared_edges(directed.withColumns(cell), [key, *_CELL])))
-        edges = stage(_unshared_edges(directed, [key]))
-    return _outlines(edges)
+    return _outlines(_reduced_edges(directed, [key], task_edges))
 
 
 def uncovered_holes(shapes: DataFrame, largest_deg2: float) -> DataFrame:
@@ -60,7 +52,7 @@ def uncovered_holes(shapes: DataFrame, largest_deg2: float) -> DataFrame:
     size = 2.0 ** ceil(log2(wanted))
     clipped = shapes.select(F.inline(_cut_into_cells("geometry", size=size)))
     cells = stage(
-        _gathered(_unshared_edges(clipped, _CELL)).select(
+        _gathered(_reduced_edges(clipped, _CELL, _TASK_EDGES)).select(
             *_CELL, _uncovered("edges", *_CELL, F.lit(size)).alias("patches")
         )
     )
@@ -96,6 +88,33 @@ def uncovered_holes(shapes: DataFrame, largest_deg2: float) -> DataFrame:
     )
 
 
+def _reduced_edges(shapes: DataFrame, keys: Sequence[str], task_edges: int) -> DataFrame:
+    """Per group, as few edges as can cheaply be found that still cover the same area.
+
+    Overlapping shapes have no borders to cancel. Where that leaves a group too many edges, runs of
+    nearby shapes are first united in parallel, then ever longer runs of the results.
+    """
+    run_edges = max(1, task_edges // _MERGE_GROWTH)
+    while True:
+        edges = stage(_unshared_edges(shapes, keys))
+        sizes = edges.groupBy(*keys).count()
+        heavy = stage(sizes.where(F.col("count") > max(task_edges, run_edges)))
+        if heavy.isEmpty():
+            return edges
+        crowded = attach_summary(shapes, heavy, keys, "left_semi").dropna(subset="geometry")
+        box = envelope("geometry")
+        placed = crowded.distinct().withColumns({"longitude": box.xmin, "latitude": box.ymin})
+        placed = placed.withColumns({"place": hilbert_key(), "tie": F.xxhash64("geometry")})
+        vertices = F.expr("octet_length(geometry) div 16")
+        runs = with_total_before(placed, [*keys, "place", "tie"], vertices, "run")
+        runs = runs.withColumn("run", F.expr(f"run div {run_edges}"))
+        spread = _unshared_edges(runs, [*keys, "run"])
+        spread = spread.repartition(task_count(shapes.sparkSession), *keys, "run")
+        others = attach_summary(shapes, heavy, keys, "left_anti")
+        shapes = stage_table(others.unionByName(_outlines(spread).drop("run")))
+        run_edges *= _MERGE_GROWTH
+
+
 def _unshared_edges(shapes: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per group, the edges left once those that run in opposite directions have cancelled."""
     return (

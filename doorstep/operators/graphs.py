@@ -8,12 +8,12 @@ from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from doorstep.batches import map_batches
-from doorstep.operators.joins import broadcast_if_small, shuffled
+from doorstep.operators.joins import broadcast_if_small, shuffled, stack
 from doorstep.session import stage, stage_table
 
 
@@ -81,30 +81,50 @@ def propagate_in_order(
     return state.select("node", "value")
 
 
-def fewest_hops(pairs: DataFrame, memberships: DataFrame, limit: int) -> DataFrame:
+def fewest_hops(
+    pairs: DataFrame, memberships: DataFrame, limit: int, hub_size: int = 500
+) -> DataFrame:
     """``(origin, goal, hops)`` for the pairs of different nodes at most ``limit`` hops apart.
 
     ``memberships`` has ``node`` and ``junction``; nodes of one junction are one hop apart. Searches
-    step through the junctions instead of pairing up their members, go only half the limit from each
-    node, and meet in the middle.
+    go half the limit from each node and meet in the middle. They avoid hubs, the nodes and
+    junctions with very many memberships, behind which they would all see each other. Paths through
+    a hub come from a single search that starts there.
     """
-    pairs, memberships = pairs.toDF("origin", "goal"), shuffled(stage(memberships))
-
-    def closest(reached: DataFrame, *keys: str) -> DataFrame:
-        return reached.groupBy(*keys).agg(F.min("hops").alias("hops"))
+    pairs, memberships = pairs.toDF("origin", "goal"), stage(memberships)
+    ordinary, seeds = memberships, []
+    for toll, kind in enumerate(("node", "junction")):
+        hubs = stage(memberships.groupBy(kind).count().where(F.col("count") > hub_size))
+        if not hubs.isEmpty():
+            ordinary = ordinary.join(hubs, kind, "left_anti")
+            hub = F.struct(F.lit(toll).alias("toll"), F.col(kind).cast("string").alias("name"))
+            seeds.append(memberships.join(hubs, kind).select(hub.alias("start"), "node"))
+
+    def meet(outward: DataFrame, inward: DataFrame, toll: Column | int) -> DataFrame:
+        paths = pairs.join(shuffled(outward.toDF("origin", "via", "outward")), "origin")
+        paths = paths.join(shuffled(inward.toDF("goal", "via", "inward")), ["goal", "via"])
+        hops = F.col("outward") + toll + F.col("inward")
+        return paths.select("origin", "goal", hops.alias("hops"))
 
     starts = pairs.select(F.explode(F.array("origin", "goal")).alias("start")).distinct()
-    reached = starts.selectExpr("start", "start AS node", "0 AS hops")
-    for hops in range(ceil(limit / 2)):
+    near = _within_hops(starts.withColumn("node", F.col("start")), ordinary, ceil(limit / 2))
+    found = meet(near.where(F.col("hops") <= limit // 2), near, 0)
+    if seeds:
+        to_hub = _within_hops(stack(*seeds), memberships, limit).select("node", "start", "hops")
+        found = found.union(meet(to_hub, to_hub, F.col("via.toll")))
+    shortest = found.groupBy("origin", "goal").agg(F.min("hops").alias("hops"))
+    return shortest.where(F.col("hops") <= limit)
+
+
+def _within_hops(seeds: DataFrame, memberships: DataFrame, limit: int) -> DataFrame:
+    """Breadth-first search from all ``(start, node)`` seeds at once, stepping through junctions."""
+    reached, memberships = seeds.withColumn("hops", F.lit(0)), shuffled(memberships)
+    for hops in range(limit):
         junctions = reached.where(F.col("hops") == hops).join(memberships, "node")
         nodes = junctions.select("start", "junction").distinct().join(memberships, "junction")
-        further = nodes.select("start", "node", F.lit(hops + 1).alias("hops"))
-        reached = stage(closest(reached.union(further), "start", "node"))
-
-    outward = reached.where(F.col("hops") <= limit // 2).toDF("origin", "node", "outward")
-    paths = pairs.join(shuffled(outward), "origin")
-    paths = paths.join(shuffled(reached.toDF("goal", "node", "inward")), ["goal", "node"])
-    return closest(paths.withColumn("hops", F.col("outward") + F.col("inward")), "origin", "goal")
+        reached = reached.union(nodes.select("start", "node", F.lit(hops + 1)))
+        reached = stage(reached.groupBy("start", "node").agg(F.min("hops").alias("hops")))
+    return reached
 
 
 def _contract(batches: Iterator[pa.RecordBatch], seed: int) -> Iterator[pa.RecordBatch]:

@@ -161,6 +161,16 @@ def test_hops_along_a_row_of_junctions(spark):
     assert sorted(found.collect()) == [row for row in hops if row[2] <= 5]
 
 
+def test_hops_through_hubs_equal_hops_without_special_treatment(spark):
+    chance = random.Random(9)
+    members = {(chance.randrange(80), junction) for junction in range(70) for _ in range(2)}
+    members |= {(node, 0) for node in range(0, 80, 8)} | {(1, j) for j in range(1, 70, 7)}
+    pairs = spark.createDataFrame(list(combinations(range(80), 2)), "a int, b int")
+    memberships = spark.createDataFrame(sorted(members), "node int, junction int")
+    plain, by_hubs = (graphs.fewest_hops(pairs, memberships, 5, size).collect() for size in (99, 6))
+    assert sorted(plain) == sorted(by_hubs) and {row.hops for row in plain} == {1, 2, 3, 4, 5}
+
+
 @pytest.mark.parametrize("size", [BlockSize(), SMALL_BLOCKS])
 def test_nearest_points_in_crowded_cells(spark, like_a_cluster, size):
     asked, targets = scattered_points(5, 900), scattered_points(6, 900)
