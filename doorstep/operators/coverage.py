@@ -29,7 +29,10 @@ from doorstep.units import EPSILON_DEG
 _CELL = ["cell_x", "cell_y"]
 _SMALLEST_CELL_DEG = 0.125
 _MOST_CELLS_ACROSS = 128
+
+# How many edges one overlay should get. Clipped shapes pile up on a cell's sides, which is costly.
 _TASK_EDGES = 48_000
+_CELL_EDGES = 12_000
 _MERGE_GROWTH = 12
 
 
@@ -52,7 +55,7 @@ def uncovered_holes(shapes: DataFrame, largest_deg2: float) -> DataFrame:
     size = 2.0 ** ceil(log2(wanted))
     clipped = shapes.select(F.inline(_cut_into_cells("geometry", size=size)))
     cells = stage(
-        _gathered(_reduced_edges(clipped, _CELL, _TASK_EDGES)).select(
+        _gathered(_reduced_edges(clipped, _CELL, _CELL_EDGES)).select(
             *_CELL, _uncovered("edges", *_CELL, F.lit(size)).alias("patches")
         )
     )
