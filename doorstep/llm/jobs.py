@@ -2,11 +2,12 @@
 
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from doorstep.llm import packing, sharding, tokens, warc
+from doorstep.llm import decontamination, jaccard, packing, sharding, substrings, tokens, toxicity, warc
 from doorstep.llm.tables import read_table
+from doorstep.llm.words import SPACE_PATTERN
 from doorstep.session import output_folder
 
 COUNTING_TOKENIZER = "byte_bpe_50k.json"
@@ -29,6 +30,38 @@ def plan_sequences(
     return packing.pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), capacity)
 
 
+def find_benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the documents that hold a benchmark item, with the item and where it stands."""
+    docs, items = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    return decontamination.find_contamination(docs, items).drop("text_hash")
+
+
+def score_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document's toxicity, and mark the fifth whose labels were kept from training."""
+    docs = read_table(spark, data_dir, "documents")
+    model = toxicity.train_classifier(docs, training_labels(spark, data_dir))
+    predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
+    scored = toxicity.with_toxicity(docs, model)
+    return scored.select("doc_id", _held_out().alias("held_out"), "score", predicted)
+
+
+def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The labels that models may learn from. The others are for measuring them."""
+    return read_table(spark, data_dir, "labels").where(~_held_out())
+
+
+def group_similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each document the lowest id among its exact copies, its near copies and theirs."""
+    return jaccard.group_near_duplicates(read_table(spark, data_dir, "documents"))
+
+
+def audit_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cut repeated passages, and give per document the words lost and a digest of those kept."""
+    cut = substrings.remove_repeats(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    kept = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), SPACE_PATTERN, " "))
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2(kept, 256).alias("kept_sha256"))
+
+
 def count_document_tokens(
     spark: SparkSession, data_dir: str, *, limit: int = 512, tokenizer_dir: str | None = None
 ) -> DataFrame:
@@ -55,3 +88,7 @@ def shard_documents(
     stored = sharding.write_shards(placed, f"{output_folder(spark, output_dir)}/shards")
     n_bytes = F.zeroifnull(F.octet_length("text")).cast("bigint")
     return stored.select("doc_id", "slot", "shard", n_bytes.alias("n_bytes"))
+
+
+def _held_out() -> Column:
+    return F.crc32(F.col("doc_id").cast("string")) % 5 == 0

@@ -39,6 +39,12 @@ def expand(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return groups, np.arange(len(groups)) - bounds_of(counts)[groups]
 
 
+def ranges(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For all members of some half-open ranges, the number of their range and their value."""
+    owners, places = expand(np.maximum(ends - starts, 0))
+    return owners, starts[owners] + places
+
+
 def find_sorted(known: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The places of the hashes that are among sorted, known ones, and where they first are there.
 
@@ -128,7 +134,10 @@ class Words:
     def slices(self, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
         """The strings at ascending byte ranges that do not overlap."""
         edges = np.append(np.column_stack([starts, ends]), len(self.data))
-        return cut_at(self.data, edges).take(np.arange(0, 2 * len(starts), 2))
+        return cut_at(self.data, edges).take(np.arange(0, 2 * len(starts), 2)).cast(pa.string())
+
+    def strings(self) -> pa.Array:
+        return self.slices(self.starts, self.ends)
 
     def hashes(self, most_bytes: int | None = None) -> np.ndarray:
         """A 64-bit hash of each word, or of its first bytes."""
