@@ -1,20 +1,20 @@
 """Exact token counts and token ids, without sending every word through the tokenizer.
 
-Texts are cut into chunks where white space begins, which no pre-token spans. Each distinct chunk
-of a batch is looked at once, and frequent ones are remembered from batch to batch.
+Texts are cut into chunks at the ends of words, which no pre-token spans. Each distinct chunk of a
+batch is looked at once, and frequent ones are remembered from batch to batch.
 """
 
 import json
 import os
-from array import array
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import cached_property
-from itertools import islice
+from itertools import batched
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -23,12 +23,12 @@ from doorstep.batches import map_batches
 from doorstep.llm.words import bounds_of, cut_at, expand, small_batches, text_bytes
 
 _BATCH_BYTES = 4 << 20
-_REMEMBERED_CHUNKS = 400_000
-_REMEMBERED_LENGTH = 32
+_REMEMBERED_BYTES = 48 << 20
+_CHUNKS_AT_ONCE = 256
 # The last but one byte of every white space character beyond ASCII, in UTF-8.
 _WIDE_SPACE_BYTES = (0x80, 0x81, 0x9A, 0xA0, 0xC2)
 # Has every kind of place at which texts are cut.
-_PROBE = "It's 12  o'clock.\n\nWell,\tyes!\r\n  Ünï 3 4 ́x ?\n"
+_PROBE = "It's 12  o'clock.\n\nWell,\tyes!\r\n  Ünï 3 4 \u0301x ?\n"
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -90,18 +90,17 @@ def cut_into_pieces(
             chunks, bounds = _chunks(batch["text"])
             data, offsets = text_bytes(encoder.value.memory.look_up(chunks))
             ends = offsets[bounds] // 4
-            ids = np.insert(data.view(np.uint32), ends[1:], end_id).astype("<u4", copy=False)
+            ids = np.insert(data.view("<u4"), ends[1:], end_id)
             totals = np.diff(ends) + 1
             rows, pieces = expand(-(-totals // piece_tokens))
             lengths = np.minimum(totals[rows] - pieces * piece_tokens, piece_tokens)
-            parts = cut_at(ids.view(np.uint8), 4 * bounds_of(lengths)).view(pa.large_binary())
             yield pa.record_batch(
                 {
                     "doc_id": batch["doc_id"].take(rows),
                     "piece": pieces.astype(np.int32),
                     "start": pieces * piece_tokens,
                     "length": lengths,
-                    "ids": parts.cast(pa.binary()),
+                    "ids": _id_strings(ids, lengths),
                 }
             )
 
@@ -110,24 +109,27 @@ def cut_into_pieces(
 
 
 class _Memory:
-    """Applies a function to chunks, and keeps its results for a bounded number of short ones."""
+    """Applies a function to the chunks it has not met, and remembers a bounded amount of them."""
 
-    def __init__(self, function: Callable[[str], object], result_type: pa.DataType):
-        self._function, self._type, self._known = function, result_type, {}
+    def __init__(self, function: Callable[[list[str]], pa.Array]):
+        self._function = function
+        self._chunks, self._results = pa.array([], pa.large_string()), function([])
 
     def look_up(self, chunks: pa.Array) -> pa.Array:
         # Frequent chunks turn up early, so it is the later half that makes room.
-        if len(self._known) > _REMEMBERED_CHUNKS:
-            self._known = dict(islice(self._known.items(), _REMEMBERED_CHUNKS // 2))
+        while self._chunks.nbytes + self._results.nbytes > _REMEMBERED_BYTES:
+            half = len(self._chunks) // 2
+            self._chunks, self._results = self._chunks[:half], self._results[:half]
         encoded = chunks.dictionary_encode()
-        distinct = encoded.dictionary.to_numpy(zero_copy_only=False)
-        results = list(map(self._known.get, distinct))
-        for place in [place for place, result in enumerate(results) if result is None]:
-            chunk = distinct[place]
-            results[place] = self._function(chunk)
-            if len(chunk) <= _REMEMBERED_LENGTH:
-                self._known[chunk] = results[place]
-        return pa.array(results, self._type).take(encoded.indices)
+        met = pc.index_in(self._chunks, encoded.dictionary)
+        places = np.full(len(encoded.dictionary), -1)
+        places[met.drop_null()] = np.flatnonzero(met.is_valid())
+        new = np.flatnonzero(places < 0)
+        places[new] = len(met) + np.arange(len(new))
+        unknown = encoded.dictionary.take(new)
+        self._results = pa.concat_arrays([self._results, self._function(unknown.to_pylist())])
+        self._chunks = pa.concat_arrays([self._chunks, unknown])
+        return self._results.take(places).take(encoded.indices)
 
 
 @dataclass
@@ -140,10 +142,15 @@ class _Encoder:
     def memory(self) -> _Memory:
         encode = Tokenizer.from_str(self.definition).encode
 
-        def ids(chunk: str) -> bytes:
-            return array("I", encode(chunk, add_special_tokens=False).ids).tobytes()
+        def encode_each(chunks: list[str]) -> pa.Array:
+            ids, counts = [], [np.empty(0, int)]
+            for some in batched(chunks, _CHUNKS_AT_ONCE):
+                encoding = encode(some, is_pretokenized=True, add_special_tokens=False)
+                ids += encoding.ids
+                counts.append(np.bincount(np.array(encoding.word_ids, int), minlength=len(some)))
+            return _id_strings(np.array(ids), np.concatenate(counts))
 
-        return _Memory(ids, pa.large_binary())
+        return _Memory(encode_each)
 
 
 @dataclass
@@ -166,15 +173,25 @@ class _Counter:
                 return len(tokenizer.encode(chunk, add_special_tokens=False))
             return sum(1 if part in whole else len(merge(part)) for part, _ in split(normal))
 
-        return _Memory(count, pa.int64())
+        return _Memory(lambda chunks: pa.array(map(count, chunks), pa.int64()))
 
 
 def _texts(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("bigint"), "text")
 
 
+def _id_strings(ids: np.ndarray, counts: np.ndarray) -> pa.Array:
+    """Consecutive runs of ids, each as a string of little-endian 32-bit numbers."""
+    data = ids.astype("<u4", copy=False).view(np.uint8)
+    return cut_at(data, 4 * bounds_of(counts)).view(pa.large_binary()).cast(pa.binary())
+
+
 def _chunks(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """Cut texts where ASCII white space surely follows something else. Also each text's chunks."""
+    """The chunks of all texts, and the bounds of each text's chunks.
+
+    A chunk begins where ASCII white space surely follows something else, and where a comma or a
+    full stop follows an ASCII letter.
+    """
     data, offsets = text_bytes(texts)
     spaces = (data == 0x20) | (data - np.uint8(0x09) <= 0x0D - 0x09)
     cuts = np.flatnonzero(spaces[1:] & (data[:-1] > 0x20)) + 1
@@ -182,6 +199,8 @@ def _chunks(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     is_cut = np.zeros(len(data) + 1, bool)
     is_cut[cuts] = True
     is_cut[wide[np.isin(data[wide - 2], _WIDE_SPACE_BYTES)]] = False
+    stops = np.flatnonzero((data == ord(",")) | (data == ord(".")))
+    is_cut[stops[(data[stops - 1] | 0x20) - np.uint8(ord("a")) < 26]] = True
     is_cut[offsets] = True
     cuts = np.flatnonzero(is_cut)
     return cut_at(data, cuts), np.searchsorted(cuts, offsets)
@@ -192,8 +211,9 @@ def _read_definition(path: str) -> str:
     settings = json.loads(Path(path).read_text(encoding="utf-8"))
     definition = json.dumps(settings | {"truncation": None, "padding": None})
     tokenizer = Tokenizer.from_str(definition)
-    texts = [_PROBE, *_chunks(pa.array([_PROBE]))[0].to_pylist()]
+    probe = " ".join([_PROBE, *(token["content"] for token in settings["added_tokens"])])
+    texts = [probe, *_chunks(pa.array([probe]))[0].to_pylist()]
     whole, *parts = (tokenizer.encode(text, add_special_tokens=False).ids for text in texts)
     if tokenizer.pre_tokenizer is None or whole != sum(parts, []):
-        raise ValueError(f"The tokens of {path} do not end where white space begins.")
+        raise ValueError(f"The tokens of {path} do not end at white space and punctuation.")
     return definition
