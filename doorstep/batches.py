@@ -2,12 +2,15 @@
 
 from collections.abc import Callable, Iterable, Iterator
 from functools import wraps
+from itertools import chain, groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DataType, StructType
 
 from doorstep.session import ship_package
@@ -30,33 +33,34 @@ def batch_function(return_type: str) -> Callable:
     return decorate
 
 
-def shape_function(return_type: str) -> Callable:
-    """Turn a function of whole shapes, which vectorises over their vertices, into one of columns.
+def map_batches(frame: DataFrame, function: Callable, schema: StructType | str) -> DataFrame:
+    """``mapInArrow`` for functions of this package."""
+    ship_package(frame.sparkSession)
+    return frame.mapInArrow(function, schema)
 
-    Positional arguments are columns; keyword arguments are constants.
-    """
 
-    def decorate(function: Callable) -> Callable[..., Column]:
-        @wraps(function)
-        def call(*columns: Column | str, **constants) -> Column:
-            arrow_type = to_arrow_type(DataType.fromDDL(return_type))
+def for_each_batch(frame: DataFrame, action: Callable[[pa.RecordBatch], object]) -> None:
+    """Run an action on the executors for its effect. It must be safe to repeat."""
 
-            def apply(*arrays: pa.Array) -> pa.Array:
-                rows = zip(*(array.to_pylist() for array in arrays))
-                return pa.array([function(*row, **constants) for row in rows], arrow_type)
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            action(batch)
+        yield from ()
 
-            apply.__name__ = function.__name__
-            return batch_function(return_type)(apply)(*columns)
+    map_batches(frame, run, frame.schema).write.format("noop").mode("append").save()
 
-        return call
 
-    return decorate
+def runs_of(batches: Iterable[pa.RecordBatch], key: str | None) -> Iterator[tuple[object, Iterator]]:
+    """Each value of a sorted key column with the batches of its rows; without a key, all as one."""
 
+    def stretches(batch: pa.RecordBatch) -> Iterator[tuple]:
+        runs = pc.run_end_encode(batch[key] if key else pa.nulls(len(batch)))
+        ends = runs.run_ends.to_pylist()
+        for value, start, end in zip(runs.values.to_pylist(), [0, *ends], ends):
+            yield value, batch[start:end]
 
-def map_batches(frame: DataFrame, function: Callable, schema: StructType | str) -> DataFrame:
-    """``mapInArrow`` for functions of this package."""
-    ship_package(frame.sparkSession)
-    return frame.mapInArrow(function, schema)
+    for value, group in groupby(chain.from_iterable(map(stretches, batches)), itemgetter(0)):
+        yield value, map(itemgetter(1), group)
 
 
 def unpack_content(

@@ -33,6 +33,20 @@ def exists(uri: str) -> bool:
     return filesystem.get_file_info(path).type != fs.FileType.NotFound
 
 
+def make_folder(uri: str) -> None:
+    filesystem, path = resolve(uri)
+    filesystem.create_dir(path)
+
+
+def rename(source: str, target: str) -> None:
+    """Give a file or folder a new path, which must be free, on the same storage."""
+    if exists(target):
+        raise FileExistsError(target)
+    make_folder(target.rpartition("/")[0])
+    filesystem, path = resolve(source)
+    filesystem.move(path, resolve(target)[1])
+
+
 def temporary_folder(parent: str, prefix: str) -> str:
     """Make a uniquely named folder, which is removed again when this process ends."""
     uri = f"{parent}/{prefix}{uuid.uuid4().hex}"

@@ -6,7 +6,7 @@ from itertools import product
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from doorstep.functions.columns import grid_cell, constant_array
+from doorstep.functions.columns import constant_array, grid_cell
 
 WORLD_ORDER = 16
 KEY_COUNT = 4**WORLD_ORDER
@@ -40,6 +40,16 @@ def hilbert_index(x: Column, y: Column, order: int) -> Column:
     return F.shiftright(index, 2 * padding)
 
 
+def hilbert_cell(index: int, order: int) -> tuple[int, int]:
+    """The inverse of :func:`hilbert_index`, for one number."""
+    x = y = 0
+    for level in range(order):
+        quadrant, last = index >> 2 * level & 3, 2**level - 1
+        x, y = {0: (y, x), 3: (last - y, last - x)}.get(quadrant, (x, y))
+        x, y = (place + (half << level) for place, half in zip((x, y), _QUADRANTS[quadrant]))
+    return x, y
+
+
 @cache
 def _step_table() -> list[int]:
     """Per orientation and cell of a 16 x 16 block: its place, then two bits of new orientation."""

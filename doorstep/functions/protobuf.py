@@ -1,4 +1,8 @@
-"""Protocol Buffers encoding of whole Arrow columns, as far as map tiles need it."""
+"""Protocol Buffers as far as map tiles need them: encoding whole columns, and reading a message."""
+
+from collections import defaultdict
+from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -46,3 +50,22 @@ def delimited(number: int, payloads: pa.Array) -> pa.BinaryArray:
     """A length-delimited field around each payload."""
     payloads = payloads.cast(pa.binary())
     return concat(tag(number, DELIMITED), varints(pc.binary_length(payloads)), payloads)
+
+
+def read_varints(stream: Iterator[int]) -> Iterator[int]:
+    value = shift = 0
+    for byte in stream:
+        value, shift = value | (byte & 0x7F) << shift, shift + 7
+        if byte <= 0x7F:
+            yield value
+            value = shift = 0
+
+
+def read_fields(message: bytes) -> dict[int, list]:
+    """The values of each field: integers for varints, and bytes otherwise."""
+    stream, fields = iter(message), defaultdict(list)
+    for key in (numbers := read_varints(stream)):
+        number, wire_type = divmod(key, 8)
+        value = 8 if wire_type == FIXED64 else next(numbers)
+        fields[number].append(value if wire_type == VARINT else bytes(islice(stream, value)))
+    return fields

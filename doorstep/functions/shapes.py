@@ -1,51 +1,70 @@
 """Column functions over WKB polygons. Null, empty and unreadable geometry all count as none."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from itertools import batched
 
 import numpy as np
 import pyarrow as pa
 
-from doorstep.batches import as_lists, as_points, batch_function, shape_function
+from doorstep.arrays import bounds_of
+from doorstep.batches import as_lists, as_points, batch_function
+from doorstep.functions.shape_batch import ShapeBatch
 from doorstep.geometry import pairs, rings, validity, wkb
-from doorstep.schema import BBOX_TYPE
+from doorstep.schema import BBOX_TYPE, BOUNDS
 
 RING_TYPE = "array<struct<x:double,y:double>>"
+GAP_FIELDS = ("gap_deg", "mid_longitude", "mid_latitude")
+GAP_TYPE = "struct<gap_deg:double,mid_longitude:double,mid_latitude:double>"
 
 # Enough to spread NumPy's cost per call, and few enough to keep its working arrays small.
 _SHAPES_AT_ONCE = 32
 
 
-@shape_function("boolean")
-def has_geometry(geometry: bytes | None) -> bool:
-    return bool(wkb.read(geometry))
+@batch_function("boolean")
+def has_geometry(geometry: pa.Array) -> pa.Array:
+    return pa.array(ShapeBatch(geometry).present)
 
 
-@shape_function("string")
-def read_error(geometry: bytes | None) -> str | None:
+@batch_function("string")
+def read_error(geometry: pa.Array) -> pa.Array:
     """Why the bytes are not a WKB polygon; null if they are one, or are null."""
-    try:
-        if geometry is not None:
-            wkb.decode(geometry)
-    except ValueError as error:
-        return str(error)
-    return None
+    return ShapeBatch(geometry).problems()
+
+
+@batch_function(BBOX_TYPE)
+def envelope(geometry: pa.Array) -> pa.Array:
+    return _envelopes(ShapeBatch(geometry))
 
 
-@shape_function(BBOX_TYPE)
-def envelope(geometry: bytes | None) -> rings.Box | None:
-    stored = rings.flattened(wkb.read(geometry))
-    return rings.bounds(rings.vertices(stored)) if stored else None
+@batch_function(f"struct<readable:boolean,bbox:{BBOX_TYPE}>")
+def checked_envelope(geometry: pa.Array) -> pa.Array:
+    """The envelope, and whether the bytes are WKB at all, from one decoding."""
+    shapes = ShapeBatch(geometry)
+    columns = [shapes.problems().is_null(), _envelopes(shapes)]
+    return pa.StructArray.from_arrays(columns, ["readable", "bbox"])
 
 
-@shape_function("struct<polygon_count:int,area_deg2:double,longitude:double,latitude:double>")
-def measures(geometry: bytes | None) -> tuple:
+@batch_function("struct<polygon_count:int,area_deg2:double,longitude:double,latitude:double>")
+def measures(geometry: pa.Array) -> pa.Array:
     """Number of polygons, planar area and centroid of a valid shape."""
-    polygons = rings.open_polygons(geometry)
-    if not polygons:
-        return 0, 0.0, None, None
-    centre = rings.centroid(polygons)
-    return len(polygons), rings.area(polygons), centre.real, centre.imag
+    shapes = ShapeBatch(geometry)
+    areas, moments = shapes.ring_moments()
+    signs = np.where(shapes.runs_backwards(areas), -1, 1)
+    area, x, y = (
+        np.bincount(shapes.ring_shape, signs * values, shapes.count).astype(float)
+        for values in (areas, moments.real, moments.imag)
+    )
+    polygons = np.bincount(shapes.polygon_shape[shapes.polygon_sizes > 0], minlength=shapes.count)
+    centre = (pa.array(total / np.where(area, area, 1), mask=area == 0) for total in (x, y))
+    names = ["polygon_count", "area_deg2", "longitude", "latitude"]
+    return pa.StructArray.from_arrays([polygons.astype(np.int32), area, *centre], names)
+
+
+@batch_function("binary")
+def interior_on_left(geometry: pa.Array) -> pa.Array:
+    """The shape with its shells counter-clockwise and its holes clockwise."""
+    shapes = ShapeBatch(geometry)
+    return shapes.with_reversed(shapes.runs_backwards(shapes.ring_moments()[0]))
 
 
 @batch_function("string")
@@ -54,22 +73,25 @@ def invalid_reason(geometry: pa.Array) -> pa.Array:
     return pa.array([reason for _, reason in _checked(geometry)], pa.string())
 
 
-@batch_function("struct<was_invalid:boolean,repaired:binary>")
+@batch_function("struct<was_invalid:boolean,repaired:binary,repair_problem:string>")
 def repair(geometry: pa.Array) -> pa.Array:
-    """Whether a shape is invalid and, only if so, its valid replacement."""
-    was_invalid, repaired = [], []
+    """Whether a shape is invalid and, only if so, its valid replacement or why there is none."""
+    rows = []
     for stored, reason in _checked(geometry):
-        was_invalid.append(bool(reason) if stored else None)
-        repaired.append(wkb.write_closed(validity.even_odd_polygons(stored)) if reason else None)
-    columns = [pa.array(was_invalid, pa.bool_()), pa.array(repaired, pa.binary())]
-    return pa.StructArray.from_arrays(columns, ["was_invalid", "repaired"])
+        rows.append({"was_invalid": bool(reason) if stored else None})
+        try:
+            rows[-1]["repaired"] = reason and wkb.write_closed(validity.even_odd_polygons(stored))
+        except ArithmeticError as error:
+            rows[-1]["repair_problem"] = str(error)
+    fields = {"was_invalid": pa.bool_(), "repaired": pa.binary(), "repair_problem": pa.string()}
+    return pa.array(rows, pa.struct(fields))
 
 
-@shape_function("struct<gap_deg:double,mid_longitude:double,mid_latitude:double>")
-def shortest_line(a: bytes | None, b: bytes | None, *, reach: float = np.inf) -> tuple:
-    """Distance of two shapes, infinite beyond ``reach``, and the point halfway between them."""
-    length, middle = pairs.shortest_line(rings.open_rings(a), rings.open_rings(b), reach)
-    return (length, None, None) if middle is None else (length, middle.real, middle.imag)
+@batch_function("double")
+def distance(a: pa.Array, b: pa.Array) -> pa.Array:
+    """The distance of two whole shapes in degrees, however far. It builds two trees per pair."""
+    sides = (map(rings.open_rings, side.to_pylist()) for side in (a, b))
+    return pa.array([pairs.shortest_line(*pair, np.inf)[0] for pair in zip(*sides)], pa.float64())
 
 
 @batch_function(
@@ -86,10 +108,10 @@ def relation(a: pa.Array, b: pa.Array) -> pa.Array:
 @batch_function(f"array<array<{RING_TYPE}>>")
 def to_polygons(geometry: pa.Array) -> pa.Array:
     """The stored vertices as nested arrays: polygon, ring, vertex."""
-    shapes = [wkb.read(value) for value in geometry.to_pylist()]
-    polygons = [polygon for shape in shapes for polygon in shape]
-    by_polygon = as_lists(map(len, polygons), rings_to_arrow(rings.flattened(polygons)))
-    return as_lists(map(len, shapes), by_polygon)
+    shapes = ShapeBatch(geometry)
+    vertices = pa.StructArray.from_arrays([shapes.points.real, shapes.points.imag], "xy")
+    polygons = as_lists(shapes.polygon_sizes, as_lists(shapes.ring_sizes, vertices))
+    return as_lists(np.bincount(shapes.polygon_shape, minlength=shapes.count), polygons)
 
 
 @batch_function("binary")
@@ -108,12 +130,36 @@ def rings_from_arrow(lists: pa.ListArray) -> list[wkb.Ring]:
     return _regrouped(as_points(*lists.flatten().flatten()), lists)
 
 
+def boxes_of(points: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """The envelope of the points between each two bounds; null where there are none."""
+    filled = np.diff(bounds) > 0
+    sides = [
+        extreme.reduceat(axis, bounds[:-1][filled])
+        for extreme in (np.minimum, np.maximum)
+        for axis in (points.real, points.imag)
+    ]
+    rows = pa.array(np.cumsum(filled) - 1, mask=~filled)
+    return pa.StructArray.from_arrays(sides, BOUNDS).take(rows)
+
+
+def _envelopes(shapes: ShapeBatch) -> pa.Array:
+    counts = np.bincount(shapes.ring_shape[shapes.point_ring], minlength=shapes.count)
+    return boxes_of(shapes.points, bounds_of(counts))
+
+
 def _checked(geometry: pa.Array) -> Iterator[tuple[list[wkb.Ring], str | None]]:
     """Each shape's open rings, and one rule that it breaks."""
     for shapes in batched(map(rings.open_polygons, geometry.to_pylist()), _SHAPES_AT_ONCE):
-        stored = [rings.flattened(shape) for shape in shapes]
-        for shape, own, plain in zip(shapes, stored, validity.are_plain(stored)):
-            yield own, validity.broken_rule(shape) if own and not plain else None
+        yield from zip(map(rings.flattened, shapes), _broken_rules(shapes))
+
+
+def _broken_rules(shapes: Sequence[list[wkb.Polygon]]) -> list[str | None]:
+    """Rings whose contacts never settle are invalid, and do not spoil the others' check."""
+    try:
+        plain = validity.are_plain([rings.flattened(shape) for shape in shapes])
+        return [validity.broken_rule(s) if s and not ok else None for s, ok in zip(shapes, plain)]
+    except ArithmeticError as error:
+        return [str(error)] if len(shapes) == 1 else [_broken_rules([s])[0] for s in shapes]
 
 
 def _regrouped(items: list | np.ndarray, lists: pa.ListArray) -> list:

@@ -86,20 +86,13 @@ def area(polygons: list[Polygon]) -> float:
     return float(sum(map(signed_area, flattened(oriented(polygons)))))
 
 
-def centroid(polygons: list[Polygon]) -> complex:
-    """Centre of mass of valid, non-empty polygons."""
-    start, end = edges(flattened(oriented(polygons)))
-    a, b = start - start[0], end - start[0]
-    return complex(start[0] + np.average((a + b) / 3, weights=cross(a, b)))
-
-
 def cut_into_cells(
-    rings: list[Ring], size: float, margin: float = 0.0
+    rings: list[Ring], size: float, margin: float = 0.0, corners: list[int] | None = None
 ) -> Iterator[tuple[int, int, list[Ring]]]:
     """Clip open rings to each square grid cell they reach, keeping winding numbers inside it.
 
     Rings keep their place in the list and are empty where they miss the cell. Halving the range of
-    cells keeps the cost near ``vertices * log(cells)``.
+    cells keeps the cost near ``vertices * log(cells)``. ``corners`` are the first and last cell.
     """
 
     def halve(parts: list[Ring], low: list[int], high: list[int]):
@@ -117,7 +110,7 @@ def cut_into_cells(
         yield from halve([_clip(part, axis, line - margin, 1) for part in parts], after, high)
 
     if rings:
-        corners = [floor(value / size) for value in bounds(vertices(rings))]
+        corners = corners or [floor(value / size) for value in bounds(vertices(rings))]
         yield from halve(rings, corners[:2], corners[2:])
 
 

@@ -12,10 +12,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from doorstep.batches import as_points, batch_function, shape_function
+from doorstep.batches import as_points, batch_function
 from doorstep.functions.columns import computed_once
 from doorstep.functions.hilbert import hilbert_key
-from doorstep.functions.shapes import envelope, measures
+from doorstep.functions.shapes import envelope, interior_on_left, measures
 from doorstep.geometry import rings, wkb
 from doorstep.geometry.overlay import overlay
 from doorstep.operators.graphs import connected_components
@@ -38,7 +38,7 @@ _MERGE_GROWTH = 12
 
 def dissolve(shapes: DataFrame, key: str, task_edges: int = _TASK_EDGES) -> DataFrame:
     """Per key the union of its valid shapes, as one valid geometry."""
-    directed = shapes.select(key, _interior_on_left("geometry").alias("geometry"))
+    directed = shapes.select(key, interior_on_left("geometry").alias("geometry"))
     return _outlines(_reduced_edges(directed, [key], task_edges))
 
 
@@ -53,7 +53,7 @@ def uncovered_holes(shapes: DataFrame, largest_deg2: float) -> DataFrame:
     widest = widths.agg(F.max("width")).first()[0] or 0.0
     wanted = max(_SMALLEST_CELL_DEG, 2 * sqrt(largest_deg2), widest / _MOST_CELLS_ACROSS)
     size = 2.0 ** ceil(log2(wanted))
-    clipped = shapes.select(F.inline(_cut_into_cells("geometry", size=size)))
+    clipped = shapes.select(F.inline(_cut_into_cells(interior_on_left("geometry"), F.lit(size))))
     cells = stage(
         _gathered(_reduced_edges(clipped, _CELL, _CELL_EDGES)).select(
             *_CELL, _uncovered("edges", *_CELL, F.lit(size)).alias("patches")
@@ -161,15 +161,12 @@ def _doors(patches: DataFrame, size: float) -> DataFrame:
     )
 
 
-@shape_function("binary")
-def _interior_on_left(geometry: bytes | None) -> bytes | None:
-    return wkb.write(rings.oriented(wkb.read(geometry)))
-
-
-@shape_function("array<struct<cell_x:bigint,cell_y:bigint,geometry:binary>>")
-def _cut_into_cells(geometry: bytes | None, *, size: float) -> list[tuple]:
-    directed = rings.flattened(rings.oriented(rings.open_polygons(geometry)))
-    return [(x, y, wkb.write([parts])) for x, y, parts in rings.cut_into_cells(directed, size)]
+@batch_function("array<struct<cell_x:bigint,cell_y:bigint,geometry:binary>>")
+def _cut_into_cells(geometry: pa.Array, sizes: pa.Array) -> pa.Array:
+    cells = map(rings.cut_into_cells, map(rings.open_rings, geometry.to_pylist()), sizes.to_pylist())
+    pieces = [[(x, y, wkb.write([parts])) for x, y, parts in own] for own in cells]
+    fields = {"cell_x": pa.int64(), "cell_y": pa.int64(), "geometry": pa.binary()}
+    return pa.array(pieces, pa.list_(pa.struct(fields)))
 
 
 @batch_function("binary")

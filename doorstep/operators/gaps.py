@@ -3,8 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from doorstep.functions.columns import unpacked
-from doorstep.functions.shapes import shortest_line
+from doorstep.functions.shapes import distance
 from doorstep.geometry import pairs, rings, validity, wkb
 from doorstep.operators.graphs import propagate_in_order
 from doorstep.operators.joins import attach
@@ -30,17 +29,10 @@ def is_apart(gap_deg: Column) -> Column:
     return gap_deg > TOUCHING_DEG + EPSILON_DEG
 
 
-def measure_gaps(candidates: DataFrame, reach: float) -> DataFrame:
-    """The pairs of geometries within reach, with ``gap_deg`` and the middle of the gap."""
-    line = shortest_line("geometry_a", "geometry_b", reach=reach)
-    measured = candidates.select("*", unpacked(line)).drop("geometry_a", "geometry_b")
-    return measured.where(F.col("gap_deg") <= reach + EPSILON_DEG)
-
-
 def near_pairs(shapes: DataFrame, widest_deg: float = WIDEST_GAP_DEG) -> DataFrame:
     """The pairs of shapes with different codes that come close without meeting."""
     index = ShapePairs(shapes)
-    measured = measure_gaps(index.candidates(widest_deg), widest_deg)
+    _, measured = index.within_reach(widest_deg)
     return index.by_code(measured.where(is_apart(F.col("gap_deg"))))
 
 
@@ -101,7 +93,7 @@ def close_gaps(shapes: DataFrame, sea_gaps: DataFrame) -> tuple[DataFrame, DataF
     report = stage(
         gaps.join(snapped.toDF("shape_a", "geometry_a"), "shape_a")
         .join(snapped.toDF("shape_b", "geometry_b"), "shape_b")
-        .withColumn("after_deg", shortest_line("geometry_a", "geometry_b")["gap_deg"])
+        .withColumn("after_deg", distance("geometry_a", "geometry_b"))
         .select(
             *gaps.drop("gap_deg").columns,
             (F.col("gap_deg") * METRES_PER_DEGREE).alias("before_m"),
@@ -126,4 +118,8 @@ def _snap_onto(moving: bytes | None, fixed: bytes | None, gap_deg: float) -> byt
     if moving is None or fixed is None:
         return moving
     snapped = pairs.snap(rings.open_rings(moving), rings.open_rings(fixed), SNAP_REACH * gap_deg)
-    return wkb.write_closed(validity.even_odd_polygons(snapped))
+    try:
+        return wkb.write_closed(validity.even_odd_polygons(snapped))
+    except ArithmeticError:
+        # The shape stays as it was, and its gap is reported as still open.
+        return moving

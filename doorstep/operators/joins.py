@@ -80,7 +80,7 @@ class Blocks:
     """Rows and their targets, dealt into bounded blocks so that all with the same key meet.
 
     Small keys share a block. A large key is cut into slices on either side, and every slice of rows
-    meets every slice of targets. Column ``_copies`` says how often a row was dealt.
+    meets every slice of targets.
     """
 
     def __init__(
@@ -95,14 +95,12 @@ class Blocks:
             .withColumn("_slices", F.greatest(F.lit(1), F.ceil(F.col("rows") / size.rows)))
             .withColumn("_copies", F.greatest(F.lit(1), F.ceil(F.col("bytes") / size.bytes)))
         )
-        row_blocks, target_blocks, most_copies = loads.agg(
+        row_blocks, target_blocks = loads.agg(
             F.sum(F.col("rows") / size.rows * F.col("_copies")),
             F.sum(F.col("bytes") / size.bytes * F.col("_slices")),
-            F.max("_copies"),
         ).first()
         needed = ceil(max(row_blocks or 0, target_blocks or 0))
 
-        self.repeats_rows = (most_copies or 1) > 1
         self._key = key
         self._count = max(needed, 4 * task_count(rows.sparkSession))
         self._large = broadcast_if_small(
@@ -126,5 +124,5 @@ class Blocks:
             attach(frame, self._large, [self._key])
             .fillna(1, ["_slices", "_copies"])
             .withColumn("_turn", F.explode(F.sequence(F.lit(1), repeat_by)))
-            .select(*columns, "_copies", block.alias("_block"))
+            .select(*columns, block.alias("_block"))
         )

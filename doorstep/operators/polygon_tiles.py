@@ -1,16 +1,15 @@
 """Cut boundaries into vector tiles."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from doorstep.batches import shape_function
-from doorstep.functions.mercator import EXTENT, tile_id
+from doorstep.batches import batch_function
+from doorstep.functions.mercator import EXTENT, TILE
 from doorstep.geometry import rings, validity, wkb
-from doorstep.operators.ordering import in_order
-from doorstep.operators.tiling import TILE
 from doorstep.operators.vector_tiles import (
     CLOSE_PATH,
     LINE_TO,
@@ -23,28 +22,64 @@ from doorstep.session import stage, task_count
 
 # Shapes reach this many pixels beyond a tile, so that outlines drawn along the cut stay hidden.
 BUFFER_PIXELS = 64
+_BLOCK_TILES = 16
 
 
 def polygon_tiles(
     shapes: DataFrame, layer: str, attributes: Sequence[str], min_zoom: int, max_zoom: int
 ) -> DataFrame:
     """Vector tiles of the shapes, ordered by ``tile_id``. Shapes smaller than a pixel drop out."""
-    spread = shapes.repartition(task_count(shapes.sparkSession), "shape_id")
-    pieces = _tile_pieces("geometry", zooms=range(min_zoom, max_zoom + 1))
-    features = stage(spread.select(*attributes, F.inline(pieces)))
+    features = stage(polygon_features(shapes, attributes, min_zoom, max_zoom))
     sizes = features.groupBy(*TILE).agg(F.count("*").alias("feature_count"))
-    tiles = encode_vector_tiles(features, sizes, layer, POLYGON, attributes)
-    return in_order(stage(tiles.select(*TILE, tile_id(), "feature_count", "mvt")), "tile_id")
+    return encode_vector_tiles(features, sizes, layer, POLYGON, attributes)
 
 
-@shape_function("array<struct<z:int,x:int,y:int,commands:array<int>>>")
-def _tile_pieces(geometry: bytes | None, *, zooms: range) -> list[tuple]:
+def polygon_features(
+    shapes: DataFrame, attributes: Sequence[str], min_zoom: int, max_zoom: int
+) -> DataFrame:
+    """The drawing ``commands`` of each shape in each tile.
+
+    Each zoom of a shape is first cut into blocks of tiles, which are dealt to all tasks.
+    """
+    tasks = task_count(shapes.sparkSession)
+    zooms = F.explode(F.sequence(F.lit(min_zoom), F.lit(max_zoom))).alias("z")
+    blocks = (
+        shapes.select("shape_id", *attributes, "geometry", zooms)
+        .repartition(tasks, "shape_id", "z")
+        .select("shape_id", *attributes, "z", F.inline(_tile_blocks("geometry", "z")))
+        .repartition(tasks, "shape_id", "z", "corners")
+    )
+    return blocks.select(*attributes, "z", F.inline(_tile_pieces("outline", "corners")))
+
+
+@batch_function("array<struct<corners:array<int>,outline:binary>>")
+def _tile_blocks(geometry: pa.Array, zooms: pa.Array) -> pa.Array:
+    """Each shape in pixels, clipped to the blocks it reaches, with its first and last tile there."""
+    blocks = map(list, map(_blocks_of, geometry.to_pylist(), zooms.to_pylist()))
+    fields = {"corners": pa.list_(pa.int32()), "outline": pa.binary()}
+    return pa.array(blocks, pa.list_(pa.struct(fields)))
+
+
+@batch_function("array<struct<x:int,y:int,commands:array<int>>>")
+def _tile_pieces(outlines: pa.Array, corners: pa.Array) -> pa.Array:
+    fields = {"x": pa.int32(), "y": pa.int32(), "commands": pa.list_(pa.int32())}
+    pieces = map(_pieces_of, outlines.to_pylist(), corners.to_pylist())
+    return pa.array(pieces, pa.list_(pa.struct(fields)))
+
+
+def _blocks_of(geometry: bytes | None, zoom: int) -> Iterator[tuple]:
     """Rounding to whole pixels thins a border alike from both sides, so no gaps open."""
-    shape, clipped = rings.open_rings(geometry), {}
-    for zoom in zooms:
-        projected = [rings.opened(_in_pixels(ring, zoom)) for ring in shape]
-        for x, y, parts in rings.cut_into_cells(projected, EXTENT, BUFFER_PIXELS):
-            clipped[zoom, x, y] = [np.round(part - complex(x, y) * EXTENT) for part in parts]
+    projected = [rings.opened(_in_pixels(ring, zoom)) for ring in rings.open_rings(geometry)]
+    if projected:
+        tiles = np.reshape(rings.bounds(rings.vertices(projected)), (2, 2)).astype(int) // EXTENT
+        for x, y, parts in rings.cut_into_cells(projected, _BLOCK_TILES * EXTENT, BUFFER_PIXELS):
+            first = np.array([x, y]) * _BLOCK_TILES
+            yield tiles.clip(first, first + _BLOCK_TILES - 1).ravel().tolist(), wkb.write([parts])
+
+
+def _pieces_of(outline: bytes, corners: list[int]) -> list[tuple]:
+    cells = rings.cut_into_cells(rings.flattened(wkb.read(outline)), EXTENT, BUFFER_PIXELS, corners)
+    clipped = {(x, y): [np.round(part - complex(x, y) * EXTENT) for part in parts] for x, y, parts in cells}
     outlines = (
         _drawable_rings(rings.oriented([parts]) if plain else validity.even_odd_polygons(parts))
         for parts, plain in zip(clipped.values(), validity.are_plain(list(clipped.values())))

@@ -99,14 +99,17 @@ def reprojected(shapes: DataFrame) -> DataFrame:
     return opened.withColumn("geometry", from_polygons(polygons))
 
 
-def repaired(shapes: DataFrame) -> DataFrame:
+def repaired(shapes: DataFrame, known_valid: Column | bool = False) -> DataFrame:
     """Add ``was_invalid`` and make every geometry valid, or null if it encloses no area.
 
-    Valid shapes keep their bytes; invalid ones become the area of the even-odd rule.
+    Valid shapes keep their bytes; invalid ones become the area of the even-odd rule. One that
+    cannot be rebuilt loses its geometry, and its ``repair_problem`` says why.
     """
-    geometry = F.when(~F.col("was_invalid"), F.col("geometry")).otherwise(F.col("repaired"))
-    checked = shapes.select("*", unpacked(repair("geometry")))
-    return checked.withColumn("geometry", geometry).drop("repaired")
+    known_valid = F.lit(known_valid)
+    checked = shapes.select("*", unpacked(repair(F.when(~known_valid, F.col("geometry")))))
+    was_invalid = F.when(known_valid, False).otherwise(F.col("was_invalid"))
+    geometry = F.when(~was_invalid, F.col("geometry")).otherwise(F.col("repaired"))
+    return checked.withColumns({"was_invalid": was_invalid, "geometry": geometry}).drop("repaired")
 
 
 def winning_patches(patches: DataFrame) -> DataFrame:

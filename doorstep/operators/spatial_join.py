@@ -8,13 +8,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from doorstep.functions.columns import computed_once
-from doorstep.functions.shapes import envelope
+from doorstep.functions.shapes import GAP_FIELDS, envelope
+from doorstep.functions.stretches import path_gap, to_stretches
+from doorstep.operators.joins import attach, broadcast_if_small, stack
 from doorstep.operators.validation import Boundaries
 from doorstep.schema import CODE, POINT
 from doorstep.session import stage, task_count
 from doorstep.units import EPSILON_DEG
 
 _CELL = ["cell_size", "cell_x", "cell_y"]
+_SLICE_BOXES = 256
 
 
 class ShapePairs:
@@ -33,43 +36,65 @@ class ShapePairs:
                 computed_once(envelope("geometry").alias("box")),
             ).where("box IS NOT NULL")
         )
-        self.members = boxed.select("copy_of", "shape_id", CODE)
-        self._boxes = boxed.groupBy("copy_of", "box").agg(
-            F.array(F.min(CODE), F.max(CODE)).alias("codes")
+        self.members, self._shapes = boxed.select("copy_of", "shape_id", CODE), boxed
+        self._groups = boxed.groupBy("copy_of", "box").agg(
+            F.array(F.min(CODE), F.max(CODE)).alias("codes"), F.first("geometry").alias("geometry")
         )
-        self._geometries = boxed.select("copy_of", "geometry").distinct()
 
-    def candidates(self, reach: float = 0.0, any_codes: bool = False) -> DataFrame:
-        """Each two groups whose bounds come within reach, once: ``copy_a``, ``geometry_a``, ...
+    def candidates(self) -> DataFrame:
+        """Each two groups whose bounds meet, once: ``copy_a``, ``geometry_a``, ...
 
-        A group also pairs with itself. Unless ``any_codes`` is set, a pair needs at least two
-        different codes among its members.
+        A group also pairs with itself. A pair needs two different codes among its members.
         """
-        boxes = stage(_filed(self._boxes, reach / 2))
-        own = _in_cells(boxes).withColumnRenamed("copy_of", "copy_b")
-        probing = _in_cells(
-            boxes.withColumnRenamed("cell_size", "own_size")
-            .withColumn("cell_size", F.explode(_cell_sizes(boxes)))
-            .where("cell_size >= own_size")
-        ).withColumnsRenamed({"copy_of": "copy_a", "box": "probe", "codes": "probe_codes"})
-
-        codes = F.concat("codes", "probe_codes")
-        a, b = F.col("probe"), F.col("box")
-        west, south = F.greatest(a.xmin, b.xmin), F.greatest(a.ymin, b.ymin)
-        pairs = (
-            probing.join(own, _CELL)
-            .where("own_size < cell_size OR copy_a <= copy_b")
-            .where((west <= F.least(a.xmax, b.xmax)) & (south <= F.least(a.ymax, b.ymax)))
-            # Two boxes can share four cells; only the one with their overlap's corner reports them.
-            .where((_cell(west) == F.col("cell_x")) & (_cell(south) == F.col("cell_y")))
-            .where(F.lit(any_codes) | (F.array_min(codes) < F.array_max(codes)))
-            .select("copy_a", "copy_b")
-        )
+        pairs = _meeting_boxes(stage(_filed(self._groups.drop("geometry"), 0.0)))
+        pairs = pairs.where(_codes_differ()).selectExpr("a.copy_of AS copy_a", "b.copy_of AS copy_b")
         for side in "ab":
-            geometries = self._geometries.toDF(f"copy_{side}", f"geometry_{side}")
+            geometries = self._groups.selectExpr(f"copy_of copy_{side}", f"geometry geometry_{side}")
             pairs = pairs.join(geometries, f"copy_{side}")
         return pairs.repartition(task_count(pairs.sparkSession), "copy_a", "copy_b")
 
+    def within_reach(self, reach: float, any_codes: bool = False) -> tuple[DataFrame, DataFrame]:
+        """Each two different groups within reach, once, as ``copy_a`` and ``copy_b`` in two tables.
+
+        The first has those that one vertex shows to meet: both have it as a landmark, or it lies
+        inside the other. That settles most neighbours without moving any outline. For the second,
+        only the stretches that come close are fetched and measured; it adds ``gap_deg``, which may
+        be 0, and the gap's middle. Unless ``any_codes`` is set, a pair needs two different codes.
+        """
+        stretches = F.posexplode(to_stretches("geometry")).alias("number", "stretch")
+        stretches = self._groups.select("copy_of", "codes", stretches).select("*", "stretch.*")
+        wholes = self._groups.drop("geometry")
+        parts = stage(_filed(stack(stretches.drop("stretch"), wholes), reach / 2))
+
+        a, b = F.col("a"), F.col("b")
+        holder = F.when(a.number.isNull() & b.opens_ring, a.copy_of)
+        holder = holder.when(b.number.isNull() & a.opens_ring, b.copy_of)
+        numbers = F.when((a.number + b.number).isNotNull(), F.array(a.number, b.number))
+        close = (
+            _meeting_boxes(parts.drop("path"))
+            .where((a.copy_of != b.copy_of) & (F.lit(any_codes) | _codes_differ()))
+            .where(holder.isNotNull() | numbers.isNotNull())
+            .select(
+                a.copy_of.alias("copy_a"),
+                b.copy_of.alias("copy_b"),
+                numbers.alias("numbers"),
+                (a.landmark == b.landmark).alias("shared"),
+                holder.alias("copy_of"),
+                *(F.coalesce(a.landmark, b.landmark)[axis].alias(axis) for axis in POINT),
+            )
+        )
+        pairs = (
+            Boundaries(self._shapes, "copy_of")
+            .with_containment(close)
+            .groupBy("copy_a", "copy_b")
+            .agg(
+                F.some(F.coalesce("shared", "inside")).alias("meeting"),
+                F.collect_list("numbers").alias("numbers"),
+            )
+        )
+        unsettled = pairs.where("NOT meeting").withColumn("numbers", F.explode("numbers"))
+        return pairs.where("meeting").select("copy_a", "copy_b"), _gaps(unsettled, parts, reach)
+
     def by_code(self, measured: DataFrame) -> DataFrame:
         """Expand symmetric results for groups to pairs of shapes with ``istat_a < istat_b``."""
         results = measured.drop("copy_a", "copy_b", "geometry_a", "geometry_b").columns
@@ -106,6 +131,72 @@ def covering_codes(points: DataFrame, shapes: DataFrame) -> DataFrame:
     return Boundaries(shapes).with_containment(candidates).where("covered").drop("covered")
 
 
+def _gaps(pairs: DataFrame, stretches: DataFrame, reach: float) -> DataFrame:
+    """The shortest line over each pair's ``numbers`` of stretches; of equals, the most south-west."""
+    for place, side in enumerate("ab"):
+        names = f"copy_{side}", f"number_{side}", f"path_{side}"
+        paths = stretches.select("copy_of", "number", "path").toDF(*names)
+        pairs = pairs.withColumn(names[1], F.col("numbers")[place]).join(paths, list(names[:2]))
+    gaps = (
+        pairs.select("*", computed_once(path_gap("path_a", "path_b", F.lit(reach)).alias("line")))
+        .dropna(subset="line")
+        .groupBy("copy_a", "copy_b")
+        .agg(F.collect_list("line").alias("lines"))
+    )
+    for name in GAP_FIELDS:
+        least = computed_once(F.array_min(F.col("lines")[name]).alias(name))
+        tied = F.filter("lines", lambda line: line[name] <= F.col(name) + EPSILON_DEG)
+        gaps = gaps.select("*", least).withColumn("lines", tied)
+    return gaps.drop("lines")
+
+
+def _codes_differ() -> Column:
+    codes = F.concat("a.codes", "b.codes")
+    return F.array_min(codes) < F.array_max(codes)
+
+
+def _meeting_boxes(boxes: DataFrame) -> DataFrame:
+    """Rows ``a`` and ``b`` of filed boxes that meet, with ``a.copy_of <= b.copy_of``.
+
+    Boxes of different groups meet once. A crowded cell is cut into slices, each joined by a task
+    of its own.
+    """
+    facts = boxes.drop("cell_size", "box").columns
+    rows = boxes.select("cell_size", "box", F.struct(*facts).alias("row"))
+    own = _in_cells(rows)
+    loads = own.groupBy(*_CELL).agg(F.ceil(F.count("*") / _SLICE_BOXES).alias("slices"))
+    # A double has only about two thousand exponents, which bounds the number of grids.
+    grids = dict(loads.groupBy("cell_size").agg(F.max("slices")).collect())
+    probing = _in_cells(
+        rows.withColumnRenamed("cell_size", "own_size")
+        .withColumn("cell_size", F.explode(F.lit(sorted(grids)).cast("array<double>")))
+        .where("cell_size >= own_size")
+    ).withColumnsRenamed({"row": "prober", "box": "probe"})
+
+    place = _CELL
+    if max(grids.values(), default=1) > 1:
+        crowded, place = broadcast_if_small(stage(loads.where("slices > 1"))), [*_CELL, "slice"]
+        own, probing = (attach(side, crowded, _CELL).fillna(1, "slices") for side in (own, probing))
+        own = own.withColumn("slice", F.pmod(F.xxhash64("row"), "slices") + 1)
+        probing = probing.withColumn("slice", F.explode(F.sequence(F.lit(1), "slices")))
+        probing = probing.repartition(task_count(boxes.sparkSession), *place)
+
+    a, b, prober, row = map(F.col, ("probe", "box", "prober", "row"))
+    west, south = F.greatest(a.xmin, b.xmin), F.greatest(a.ymin, b.ymin)
+    in_order = prober.copy_of <= row.copy_of
+    return (
+        probing.join(own, place)
+        .where((F.col("own_size") < F.col("cell_size")) | in_order)
+        .where((west <= F.least(a.xmax, b.xmax)) & (south <= F.least(a.ymax, b.ymax)))
+        # Two boxes can share four cells; only the one with their overlap's corner reports them.
+        .where((_cell(west) == F.col("cell_x")) & (_cell(south) == F.col("cell_y")))
+        .select(
+            F.when(in_order, prober).otherwise(row).alias("a"),
+            F.when(in_order, row).otherwise(prober).alias("b"),
+        )
+    )
+
+
 def _filed(boxes: DataFrame, margin: float) -> DataFrame:
     """Widen each ``box`` and give it the ``cell_size`` of its grid, a power of two."""
     box, margin = F.col("box"), margin + EPSILON_DEG

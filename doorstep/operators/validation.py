@@ -1,58 +1,57 @@
 """Measure points against the shapes they claim to lie in."""
 
-from collections import defaultdict
-from collections.abc import Callable
-from functools import cached_property
+from collections.abc import Callable, Iterable, Iterator
+from functools import cached_property, lru_cache
+from itertools import islice
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from doorstep import files
 from doorstep.batches import as_points, batch_function
 from doorstep.functions.columns import computed_once
-from doorstep.geometry import rings
+from doorstep.functions.shape_batch import ShapeBatch
 from doorstep.geometry.segments import SegmentTree
-from doorstep.operators.joins import (
-    BROADCAST_BYTES,
-    ROW_OVERHEAD_BYTES,
-    Blocks,
-    BlockSize,
-    broadcast_if_small,
-)
+from doorstep.operators.joins import ROW_OVERHEAD_BYTES, broadcast_if_small
 from doorstep.schema import CODE, POINT
-from doorstep.session import stage
+from doorstep.session import fresh_folder, task_count
 from doorstep.units import EPSILON_M, METRES_PER_DEGREE, TOLERANCE_M
 
+# An index takes about ten times the bytes of its shapes, in every Python worker.
+BROADCAST_SETTING = "spark.doorstep.boundaries.broadcastBytes"
+_INDEXED_BYTES = 16 << 20
 _INSIDE = -1.0
 
 
 class Boundaries:
     """Shapes by key, ready to be compared with the points of rows that have the same key.
 
-    Geometry is never copied onto address rows. Shapes that measure at most ``broadcast_bytes`` go
-    to every executor, and the rows are not shuffled at all. Beyond that, rows and shapes meet in
-    bounded blocks after one shuffle; rows should then carry an id, which spreads equal points.
+    Geometry is never copied onto address rows, and only key and point of a row reach Python. Shapes
+    that measure at most ``BROADCAST_SETTING`` go to every executor, and the rows are not shuffled.
+    More are stored in blocks by key. The rows are then shuffled by block, with Spark splitting hot
+    ones, and a task indexes only the block at hand, at most ``block_bytes`` of it at a time.
     All shapes of a key count together, as stored, each by the even-odd rule.
     """
 
-    def __init__(
-        self,
-        shapes: DataFrame,
-        key: str = CODE,
-        broadcast_bytes: int = BROADCAST_BYTES,
-        block_size: BlockSize = BlockSize(),
-    ):
-        self._key, self._block_size = key, block_size
-        self._shapes = shapes.select(key, "geometry").dropna()
-        self._weight = F.octet_length("geometry") + ROW_OVERHEAD_BYTES
-        self._shared = None
-        if (self._shapes.agg(F.sum(self._weight)).first()[0] or 0) <= broadcast_bytes:
-            outlines = _Outlines(self._shapes.toArrow(), key)
-            self._shared = shapes.sparkSession.sparkContext.broadcast(outlines)
+    def __init__(self, shapes: DataFrame, key: str = CODE, block_bytes: int = _INDEXED_BYTES):
+        spark, shapes = shapes.sparkSession, shapes.select(key, "geometry").dropna()
+        size = shapes.agg(F.sum(F.octet_length("geometry") + ROW_OVERHEAD_BYTES)).first()[0] or 0
+        self._key, self._block = key, None
+        if size <= int(spark.conf.get(BROADCAST_SETTING, str(_INDEXED_BYTES))):
+            shared = spark.sparkContext.broadcast(_Outlines(shapes.toArrow()))
+            self._outlines_of = lambda _: [shared.value]
         else:
-            self._shapes = stage(self._shapes.distinct())
+            blocks = max(ceil(2 * size / block_bytes), task_count(spark))
+            folder = fresh_folder(spark, "boundaries")
+            self._block = F.pmod(F.xxhash64(key), blocks)
+            dealt = shapes.distinct().withColumn("block", self._block).hint("rebalance", "block")
+            dealt.write.partitionBy("block").parquet(folder)
+            self._outlines_of = lambda block: _stored(f"{folder}/block={block}", block_bytes)
 
     def with_offset(self, rows: DataFrame) -> DataFrame:
         """Add ``inside`` (strictly) and ``offset_m``, the metres to the shapes or 0 if covered.
@@ -80,38 +79,23 @@ class Boundaries:
         return self._measure(rows, "ground_m", _Outlines.ground_metres_to_edge)
 
     def _measure(self, rows: DataFrame, name: str, measure: Callable) -> DataFrame:
-        shared = self._shared
-        if shared is None:
-            return self._measure_in_blocks(rows, name, measure)
+        outlines_of = self._outlines_of
 
         @batch_function("double")
-        def measure_points(keys: pa.Array, x: pa.Array, y: pa.Array) -> pa.Array:
-            return shared.value.apply(measure, keys, x, y)
-
-        return rows.select("*", computed_once(measure_points(self._key, *POINT).alias(name)))
-
-    def _measure_in_blocks(self, rows: DataFrame, name: str, measure: Callable) -> DataFrame:
-        key, columns = self._key, [*rows.columns, "_copies"]
-
-        def measure_block(points: pa.Table, shapes: pa.Table) -> pa.Table:
-            values = _Outlines(shapes, key).apply(measure, *points.select([key, *POINT]).columns)
-            return points.select(columns).append_column(name, values)
-
-        blocks = Blocks(rows, self._shapes, key, self._weight, self._block_size)
-        schema = rows.schema.toNullable().add("_copies", "long").add(name, "double")
-        measured = blocks.apply(measure_block, schema)
-        if not blocks.repeats_rows:
-            return measured.drop("_copies")
-
-        # Where one key's shapes filled several blocks, a row's least value over them counts.
-        measured = stage(measured)
-        merged = (
-            measured.where("_copies > 1")
-            .groupBy(*columns)
-            .agg(F.min(name).alias(name), F.count("*").alias("_seen"))
-            .withColumn("_seen", F.explode(F.sequence(F.lit(1), F.expr("_seen div _copies"))))
-        )
-        return measured.where("_copies = 1").unionByName(merged.drop("_seen")).drop("_copies")
+        def measure_points(blocks: pa.Array, keys: pa.Array, x: pa.Array, y: pa.Array) -> pa.Array:
+            blocks, points, least = blocks.to_numpy(), as_points(x, y), np.full(len(keys), np.nan)
+            for block in np.unique(blocks):
+                own = np.flatnonzero(blocks == block)
+                for outlines in outlines_of(block):
+                    least[own] = np.fmin(least[own], outlines.apply(measure, keys.take(own), points[own]))
+            return pa.array(least, from_pandas=True)
+
+        block = F.lit(0)
+        if self._block is not None:
+            block = self._block
+            dealt = rows.withColumn("_block", block).hint("rebalance", "_block")
+            rows = dealt.sortWithinPartitions("_block").drop("_block")
+        return rows.select("*", computed_once(measure_points(block, self._key, *POINT).alias(name)))
 
 
 def is_flagged(tolerance_m: float | Column = TOLERANCE_M, distance: str = "offset_m") -> Column:
@@ -154,17 +138,17 @@ def flag_per_shape(
 class _Outlines:
     """The shapes that one task sees. Their index is built on first use, in the worker."""
 
-    def __init__(self, shapes: pa.Table, key: str):
-        self._keys, self._geometries = shapes[key], shapes["geometry"]
+    def __init__(self, shapes: pa.Table):
+        self._shapes = shapes.rename_columns(["key", "geometry"])
 
-    def apply(self, measure: Callable, keys: pa.Array, x: pa.Array, y: pa.Array) -> pa.Array:
+    def apply(self, measure: Callable, keys: pa.Array, points: np.ndarray) -> np.ndarray:
+        """NaN for a row without a point or without a shape."""
         known_keys, _, _ = self._index
         owner = pc.index_in(keys, known_keys.cast(keys.type)).fill_null(-1).to_numpy()
-        points = as_points(x, y)
         usable = (owner >= 0) & np.isfinite(points)
-        values = np.zeros(len(points))
+        values = np.full(len(points), np.nan)
         values[usable] = measure(self, points[usable], owner[usable])
-        return pa.array(values, mask=~usable)
+        return values
 
     def side(self, points: np.ndarray, owner: np.ndarray) -> np.ndarray:
         """Negative inside, zero on an edge and positive outside."""
@@ -188,16 +172,35 @@ class _Outlines:
     @cached_property
     def _index(self) -> tuple[pa.Array, SegmentTree, np.ndarray]:
         """The keys that have shapes, one tree per key, and the shape that each edge belongs to."""
-        by_key = defaultdict(list)
-        distinct = dict.fromkeys(zip(self._keys.to_pylist(), self._geometries.to_pylist()))
-        for key, geometry in distinct:
-            if shape := rings.open_rings(geometry):
-                by_key[key].append(shape)
-        shapes = [shape for group in by_key.values() for shape in group]
-        per_key = [sum(map(len, rings.flattened(group))) for group in by_key.values()]
-        per_shape = [sum(map(len, shape)) for shape in shapes]
-        return (
-            pa.array(list(by_key), self._keys.type),
-            SegmentTree(*rings.edges(rings.flattened(shapes)), per_key),
-            np.repeat(np.arange(len(shapes), dtype=np.int32), per_shape),
-        )
+        distinct = self._shapes.group_by(["key", "geometry"], use_threads=False).aggregate([])
+        keys, geometry = (column.combine_chunks() for column in distinct.sort_by("key").columns)
+        shapes = ShapeBatch(geometry)
+        start, end, _, shape = shapes.edges()
+        owners = keys.filter(shapes.present).dictionary_encode()
+        per_shape = np.bincount(shape, minlength=shapes.count)[shapes.present]
+        per_key = np.bincount(owners.indices.to_numpy(), per_shape)
+        return owners.dictionary, SegmentTree(start, end, per_key), shape.astype(np.int32)
+
+
+def _stored(block: str, part_bytes: int) -> Iterable[_Outlines]:
+    return _kept_whole(block, part_bytes) or _in_parts(block, part_bytes)
+
+
+@lru_cache(maxsize=1)
+def _kept_whole(block: str, part_bytes: int) -> list[_Outlines]:
+    """The latest block stays indexed for the next batch, unless it is too large for that."""
+    parts = list(islice(_in_parts(block, part_bytes), 2))
+    return parts if len(parts) == 1 else []
+
+
+def _in_parts(block: str, part_bytes: int) -> Iterator[_Outlines]:
+    held, size = [], 0
+    for file in files.part_files(block):
+        with files.open_file(file) as stream:
+            for batch in pq.ParquetFile(stream).iter_batches(max(1, part_bytes >> 18)):
+                held.append(batch)
+                if (size := size + batch.nbytes) >= part_bytes:
+                    yield _Outlines(pa.Table.from_batches(held))
+                    held, size = [], 0
+    if held:
+        yield _Outlines(pa.Table.from_batches(held))

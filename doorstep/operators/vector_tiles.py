@@ -1,17 +1,18 @@
 """Group features by tile and encode them as vector tiles, version 2."""
 
 from collections.abc import Sequence
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from doorstep.batches import batch_function
 from doorstep.functions import protobuf as pb
-from doorstep.functions.mercator import EXTENT
-from doorstep.operators.joins import attach, broadcast_if_small
+from doorstep.functions.mercator import EXTENT, TILE, tile_id
+from doorstep.operators.joins import attach, broadcast_if_small, stack
 from doorstep.session import stage
 
 # Geometry types, drawing commands and field numbers of the vector tile format.
@@ -37,59 +38,68 @@ def encode_vector_tiles(
     geometry_type: int,
     attributes: Sequence[str],
     slice_features: int = SLICE_FEATURES,
+    within: Sequence[str] = (),
 ) -> DataFrame:
-    """One row per tile with its ``feature_count`` and its uncompressed, single-layer ``mvt``.
+    """The rows of ``sizes`` in order of ``tile_id``, each with its uncompressed, one-layer ``mvt``.
 
-    ``sizes`` has the columns that identify a tile and its ``feature_count``. ``features`` has those
-    columns, the attributes and the drawing ``commands``. A crowded tile is encoded in slices by
-    many tasks, with equal features counted instead of repeated; only the finished bytes are joined.
+    ``sizes`` has one row per tile, with its ``feature_count`` and any other facts. ``features`` has
+    the tile, the attributes and the drawing ``commands``. Features are put in order before they are
+    encoded, so payloads are not moved again. Only a crowded tile is encoded beforehand, in slices
+    by many tasks and with equal features counted instead of repeated.
     """
-    tile = sizes.drop("feature_count").columns
+    tile, order = [*within, *TILE], [*within, "tile_id"]
     features = features.select(*tile, "commands", F.struct(*attributes).alias("tags"))
     crowded = stage(
         sizes.where(F.col("feature_count") > slice_features).select(
             *tile, F.ceil(F.col("feature_count") / slice_features).alias("slices")
         )
     )
-
-    def gathered(rows: DataFrame, *keys: Column | str) -> DataFrame:
-        members = F.sort_array(F.collect_list(F.struct("commands", "tags", "copies")))
-        return rows.groupBy(*keys).agg(
-            members.alias("features"), F.sum("copies").alias("feature_count")
-        )
-
-    def whole(rows: DataFrame) -> DataFrame:
-        body = _layer_body("features", F.lit(0), F.lit(geometry_type))
-        groups = gathered(rows.withColumn("copies", F.lit(1)), *tile)
-        return groups.select(*tile, "feature_count", body.alias("body"))
+    member = F.when(F.isnotnull("copies"), F.struct("commands", "tags", "copies"))
+    members = F.sort_array(F.collect_list(member)).alias("features")
 
     def in_slices(rows: DataFrame) -> DataFrame:
         distinct = rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
         number = F.pmod(F.xxhash64("commands", "tags"), "slices").alias("slice")
-        slices = stage(gathered(distinct, *tile, number))
+        slices = stage(distinct.groupBy(*tile, number).agg(members))
         # Features name their values by position, so a slice counts on from the slices before it.
         counted = slices.select(*tile, "slice", _value_count("features").alias("values"))
         running = F.sum("values").over(Window.partitionBy(*tile).orderBy("slice"))
         starts = counted.withColumn("first_value", running - F.col("values"))
-        body = _layer_body("features", "first_value", F.lit(geometry_type))
+        body = _slice_body("features", "first_value", F.lit(geometry_type))
         return (
             slices.join(starts, [*tile, "slice"])
             .withColumn("body", body)
             .groupBy(*tile)
-            .agg(
-                F.sum("feature_count").alias("feature_count"),
-                F.expr("listagg(body) WITHIN GROUP (ORDER BY slice)").alias("body"),
-            )
+            .agg(F.expr("listagg(body) WITHIN GROUP (ORDER BY slice)").alias("body"))
         )
 
-    if crowded.isEmpty():
-        bodies = whole(features)
-    else:
+    parts = [sizes.withColumn("body", F.lit(None).cast("binary"))]
+    if not crowded.isEmpty():
         marked = stage(attach(features, broadcast_if_small(crowded), tile))
-        sliced = F.isnotnull("slices")
-        bodies = whole(marked.where(~sliced)).union(in_slices(marked.where(sliced)))
-    mvt = _framed("body", F.lit(_layer_head(layer, attributes)))
-    return bodies.select(*tile, "feature_count", mvt.alias("mvt"))
+        features = marked.where("slices IS NULL").drop("slices")
+        parts.append(in_slices(marked.where("slices IS NOT NULL")))
+    facts = sizes.drop(*tile).columns
+    mvt = _tile("features", "body", F.lit(geometry_type), F.lit(_layer_head(layer, attributes)))
+    return (
+        stack(*parts, features.withColumn("copies", F.lit(1)))
+        .select("*", tile_id())
+        .repartitionByRange(*order)
+        .groupBy(*order, *TILE)
+        .agg(members, *(F.max(name).alias(name) for name in (*facts, "body")))
+        .sortWithinPartitions(*order)
+        .select(*tile, "tile_id", *facts, mvt.alias("mvt"))
+    )
+
+
+def count_features(mvt: bytes, mark: str) -> tuple[int, int]:
+    """The number of features in an encoded tile, and of those whose attribute ``mark`` is true."""
+    (layer,) = map(pb.read_fields, pb.read_fields(mvt)[_TILE_LAYERS])
+    key, true = layer[_LAYER_KEYS].index(mark.encode()), pb.tag(_VALUE_BOOLEAN, pb.VARINT) + b"\1"
+    marks = {(key, place) for place, value in enumerate(layer[_LAYER_VALUES]) if value == true}
+    features = layer[_LAYER_FEATURES]
+    tags = (b"".join(pb.read_fields(feature)[_FEATURE_TAGS]) for feature in features if marks)
+    pairs = (batched(pb.read_varints(iter(packed)), 2) for packed in tags)
+    return len(features), sum(not marks.isdisjoint(own) for own in pairs)
 
 
 def _layer_head(name: str, keys: Sequence[str]) -> bytes:
@@ -103,8 +113,15 @@ def _layer_head(name: str, keys: Sequence[str]) -> bytes:
 
 
 @batch_function("binary")
-def _framed(bodies: pa.Array, heads: pa.Array) -> pa.Array:
-    return pb.delimited(_TILE_LAYERS, pb.concat(heads, bodies))
+def _tile(groups: pa.Array, sliced: pa.Array, geometry_types: pa.Array, heads: pa.Array) -> pa.Array:
+    """A whole tile, from its features or from the body that its slices gave."""
+    bodies = _layer_body(groups, pa.repeat(0, len(groups)), geometry_types)
+    return pb.delimited(_TILE_LAYERS, pb.concat(heads, pc.coalesce(sliced, bodies)))
+
+
+@batch_function("binary")
+def _slice_body(groups: pa.Array, first_values: pa.Array, geometry_types: pa.Array) -> pa.Array:
+    return _layer_body(groups, first_values, geometry_types)
 
 
 @batch_function("bigint")
@@ -112,7 +129,6 @@ def _value_count(groups: pa.Array) -> pa.Array:
     return pa.array(_ValueTables(groups).sizes)
 
 
-@batch_function("binary")
 def _layer_body(groups: pa.Array, first_values: pa.Array, geometry_types: pa.Array) -> pa.Array:
     """The encoded features and values of each group in the batch."""
     commands, _, copies = groups.flatten().flatten()

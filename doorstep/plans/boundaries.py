@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from doorstep.functions.columns import computed_once, unpacked
 from doorstep.functions.projection import utm_to_lonlat
-from doorstep.functions.shapes import invalid_reason, measures, read_error
+from doorstep.functions.shapes import checked_envelope, measures, read_error
 from doorstep.operators.gaps import close_gaps
 from doorstep.operators.joins import attach, stack
 from doorstep.operators.shapes import (
@@ -23,6 +23,7 @@ from doorstep.operators.shapes import (
 )
 from doorstep.operators.simplification import simplified
 from doorstep.operators.validation import Boundaries, is_flagged, with_shape_ids
+from doorstep.operators.validity import invalid_shapes, repair_suspects
 from doorstep.schema import CODE, POINT
 from doorstep.session import stage
 from doorstep.sinks.geoparquet import write_geoparquet
@@ -34,8 +35,6 @@ from doorstep.units import METRES_PER_DEGREE
 
 log = logging.getLogger(__name__)
 
-_LOGGED_BUNDLES = 20
-
 
 def build_boundaries(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
@@ -43,7 +42,8 @@ def build_boundaries(
     """Turn zipped shapefiles into GeoParquet boundaries: reprojected, repaired, small gaps closed.
 
     All bundles form one map, so gaps between them close too. The unreadable bundles, the repaired
-    shapes and the gaps are listed beside the output. Returns one row per record, as written.
+    shapes, any that defied repair, and the gaps are listed beside the output. Returns one row per
+    record, as written.
     """
     register = Register(spark, data_dir)
     records = stage(layer_records(register.table("boundary_archives")))
@@ -59,17 +59,22 @@ def build_boundaries(
             lambda: write_geoparquet(result, folder),
             folder,
             rejected=_unreadable_bundles(records),
-            repaired=shapes.where("was_invalid").select(*columns),
+            repaired=shapes.where("was_invalid").select(*columns, "repair_problem"),
             gaps=gaps,
         )
     log.info("Published %d boundaries to %s", written.row_count, written.path)
     return written.read().drop("bbox")
 
 
-def read_shapefile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the municipality layer of every bundle, unrepaired and in the file's own units."""
+def read_shapefile(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+    """Load the municipality layer of every bundle, unrepaired and in the file's own units.
+
+    All bundles without a readable layer are stored with their problem, as 'unreadable_bundles'.
+    """
     records = stage(layer_records(Register(spark, data_dir).table("boundary_archives")))
-    _unreadable_bundles(records)
+    report = Output(spark, output_dir, "unreadable_bundles")
+    if count := report.publish(_unreadable_bundles(records)).count():
+        log.warning("%d bundles give no boundaries; see %s", count, report.root)
     return decode_shapes(records)
 
 
@@ -112,9 +117,10 @@ def publish_boundaries(
     Geometry keeps its bytes, valid or not; only what is not WKB at all becomes null.
     """
     shapes = Register(spark, data_dir).table("boundary_shapes")
-    readable = F.when(read_error("geometry").isNull(), F.col("geometry"))
+    boxed = shapes.select("*", unpacked(checked_envelope("geometry")))
+    boxed = boxed.withColumn("geometry", F.when(F.col("readable"), F.col("geometry")))
     with Output(spark, output_dir, "published_boundaries").replacing() as folder:
-        written = write_geoparquet(with_bbox(shapes).withColumn("geometry", readable), folder)
+        written = write_geoparquet(boxed.drop("readable"), folder)
         check_metadata(spark, written.path)
     return read_geoparquet(spark, written.path)
 
@@ -122,8 +128,7 @@ def publish_boundaries(
 def find_invalid_polygons(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the boundaries that break OGC validity, each with one rule that it breaks."""
     shapes = Register(spark, data_dir).spread("boundary_shapes")
-    reason = computed_once(invalid_reason("geometry").alias("reason"))
-    return shapes.select("shape_id", CODE, "nome_comune", reason).dropna(subset="reason")
+    return invalid_shapes(shapes).select("shape_id", CODE, "nome_comune", "reason")
 
 
 def repair_polygons(
@@ -132,11 +137,13 @@ def repair_polygons(
     """Rebuild invalid boundaries from the area they enclose; valid ones keep their bytes.
 
     By the even-odd rule a bow-tie becomes two polygons, a nested shell a hole, and a spike nothing.
+    The invalid shapes are listed beside the output. One that cannot be rebuilt loses its geometry
+    and has a ``repair_problem`` there; it does not end the job.
     """
-    shapes = repaired(Register(spark, data_dir).spread("boundary_shapes"))
+    shapes = repair_suspects(Register(spark, data_dir).spread("boundary_shapes"))
     with Output(spark, output_dir, "repaired_boundaries").replacing() as folder:
         stored = write_geoparquet(with_bbox(shapes), folder).read()
-        listed = stored.where("was_invalid").select("shape_id", CODE, "nome_comune")
+        listed = stored.where("was_invalid").drop("was_invalid", "geometry", "bbox")
         write_table(listed.hint("rebalance"), f"{folder}/repaired")
     return stored.select("*", unpacked(measures("geometry"))).select(
         "shape_id", CODE, "was_invalid", "polygon_count", "area_deg2", "geometry"
@@ -223,8 +230,4 @@ def diff_boundary_editions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _unreadable_bundles(records: DataFrame) -> DataFrame:
-    """The bundles without a readable layer. The first few are also logged."""
-    unreadable = records.dropna(subset="problem").select("bundle_id", "problem")
-    for bundle_id, problem in unreadable.orderBy("bundle_id").take(_LOGGED_BUNDLES):
-        log.warning("Bundle %d gives no boundaries: %s", bundle_id, problem)
-    return unreadable
+    return records.dropna(subset="problem").select("bundle_id", "problem")

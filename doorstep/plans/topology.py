@@ -127,8 +127,8 @@ def find_gap_chains(spark: SparkSession, data_dir: str) -> DataFrame:
 def find_landmasses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the boundaries into connected land, revealing islands and shapes cut off by gaps."""
     index = ShapePairs(Register(spark, data_dir).table("boundary_shapes"))
-    candidates = index.candidates(gaps.TOUCHING_DEG, any_codes=True).where("copy_a != copy_b")
-    touching = gaps.measure_gaps(candidates, gaps.TOUCHING_DEG)
+    meeting, measured = index.within_reach(gaps.TOUCHING_DEG, any_codes=True)
+    touching = stack(meeting, measured)
     copies = index.members.groupBy("copy_of").agg(
         F.min("shape_id").alias("node"), F.count("*").alias("copies")
     )

@@ -10,8 +10,6 @@ from doorstep.operators.joins import broadcast_if_small
 from doorstep.operators.validation import Boundaries
 from doorstep.schema import CODE, POINT, TABLES
 
-_MAX_REGIONS = 1_000
-
 
 class Register:
     """Reads ``<data_dir>/<table>.parquet``, a file or a folder, with its declared schema."""
@@ -70,7 +68,5 @@ class Register:
     @cached_property
     def regions(self) -> list[str]:
         """The short, fixed list of regions that make a complete release, in fetch order."""
-        rows = self.table("region_codes").orderBy("fetch_order").take(_MAX_REGIONS + 1)
-        if len(rows) > _MAX_REGIONS:
-            raise ValueError(f"region_codes lists more than {_MAX_REGIONS} regions")
-        return [row.region_code for row in rows]
+        rows = self.table("region_codes").select("fetch_order", "region_code").collect()
+        return [row.region_code for row in sorted(rows)]

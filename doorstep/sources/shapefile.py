@@ -8,6 +8,7 @@ import io
 import re
 import struct
 from collections.abc import Iterator
+from contextlib import suppress
 from typing import BinaryIO
 from zipfile import ZipFile
 
@@ -15,11 +16,12 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from doorstep.batches import batch_function, shape_function, unpack_content
+from doorstep.batches import batch_function, unpack_content
 from doorstep.functions.columns import unpacked
 from doorstep.functions.shapes import RING_TYPE, rings_to_arrow
 from doorstep.geometry import rings, wkb
 from doorstep.geometry.overlay import nest
+from doorstep.schema import BOUNDS
 from doorstep.session import task_count
 from doorstep.sources.archives import ZIP_ERRORS
 
@@ -56,11 +58,18 @@ def stored_vertices(shapes: pa.Array) -> pa.Array:
     return rings_to_arrow([rings.vertices(_stored_rings(shape)) for shape in shapes.to_pylist()])
 
 
-@shape_function(
+@batch_function(
     "struct<shell_count:int,hole_count:int,vertex_count:bigint,"
     "xmin:double,ymin:double,xmax:double,ymax:double,geometry:binary>"
 )
-def _described(shape: bytes) -> tuple:
+def _described(shapes: pa.Array) -> pa.Array:
+    types = [pa.int32(), pa.int32(), pa.int64(), *[pa.float64()] * len(BOUNDS), pa.binary()]
+    names = ["shell_count", "hole_count", "vertex_count", *BOUNDS, "geometry"]
+    return pa.array(map(_assembled, shapes.to_pylist()), pa.struct(zip(names, types)))
+
+
+def _assembled(shape: bytes) -> tuple:
+    """Sort one record's rings into shells and their holes, which takes a search per record."""
     stored = _stored_rings(shape)
     shells, holes = [], []
     for ring in stored:
@@ -140,11 +149,11 @@ def _attributes(stream: BinaryIO, encoding: str) -> Iterator[dict]:
 
 
 def _encoding(code_page: bytes) -> str:
-    """The codec that a .cpg file names, such as 'UTF-8', 'ANSI 1252' or '88591'; else Latin-1."""
+    """The codec a .cpg file names, as 'UTF-8', '65001', 'ANSI 1252' or '88591'; else Latin-1."""
     name = code_page.decode("ascii", "ignore").strip()
     name = re.sub(r"^(?:ANSI|OEM) *", "cp", re.sub(r"^(?:ISO *)?8859-?", "iso8859-", name))
-    try:
-        b" ".decode(name, "ignore")
-    except LookupError:
-        return "latin-1"
-    return name
+    for codec in (name, f"cp{name}"):
+        with suppress(LookupError):
+            b" ".decode(codec, "ignore")
+            return codec
+    return "latin-1"

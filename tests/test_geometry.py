@@ -1,10 +1,13 @@
 """The helpers that tasks apply to shapes, against brute force on hand-made and random rings."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import assume, given, settings
 from hypothesis import strategies as st
 
+from doorstep.functions.shape_batch import ShapeBatch
+from doorstep.functions.shapes import to_polygons
 from doorstep.geometry import pairs, rings, validity, wkb
 from doorstep.geometry.segments import SegmentTree
 from tests.support import plane
@@ -65,10 +68,30 @@ def test_each_validity_rule(shape, rule, polygon_count):
 )
 def test_unreadable_geometry_counts_as_none(data):
     assert wkb.read(data) == []
+    assert ShapeBatch(pa.array([polygon(SQUARE), data])).present.tolist() == [True, False]
     with pytest.raises(ValueError):
         wkb.decode(data)
 
 
+@st.composite
+def stored_values(draw) -> bytes | None:
+    """WKB in mixed byte orders, with empty parts, and sometimes damaged on purpose."""
+    orders, parts = st.sampled_from("<>"), st.lists(st.lists(VERTEX, max_size=3), max_size=2)
+    polygons = [polygon(*part, order=draw(orders)) for part in draw(st.lists(parts, max_size=2))]
+    value = draw(st.sampled_from([multipolygon(*polygons, order=draw(orders)), *polygons]))
+    at, byte = draw(st.integers(0, len(value))), draw(st.sampled_from([b"\0", b"\6", b"\xff"]))
+    return draw(st.sampled_from([value, value, None, value[:at], value[:at] + byte + value[at + 1 :]]))
+
+
+@thorough
+@given(st.lists(stored_values(), max_size=5))
+def test_a_batch_decodes_like_one_value_at_a_time(values):
+    decoded = to_polygons.__wrapped__(pa.array(values, pa.binary())).to_pylist()
+    for value, shape in zip(values, decoded, strict=True):
+        points = [[[complex(*vertex.values()) for vertex in ring] for ring in part] for part in shape]
+        assert points == [[ring.tolist() for ring in part] for part in wkb.read(value)]
+
+
 @thorough
 @given(SHAPE)
 def test_validity_agrees_with_brute_force(shape):
