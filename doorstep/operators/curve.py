@@ -8,13 +8,13 @@ from pyspark.sql import functions as F
 
 from doorstep.functions.columns import constant_array
 from doorstep.functions.hilbert import hilbert_key
-from doorstep.operators.cleaning import located
-from doorstep.operators.ordering import in_order
-from doorstep.session import task_count
+from doorstep.operators.ordering import in_order, with_row_index
+from doorstep.session import stage, task_count
 
 # Files are as small as the first number only to keep all cores busy.
-_FILE_ROWS = (10_000, 4_000_000)
+_FILE_ROWS = (5_000, 4_000_000)
 _SAMPLED_PER_FILE = 400
+_SORTED_LOCALLY = 200_000
 _TIE_BITS = 20
 
 
@@ -26,23 +26,30 @@ def in_hilbert_order(
     return in_order(keyed, *within, "_hilbert_key", *ties).drop("_hilbert_key")
 
 
-def in_hilbert_files(addresses: DataFrame, landed: DataFrame) -> DataFrame:
+def in_hilbert_files(
+    addresses: DataFrame,
+    source: DataFrame,
+    count: int,
+    ties: Sequence[str] = ("row_id",),
+    within: Sequence[str] = (),
+) -> DataFrame:
     """All addresses along the curve, in partitions that make evenly sized files.
 
     A range shuffle would name and validate everything twice, once only to find where to cut. Here
-    the cuts come from three columns of the ``landed`` rows that the addresses were made from.
+    the cuts come from a few columns of the located ``source`` rows that the addresses were made
+    from, of which there are at most ``count``. The ``within`` columns are integers.
     """
-    count = landed.count()
     most, fewest = (ceil(count / rows) for rows in _FILE_ROWS)
-    files = max(1, fewest, min(most, task_count(landed.sparkSession)))
-    tie = F.pmod(F.xxhash64("row_id"), 2**_TIE_BITS)
-    place = (F.shiftleft(hilbert_key(), _TIE_BITS) + tie).alias("_place")
-    sample = landed.sample(min(1.0, _SAMPLED_PER_FILE * files / max(count, 1)), seed=0)
-    cuts = even_cuts(located(sample).select(place), "_place", files)
+    files = max(1, fewest, min(most, task_count(source.sparkSession)))
+    tie = F.pmod(F.xxhash64(*ties), 2**_TIE_BITS)
+    place, order = (F.shiftleft(hilbert_key(), _TIE_BITS) + tie).alias("_place"), [*within, "_place"]
+    # Unlike a sample, this filter passes below the parsing of coordinates.
+    drawn = F.pmod(F.xxhash64(F.lit(1), *ties), max(count, 1)) < _SAMPLED_PER_FILE * files
+    cuts = _sample_cuts(source.where(drawn).select(*within, place), files)
     return (
-        with_range_no(addresses.select("*", place), "_place", cuts)
+        with_range_no(addresses.select("*", place), order, cuts)
         .repartitionById(files, "range_no")
-        .sortWithinPartitions("_place", "row_id")
+        .sortWithinPartitions(*order, *ties)
         .drop("_place", "range_no")
     )
 
@@ -54,12 +61,26 @@ def even_cuts(frame: DataFrame, column: str, ranges: int) -> list[int]:
     return (quantiles or [0] * ranges)[1:]
 
 
-def with_range_no(frame: DataFrame, column: str, cuts: Sequence[int]) -> DataFrame:
-    """Add ``range_no``, the number of ascending cuts up to the row's value, by binary search."""
-    table, passed = constant_array(cuts), F.col("range_no")
+def with_range_no(frame: DataFrame, columns: Sequence[str], cuts: Sequence[tuple]) -> DataFrame:
+    """Add ``range_no``, the number of ascending cuts up to the row's integers, by binary search."""
+    tables, passed = [constant_array(values) for values in zip(*cuts)], F.col("range_no")
     frame = frame.withColumn("range_no", F.lit(0))
     for bit in reversed(range(len(cuts).bit_length())):
-        further = passed + 2**bit
-        reached = F.get(table, further - 1) <= F.col(column)
+        further, reached = passed + 2**bit, F.lit(True)
+        for table, column in zip(reversed(tables), map(F.col, reversed(columns))):
+            cut = F.get(table, further - 1)
+            reached = (cut < column) | ((cut == column) & reached)
         frame = frame.withColumn("range_no", F.when(reached, further).otherwise(passed))
     return frame
+
+
+def _sample_cuts(sample: DataFrame, ranges: int) -> list[tuple]:
+    """Evenly spaced rows of the sorted sample. A large one is sorted across the cluster."""
+    if ranges == 1:
+        return []
+    if ranges * _SAMPLED_PER_FILE <= _SORTED_LOCALLY:
+        rows = sorted(sample.collect())
+        return [row for at, row in enumerate(rows) if at and at * ranges % len(rows) < ranges]
+    ranked, at = with_row_index(stage(sample), sample.columns, "_at"), F.col("_at")
+    cuts = ranked.where((at > 0) & (at * ranges % max(ranked.count(), 1) < ranges))
+    return sorted(cuts.drop("_at").collect())

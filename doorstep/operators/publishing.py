@@ -2,20 +2,23 @@
 
 import logging
 from collections.abc import Sequence
-from typing import NamedTuple
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from doorstep.functions.columns import sums
 from doorstep.functions.coordinates import is_located
 from doorstep.operators.cleaning import is_unreadable, with_coordinates, with_names
-from doorstep.operators.curve import in_hilbert_order
-from doorstep.operators.joins import attach_summary, broadcast_if_small
+from doorstep.operators.curve import in_hilbert_files
+from doorstep.operators.joins import broadcast_if_small
 from doorstep.operators.validation import flag_per_shape
-from doorstep.schema import FLAGS, POINT, PUBLISHED_FIELDS
-from doorstep.session import stage
-from doorstep.sinks.geoparquet import Written, write_geoparquet
-from doorstep.sinks.output import KeyedOutput, write_beside
+from doorstep.schema import BBOX_TYPE, FLAGS, POINT, PUBLISHED_FIELDS
+from doorstep.session import stage, stage_table
+from doorstep.sinks.datasets import DatasetFolders
+from doorstep.sinks.geoparquet import Written, write_empty_geoparquet, write_geoparquet
+from doorstep.sinks.output import write_beside, write_table
 from doorstep.sources.archives import BROKEN, read_address_records
 
 log = logging.getLogger(__name__)
@@ -23,18 +26,16 @@ log = logging.getLogger(__name__)
 STORED_COLUMNS = (*PUBLISHED_FIELDS, "geometry", *FLAGS, "bbox")
 RECORD = ("archive_id", "record_no")
 
-
-class Build(NamedTuple):
-    """The files and rows of one run, and per dataset its ``failure`` or else its counts."""
-
-    written: Written
-    addresses: DataFrame
-    report: DataFrame
-
-
-def dataset_output(spark: SparkSession, output_dir: str | None, name: str) -> KeyedOutput:
-    """The addresses or tiles of all datasets, which are replaced dataset by dataset."""
-    return KeyedOutput(spark, output_dir, f"dataset_{name}", "dataset_id bigint")
+_NOT_TEXT = {
+    "dataset_id": "bigint",
+    **dict.fromkeys((*POINT, "oob_distance_m"), "double"),
+    "geometry": "binary",
+    "out_of_bounds": "boolean",
+    "bbox": BBOX_TYPE,
+}
+DATASET_ADDRESSES = ", ".join(
+    f"{name} {_NOT_TEXT.get(name, 'string')}" for name in ("dataset_id", *STORED_COLUMNS)
+)
 
 
 def project_addresses(
@@ -65,58 +66,57 @@ def publish_datasets(
     sources: DataFrame,
     lookup: DataFrame,
     shapes: DataFrame | None,
-    output: KeyedOutput,
-) -> Build:
+    output: DatasetFolders,
+) -> DataFrame:
     """Build all datasets of ``sources`` in one pass and replace the output of those that succeed.
 
     ``sources`` has ``dataset_id`` and ``archive_ids``. One dataset's failure affects no other.
+    Returns per dataset its ``failure``, or else its ``address_count`` and ``flagged_count``.
     """
     chosen = broadcast_if_small(sources.select(F.explode("archive_ids").alias("archive_id")))
     used = archives.join(chosen, "archive_id", "left_semi")
-    records = stage(parsed_records(used.select("archive_id", "dataset_id", "content")))
+    records = stage_table(parsed_records(used.select("archive_id", "dataset_id", "content")))
 
     broken = records.where(F.col("problem").isin(*BROKEN)).groupBy("dataset_id")
-    broken = broken.agg(F.min("problem").alias("failure"))
-    usable = records.where(F.isnull("problem") & is_located())
-    usable = attach_summary(usable, broken, ["dataset_id"], "left_anti")
-    addresses = stage(project_addresses(usable, lookup, shapes, ["dataset_id", *RECORD]))
-    report = stage(_dataset_report(sources, broken, addresses))
-
-    ordered = in_hilbert_order(addresses, RECORD, within=["dataset_id"])
-    columns = ["dataset_id", *STORED_COLUMNS]
-    with output.replacing() as folder:
-        written = write_beside(
-            lambda: write_geoparquet(ordered, folder, columns, partition_by="dataset_id"),
-            folder,
-            rejected=records.dropna(subset="problem").drop(*POINT),
-            datasets=report,
-            catalog=output.next_catalog(folder, report.where("failure IS NULL")),
-        )
+    failure = F.when(F.array_size("archive_ids") > 0, F.col("problem")).otherwise("no_source")
+    verdicts = sources.join(broken.agg(F.min("problem").alias("problem")), "dataset_id", "left")
+    verdicts = stage(verdicts.select("dataset_id", failure.alias("failure")))
+    sound = verdicts.where("failure IS NULL").select("dataset_id")
+    points = records.where(F.isnull("problem") & is_located())
+    usable = points.join(broadcast_if_small(sound), "dataset_id", "left_semi")
+    addresses = project_addresses(usable, lookup, shapes, ["dataset_id", *RECORD])
+    ordered = in_hilbert_files(addresses, points, records.count(), RECORD, ["dataset_id"])
+
+    with output.building() as folder:
+        write = partial(write_geoparquet, ordered, folder, ["dataset_id", *STORED_COLUMNS], "dataset_id")
+        written = write_beside(write, folder, rejected=records.dropna(subset="problem").drop(*POINT))
+        report = write_table(_with_counts(verdicts, written.manifest), f"{folder}/datasets")
+    stored = StructType([written.schema[name] for name in STORED_COLUMNS])
+    output.install(folder, sound, partial(write_empty_geoparquet, stored))
     if failures := report.where("failure IS NOT NULL").count():
         log.warning("%d datasets have no usable source; see %s/datasets", failures, folder)
-    report_counts(written)
-    return Build(written, addresses, report)
+    report_counts(written, output.current)
+    return report
+
 
+def current_addresses(output: DatasetFolders, datasets: DataFrame) -> DataFrame:
+    """The published rows of some datasets."""
+    wanted = broadcast_if_small(datasets.select("dataset_id"))
+    return output.read(DATASET_ADDRESSES).join(wanted, "dataset_id", "left_semi")
 
-def report_counts(written: Written) -> None:
+
+def report_counts(written: Written, path: str) -> None:
     log.info(
         "Published %d located addresses, %d of them out of bounds, to %s",
         written.row_count,
         written.flagged_count,
-        written.path,
+        path,
     )
 
 
-def _dataset_report(sources: DataFrame, broken: DataFrame, addresses: DataFrame) -> DataFrame:
-    counts = {"address_count": F.count("*"), "flagged_count": F.count_if("out_of_bounds")}
-    totals = addresses.groupBy("dataset_id").agg(*(counts[name].alias(name) for name in counts))
-    failure = F.when(F.array_size("archive_ids") > 0, F.col("failure")).otherwise("no_source")
-    return (
-        sources.join(broken, "dataset_id", "left")
-        .join(totals, "dataset_id", "left")
-        .select(
-            "dataset_id",
-            failure.alias("failure"),
-            *(F.when(failure.isNull(), F.zeroifnull(name)).alias(name) for name in counts),
-        )
-    )
+def _with_counts(verdicts: DataFrame, manifest: DataFrame) -> DataFrame:
+    names = "address_count", "flagged_count"
+    files = manifest.withColumnRenamed("row_count", "address_count")
+    counts = {name: F.when(F.isnull("failure"), F.zeroifnull(name)) for name in names}
+    totals = files.groupBy("dataset_id").agg(*sums(*names))
+    return verdicts.join(totals, "dataset_id", "left").withColumns(counts)

@@ -10,14 +10,16 @@ from doorstep.functions.text import strip
 from doorstep.schema import NATIONAL_REGION
 
 
-def current_archives(archives: DataFrame) -> DataFrame:
+def current_archives(archives: DataFrame, dated: Sequence[str] = ()) -> DataFrame:
     """Per dataset and region, ``archive_id`` and ``stamp`` of the latest download with content.
 
-    Both are null if every attempt failed. The content itself is never shuffled.
+    Both are null if every attempt failed. Only archives of the ``dated`` regions are searched for a
+    stamp, and the content itself is never shuffled.
     """
     recency = F.when(F.col("content").isNotNull(), F.struct("fetched_at", "archive_id"))
+    stamp = F.when(F.col("region_code").isin(*dated), release_stamp("content"))
     return (
-        archives.withColumns({"recency": recency, "stamp": release_stamp("content")})
+        archives.withColumns({"recency": recency, "stamp": stamp})
         .groupBy("dataset_id", "region_code")
         .agg(*(F.max_by(name, "recency").alias(name) for name in ("archive_id", "stamp")))
     )
@@ -33,14 +35,13 @@ def source_sets(archives: DataFrame, regions: Sequence[str]) -> DataFrame:
     wanted = F.lit(list(regions)).cast("array<string>")
     usable = region.isin(*regions, NATIONAL_REGION) & F.col("archive_id").isNotNull()
     entries = F.collect_list(F.when(usable, F.struct(region, "archive_id")))
-    stamp = F.max(F.when(region == F.get(wanted, 0), F.col("stamp")))
     complete, national = F.size("missing_regions") == 0, arrived[NATIONAL_REGION]
     source_set = F.when(complete, "regional").when(national.isNotNull(), "national")
     archive_ids = F.when(complete, F.transform(wanted, lambda code: arrived[code]))
     return (
-        current_archives(archives)
+        current_archives(archives, regions[:1])
         .groupBy("dataset_id")
-        .agg(F.map_from_entries(entries).alias("arrived"), stamp.alias("stamp"))
+        .agg(F.map_from_entries(entries).alias("arrived"), F.max("stamp").alias("stamp"))
         .withColumn("missing_regions", F.array_except(wanted, F.map_keys(arrived)))
         .select(
             "dataset_id",

@@ -11,30 +11,33 @@ from doorstep.functions.mercator import (
     DETAIL_ZOOM,
     EXTENT,
     PIXEL_BITS,
+    TILE,
     pixel_of,
-    tile_id,
     tile_of,
     zoomed_out,
 )
 from doorstep.operators import vector_tiles
 from doorstep.operators.joins import stack
-from doorstep.operators.ordering import in_order, top_rows
+from doorstep.operators.ordering import top_rows
 from doorstep.schema import POINT
 from doorstep.session import stage
+from doorstep.sinks.pmtiles import Layer
 
 # The name of the address layer and the attributes that its features carry.
-ADDRESS_LAYER = "addresses"
-ADDRESS_ATTRIBUTES = (
-    "ODONIMO",
-    "CIVICO",
-    "ESPONENTE",
-    "CODICE_ISTAT",
-    "NOME_COMUNE",
-    "oob_distance_m",
-    "out_of_bounds",
+ADDRESS_LAYER = Layer(
+    "addresses",
+    {
+        "ODONIMO": "String",
+        "CIVICO": "String",
+        "ESPONENTE": "String",
+        "CODICE_ISTAT": "String",
+        "NOME_COMUNE": "String",
+        "oob_distance_m": "Number",
+        "out_of_bounds": "Boolean",
+    },
 )
+ADDRESS_ATTRIBUTES = tuple(ADDRESS_LAYER.fields)
 OVERVIEW_POINTS = 500
-TILE = ("z", "x", "y")
 
 
 def pyramid(
@@ -99,21 +102,18 @@ def address_tiles(
     leaves = mappable.groupBy(*within, *tile_of(zoom)).agg(F.count("*").alias("point_count"))
     counts = stage(pyramid(leaves, zoom, ["point_count"], within))
     limit = F.when(F.col("z") < zoom, per_tile)
-    sizes = counts.select(*within, *TILE, F.least("point_count", limit).alias("feature_count"))
+    sizes = counts.withColumn("feature_count", F.least("point_count", limit))
 
     pixels = with_pixels(mappable, zoom).withColumn("priority", F.xxhash64(*content)).drop(*POINT)
     x, y = (zoomed_out(f"pixel_{axis}", zoom - F.col("z")) % EXTENT for axis in "xy")
     commands = F.array(F.lit(vector_tiles.command(vector_tiles.MOVE_TO)), 2 * x, 2 * y)
     features = shown_rows(pixels, zoom, ["priority"], per_tile, within)
-    tiles = vector_tiles.encode_vector_tiles(
+    return vector_tiles.encode_vector_tiles(
         features.withColumn("commands", commands),
         sizes,
-        ADDRESS_LAYER,
+        ADDRESS_LAYER.name,
         vector_tiles.POINT,
         ADDRESS_ATTRIBUTES,
         slice_features,
+        within,
     )
-    described = tiles.join(counts, [*within, *TILE]).select(
-        *within, *TILE, tile_id(), "point_count", "feature_count", "mvt"
-    )
-    return in_order(stage(described), *within, "tile_id")

@@ -8,6 +8,7 @@ from doorstep.operators.cleaning import (
     coordinate_status,
     drop_missing_coordinates,
     is_unreadable,
+    located,
     with_coordinates,
     with_point_geometry,
 )
@@ -15,7 +16,7 @@ from doorstep.operators.curve import in_hilbert_files
 from doorstep.operators.joins import stack
 from doorstep.operators.publishing import (
     STORED_COLUMNS,
-    dataset_output,
+    current_addresses,
     project_addresses,
     publish_datasets,
     report_counts,
@@ -26,6 +27,7 @@ from doorstep.operators.validation import flag_per_shape
 from doorstep.plans.lookup import stored_lookup
 from doorstep.schema import CODE, FLAGS, POINT, RAW_POINT
 from doorstep.session import stage
+from doorstep.sinks.datasets import DatasetFolders
 from doorstep.sinks.geoparquet import write_geoparquet
 from doorstep.sinks.output import Output, write_beside
 from doorstep.sources.lookup import read_json_lookup
@@ -78,13 +80,14 @@ def publish_addresses(
     shapes = register.optional("boundary_shapes")
     addresses = project_addresses(register.located(), lookup, shapes, ["row_id"])
     landed = register.table("address_rows")
+    ordered = in_hilbert_files(addresses, located(landed), landed.count())
     with Output(spark, output_dir, "addresses").replacing() as folder:
         written = write_beside(
-            lambda: write_geoparquet(in_hilbert_files(addresses, landed), folder, STORED_COLUMNS),
+            lambda: write_geoparquet(ordered, folder, STORED_COLUMNS),
             folder,
             rejected=_unreadable(landed),
         )
-    report_counts(written)
+    report_counts(written, written.path)
     return written.read()
 
 
@@ -103,14 +106,15 @@ def build_addresses(
     register = Register(spark, data_dir)
     lookup = stored_lookup(register, output_dir, lookup_file)
     sources = source_sets(register.table("address_archives"), register.regions)
-    build = publish_datasets(
+    output = DatasetFolders(spark, output_dir, "dataset_addresses")
+    report = publish_datasets(
         register.spread("address_archives"),
         stage(sources.select("dataset_id", "archive_ids")),
         lookup,
         register.optional("boundary_shapes"),
-        dataset_output(spark, output_dir, "addresses"),
+        output,
     )
-    return build.written.read()
+    return current_addresses(output, report.where("failure IS NULL"))
 
 
 def stage_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:

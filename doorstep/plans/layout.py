@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from doorstep.functions.columns import constant_array, point_bounds
 from doorstep.functions.coordinates import is_mappable
 from doorstep.functions.hilbert import KEY_COUNT, hilbert_key
+from doorstep.operators.cleaning import located
 from doorstep.operators.curve import even_cuts, in_hilbert_files, in_hilbert_order, with_range_no
 from doorstep.operators.joins import shuffled
 from doorstep.operators.ordering import with_row_index, with_stored_index
@@ -52,10 +53,10 @@ def extract_window(
     """Publish the address points, then read a map window from only the row groups that meet it."""
     columns = ["row_id", CODE, "odonimo", "civico", "esponente"]
     register = Register(spark, data_dir)
-    points = register.located().select(*columns, *POINT)
+    points, landed = register.located().select(*columns, *POINT), register.table("address_rows")
     with Output(spark, output_dir, "address_points").replacing() as folder:
         written = write_geoparquet(
-            in_hilbert_files(points, register.table("address_rows")),
+            in_hilbert_files(points, located(landed), landed.count()),
             folder,
             [*columns, "geometry", "bbox"],
             row_group_rows=_WINDOW_ROW_GROUP_ROWS,
@@ -92,12 +93,12 @@ def approx_hilbert_ranges(spark: SparkSession, data_dir: str, *, ranges: int = 1
 
     The cuts come from a quantile sketch; each range's count and bounds are exact.
     """
-    located = Register(spark, data_dir).located()
-    keyed = stage(located.select(*POINT, hilbert_key().alias("key")))
+    points = Register(spark, data_dir).located()
+    keyed = stage(points.select(*POINT, hilbert_key().alias("key")))
     cuts = even_cuts(keyed, "key", ranges)
     edges, number = constant_array([0, *cuts, KEY_COUNT]), F.col("range_no")
     contents = (
-        with_range_no(keyed, "key", cuts)
+        with_range_no(keyed, ["key"], [(cut,) for cut in cuts])
         .groupBy(number)
         .agg(F.count("*").alias("address_count"), *point_bounds())
     )

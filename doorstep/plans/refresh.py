@@ -1,41 +1,56 @@
 """The scheduled refresh: rebuild what has a newer release, and only then record that release."""
 
-from functools import partial
+from functools import cached_property, partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from doorstep.functions.columns import sums
-from doorstep.operators.joins import attach_summary, stack
-from doorstep.operators.publishing import dataset_output, publish_datasets
+from doorstep.functions.columns import sums, unpacked
+from doorstep.functions.mercator import DETAIL_ZOOM, TILE
+from doorstep.operators.joins import shuffled, stack
+from doorstep.operators.publishing import DATASET_ADDRESSES, current_addresses, publish_datasets
 from doorstep.operators.releases import compare_with_markers, record_release, source_sets
-from doorstep.operators.tiling import address_tiles
+from doorstep.operators.tiling import ADDRESS_LAYER, address_tiles, pyramid
 from doorstep.plans.boundaries import build_boundaries
 from doorstep.plans.lookup import build_lookup, stored_lookup
 from doorstep.schema import TABLES
-from doorstep.session import concurrently, output_folder, stage
+from doorstep.session import concurrently, output_folder, stage, stage_table
+from doorstep.sinks.datasets import DatasetFolders
 from doorstep.sinks.lookup import LOOKUP_FILE
 from doorstep.sinks.output import Output
+from doorstep.sinks.pmtiles import MAP_INDEX, write_map_index, write_maps
 from doorstep.sources.geoparquet import read_geoparquet
 from doorstep.sources.lookup import read_json_lookup
+from doorstep.sources.pmtiles import feature_counts, read_pmtiles
 from doorstep.sources.register import Register
 
+_COUNTS = ("address_count", "flagged_count", "tile_count")
+
 
 class Refresh:
     """The stored state of one output folder, and the steps that bring it up to date.
 
     Markers start as the ``release_markers`` table and live in the folder from then on; each
     dataset's options always come from that table. Since markers are written last, a run that stops
-    anywhere is simply repeated.
+    anywhere is simply repeated. Lookup and boundaries default to the register's own, and are read
+    only once a dataset is due.
     """
 
-    def __init__(self, spark: SparkSession, data_dir: str, output_dir: str | None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        data_dir: str,
+        output_dir: str | None,
+        lookup_file: str | None = None,
+        shapes: DataFrame | None = None,
+    ):
         self.register = Register(spark, data_dir)
         self.folder = output_folder(spark, output_dir)
-        self.addresses = dataset_output(spark, self.folder, "addresses")
-        self.tiles = dataset_output(spark, self.folder, "tiles")
+        self.addresses = DatasetFolders(spark, self.folder, "dataset_addresses")
+        self.maps = DatasetFolders(spark, self.folder, "dataset_maps")
         self._markers = Output(spark, self.folder, "markers")
+        self._lookup_file, self._shapes = lookup_file, shapes
 
     def markers(self) -> DataFrame:
         given = self.register.table("release_markers")
@@ -48,53 +63,71 @@ class Refresh:
             .drop("stored")
         )
 
+    def map_archives(self) -> DataFrame:
+        """``dataset_id``, ``path`` and ``tile_count`` of the archives that the maps' indexes list."""
+        schema = "dataset_id bigint, archives array<struct<file:string,tile_count:bigint>>"
+        indexes = self.maps.read(schema, "json", pathGlobFilter=MAP_INDEX)
+        path = F.format_string("%s/dataset_id=%d/%s", F.lit(self.maps.current), "dataset_id", "file")
+        archives = indexes.select("dataset_id", F.inline("archives"))
+        return archives.select("dataset_id", path.alias("path"), "tile_count")
+
     def run(
         self,
-        lookup: DataFrame,
-        shapes: DataFrame | None,
         force: bool | None = None,
         skip_tiles: bool | None = None,
+        archives: DataFrame | None = None,
     ) -> DataFrame:
         """Rebuild the datasets that are due and record their releases. One row per dataset."""
-        outcomes = self.rebuild(lookup, shapes, force, skip_tiles)
+        outcomes, markers = self.rebuild(force, skip_tiles, archives), self.markers()
         built = outcomes.where("outcome = 'built'")
-        markers = self._markers.publish(record_release(self.markers(), built))
+        if not built.isEmpty():
+            markers = self._markers.publish(record_release(markers, built))
         after = markers.selectExpr("dataset_id", "marker AS marker_after")
         return outcomes.join(after, "dataset_id", "left")
 
     def rebuild(
         self,
-        lookup: DataFrame,
-        shapes: DataFrame | None,
         force: bool | None = None,
         skip_tiles: bool | None = None,
+        archives: DataFrame | None = None,
     ) -> DataFrame:
-        """Write addresses and tiles of the datasets that are due, leaving the markers alone."""
+        """Write addresses and maps of the datasets that are due, leaving the markers alone.
+
+        ``archives`` are the downloads to go by, if not all of the register's.
+        """
         register = self.register
-        releases = source_sets(register.table("address_archives"), register.regions)
+        releases = source_sets(archives or register.table("address_archives"), register.regions)
         plan = stage(compare_with_markers(releases, self.markers(), force))
-        archives = register.spread("address_archives")
-        build = publish_datasets(archives, plan.where("due"), lookup, shapes, self.addresses)
+        not_due = F.when(F.col("reason") == "bad_date", "failed").otherwise("skipped")
+        if (due := plan.where("due")).isEmpty():
+            nothing = (F.lit(None).cast("bigint").alias(name) for name in _COUNTS)
+            return plan.select("dataset_id", "release_date", not_due.alias("outcome"), *nothing)
 
-        failed = (F.col("reason") == "bad_date") | F.col("failure").isNotNull()
-        outcome = F.when(failed, "failed").when(F.col("due"), "built").otherwise("skipped")
-        outcomes = plan.join(build.report, "dataset_id", "left").withColumn("outcome", outcome)
+        archives = archives or register.spread("address_archives")
+        shapes = self._shapes or register.optional("boundary_shapes")
+        report = publish_datasets(archives, due, self._lookup, shapes, self.addresses)
+        attempted = F.when(F.isnull("failure"), "built").otherwise("failed")
+        outcome = F.when(F.col("due"), attempted).otherwise(not_due)
+        outcomes = stage(plan.join(report, "dataset_id", "left").withColumn("outcome", outcome))
         skipping = F.col("skip_tiles") if skip_tiles is None else F.lit(skip_tiles)
         tiled = outcomes.where((F.col("outcome") == "built") & ~skipping).select("dataset_id")
-        tile_counts = self._write_tiles(build.addresses, tiled)
-        return outcomes.join(tile_counts, "dataset_id", "left").select(
-            "dataset_id", "release_date", "outcome", "address_count", "flagged_count", "tile_count"
-        )
+        outcomes = outcomes.join(self._write_maps(tiled), "dataset_id", "left")
+        return stage(outcomes.select("dataset_id", "release_date", "outcome", *_COUNTS))
+
+    @cached_property
+    def _lookup(self) -> DataFrame:
+        return stored_lookup(self.register, self.folder, self._lookup_file)
 
-    def _write_tiles(self, addresses: DataFrame, datasets: DataFrame) -> DataFrame:
-        """Replace the tiles of the given datasets and return each one's ``tile_count``."""
+    def _write_maps(self, datasets: DataFrame) -> DataFrame:
+        """Replace the maps of the given datasets and return each one's ``tile_count``."""
         if datasets.isEmpty():
-            return datasets.withColumn("tile_count", F.lit(None).cast("bigint"))
-        wanted = attach_summary(addresses, datasets, ["dataset_id"], "left_semi")
-        tiles = address_tiles(wanted, within=["dataset_id"])
-        stored = self.tiles.replace_keys(datasets, tiles)
-        counts = stored.groupBy("dataset_id").agg(F.count("*").alias("tile_count"))
-        return datasets.join(counts, "dataset_id", "left").fillna(0)
+            return datasets.limit(0).withColumn("tile_count", F.lit(None).cast("bigint"))
+        tiles = address_tiles(current_addresses(self.addresses, datasets), within=["dataset_id"])
+        with self.maps.building() as folder:
+            stored = write_maps(tiles, folder, ADDRESS_LAYER, partition_by="dataset_id")
+        self.maps.install(folder, datasets, write_map_index)
+        listed = stack(stored, datasets).groupBy("dataset_id")
+        return listed.agg(F.count("tile_id").alias("tile_count"))
 
 
 def refresh_addresses(
@@ -106,14 +139,33 @@ def refresh_addresses(
     force: bool | None = None,
     skip_tiles: bool | None = None,
 ) -> DataFrame:
-    """Rebuild addresses and tiles for the datasets with a newer release, then record its date.
+    """Rebuild addresses and maps for the datasets with a newer release, then record its date.
 
     Each dataset ends as 'built', 'skipped' or 'failed'; the last two keep their outputs and marker.
-    ``force`` and ``skip_tiles`` override the datasets' own options.
+    If none is due, nothing else is read and nothing is written. ``force`` and ``skip_tiles``
+    override the datasets' own options.
+    """
+    return Refresh(spark, data_dir, output_dir, lookup_file).run(force, skip_tiles)
+
+
+def publish_web_maps(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, force: bool | None = None
+) -> DataFrame:
+    """Refresh the datasets that are due, then read their new maps back as a web map would.
+
+    One row per tile found through the indexes and the archives' directories. ``detail_count`` and
+    ``flagged_count`` are the addresses, and those out of bounds, in the deepest tiles within it.
     """
     refresh = Refresh(spark, data_dir, output_dir)
-    lookup = stored_lookup(refresh.register, refresh.folder, lookup_file)
-    return refresh.run(lookup, refresh.register.optional("boundary_shapes"), force, skip_tiles)
+    mapped = refresh.run(force).dropna(subset="tile_count")
+    archives = refresh.map_archives().join(mapped, "dataset_id", "left_semi")
+    counts = unpacked(feature_counts("mvt", F.lit("out_of_bounds")))
+    tiles = stage_table(read_pmtiles(archives).select("*", counts))
+    amounts = {"detail_count": F.col("feature_count"), "flagged_count": F.col("marked_count")}
+    deepest = tiles.where(F.col("z") == DETAIL_ZOOM).withColumns(amounts)
+    totals = pyramid(deepest, DETAIL_ZOOM, list(amounts), ["dataset_id"])
+    key = ["dataset_id", *TILE]
+    return tiles.join(shuffled(totals), key).select(*key, "tile_id", *amounts, "feature_count", "mvt")
 
 
 def resume_refresh(
@@ -125,13 +177,11 @@ def resume_refresh(
     nor double addresses, and the unforced third run rebuilds only undated releases.
     """
     refresh = Refresh(spark, data_dir, output_dir)
-    lookup = stored_lookup(refresh.register, refresh.folder)
-    shapes = refresh.register.optional("boundary_shapes")
-    refresh.rebuild(lookup, shapes, skip_tiles=True)
+    refresh.rebuild(skip_tiles=True)
 
     def finish(run_no: int, force: bool | None) -> DataFrame:
-        outcomes = refresh.run(lookup, shapes, force, skip_tiles=True)
-        stored = refresh.addresses.rows("dataset_id bigint").groupBy("dataset_id").count()
+        outcomes = refresh.run(force, skip_tiles=True)
+        stored = stage(refresh.addresses.read(DATASET_ADDRESSES).groupBy("dataset_id").count())
         return outcomes.join(stored, "dataset_id", "left").select(
             F.lit(run_no).alias("run_no"),
             "dataset_id",
@@ -173,29 +223,30 @@ def run_workflow(
     regenerate_boundaries: bool = False,
     skip_tiles: bool | None = None,
 ) -> DataFrame:
-    """Go from downloads to outputs: lookup, boundaries if absent or asked for, addresses, tiles.
+    """Go from downloads to outputs: lookup, boundaries if absent or asked for, addresses, maps.
 
     This is the job to schedule. Its steps hand over through the stored files. Returns per output
     the rows written in this run and the rows stored after it.
     """
-    refresh = Refresh(spark, data_dir, output_dir)
-    boundaries = Output(spark, refresh.folder, "boundaries")
+    folder = output_folder(spark, output_dir)
+    boundaries = Output(spark, folder, "boundaries")
     regenerating = regenerate_boundaries or not boundaries.exists()
     jobs = [build_lookup, build_boundaries] if regenerating else [build_lookup]
-    concurrently(spark, *(partial(job, spark, data_dir, output_dir=refresh.folder) for job in jobs))
+    concurrently(spark, *(partial(job, spark, data_dir, output_dir=folder) for job in jobs))
 
-    lookup = read_json_lookup(spark, f"{refresh.folder}/{LOOKUP_FILE}")
+    lookup_file = f"{folder}/{LOOKUP_FILE}"
     shapes = read_geoparquet(spark, f"{boundaries.folders()[0]}/data")
     shapes = shapes.withColumn("shape_id", F.concat_ws("/", "bundle_id", "record_no"))
-    outcomes = refresh.run(lookup, shapes, force, skip_tiles)
+    refresh = Refresh(spark, data_dir, folder, lookup_file, shapes)
+    outcomes = refresh.run(force, skip_tiles)
 
     written, entry_count, shape_count, address_count, tile_count = concurrently(
         spark,
         outcomes.agg(*sums("address_count", "tile_count")).first,
-        lookup.count,
+        read_json_lookup(spark, lookup_file).count,
         shapes.count,
-        lambda: refresh.addresses.rows("dataset_id bigint").count(),
-        lambda: refresh.tiles.rows("dataset_id bigint").count(),
+        lambda: refresh.addresses.read(DATASET_ADDRESSES).count(),
+        lambda: refresh.map_archives().agg(*sums("tile_count")).first()[0],
     )
     counts = {
         "output_name": ["lookup", "boundaries", "addresses", "tiles"],

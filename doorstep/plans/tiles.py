@@ -5,29 +5,26 @@ import logging
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from doorstep.functions.columns import point_bounds, sums
+from doorstep.functions.columns import sums
 from doorstep.functions.coordinates import is_mappable
-from doorstep.functions.mercator import DETAIL_ZOOM, EXTENT, PIXEL_BITS, tile_of, zoomed_out
+from doorstep.functions.mercator import DETAIL_ZOOM, EXTENT, PIXEL_BITS, TILE, tile_of, zoomed_out
 from doorstep.operators import tiling
 from doorstep.operators.cleaning import smallest_names, with_names
 from doorstep.operators.joins import attach
 from doorstep.operators.ordering import in_order
 from doorstep.operators.polygon_tiles import polygon_tiles
-from doorstep.operators.tiling import OVERVIEW_POINTS, TILE
+from doorstep.operators.tiling import OVERVIEW_POINTS
 from doorstep.operators.validation import is_flagged, with_flags
 from doorstep.plans.addresses import publish_addresses
 from doorstep.schema import CODE, POINT
 from doorstep.session import output_folder, stage
 from doorstep.sinks.output import Output
-from doorstep.sinks.pmtiles import ARCHIVE_BYTES, write_pmtiles
+from doorstep.sinks.pmtiles import SPLIT_ZOOM, write_maps
 from doorstep.sources.geoparquet import read_geoparquet
 from doorstep.sources.register import Register
 
 log = logging.getLogger(__name__)
 
-_WHOLE_MAP = (-180.0, -85.0511, 180.0, 85.0511)
-_FIELD_TYPES = {"string": "String", "double": "Number", "boolean": "Boolean"}
-
 
 def build_tile_table(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None, zoom: int = DETAIL_ZOOM
@@ -52,15 +49,17 @@ def build_address_tiles(
     output_dir: str | None = None,
     published: str | None = None,
     zoom: int = DETAIL_ZOOM,
+    per_tile: int = OVERVIEW_POINTS,
 ) -> DataFrame:
     """Encode the published addresses as vector tiles, stored in order of ``tile_id``.
 
-    The deepest zoom holds every address, and overview tiles a repeatable choice of them.
+    The deepest zoom holds every address, and overview tiles a repeatable choice of ``per_tile``.
     ``published`` names address GeoParquet to use; without it the register is published first.
     """
     folder = output_folder(spark, output_dir)
-    addresses, _ = _published_addresses(spark, data_dir, folder, published)
-    return Output(spark, folder, "address_tiles").publish(tiling.address_tiles(addresses, zoom))
+    addresses = _published_addresses(spark, data_dir, folder, published)
+    tiles = tiling.address_tiles(addresses, zoom, per_tile=per_tile)
+    return Output(spark, folder, "address_tiles").publish(tiles)
 
 
 def build_tile_archive(
@@ -70,22 +69,19 @@ def build_tile_archive(
     output_dir: str | None = None,
     published: str | None = None,
     zoom: int = DETAIL_ZOOM,
-    archive_bytes: int = ARCHIVE_BYTES,
+    per_tile: int = OVERVIEW_POINTS,
+    split_zoom: int = SPLIT_ZOOM,
 ) -> DataFrame:
-    """Pack the address tiles into a PMTiles archive, which web maps read by byte range.
+    """Pack the address tiles into PMTiles archives, which web maps read by byte range.
 
-    Tiles beyond ``archive_bytes`` continue in further archives, all written in parallel. Returns
-    the index: every tile with its counts, its archive and its byte range there.
+    There is one archive for the zooms below ``split_zoom`` and one for each tile of that zoom;
+    ``map.json`` lists them. Returns every tile with its counts, its archive and its byte range.
     """
     folder = output_folder(spark, output_dir)
-    addresses, bounds = _published_addresses(spark, data_dir, folder, published)
-    types = addresses.select(*tiling.ADDRESS_ATTRIBUTES).dtypes
-    fields = {name: _FIELD_TYPES[kind] for name, kind in types}
-    layer = {"id": tiling.ADDRESS_LAYER, "fields": fields, "minzoom": 0, "maxzoom": zoom}
-    metadata = {"name": tiling.ADDRESS_LAYER, "vector_layers": [layer]}
-    tiles = tiling.address_tiles(addresses, zoom)
+    addresses = _published_addresses(spark, data_dir, folder, published)
+    tiles = tiling.address_tiles(addresses, zoom, per_tile=per_tile)
     with Output(spark, folder, "tile_archive").replacing() as version:
-        return write_pmtiles(tiles, version, metadata, bounds, archive_bytes)
+        return write_maps(tiles, version, tiling.ADDRESS_LAYER, split_zoom=split_zoom)
 
 
 def build_boundary_tiles(
@@ -168,13 +164,12 @@ def split_dense_tiles(
 
 def _published_addresses(
     spark: SparkSession, data_dir: str, folder: str, published: str | None
-) -> tuple[DataFrame, tuple]:
-    """The addresses to draw and their bounds. Reports those that no map can show."""
+) -> DataFrame:
+    """The addresses to draw. Reports those that no map can show."""
     if published:
         addresses = read_geoparquet(spark, published)
     else:
         addresses = publish_addresses(spark, data_dir, output_dir=folder)
-    drawn = (F.when(is_mappable(), F.col(axis)) for axis in POINT)
-    left_out, *bounds = addresses.agg(F.count_if(~is_mappable()), *point_bounds(*drawn)).first()
+    left_out = addresses.where(~is_mappable()).count()
     log.info("%d published addresses lie off the globe and are in no tile", left_out)
-    return addresses, _WHOLE_MAP if None in bounds else tuple(bounds)
+    return addresses

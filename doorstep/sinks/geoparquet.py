@@ -8,8 +8,6 @@ import json
 import re
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from itertools import groupby
-from operator import itemgetter
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -21,7 +19,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DataType, StructType
 
 from doorstep import files
-from doorstep.batches import map_batches
+from doorstep.batches import map_batches, runs_of
 from doorstep.functions.columns import sums
 from doorstep.functions.coordinates import encode_points
 from doorstep.geometry import wkb
@@ -74,9 +72,9 @@ def write_geoparquet(
 
     def write_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         name = f"part-{TaskContext.get().partitionId():07d}.zstd.parquet"
-        for key, runs in groupby(_runs(batches, partition_by), itemgetter(0)):
+        for key, runs in runs_of(map(_with_geometry, batches), partition_by):
             file = f"{partition_by}={_folder_name(key)}/{name}" if partition_by else name
-            tables = _row_groups((run for _, run in runs), stored, row_group_rows)
+            tables = _row_groups(runs, stored, row_group_rows)
             entry = {partition_by: key, "file": file}
             entry |= _write_file(f"{folder}/data/{file}", stored, tables)
             yield pa.RecordBatch.from_pylist([entry], to_arrow_schema(manifest_schema))
@@ -85,21 +83,14 @@ def write_geoparquet(
     entries = map_batches(frame, write_partition, manifest_schema)
     entries.observe(totals, *sums("row_count", "flagged_count")).write.parquet(f"{folder}/manifest")
     if not totals.get["row_count"]:
-        _write_file(f"{folder}/data/part-0000000.zstd.parquet", to_arrow_schema(schema), [])
+        write_empty_geoparquet(schema, f"{folder}/data")
     manifest = spark.read.schema(manifest_schema).parquet(f"{folder}/manifest")
     return Written(f"{folder}/data", schema, manifest, **totals.get)
 
 
-def _runs(batches: Iterable[pa.RecordBatch], key: str | None) -> Iterator[tuple]:
-    """Each stretch of rows with one value of the key column, with that value."""
-    for batch in map(_with_geometry, batches):
-        if key is None:
-            yield None, batch
-            continue
-        runs = pc.run_end_encode(batch[key])
-        ends = runs.run_ends.to_pylist()
-        for value, start, end in zip(runs.values.to_pylist(), [0, *ends], ends):
-            yield value, batch[start:end]
+def write_empty_geoparquet(schema: StructType, folder: str) -> None:
+    """One file without rows, so that readers of the folder still find its columns."""
+    _write_file(f"{folder}/part-0000000.zstd.parquet", to_arrow_schema(schema), [])
 
 
 def _with_geometry(batch: pa.RecordBatch) -> pa.RecordBatch:

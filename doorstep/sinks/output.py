@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from doorstep import files
-from doorstep.operators.joins import attach, broadcast_if_small, stack
+from doorstep.operators.joins import attach, broadcast_if_small
 from doorstep.session import concurrently, output_folder
 
 POINTER = "CURRENT.json"
@@ -26,6 +26,11 @@ POINTER = "CURRENT.json"
 T = TypeVar("T")
 
 
+def new_version() -> str:
+    """A unique folder name that sorts by time."""
+    return f"v{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+
+
 def write_table(frame: DataFrame, path: str, **options) -> DataFrame:
     """Write ZSTD Parquet to a new folder and return the rows as stored."""
     frame.write.options(**options).parquet(path, compression="zstd")
@@ -61,11 +66,9 @@ class Output:
         """The number of the last streaming batch that was published, or -1."""
         return self._pointer()["batch"]
 
-    def read(
-        self, schema: StructType | str, table: str = "data", latest_only: bool = False
-    ) -> DataFrame:
-        """A table over all appended versions, or only the last; empty if there is none yet."""
-        if folders := self.folders()[-1 if latest_only else 0 :]:
+    def read(self, schema: StructType | str, table: str = "data") -> DataFrame:
+        """A table over all appended versions; empty if there is none yet."""
+        if folders := self.folders():
             return self.spark.read.schema(schema).parquet(*(f"{at}/{table}" for at in folders))
         return self._empty(schema)
 
@@ -84,7 +87,7 @@ class Output:
 
     @contextmanager
     def _new_version(self, kept: list[str], batch: int) -> Iterator[str]:
-        version = f"v{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+        version = new_version()
         with files.draft_folder(f"{self.root}/{version}") as folder:
             yield folder
         with files.creating(f"{self.root}/{POINTER}") as stream:
@@ -101,7 +104,7 @@ class Output:
 
 
 class KeyedOutput(Output):
-    """An output of which a run replaces only some keys, such as datasets or municipalities.
+    """An output of which a run replaces only some keys, such as municipalities.
 
     Each version holds the rows of the keys it replaced, and a ``catalog`` that names the current
     version of every key. The files of other keys are neither read nor rewritten.
@@ -135,11 +138,8 @@ class KeyedOutput(Output):
         versions = [row.version for row in catalog.select("version").distinct().collect()]
         if not versions:
             return self._empty(schema)
-        stored = (
-            self.spark.read.schema(schema)
-            .parquet(f"{self.root}/{version}/data")
-            .withColumn("version", F.lit(version))
-            for version in versions
-        )
-        current = attach(stack(*stored), broadcast_if_small(catalog), catalog.columns, "left_semi")
+        folders = (f"{self.root}/{version}/data" for version in versions)
+        version = F.split_part("_metadata.file_path", F.lit("/"), F.lit(-3))
+        stored = self.spark.read.schema(schema).parquet(*folders).withColumn("version", version)
+        current = attach(stored, broadcast_if_small(catalog), catalog.columns, "left_semi")
         return current.drop("version")

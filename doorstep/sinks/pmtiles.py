@@ -1,7 +1,12 @@
 """Pack vector tiles into PMTiles archives, version 3.
 
-A file has one writer, so a map of any size is cut along ``tile_id`` into archives of bounded size,
-each complete in itself and written by its own task. A country's addresses usually fit into one.
+A file has one writer, so every map has the same layout of several archives, whatever its size:
+
+- ``overview.pmtiles`` has the zooms below a split zoom, which bounds its number of tiles.
+- ``<z>-<x>-<y>.pmtiles`` has one tile of the split zoom and all deeper tiles within it.
+- ``map.json`` lists the archives with their zooms and bounds, one source each for a web map.
+
+Each archive holds all the map's tiles in the zooms and bounds that it states.
 """
 
 import gzip
@@ -9,91 +14,138 @@ import json
 import struct
 from collections.abc import Iterator
 from itertools import accumulate
-from math import ceil
+from math import atan, ceil, degrees, floor, pi, sinh
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from doorstep import files
-from doorstep.batches import batch_function, map_batches
+from doorstep.arrays import flat_bytes
+from doorstep.batches import batch_function, for_each_batch, map_batches, runs_of
 from doorstep.functions import protobuf as pb
-from doorstep.geometry.rings import Box
-from doorstep.operators.ordering import with_total_before
-from doorstep.session import fresh_folder, stage
+from doorstep.functions.columns import computed_once
+from doorstep.functions.mercator import zoomed_out
+from doorstep.session import task_count
 from doorstep.sinks.output import write_table
 
-ARCHIVE_BYTES = 1 << 30
+MAP_INDEX = "map.json"
+SPLIT_ZOOM = 8
 LEAF_TILES = 4_096
 
 # The header: magic number, version, eleven offsets, sizes and counts, six flags, bounds and centre.
-_HEADER = struct.Struct("<7sB11Q6B4iB2i")
-_MAGIC, _VERSION = b"PMTiles", 3
+HEADER = struct.Struct("<7sB11Q6B4iB2i")
+MAGIC, VERSION = b"PMTiles", 3
 _CLUSTERED, _GZIP, _VECTOR_TILES = 1, 2, 1
+_UNITS_PER_DEGREE = 10_000_000
 
 # Header and root must fit the first 16 KiB, which this many root entries always do.
 _MAX_LEAVES = 800
 
 
-def write_pmtiles(
-    tiles: DataFrame, folder: str, metadata: dict, bounds: Box, archive_bytes: int = ARCHIVE_BYTES
+class Layer(NamedTuple):
+    """The name of the tiles' only layer, and the type of each of its attributes."""
+
+    name: str
+    fields: dict[str, str]
+
+
+def write_maps(
+    tiles: DataFrame,
+    folder: str,
+    layer: Layer,
+    partition_by: str | None = None,
+    split_zoom: int = SPLIT_ZOOM,
 ) -> DataFrame:
-    """Write the rows' ``mvt`` payloads to ``<folder>/archives`` and their index to ``data``.
+    """Write the rows' ``mvt`` as a map to ``<folder>/data``, or one per integer ``partition_by``.
 
-    The index has the other columns and each tile's ``archive``, ``byte_offset`` and
-    ``byte_length``. ``manifest`` lists the range of ids in each archive. Returns the index.
+    Returns the other columns with each tile's ``archive``, ``byte_offset`` and ``byte_length``, as
+    stored in ``<folder>/tiles``. Archives are streamed out in parallel, each in a single pass.
     """
-    packed = stage(tiles.withColumn("mvt", _gzipped("mvt")))
-    placed = with_total_before(packed, ["tile_id"], F.octet_length("mvt"), "bytes_before")
-    number = F.expr(f"int(bytes_before div {archive_bytes})")
-    total_bytes = packed.agg(F.sum(F.octet_length("mvt"))).first()[0] or 1
-    shares = placed.repartitionById(ceil(total_bytes / archive_bytes), number)
-    spool, description = fresh_folder(tiles.sparkSession, "tiles"), json.dumps(metadata).encode()
-
-    def write_archive(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        name, rows, lengths = f"part-{TaskContext.get().partitionId():05d}.pmtiles", [], []
-        # The directories precede the tiles but depend on all their lengths.
-        with files.creating(f"{spool}/{name}") as tile_data:
-            for batch in batches:
-                lengths += map(tile_data.write, batch["mvt"].to_pylist())
-                rows.append(batch.drop_columns(["mvt", "bytes_before"]))
-        if not rows:
-            return
-        index, lengths = pa.Table.from_batches(rows), np.array(lengths, np.int64)
-        with files.creating(f"{folder}/archives/{name}") as archive:
-            start = archive.write(_front_matter(index, lengths, description, bounds))
-            files.copy_into(archive, [f"{spool}/{name}"])
-        index = index.append_column("archive", pa.repeat(name, len(index)))
-        index = index.append_column("byte_offset", pa.array(start + _offsets(lengths)))
-        yield from index.append_column("byte_length", pa.array(lengths)).to_batches()
-
-    schema = tiles.drop("mvt").schema.toNullable()
-    schema = schema.add("archive", "string").add("byte_offset", "long").add("byte_length", "long")
-    written = map_batches(shares.sortWithinPartitions("tile_id"), write_archive, schema)
-    index = write_table(written, f"{folder}/data")
-    id_range = F.min("tile_id").alias("first_tile_id"), F.max("tile_id").alias("last_tile_id")
-    write_table(index.groupBy("archive").agg(*id_range), f"{folder}/manifest")
-    return index
-
-
-def _front_matter(index: pa.Table, lengths: np.ndarray, description: bytes, bounds: Box) -> bytes:
+    home = F.format_string(f"{partition_by}=%d/", partition_by) if partition_by else F.lit("")
+    parent = (zoomed_out(axis, F.col("z") - split_zoom) for axis in "xy")
+    name = F.format_string(f"{split_zoom}-%d-%d.pmtiles", *parent)
+    archive = F.concat(home, F.when(F.col("z") < split_zoom, "overview.pmtiles").otherwise(name))
+    columns = tiles.drop("mvt").columns
+    # The directories precede the tiles but depend on all their lengths. So each tile is sent twice,
+    # first without its payload.
+    rows = (
+        tiles.select(*columns, computed_once(_gzipped("mvt").alias("mvt")))
+        .withColumns({"archive": archive, "byte_length": F.octet_length("mvt").cast("bigint")})
+        .withColumn("mvt", F.explode(F.array(F.lit(None), "mvt")))
+        .repartition(task_count(tiles.sparkSession), "archive")
+        .sortWithinPartitions("archive", F.isnotnull("mvt"), "tile_id")
+    )
+
+    def write_archives(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for path, runs in runs_of(batches, "archive"):
+            yield from _write_archive(f"{folder}/data/{path}", runs, layer).to_batches()
+
+    def write_indexes(batch: pa.RecordBatch) -> None:
+        for row in batch.to_pylist():
+            write_map_index(f"{folder}/data/{row['home']}", *map(json.loads, row["entries"]))
+
+    schema = rows.drop("mvt").schema.toNullable().add("byte_offset", "long").add("entry", "string")
+    index = write_table(map_batches(rows, write_archives, schema), f"{folder}/tiles")
+    entries = F.sort_array(F.collect_set("entry")).alias("entries")
+    maps = index.groupBy(*filter(None, [partition_by])).agg(entries).withColumn("home", home)
+    for_each_batch(maps, write_indexes)
+    return index.select(*columns, "archive", "byte_offset", "byte_length")
+
+
+def write_map_index(folder: str, *archives: dict) -> None:
+    with files.creating(f"{folder.rstrip('/')}/{MAP_INDEX}") as stream:
+        stream.write(json.dumps({"archives": archives}).encode())
+
+
+def _write_archive(path: str, runs: Iterator[pa.RecordBatch], layer: Layer) -> pa.Table:
+    announced = []
+    with files.creating(path) as archive:
+        for run in runs:
+            announced.append(run.drop_columns("mvt").filter(run["mvt"].is_null()))
+            if run["mvt"].null_count < len(run) and not archive.tell():
+                index = pa.Table.from_batches(announced)
+                zooms, box = (index["z"][0].as_py(), index["z"][-1].as_py()), _bounds(index)
+                start = archive.write(_front_matter(index, layer, zooms, box))
+            archive.write(flat_bytes(run["mvt"])[0])
+    entry = {"file": path.rpartition("/")[2], "minzoom": zooms[0], "maxzoom": zooms[1]}
+    entry |= {"bounds": [side / _UNITS_PER_DEGREE for side in box], "tile_count": len(index)}
+    index = index.append_column("byte_offset", [start + _offsets(index["byte_length"].to_numpy())])
+    return index.append_column("entry", pa.repeat(json.dumps(entry), len(index)))
+
+
+def _bounds(index: pa.Table) -> list[int]:
+    """The extent of the deepest tiles, drawn in by a hair so that it claims none beyond them."""
+    zoom = index["z"][-1].as_py()
+    x, y = (index.filter(pc.field("z") == zoom)[axis].to_numpy() for axis in "xy")
+    west, east = (360 * column / 2**zoom - 180 for column in (int(x.min()), int(x.max()) + 1))
+    south, north = (degrees(atan(sinh(pi * (1 - 2 * row / 2**zoom)))) for row in (y.max() + 1, y.min()))
+    return [
+        *(floor(side * _UNITS_PER_DEGREE) + 2 for side in (west, south)),
+        *(ceil(side * _UNITS_PER_DEGREE) - 2 for side in (east, north)),
+    ]
+
+
+def _front_matter(index: pa.Table, layer: Layer, zooms: tuple[int, int], box: list[int]) -> bytes:
     """Everything before the tile data: header, root directory, metadata and leaf directories."""
-    ids, offsets = index["tile_id"].to_numpy(), _offsets(lengths)
-    step = max(LEAF_TILES, ceil(len(ids) / _MAX_LEAVES))
+    ids, lengths = index["tile_id"].to_numpy(), index["byte_length"].to_numpy()
+    step, offsets = max(LEAF_TILES, ceil(len(ids) / _MAX_LEAVES)), _offsets(lengths)
     spans = [slice(first, first + step) for first in range(0, len(ids), step)]
     leaves = [_directory(ids[span], lengths[span], offsets[span.start], 1) for span in spans]
     root = _directory(ids[::step], np.array([len(leaf) for leaf in leaves]), 0, 0)
+    described = {"id": layer.name, "fields": layer.fields, "minzoom": zooms[0], "maxzoom": zooms[1]}
+    metadata = json.dumps({"name": layer.name, "vector_layers": [described]})
 
-    sections = [root, _gzip(description), b"".join(leaves)]
+    sections = [root, _gzip(metadata.encode()), b"".join(leaves)]
     sizes = [*map(len, sections), int(lengths.sum())]
-    layout = (n for pair in zip(accumulate(sizes, initial=_HEADER.size), sizes) for n in pair)
-    zooms = index["z"][0].as_py(), index["z"][-1].as_py()
+    layout = (n for pair in zip(accumulate(sizes, initial=HEADER.size), sizes) for n in pair)
     flags = _CLUSTERED, _GZIP, _GZIP, _VECTOR_TILES, *zooms
-    west, south, east, north = box = [round(degrees * 1e7) for degrees in bounds]
+    west, south, east, north = box
     centre = sum(zooms) // 2, (west + east) // 2, (south + north) // 2
-    header = _HEADER.pack(_MAGIC, _VERSION, *layout, *[len(ids)] * 3, *flags, *box, *centre)
+    header = HEADER.pack(MAGIC, VERSION, *layout, *[len(ids)] * 3, *flags, *box, *centre)
     return b"".join([header, *sections])
 
 

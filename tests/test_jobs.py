@@ -6,7 +6,6 @@ import pytest
 
 from doorstep import cli, session
 from tests.support.build import address_zip, box, fields, shapefile, write_tables, zipped
-from tests.support.compare import published
 
 # The jobs that report something even about no data, with their number of rows.
 FIXED_ROWS = {
@@ -55,9 +54,10 @@ def test_commands_lead_from_downloaded_files_to_published_addresses(spark, tmp_p
     cli.main(["land_downloads", tables, f"--downloads-dir={tmp_path}", "--regions=NORD,SUD"])
     cli.main(["run_workflow", tables, f"--output-dir={tmp_path}/out", f"--result={counts}"])
 
-    stored = spark.read.parquet(str(published(tmp_path / "out", "dataset_addresses") / "data"))
+    stored = spark.read.parquet(f"{tmp_path}/out/dataset_addresses/current")
     rows = stored.select("dataset_id", "nome_comune", "out_of_bounds").collect()
     assert sorted(rows) == [(1, "Uno", False), (1, "Uno", True)]
+    assert (tmp_path / "out/dataset_maps/current/dataset_id=1/overview.pmtiles").exists()
     assert ("addresses", 2, 2) in spark.read.parquet(counts).collect()
 
 

@@ -96,7 +96,7 @@ def test_datasets_are_published_like_landed_rows(spark, data_dir, tmp_path, seve
         dataset, row["quota"] = json.loads(row["quota"])
         expected.append({"dataset_id": dataset, **row})
     assert_same_rows(built, expected)
-    for folder in (published(tmp_path, "dataset_addresses") / "data").iterdir():
+    for folder in (tmp_path / "dataset_addresses/current").iterdir():
         assert stored_keys(spark, folder) == sorted(stored_keys(spark, folder))
 
 

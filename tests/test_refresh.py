@@ -1,16 +1,21 @@
 from collections import Counter, defaultdict
+from contextlib import suppress
 from datetime import datetime
 
+import pyarrow.parquet as pq
 import pytest
 
-from doorstep.operators.publishing import dataset_output
+from doorstep import files
 from doorstep.plain_sql import statements
 from doorstep.plans import addresses, changes, refresh
+from doorstep.sinks import datasets
 from tests.support import decode
 from tests.support.build import address, address_zip, fields, land, line, write_tables
-from tests.support.compare import assert_same_rows, published, rows_of, run_sql, table_rows
+from tests.support.compare import assert_same_rows, by_key, published, rows_of, run_sql, table_rows
 from tests.support.expected import dataset_records
 
+MAP_TILE = ("dataset_id", "z", "x", "y")
+
 
 @pytest.fixture(scope="session")
 def expected_outcomes(spark, data_dir) -> list[dict]:
@@ -48,9 +53,21 @@ def release(stamp: str, size: int) -> bytes:
     return address_zip(stamp, *[fields("001001", 10, 45)] * size)
 
 
-def stored_counts(spark, folder, name: str = "addresses") -> dict:
-    rows = dataset_output(spark, folder, name).rows("dataset_id bigint").collect()
-    return Counter(row.dataset_id for row in rows)
+def stored_counts(folder) -> dict:
+    """The rows of each dataset, for a reader that knows nothing but its folder."""
+    current = folder.glob("dataset_addresses/current/*")
+    return {int(path.name.split("=")[1]): len(pq.read_table(path)["geometry"]) for path in current}
+
+
+def tile_counts(folder) -> Counter:
+    counts = Counter()
+    for file in folder.glob("dataset_maps/current/*/*.pmtiles"):
+        counts[int(file.parent.name.split("=")[1])] += len(decode.archive_tiles(file.read_bytes()))
+    return counts
+
+
+def snapshot(folder) -> dict:
+    return {path: path.stat().st_mtime_ns for path in folder.rglob("*")}
 
 
 def test_refresh_outcomes(spark, data_dir, expected_outcomes):
@@ -75,6 +92,7 @@ def test_only_built_datasets_change_and_markers_come_last(spark, tmp_path, monke
     data_dir = write_tables(tmp_path / "in", address_archives=first, region_codes=regions)
     refresh.refresh_addresses(spark, data_dir, output_dir=tmp_path)
     markers = published(tmp_path, "markers")
+    untouched = [snapshot(path) for path in sorted(tmp_path.glob("*/current/*=[23]"))]
 
     later = [(1, release("20250201", 7)), (3, b"INDIR_A_20250201.csv"), (4, release("20250201", 0))]
     land(data_dir, "address_archives", [download(5 + i, *row) for i, row in enumerate(later)])
@@ -90,8 +108,56 @@ def test_only_built_datasets_change_and_markers_come_last(spark, tmp_path, monke
         ("failed", "20250101"),
         ("built", "20250201"),
     ]
-    assert stored_counts(spark, tmp_path) == {1: 7, 2: 2, 3: 3}
-    assert stored_counts(spark, tmp_path, "tiles") == {1: 15, 2: 15, 3: 15}
+    assert stored_counts(tmp_path) == {1: 7, 2: 2, 3: 3, 4: 0}
+    assert tile_counts(tmp_path) == {1: 15, 2: 15, 3: 15}
+    assert [snapshot(path) for path in sorted(tmp_path.glob("*/current/*=[23]"))] == untouched
+
+
+def test_an_idle_run_stops_at_once(spark, tmp_path):
+    tables = {
+        "address_archives": [download(1, 1, release("20250101", 2))],
+        "region_codes": [("NORD", 1, "Nord")],
+        "release_markers": [],
+    }
+    out = tmp_path / "out"
+    refresh.refresh_addresses(spark, write_tables(tmp_path / "all", **tables), output_dir=out)
+    before, scheduler = snapshot(out), spark.sparkContext._jsc.sc().dagScheduler()
+    for name, rows in tables.items():
+        land(tmp_path / "without lookup", name, rows)
+    jobs = scheduler.numTotalJobs()
+    (row,) = refresh.refresh_addresses(spark, tmp_path / "without lookup", output_dir=out).collect()
+    assert row[2:] == ("skipped", None, None, None, "20250101")
+    assert snapshot(out) == before and scheduler.numTotalJobs() - jobs <= 15
+
+
+@pytest.mark.parametrize("renames_before_the_stop", [0, 1, 2])
+def test_a_swap_can_be_repeated_from_any_point(tmp_path, monkeypatch, renames_before_the_stop):
+    for folder, name in (("new", "second"), ("current", "first")):
+        (tmp_path / folder / name).mkdir(parents=True)
+    paths = [(tmp_path / folder).as_uri() for folder in ("new", "current", "replaced")]
+    allowed = [files.rename] * renames_before_the_stop
+    with monkeypatch.context() as patch, suppress(IndexError):
+        patch.setattr(files, "rename", lambda *paths: allowed.pop()(*paths))
+        datasets._swap(*paths, files.make_folder)
+    datasets._swap(*paths, files.make_folder)
+    assert sorted(tmp_path.glob("*/*")) == [tmp_path / "current/second", tmp_path / "replaced/first"]
+
+
+def test_web_maps_hold_the_published_rows(spark, data_dir, expected_outcomes, tmp_path):
+    found = by_key(refresh.publish_web_maps(spark, data_dir, output_dir=tmp_path), *MAP_TILE)
+    mapped = {row["dataset_id"] for row in expected_outcomes if row["tile_count"]}
+    flags = defaultdict(list)
+    for row in pq.read_table(tmp_path / "dataset_addresses/current").to_pylist():
+        point = row["longitude"], row["latitude"]
+        if row["dataset_id"] in mapped and decode.is_mappable(point):
+            for z in range(15):
+                flags[row["dataset_id"], z, *decode.tile_of(point, z)].append(row["out_of_bounds"])
+    assert found and set(found) == set(flags)
+    for key, tile in found.items():
+        count = len(flags[key])
+        assert (tile["detail_count"], tile["flagged_count"]) == (count, flags[key].count(True))
+        assert tile["feature_count"] == len(decode.tile_features(tile["mvt"], "addresses", 1))
+        assert tile["feature_count"] == (count if tile["z"] == 14 else min(count, 500))
 
 
 def test_second_workflow_run_rebuilds_only_undated_datasets(spark, awkward_dir, tmp_path):

@@ -12,17 +12,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from doorstep.functions.hilbert import hilbert_index
-from doorstep.operators import coverage, graphs, ordering, proximity
+from doorstep.operators import coverage, curve, graphs, ordering, proximity
+from doorstep.operators.gaps import near_pairs
 from doorstep.operators.joins import Blocks, BlockSize, attach, broadcast_if_small
-from doorstep.operators.validation import Boundaries
+from doorstep.operators.polygon_tiles import polygon_features
+from doorstep.operators.validation import BROADCAST_SETTING, Boundaries
+from doorstep.plain_sql import statements
 from doorstep.plans import addresses, layout, models, quality
 from doorstep.sources.register import Register
 from tests.support import decode, plane
-from tests.support.build import polygon
-from tests.support.compare import assert_same_rows, rows_of
+from tests.support.build import box, polygon
+from tests.support.compare import assert_same_rows, rows_of, run_sql
 from tests.support.expected import addresses_of
 
-TINY_BLOCKS = BlockSize(rows=40, bytes=200)
 SMALL_BLOCKS = BlockSize(rows=100, bytes=20_000)
 POINTS = "row_id bigint, longitude double, latitude double"
 
@@ -63,13 +65,49 @@ def clusters_by_brute_force(points: list[tuple]) -> set[tuple]:
 
 
 @pytest.mark.parametrize("method", ["with_offset", "with_containment", "with_edge_distance"])
-def test_shuffled_and_broadcast_validation_agree(spark, awkward_dir, like_a_cluster, method):
+def test_stored_and_broadcast_shapes_agree(spark, awkward_dir, like_a_cluster, settings, method):
     register = Register(spark, awkward_dir)
     rows = register.addresses().select("codice_istat", "longitude", "latitude")
     expected = rows_of(getattr(register.boundaries, method)(rows))
-    for size in (BlockSize(), TINY_BLOCKS):
-        shuffled = Boundaries(register.table("boundary_shapes"), broadcast_bytes=0, block_size=size)
-        assert_same_rows(rows_of(getattr(shuffled, method)(rows)), expected)
+    settings({BROADCAST_SETTING: "0"})
+    for size in (1 << 24, 200):
+        stored = Boundaries(register.table("boundary_shapes"), block_bytes=size)
+        assert_same_rows(rows_of(getattr(stored, method)(rows)), expected)
+
+
+@pytest.mark.parametrize("job", [addresses.validate_against_boundaries, addresses.publish_addresses])
+def test_jobs_with_boundaries_too_large_to_broadcast(spark, data_dir, like_a_cluster, settings, job):
+    settings({BROADCAST_SETTING: "0"})
+    assert_same_rows(rows_of(job(spark, data_dir)), run_sql(data_dir, statements()[job.__name__]))
+
+
+def test_gaps_beside_a_crowd_of_overlapping_shapes(spark, like_a_cluster):
+    squares = [box(i / 4_096, i / 4_096, 1 + i / 4_096, 1 + i / 4_096) for i in range(300)]
+    squares.append(box(-1, 0, -6.5 / 4_096, 1))
+    rows = [(i, f"{i:06d}", polygon(square)) for i, square in enumerate(squares)]
+    shapes = spark.createDataFrame(rows, "shape_id bigint, codice_istat string, geometry binary")
+    found = near_pairs(shapes).select("shape_a", "shape_b", "gap_deg", "mid_latitude")
+    assert sorted(found.collect()) == [(i, 300, (6.5 + i) / 4_096, i / 4_096) for i in (0, 1)]
+
+
+def test_one_large_shape_is_tiled_by_many_tasks(spark):
+    shape = spark.createDataFrame([(1, polygon(box(10, 40, 13, 43)))], "shape_id int, geometry binary")
+    pieces = polygon_features(shape, [], 12, 12).select("x", "y", F.spark_partition_id()).collect()
+    (west, north), (east, south) = decode.tile_of((10, 43), 12), decode.tile_of((13, 40), 12)
+    expected = [(x, y) for x in range(west, east + 1) for y in range(north, south + 1)]
+    assert sorted(row[:2] for row in pieces) == expected and len({row[2] for row in pieces}) > 2
+
+
+@pytest.mark.parametrize("sorted_locally", [0, 10**6])
+def test_files_are_even_wherever_the_sample_is_sorted(spark, monkeypatch, sorted_locally):
+    monkeypatch.setattr(curve, "_SORTED_LOCALLY", sorted_locally)
+    points = spark.range(40_000).selectExpr(
+        "id AS row_id", "id % 3 AS part", "if(id % 2 = 0, 0d, id / 1e3) longitude", "1d latitude"
+    )
+    ordered = curve.in_hilbert_files(points, points, 40_000, within=["part"])
+    parts, files = ordered.select("part", F.spark_partition_id()).toArrow().to_pydict().values()
+    assert parts == sorted(parts)
+    assert np.bincount(files).tolist() == pytest.approx([10_000] * 4, rel=0.2)
 
 
 def test_hot_key_is_cut_into_bounded_blocks(spark):

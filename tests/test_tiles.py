@@ -11,7 +11,8 @@ from doorstep.functions.mercator import tile_id
 from doorstep.operators.tiling import ADDRESS_ATTRIBUTES, address_tiles
 from doorstep.plain_sql import statements
 from doorstep.plans import addresses, tiles
-from doorstep.sinks.pmtiles import write_pmtiles
+from doorstep.sinks.pmtiles import Layer, write_maps
+from doorstep.sources.pmtiles import read_pmtiles
 from tests.support import decode, plane
 from tests.support.compare import by_key, published, run_sql
 from tests.support.expected import addresses_of, shapes_of
@@ -76,36 +77,48 @@ def test_crowded_tiles_are_encoded_in_slices_and_repeatably(spark, awkward_dir):
     assert first == second
 
 
-@pytest.mark.parametrize("archive_bytes", [1 << 30, 30_000])
-def test_archives_serve_tiles_by_byte_range(spark, awkward_dir, tmp_path, settings, archive_bytes):
+@pytest.mark.parametrize("split_zoom", [8, 12])
+def test_archives_serve_all_tiles_they_claim(spark, awkward_dir, tmp_path, settings, split_zoom):
     settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
-    options = {"output_dir": tmp_path, "archive_bytes": archive_bytes}
-    index = by_key(tiles.build_tile_archive(spark, awkward_dir, **options), "tile_id")
-    files = sorted((published(tmp_path, "tile_archive") / "archives").iterdir())
-    assert (len(files) == 1) == (archive_bytes == 1 << 30)
+    options = {"output_dir": tmp_path, "split_zoom": split_zoom}
+    index = by_key(tiles.build_tile_archive(spark, awkward_dir, **options), "z", "x", "y")
+    folder = published(tmp_path, "tile_archive") / "data"
+    entries = json.loads((folder / "map.json").read_text())["archives"]
+    assert {entry["file"] for entry in entries} == {file.name for file in folder.glob("*.pmtiles")}
     found = {}
-    for file in files:
-        archive = file.read_bytes()
-        for number, (start, size) in decode.archive_tiles(archive).items():
-            row = index.pop(min(index))
-            assert (row["tile_id"], row["archive"]) == (number, file.name)
-            assert (row["byte_offset"], row["byte_length"]) == (start, size)
-            payload = gzip.decompress(archive[start : start + size])
-            found[row["z"], row["x"], row["y"]] = row | {"mvt": payload}
+    for entry in entries:
+        archive = (folder / entry["file"]).read_bytes()
+        low, high, *box = struct.unpack_from("<2B4i", archive, 100)
+        west, south, east, north = box = [side / 1e7 for side in box]
         start, size = struct.unpack_from("<2Q", archive, 24)
         (layer,) = json.loads(gzip.decompress(archive[start : start + size]))["vector_layers"]
         assert (layer["id"], tuple(layer["fields"])) == ("addresses", ADDRESS_ATTRIBUTES)
+        assert all((said["minzoom"], said["maxzoom"]) == (low, high) for said in (entry, layer))
+        assert entry["bounds"] == box and (low, high) in [(0, split_zoom - 1), (split_zoom, 14)]
+
+        held = decode.archive_tiles(archive)
+        for (z, x, y), row in index.items():
+            first, last = decode.tile_of((west, north), z), decode.tile_of((east, south), z)
+            if low <= z <= high and first[0] <= x <= last[0] and first[1] <= y <= last[1]:
+                start, size = held.pop(row["tile_id"])
+                assert (row["byte_offset"], row["byte_length"]) == (start, size)
+                assert row["archive"] == entry["file"]
+                found[z, x, y] = row | {"mvt": gzip.decompress(archive[start : start + size])}
+        assert not held
     assert_tiles_show_the_addresses(found, awkward_dir)
 
 
 def test_archive_with_several_leaf_directories(spark, tmp_path):
-    ids = range(0, 30_000, 3)
-    rows = spark.range(0, 30_000, 3).selectExpr("8 AS z", "id AS tile_id", "binary(string(id)) mvt")
-    write_pmtiles(rows, tmp_path.as_uri(), {}, (0, 0, 1, 1))
-    archive = (tmp_path / "archives/part-00000.pmtiles").read_bytes()
+    cells = spark.range(0, 30_000, 3).selectExpr("8 z", "int(id % 256) x", "int(id div 256) y")
+    rows = cells.select("*", tile_id()).selectExpr("*", "binary(string(tile_id)) AS mvt")
+    write_maps(rows, tmp_path.as_uri(), Layer("numbers", {}), split_zoom=9)
+    file = tmp_path / "data/overview.pmtiles"
+    archive, expected = file.read_bytes(), sorted(rows.collect())
     ranges = decode.archive_tiles(archive).items()
-    payloads = {i: int(gzip.decompress(archive[at : at + size])) for i, (at, size) in ranges}
-    assert payloads == dict(zip(ids, ids))
+    payloads = {i: gzip.decompress(archive[at : at + size]) for i, (at, size) in ranges}
+    assert payloads == {row.tile_id: row.mvt for row in expected}
+    read = read_pmtiles(spark.createDataFrame([(file.as_uri(),)], "path string"))
+    assert sorted(read.drop("path").collect()) == expected
 
 
 def test_boundary_tiles_show_each_address_in_its_municipality(spark, data_dir):
