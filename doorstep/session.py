@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from doorstep import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_ROCKSDB_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def build_session(name: str, settings: dict[str, str] | None = None) -> SparkSession:
@@ -27,6 +28,8 @@ def build_session(name: str, settings: dict[str, str] | None = None) -> SparkSes
         "spark.sql.session.timeZone": "UTC",
         "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
         "spark.sql.codegen.cache.maxEntries": "2000",
+        "spark.sql.streaming.stateStore.providerClass": _ROCKSDB_STATE,
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
         "spark.checkpoint.compress": "true",
         "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     }

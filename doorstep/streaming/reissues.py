@@ -1,11 +1,16 @@
 """Follow reissued address lines as they land.
 
 Lines and their repeats can land many weeks late and must still count correctly, so no watermark
-expires state here. Use the RocksDB state store on a cluster.
+expires state here. The library's own session therefore keeps state in RocksDB, off the heap.
 """
 
+from collections import Counter
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState
 
 from doorstep.functions.columns import sums
 from doorstep.functions.coordinates import is_located, is_mappable
@@ -16,10 +21,10 @@ from doorstep.operators.cleaning import (
     with_coordinates,
     with_names,
 )
-from doorstep.operators.joins import broadcast_if_small, stack
+from doorstep.operators.joins import stack
 from doorstep.operators.validation import with_flags
 from doorstep.schema import CODE, ENTRANCE, POINT, RAW_POINT
-from doorstep.session import stage
+from doorstep.session import ship_package, stage
 from doorstep.sinks.output import Output, write_table
 from doorstep.sources.register import Register
 from doorstep.streaming.runner import drain, upsert_totals
@@ -30,7 +35,9 @@ _VALIDATED = (
     "line_id bigint, release_date date, codice_istat string, nome_comune string, "
     "longitude double, latitude double, oob_distance_m double, out_of_bounds boolean"
 )
-_CURRENT_LINES = f"{ENTRANCE} string, line struct<release_date:date,line_id:bigint,x:int,y:int>"
+_NO_TILE = -1
+_CURRENT_LINES = "serials array<string>, lines array<array<bigint>>"
+_TILE_CHANGES = "x int, y int, day int, entrance_count bigint"
 _TILE_COUNTS = "x int, y int, release_date date, entrance_count bigint"
 
 
@@ -73,44 +80,32 @@ def stream_tile_counts(
 ) -> DataFrame:
     """Keep a count of entrances per detail tile while they move, appear and lose their point.
 
-    Each batch appends the entrances whose current line changed, then takes one off the count of the
-    former line's tile and adds one to the new. Counts are stored per tile and release, so that a
-    tile's latest release can also fall back when entrances leave.
+    The state store holds each entrance's current line. A newer line takes one off the count of the
+    former tile and adds one to its own, so a batch never reads earlier lines. Counts are stored per
+    tile and release, so that a tile's latest release can also fall back when entrances leave.
     """
     output = Output(spark, output_dir, "tile_counts")
-    x, y = (F.when(is_mappable(), number) for number in tile_of(DETAIL_ZOOM))
-    line = F.struct("release_date", "line_id", x.alias("x"), y.alias("y"))
-    lines = (
+    x, y = (F.when(is_mappable(), number).otherwise(_NO_TILE) for number in tile_of(DETAIL_ZOOM))
+    line = F.unix_date("release_date").alias("day"), "line_id", x.alias("x"), y.alias("y")
+    # Serials that differ only in their last two characters share an entry and a call into Python.
+    neighbours = F.left(ENTRANCE, F.length(ENTRANCE) - 2).alias("neighbours")
+    ship_package(spark)
+    changes = (
         with_coordinates(Register(spark, data_dir).stream("address_reissues", files_per_batch))
         .dropna(subset=ENTRANCE)
-        .select(ENTRANCE, line.alias("line"))
+        .select(neighbours, ENTRANCE, *line)
+        .groupBy("neighbours")
+        .applyInPandasWithState(_tile_changes, _TILE_CHANGES, _CURRENT_LINES, "update", "NoTimeout")
     )
 
     def update(batch: DataFrame, folder: str) -> None:
-        touched = broadcast_if_small(batch.select(ENTRANCE).distinct())
-        known = output.read(_CURRENT_LINES, "lines").join(touched, ENTRANCE, "left_semi")
-        changes = write_table(
-            stack(batch, known.withColumn("former", F.col("line")))
-            .groupBy(ENTRANCE)
-            .agg(F.max("line").alias("line"), F.max("former").alias("former"))
-            .where("line IS DISTINCT FROM former"),
-            f"{folder}/lines",
-        )
-        counts = (
-            stack(
-                output.read(_TILE_COUNTS, latest_only=True),
-                changes.select("line.*", F.lit(1).alias("entrance_count")),
-                changes.select("former.*", F.lit(-1).alias("entrance_count")),
-            )
-            .dropna(subset="x")
-            .groupBy("x", "y", "release_date")
-            .agg(*sums("entrance_count"))
-        )
-        write_table(counts.where("entrance_count > 0"), f"{folder}/data")
-
-    drain(lines, output, update, append=True)
+        dated = batch.withColumn("release_date", F.date_from_unix_date("day"))
+        counts = stack(output.read(_TILE_COUNTS), dated).groupBy("x", "y", "release_date")
+        write_table(counts.agg(*sums("entrance_count")).where("entrance_count > 0"), f"{folder}/data")
+
+    drain(changes, output, update)
     return (
-        output.read(_TILE_COUNTS, latest_only=True)
+        output.read(_TILE_COUNTS)
         .groupBy("x", "y")
         .agg(*sums("entrance_count"), F.max("release_date").alias("latest_release"))
     )
@@ -141,3 +136,21 @@ def stream_landing_counts(
     )
     totals = tallies.groupBy(*keys).agg(*sums(*tallies.drop(*keys).columns))
     return upsert_totals(totals, Output(spark, output_dir, "landing_counts"), keys)
+
+
+def _tile_changes(
+    _: tuple, batches: Iterator[pd.DataFrame], state: GroupState
+) -> Iterator[pd.DataFrame]:
+    """Advance some entrances' lines of day, id, x and y, and give the net change of each count."""
+    former = dict(zip(*state.get)) if state.exists else {}
+    current = dict(former)
+    for batch in batches:
+        lines = batch[["day", "line_id", "x", "y"]].to_numpy().tolist()
+        for serial, line in zip(batch[ENTRANCE], lines):
+            current[serial] = max(line, current.get(serial, line))
+    state.update((list(current), list(current.values())))
+
+    counts = Counter((x, y, day) for day, _, x, y in current.values())
+    counts.subtract((x, y, day) for day, _, x, y in former.values())
+    if changes := [(*key, count) for key, count in counts.items() if count and key[0] != _NO_TILE]:
+        yield pd.DataFrame(changes, columns=["x", "y", "day", "entrance_count"])

@@ -1,13 +1,15 @@
 import random
+from datetime import date
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from doorstep import files
 from doorstep.plain_sql import statements
+from doorstep.sinks.output import Output
 from doorstep.streaming import downloads, reissues
 from tests.support import decode
-from tests.support.build import land, write_tables
+from tests.support.build import land, line, write_tables
 from tests.support.compare import assert_same_rows, rows_of, run_sql, table_rows
 
 STATIC = ("region_codes", "municipality_rows", "boundary_shapes")
@@ -90,3 +92,13 @@ def test_order_batches_and_stops_change_nothing(
             job(spark, landing, output_dir=tmp_path, files_per_batch=1)
     stored = job(spark, landing, output_dir=tmp_path, files_per_batch=1)
     assert_same_rows(rows_of(stored), run_sql(awkward_dir, statements()[job.__name__]))
+
+
+def test_a_batch_of_tile_counts_needs_only_the_counts_before_it(spark, tmp_path):
+    landing = write_tables(tmp_path / "in")
+    for month in (1, 2, 3):
+        moved = [line(month, month, "a", 10 + month, 45, progressivo_accesso="7")]
+        land(landing, "address_reissues", moved)
+        stored = reissues.stream_tile_counts(spark, landing, output_dir=tmp_path)
+        assert stored.collect() == [(*decode.tile_of((10 + month, 45), 14), 1, date(2025, month, 1))]
+        assert len(stored.inputFiles()) == len(Output(spark, tmp_path, "tile_counts").folders()) == 1
