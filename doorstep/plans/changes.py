@@ -1,12 +1,13 @@
 """What later releases and redrawn boundaries change, and keeping stored tables up to date."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from doorstep.functions.coordinates import is_mappable, metres, read_number
 from doorstep.functions.mercator import DETAIL_ZOOM, tile_of
+from doorstep.functions.text import strip
 from doorstep.operators.cleaning import located, with_coordinates
-from doorstep.operators.joins import attach, broadcast_if_small, stack
+from doorstep.operators.joins import attach, broadcast_if_small, shuffled, stack
 from doorstep.operators.reissues import (
     entrance_table,
     latest_release,
@@ -18,42 +19,68 @@ from doorstep.operators.shapes import winning_patches
 from doorstep.operators.tiling import pyramid
 from doorstep.operators.validation import Boundaries, is_flagged, quality_counts
 from doorstep.schema import CODE, ENTRANCE, FIELDS, POINT, RAW_POINT
-from doorstep.session import stage
+from doorstep.session import stage, stage_table
 from doorstep.sinks.output import KeyedOutput, Output
 from doorstep.sources.register import Register
 
 # What a map shows of an entrance, and what its history tracks.
 _LABELS = (CODE, "odonimo", "civico", "esponente")
 
+# What tells the entrances of one street apart.
+_NUMBERING = ("civico", "esponente", "specificita", "metrico", "progressivo_snc")
+
 
 def diff_releases(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the entrances added, removed or changed from the first release to a code's latest."""
-    register = Register(spark, data_dir)
-    sides = register.rows_sent_again(), latest_release(register.table("address_reissues"))
-    seen = stack(*map(observations, sides)).dropna(subset=ENTRANCE)
-    reissued, version = F.isnotnull("recency.release_date"), F.struct("recency", *FIELDS)
     old, new = F.col("old"), F.col("new")
     names = (F.when(~old[name].eqNullSafe(new[name]), name) for name in FIELDS)
     differing = F.concat_ws(",", *names)
     change = F.when(old.isNull(), "added").when(new.isNull(), "removed").otherwise("changed")
-    moved = metres(*(read_number(new[name]) - read_number(old[name]) for name in RAW_POINT))
     return (
-        seen.groupBy(CODE, ENTRANCE)
-        .agg(
-            F.max(F.when(~reissued, version)).alias("old"),
-            F.max(F.when(reissued, version)).alias("new"),
-        )
+        _old_and_new(Register(spark, data_dir))
         .where(differing != "")
         .select(
             CODE,
             ENTRANCE,
             change.alias("change_type"),
             F.when(change == "changed", differing).alias("changed_fields"),
-            moved.alias("moved_m"),
+            _moved(old, new).alias("moved_m"),
         )
     )
 
 
+def link_rekeyed_entrances(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Map the entrance serials that vanished in a reissue to the new serials at the same address.
+
+    An address is a street and its numbering, regardless of case and outer white space. A removed
+    entrance is 'linked' only if it and one added entrance are alone there; with no added one it is
+    'gone', and otherwise 'ambiguous'. Candidates are counted per address, never paired.
+    """
+    old, new, seen = F.col("old"), F.col("new"), F.coalesce("old", "new")
+    numbering = (F.upper(strip(F.coalesce(seen[name], F.lit("")))) for name in _NUMBERING)
+    street = seen["progressivo_nazionale"]
+    address = F.when(street.isNotNull(), F.array(CODE, street, *numbering))
+    one_sided = _old_and_new(Register(spark, data_dir)).where(old.isNull() | new.isNull())
+    one_sided = stage_table(one_sided.withColumn("address", address))
+    added = F.when(new.isNotNull(), F.struct(ENTRANCE, *(f"new.{name}" for name in RAW_POINT)))
+    addresses = (
+        one_sided.dropna(subset="address")
+        .groupBy("address")
+        .agg(F.count(old).alias("removed"), F.count(new).alias("added"), F.max(added).alias("heir"))
+    )
+    count = F.zeroifnull("added")
+    linked = (count == 1) & (F.col("removed") == 1)
+    heir = F.when(linked, F.col("heir"))
+    return attach(one_sided.where(new.isNull()), shuffled(addresses), ["address"]).select(
+        CODE,
+        F.col(ENTRANCE).alias("old_serial"),
+        F.when(count == 0, "gone").when(linked, "linked").otherwise("ambiguous").alias("status"),
+        count.alias("candidate_count"),
+        heir[ENTRANCE].alias("new_serial"),
+        _moved(old, heir).alias("moved_m"),
+    )
+
+
 def upsert_addresses(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:
@@ -217,3 +244,18 @@ def quality_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _line_counts(rows: DataFrame) -> DataFrame:
     return rows.groupBy(CODE, "release_date").agg(F.count("*").alias("line_count"))
+
+
+def _old_and_new(register: Register) -> DataFrame:
+    """Per code and entrance, its fields in the first release and in that code's latest."""
+    sides = register.rows_sent_again(), latest_release(register.table("address_reissues"))
+    seen = stack(*map(observations, sides)).dropna(subset=ENTRANCE)
+    reissued, version = F.isnotnull("recency.release_date"), F.struct("recency", *FIELDS)
+    return seen.groupBy(CODE, ENTRANCE).agg(
+        F.max(F.when(~reissued, version)).alias("old"),
+        F.max(F.when(reissued, version)).alias("new"),
+    )
+
+
+def _moved(old: Column, new: Column) -> Column:
+    return metres(*(read_number(new[name]) - read_number(old[name]) for name in RAW_POINT))

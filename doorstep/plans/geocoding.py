@@ -7,8 +7,8 @@ from doorstep.functions.columns import computed_once
 from doorstep.functions.coordinates import is_located, is_mappable
 from doorstep.functions.text import house_number, street_key, strip
 from doorstep.operators.cleaning import located
+from doorstep.operators.corrections import HOUSE, house_estimates
 from doorstep.operators.joins import attach, shuffled
-from doorstep.operators.ordering import with_neighbours
 from doorstep.operators.proximity import nearest_points
 from doorstep.operators.validation import is_flagged
 from doorstep.schema import CODE, POINT, STREET
@@ -27,35 +27,12 @@ def interpolate_coordinates(spark: SparkSession, data_dir: str) -> DataFrame:
     ``basis`` is 'same_number', 'between' the nearest numbers on the same side, or 'none'.
     """
     register = Register(spark, data_dir)
-    house = [*STREET, "number"]
-    number, anchor = F.col("number"), F.col("anchor")
-    mean = (F.avg(F.when(~is_flagged(), F.col(axis))).alias(axis) for axis in POINT)
-    houses = (
-        register.measured("progressivo_nazionale", "civico")
-        .select("*", computed_once(house_number().alias("number")))
-        .dropna(subset=house)
-        .groupBy(*house)
-        .agg(
-            F.when(F.some(~is_flagged()), F.struct(number, *mean)).alias("anchor"),
-            F.some(~is_located()).alias("wanted"),
-        )
-        .withColumn("side", number % 2)
-    )
-    below, above = F.col("below"), F.col("above")
-    share = (number - below.number) / (above.number - below.number)
-    basis = F.when(anchor.isNotNull(), "same_number").when(share.isNotNull(), "between")
-    point = (
-        F.coalesce(anchor[axis], below[axis] + share * (above[axis] - below[axis])).alias(axis)
-        for axis in POINT
-    )
-    estimates = (
-        with_neighbours(houses, [*STREET, "side"], "number", "anchor")
-        .where("wanted")
-        .select(*house, basis.alias("basis"), *point)
-    )
+    measured = register.measured("progressivo_nazionale", "civico")
+    numbered = measured.select("*", computed_once(house_number().alias("number")))
+    estimates = house_estimates(numbered, wanted=~is_located())
     unlocated = register.addresses().where(~is_located())
     unlocated = unlocated.select("row_id", *STREET, house_number().alias("number"))
-    estimated = attach(unlocated, shuffled(estimates), house)
+    estimated = attach(unlocated, shuffled(estimates), HOUSE)
     return estimated.select("row_id", "basis", *POINT).fillna("none")
 
 

@@ -1,10 +1,10 @@
 """Where flagged addresses really lie, and how they got there."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from doorstep.functions.coordinates import is_located
-from doorstep.functions.projection import utm_to_lonlat
+from doorstep.operators.corrections import is_at_zero, undone_errors
 from doorstep.operators.graphs import fewest_hops
 from doorstep.operators.joins import attach, shuffled
 from doorstep.operators.shapes import to_vertices
@@ -15,10 +15,6 @@ from doorstep.schema import CODE, POINT
 from doorstep.session import stage
 from doorstep.sources.register import Register
 
-# Coordinates in these ranges may be UTM metres that were never converted.
-PLAUSIBLE_EASTINGS = (1_000, 2_000_000)
-PLAUSIBLE_NORTHINGS = (1_000, 9_000_000)
-
 
 def locate_flagged_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the municipality in which each flagged or uncheckable address really lies.
@@ -39,30 +35,10 @@ def diagnose_coordinate_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     register = Register(spark, data_dir)
     flagged = stage(register.measured().where(is_flagged()).select("row_id", CODE, *POINT))
-    x, y = F.col("longitude"), F.col("latitude")
-    at_zero = (x == 0) & (y == 0)
-    in_metres = x.between(*PLAUSIBLE_EASTINGS) & y.between(*PLAUSIBLE_NORTHINGS)
-    undone = {
-        "swapped": (y, x),
-        "sign": (F.abs(x), F.abs(y)),
-        "projected": [F.when(in_metres, degrees) for degrees in utm_to_lonlat(x, y)],
-    }
-
-    def attempt(rank: int, cause: str) -> Column:
-        point = (value.alias(axis) for value, axis in zip(undone[cause], POINT))
-        return F.struct(F.lit(rank).alias("rank"), F.lit(cause).alias("cause"), *point)
-
-    attempts = F.array(*(attempt(rank, cause) for rank, cause in enumerate(undone)))
-    candidates = flagged.where(~at_zero).select("row_id", CODE, F.inline(attempts))
-    fixes = (
-        register.boundaries.with_offset(candidates)
-        .where(~is_flagged())
-        .groupBy("row_id")
-        .agg(F.min(F.struct("rank", "cause", *POINT)).alias("fix"))
-    )
+    fixes = undone_errors(flagged, register.boundaries)
     return flagged.join(fixes, "row_id", "left").select(
         "row_id",
-        F.coalesce(F.when(at_zero, "zero"), "fix.cause", F.lit("misplaced")).alias("cause"),
+        F.coalesce(F.when(is_at_zero(), "zero"), "fix.cause", F.lit("misplaced")).alias("cause"),
         *(F.col(f"fix.{axis}").alias(f"fixed_{axis}") for axis in POINT),
     )
 

@@ -7,6 +7,7 @@ from doorstep.functions.columns import sums
 from doorstep.functions.coordinates import is_located
 from doorstep.functions.shapes import has_geometry
 from doorstep.functions.text import street_key, strip
+from doorstep.operators.corrections import surviving_rows
 from doorstep.operators.joins import shuffled, stack
 from doorstep.schema import CODE, ENTRANCE, FIELDS, POINT
 from doorstep.session import stage
@@ -99,19 +100,12 @@ def deduplicate_entrances(
     entrance serial each stand alone.
     """
     register = Register(spark, data_dir)
-    last_located = F.max(F.when(is_located(), F.col("row_id")))
     # The hash skips nulls, so it is also told which fields are null.
     content = F.xxhash64(*FIELDS, *map(F.isnull, FIELDS))
-    survivors = (
-        register.addresses()
-        .withColumn("content", content)
-        .groupBy(ENTRANCE, F.when(F.isnull(ENTRANCE), F.col("row_id")).alias("alone"))
-        .agg(
-            F.coalesce(last_located, F.max("row_id")).alias("row_id"),
-            F.count("*").alias("copy_count"),
-            (F.min("content") != F.max("content")).alias("conflicting"),
-        )
-        .drop(ENTRANCE, "alone")
+    survivors = surviving_rows(
+        register.addresses().withColumn("content", content),
+        F.count("*").alias("copy_count"),
+        (F.min("content") != F.max("content")).alias("conflicting"),
     )
     kept = register.spread("address_rows").join(shuffled(survivors), "row_id")
     stored = Output(spark, output_dir, "entrances").publish(kept)
