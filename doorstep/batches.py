@@ -50,7 +50,7 @@ def for_each_batch(frame: DataFrame, action: Callable[[pa.RecordBatch], object])
     map_batches(frame, run, frame.schema).write.format("noop").mode("append").save()
 
 
-def runs_of(batches: Iterable[pa.RecordBatch], key: str | None) -> Iterator[tuple[object, Iterator]]:
+def runs_of(batches: Iterable[pa.RecordBatch], key: str | None) -> Iterator[tuple]:
     """Each value of a sorted key column with the batches of its rows; without a key, all as one."""
 
     def stretches(batch: pa.RecordBatch) -> Iterator[tuple]:

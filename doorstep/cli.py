@@ -6,15 +6,16 @@ import logging
 import pkgutil
 from collections.abc import Callable, Sequence
 from importlib import import_module
+from types import ModuleType
 from typing import get_args
 
 from doorstep import plans, streaming
 from doorstep.session import build_session
 
 
-def find_jobs() -> dict[str, Callable]:
-    """Every public function of ``(spark, data_dir)`` in the batch and streaming packages."""
-    modules = (
+def find_jobs(*modules: ModuleType) -> dict[str, Callable]:
+    """Every public function of ``(spark, data_dir)``, by default of all address jobs' modules."""
+    modules = modules or (
         import_module(f"{package.__name__}.{module.name}")
         for package in (plans, streaming)
         for module in pkgutil.iter_modules(package.__path__)
@@ -28,11 +29,11 @@ def find_jobs() -> dict[str, Callable]:
     }
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(*modules: ModuleType) -> argparse.ArgumentParser:
     """One subcommand per job, with the job's keyword arguments as its options."""
-    parser = argparse.ArgumentParser(prog="doorstep", description="Address register jobs on Spark.")
+    parser = argparse.ArgumentParser(prog="doorstep", description="Run a job on Spark.")
     commands = parser.add_subparsers(title="jobs", metavar="JOB", required=True)
-    for name, job in sorted(find_jobs().items()):
+    for name, job in sorted(find_jobs(*modules).items()):
         about = inspect.getdoc(job)
         command = commands.add_parser(name, help=about.split("\n")[0], description=about)
         command.formatter_class = argparse.RawDescriptionHelpFormatter
@@ -45,8 +46,8 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    options = vars(build_parser().parse_args(arguments))
+def main(arguments: Sequence[str] | None = None, modules: Sequence[ModuleType] = ()) -> None:
+    options = vars(build_parser(*modules).parse_args(arguments))
     job, result_path = options.pop("job"), options.pop("result")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("doorstep").setLevel(logging.INFO)

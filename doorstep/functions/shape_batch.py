@@ -10,13 +10,11 @@ from doorstep.geometry import wkb
 from doorstep.geometry.rings import cross
 
 _HEADER_BYTES, _COUNT_BYTES, _VERTEX_BYTES = 9, 4, 16
-_PROBLEMS = (
-    None,
-    _CUT_SHORT := "not WKB, or cut short",
-    _OTHER_TYPE := "the geometry is not a two-dimensional polygon",
-    _NOT_FINITE := "a coordinate is not finite",
-    _TOO_LONG := "bytes after the end of the geometry",
-)
+_CUT_SHORT = "not WKB, or cut short"
+_OTHER_TYPE = "the geometry is not a two-dimensional polygon"
+_NOT_FINITE = "a coordinate is not finite"
+_TOO_LONG = "bytes after the end of the geometry"
+_PROBLEMS = (None, _CUT_SHORT, _OTHER_TYPE, _NOT_FINITE, _TOO_LONG)
 
 
 class Edges(NamedTuple):
@@ -41,7 +39,8 @@ class ShapeBatch:
         self._load(polygons, rings)
         shapes = self.ring_shape[self.point_ring]
         self._reader.require(shapes, np.isfinite(self.points), _NOT_FINITE)
-        self.present = (np.bincount(shapes, minlength=self.count) > 0) & (self._reader.problems == 0)
+        has_points = np.bincount(shapes, minlength=self.count) > 0
+        self.present = has_points & (self._reader.problems == 0)
         if not self.present[self.polygon_shape].all():
             self._load(polygons[:, self.present[polygons[0]]], rings[:, self.present[rings[0]]])
 
@@ -50,8 +49,9 @@ class ShapeBatch:
         return pa.array(_PROBLEMS).take(self._reader.problems)
 
     def edges(self) -> Edges:
-        """All edges that have a length. A ring without any is one edge from its vertex to itself."""
-        following = self.points[self._firsts + (self._places + 1) % self.ring_sizes[self.point_ring]]
+        """All edges that have a length. A ring without any has one from its vertex to itself."""
+        next_places = (self._places + 1) % self.ring_sizes[self.point_ring]
+        following = self.points[self._firsts + next_places]
         kept = self.points != following
         kept |= (self._places == 0) & (self._per_ring(kept) == 0)[self.point_ring]
         ring = self.point_ring[kept]
@@ -113,14 +113,14 @@ class _Reader:
         self._at[rows[kinds != wkb.MULTIPOLYGON]] -= _HEADER_BYTES
 
         polygons, rings = [np.empty((3, 0), np.int64)], [np.empty((4, 0), np.int64)]
-        while len(rows := rows[(self.problems[rows] == 0) & (polygons_left[rows] + rings_left[rows] > 0)]):
+        while len(rows := self._sound(rows[polygons_left[rows] + rings_left[rows] > 0])):
             opening, kinds, counts = self._header(rows[rings_left[rows] == 0])
             self.require(opening, kinds == wkb.POLYGON, _OTHER_TYPE)
             polygons.append(np.stack([opening, self._at[opening], counts]))
             polygons_left[opening] -= 1
             rings_left[opening] = counts
 
-            inside = rows[(self.problems[rows] == 0) & (rings_left[rows] > 0)]
+            inside = self._sound(rows[rings_left[rows] > 0])
             sizes, starts = self._number(inside, 0), self._at[inside] + _COUNT_BYTES
             rings.append(np.stack([inside, starts, sizes, self._little_endian[inside]]))
             self._advance(inside, _COUNT_BYTES + _VERTEX_BYTES * sizes)
@@ -131,6 +131,9 @@ class _Reader:
     def require(self, rows: np.ndarray, condition: np.ndarray, problem: str) -> None:
         self.problems[rows[~condition & (self.problems[rows] == 0)]] = _PROBLEMS.index(problem)
 
+    def _sound(self, rows: np.ndarray) -> np.ndarray:
+        return rows[self.problems[rows] == 0]
+
     def _header(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         order = self.data[self._at[rows]]
         self.require(rows, order <= 1, _CUT_SHORT)

@@ -71,7 +71,8 @@ def _shortest_lines(a: pa.Array, b: pa.Array, reach: pa.Array) -> pa.Array:
     vertices, edges = start[np.append(own, other)], np.append(other, own)
     feet = closest_points(vertices, start[edges], end[edges])
     middles = (vertices + feet) / 2
-    lines, owners = np.stack([np.abs(vertices - feet), middles.real, middles.imag]), np.tile(pair, 2)
+    lines = np.stack([np.abs(vertices - feet), middles.real, middles.imag])
+    owners = np.tile(pair, 2)
     best = np.full((len(lines), count), np.inf)
     for field, least in enumerate(best):
         np.minimum.at(least, owners, lines[field])

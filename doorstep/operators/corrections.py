@@ -66,7 +66,7 @@ def is_at_zero() -> Column:
 
 
 def undone_errors(flagged: DataFrame, boundaries: Boundaries) -> DataFrame:
-    """``row_id`` and ``fix``, a cause and a point, of the flagged rows whose error can be undone."""
+    """``row_id`` and ``fix``, a cause and a point, of the rows whose error can be undone."""
     x, y = F.col("longitude"), F.col("latitude")
     in_metres = x.between(*PLAUSIBLE_EASTINGS) & y.between(*PLAUSIBLE_NORTHINGS)
     undone = {

@@ -163,7 +163,8 @@ def _doors(patches: DataFrame, size: float) -> DataFrame:
 
 @batch_function("array<struct<cell_x:bigint,cell_y:bigint,geometry:binary>>")
 def _cut_into_cells(geometry: pa.Array, sizes: pa.Array) -> pa.Array:
-    cells = map(rings.cut_into_cells, map(rings.open_rings, geometry.to_pylist()), sizes.to_pylist())
+    shapes = map(rings.open_rings, geometry.to_pylist())
+    cells = map(rings.cut_into_cells, shapes, sizes.to_pylist())
     pieces = [[(x, y, wkb.write([parts])) for x, y, parts in own] for own in cells]
     fields = {"cell_x": pa.int64(), "cell_y": pa.int64(), "geometry": pa.binary()}
     return pa.array(pieces, pa.list_(pa.struct(fields)))

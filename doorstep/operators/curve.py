@@ -42,7 +42,8 @@ def in_hilbert_files(
     most, fewest = (ceil(count / rows) for rows in _FILE_ROWS)
     files = max(1, fewest, min(most, task_count(source.sparkSession)))
     tie = F.pmod(F.xxhash64(*ties), 2**_TIE_BITS)
-    place, order = (F.shiftleft(hilbert_key(), _TIE_BITS) + tie).alias("_place"), [*within, "_place"]
+    place = (F.shiftleft(hilbert_key(), _TIE_BITS) + tie).alias("_place")
+    order = [*within, "_place"]
     # Unlike a sample, this filter passes below the parsing of coordinates.
     drawn = F.pmod(F.xxhash64(F.lit(1), *ties), max(count, 1)) < _SAMPLED_PER_FILE * files
     cuts = _sample_cuts(source.where(drawn).select(*within, place), files)

@@ -54,7 +54,7 @@ def polygon_features(
 
 @batch_function("array<struct<corners:array<int>,outline:binary>>")
 def _tile_blocks(geometry: pa.Array, zooms: pa.Array) -> pa.Array:
-    """Each shape in pixels, clipped to the blocks it reaches, with its first and last tile there."""
+    """Each shape in pixels, clipped to the blocks it reaches, with its first and last tiles."""
     blocks = map(list, map(_blocks_of, geometry.to_pylist(), zooms.to_pylist()))
     fields = {"corners": pa.list_(pa.int32()), "outline": pa.binary()}
     return pa.array(blocks, pa.list_(pa.struct(fields)))
@@ -79,7 +79,9 @@ def _blocks_of(geometry: bytes | None, zoom: int) -> Iterator[tuple]:
 
 def _pieces_of(outline: bytes, corners: list[int]) -> list[tuple]:
     cells = rings.cut_into_cells(rings.flattened(wkb.read(outline)), EXTENT, BUFFER_PIXELS, corners)
-    clipped = {(x, y): [np.round(part - complex(x, y) * EXTENT) for part in parts] for x, y, parts in cells}
+    clipped = {
+        (x, y): [np.round(part - complex(x, y) * EXTENT) for part in parts] for x, y, parts in cells
+    }
     outlines = (
         _drawable_rings(rings.oriented([parts]) if plain else validity.even_odd_polygons(parts))
         for parts, plain in zip(clipped.values(), validity.are_plain(list(clipped.values())))

@@ -87,9 +87,13 @@ def publish_datasets(
     addresses = project_addresses(usable, lookup, shapes, ["dataset_id", *RECORD])
     ordered = in_hilbert_files(addresses, points, records.count(), RECORD, ["dataset_id"])
 
+    columns = ["dataset_id", *STORED_COLUMNS]
     with output.building() as folder:
-        write = partial(write_geoparquet, ordered, folder, ["dataset_id", *STORED_COLUMNS], "dataset_id")
-        written = write_beside(write, folder, rejected=records.dropna(subset="problem").drop(*POINT))
+        written = write_beside(
+            lambda: write_geoparquet(ordered, folder, columns, partition_by="dataset_id"),
+            folder,
+            rejected=records.dropna(subset="problem").drop(*POINT),
+        )
         report = write_table(_with_counts(verdicts, written.manifest), f"{folder}/datasets")
     stored = StructType([written.schema[name] for name in STORED_COLUMNS])
     output.install(folder, sound, partial(write_empty_geoparquet, stored))

@@ -47,9 +47,10 @@ class ShapePairs:
         A group also pairs with itself. A pair needs two different codes among its members.
         """
         pairs = _meeting_boxes(stage(_filed(self._groups.drop("geometry"), 0.0)))
-        pairs = pairs.where(_codes_differ()).selectExpr("a.copy_of AS copy_a", "b.copy_of AS copy_b")
+        pairs = pairs.where(_codes_differ()).selectExpr("a.copy_of copy_a", "b.copy_of copy_b")
         for side in "ab":
-            geometries = self._groups.selectExpr(f"copy_of copy_{side}", f"geometry geometry_{side}")
+            names = f"copy_{side}", f"geometry_{side}"
+            geometries = self._groups.select("copy_of", "geometry").toDF(*names)
             pairs = pairs.join(geometries, f"copy_{side}")
         return pairs.repartition(task_count(pairs.sparkSession), "copy_a", "copy_b")
 
@@ -132,7 +133,7 @@ def covering_codes(points: DataFrame, shapes: DataFrame) -> DataFrame:
 
 
 def _gaps(pairs: DataFrame, stretches: DataFrame, reach: float) -> DataFrame:
-    """The shortest line over each pair's ``numbers`` of stretches; of equals, the most south-west."""
+    """The shortest line over a pair's ``numbers`` of stretches; of equals, the most south-west."""
     for place, side in enumerate("ab"):
         names = f"copy_{side}", f"number_{side}", f"path_{side}"
         paths = stretches.select("copy_of", "number", "path").toDF(*names)

@@ -87,7 +87,8 @@ class Boundaries:
             for block in np.unique(blocks):
                 own = np.flatnonzero(blocks == block)
                 for outlines in outlines_of(block):
-                    least[own] = np.fmin(least[own], outlines.apply(measure, keys.take(own), points[own]))
+                    values = outlines.apply(measure, keys.take(own), points[own])
+                    least[own] = np.fmin(least[own], values)
             return pa.array(least, from_pandas=True)
 
         block = F.lit(0)

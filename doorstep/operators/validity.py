@@ -34,10 +34,11 @@ def repair_suspects(shapes: DataFrame) -> DataFrame:
 
 
 def screened(shapes: DataFrame) -> DataFrame:
-    """``shape_id`` and ``suspect`` of all rows with geometry. Who is no suspect is valid."""
+    """``shape_id`` and ``suspect`` of all rows with geometry. All but the suspects are valid."""
     ring = F.col("rings")[0]
     distinct = F.filter(ring, lambda vertex, place: vertex != _ahead(ring, place, 1))
-    rings = shapes.select("shape_id", computed_once(F.flatten(to_polygons("geometry")).alias("rings")))
+    stored = F.flatten(to_polygons("geometry")).alias("rings")
+    rings = shapes.select("shape_id", computed_once(stored))
     rings = stage(
         rings.where(F.size("rings") > 0).select(
             "shape_id", F.when(F.size("rings") == 1, distinct).otherwise(F.array()).alias("ring")
@@ -71,7 +72,7 @@ def _turn(a: Column, b: Column, c: Column) -> Column:
 
 
 def _corners(rings: DataFrame) -> DataFrame:
-    """Each edge from ``a`` to ``b`` with the next vertex ``c``, and a ``cell`` size for its ring."""
+    """Each edge from ``a`` to ``b`` with the next vertex ``c``, and its ring's ``cell`` size."""
     ring, number = F.col("ring"), F.col("number")
     lengths = F.transform(ring, lambda vertex, place: _length(vertex, _ahead(ring, place, 1)))
     perimeter = F.aggregate(lengths, F.lit(0.0), lambda total, length: total + length)
@@ -96,7 +97,8 @@ def _contacts(corners: DataFrame) -> DataFrame:
     """The ``shape_id`` of each two edges that may meet although they do not follow each other."""
     a, b, p, q = map(F.col, "abpq")
     # A long edge is filed piece by piece, so it takes only the cells along its way.
-    filed = corners.withColumn("pieces", F.greatest(F.lit(1), F.ceil(_length(a, b) / F.col("cell"))))
+    pieces = F.greatest(F.lit(1), F.ceil(_length(a, b) / F.col("cell")))
+    filed = corners.withColumn("pieces", pieces)
     filed = filed.withColumn("piece", F.explode(F.sequence(F.lit(1), "pieces")))
     for axis in "xy":
         shares = ((F.col("piece") - back) / F.col("pieces") for back in (0, 1))

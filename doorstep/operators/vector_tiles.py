@@ -113,9 +113,9 @@ def _layer_head(name: str, keys: Sequence[str]) -> bytes:
 
 
 @batch_function("binary")
-def _tile(groups: pa.Array, sliced: pa.Array, geometry_types: pa.Array, heads: pa.Array) -> pa.Array:
+def _tile(groups: pa.Array, sliced: pa.Array, kinds: pa.Array, heads: pa.Array) -> pa.Array:
     """A whole tile, from its features or from the body that its slices gave."""
-    bodies = _layer_body(groups, pa.repeat(0, len(groups)), geometry_types)
+    bodies = _layer_body(groups, pa.repeat(0, len(groups)), kinds)
     return pb.delimited(_TILE_LAYERS, pb.concat(heads, pc.coalesce(sliced, bodies)))
 
 

@@ -66,7 +66,9 @@ def build_boundaries(
     return written.read().drop("bbox")
 
 
-def read_shapefile(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+def read_shapefile(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+) -> DataFrame:
     """Load the municipality layer of every bundle, unrepaired and in the file's own units.
 
     All bundles without a readable layer are stored with their problem, as 'unreadable_bundles'.

@@ -17,7 +17,7 @@ from doorstep.operators.corrections import (
 from doorstep.operators.curve import in_hilbert_files
 from doorstep.operators.joins import attach, shuffled, stack
 from doorstep.operators.validation import is_flagged
-from doorstep.schema import CODE, ENTRANCE, FIELDS, POINT, STREET
+from doorstep.schema import CODE, ENTRANCE, FIELDS, POINT
 from doorstep.session import stage_table
 from doorstep.sinks.geoparquet import write_geoparquet
 from doorstep.sinks.output import Output, write_beside
@@ -76,7 +76,8 @@ def _recovered(register: Register, addresses: DataFrame) -> DataFrame:
 def _recoded_entrances(register: Register) -> DataFrame:
     """One row per entrance, under its recovered code and with its offset from that code."""
     addresses = register.addresses()
-    rows = addresses.select("row_id", "codice_comune", *STREET, *POINT, house_number().alias("number"))
+    numbered = addresses.withColumn("number", house_number())
+    rows = numbered.select("row_id", "codice_comune", *HOUSE, *POINT)
     rows = stage_table(rows.join(shuffled(surviving_rows(addresses)), "row_id", "left_semi"))
     recovered = _recovered(register, rows).select("row_id", "recovered_istat")
     recoded = rows.join(shuffled(recovered), "row_id", "left")

@@ -64,10 +64,10 @@ class Refresh:
         )
 
     def map_archives(self) -> DataFrame:
-        """``dataset_id``, ``path`` and ``tile_count`` of the archives that the maps' indexes list."""
+        """``dataset_id``, ``path`` and ``tile_count`` of the archives in the maps' indexes."""
         schema = "dataset_id bigint, archives array<struct<file:string,tile_count:bigint>>"
         indexes = self.maps.read(schema, "json", pathGlobFilter=MAP_INDEX)
-        path = F.format_string("%s/dataset_id=%d/%s", F.lit(self.maps.current), "dataset_id", "file")
+        path = F.concat(F.lit(f"{self.maps.current}/dataset_id="), "dataset_id", F.lit("/"), "file")
         archives = indexes.select("dataset_id", F.inline("archives"))
         return archives.select("dataset_id", path.alias("path"), "tile_count")
 
@@ -165,7 +165,8 @@ def publish_web_maps(
     deepest = tiles.where(F.col("z") == DETAIL_ZOOM).withColumns(amounts)
     totals = pyramid(deepest, DETAIL_ZOOM, list(amounts), ["dataset_id"])
     key = ["dataset_id", *TILE]
-    return tiles.join(shuffled(totals), key).select(*key, "tile_id", *amounts, "feature_count", "mvt")
+    counted = tiles.join(shuffled(totals), key)
+    return counted.select(*key, "tile_id", *amounts, "feature_count", "mvt")
 
 
 def resume_refresh(

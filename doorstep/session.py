@@ -25,6 +25,7 @@ def build_session(name: str, settings: dict[str, str] | None = None) -> SparkSes
     """A session suited to the jobs. They also run on any other session."""
     defaults = {
         "spark.ui.enabled": "false",
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
         "spark.sql.session.timeZone": "UTC",
         "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
         "spark.sql.codegen.cache.maxEntries": "2000",

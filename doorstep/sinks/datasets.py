@@ -16,9 +16,9 @@ class DatasetFolders:
     """``<name>/current/dataset_id=N`` holds exactly the files of dataset N's latest build.
 
     A run writes all its datasets to ``<name>/builds/<version>/data``. Once that is complete, each
-    takes the place of its predecessor, which is kept in the build's ``replaced`` folder. The swap is
-    two renames of a folder, so a reader may briefly find none, but never a mix. Storage must be able
-    to rename folders, and an output has one writer at a time.
+    takes the place of its predecessor, which is kept in the build's ``replaced`` folder. The swap
+    is two renames of a folder, so the path may briefly be absent, but never holds a mix. Storage
+    must be able to rename folders, and an output has one writer at a time.
     """
 
     def __init__(self, spark: SparkSession, output_dir: str | None, name: str):
@@ -29,8 +29,8 @@ class DatasetFolders:
         """A new build folder, which is removed again if the block fails."""
         return files.draft_folder(f"{self._root}/builds/{new_version()}")
 
-    def install(self, build: str, datasets: DataFrame, write_empty: Callable[[str], object]) -> None:
-        """Put these datasets of a finished build in place. ``write_empty`` fills an absent folder."""
+    def install(self, build: str, datasets: DataFrame, write_empty: Callable[[str], None]) -> None:
+        """Put these datasets of a finished build in place; ``write_empty`` fills absent ones."""
         current = self.current
 
         def swap(batch: pa.RecordBatch) -> None:
@@ -48,7 +48,7 @@ class DatasetFolders:
         return self._spark.read.load(self.current, file_format, schema, **options)
 
 
-def _swap(new: str, current: str, replaced: str, write_empty: Callable[[str], object]) -> None:
+def _swap(new: str, current: str, replaced: str, write_empty: Callable[[str], None]) -> None:
     """Safe to repeat from any point: once ``replaced`` exists, ``current`` is not the old build."""
     if not files.exists(replaced):
         if not files.exists(new):

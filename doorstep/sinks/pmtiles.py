@@ -122,7 +122,8 @@ def _bounds(index: pa.Table) -> list[int]:
     zoom = index["z"][-1].as_py()
     x, y = (index.filter(pc.field("z") == zoom)[axis].to_numpy() for axis in "xy")
     west, east = (360 * column / 2**zoom - 180 for column in (int(x.min()), int(x.max()) + 1))
-    south, north = (degrees(atan(sinh(pi * (1 - 2 * row / 2**zoom)))) for row in (y.max() + 1, y.min()))
+    rows = y.max() + 1, y.min()
+    south, north = (degrees(atan(sinh(pi * (1 - 2 * row / 2**zoom)))) for row in rows)
     return [
         *(floor(side * _UNITS_PER_DEGREE) + 2 for side in (west, south)),
         *(ceil(side * _UNITS_PER_DEGREE) - 2 for side in (east, north)),

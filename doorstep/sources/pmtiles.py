@@ -31,7 +31,8 @@ def feature_counts(tiles: pa.Array, marks: pa.Array) -> pa.Array:
 
 def _tiles(archive: dict) -> Iterator[dict]:
     with files.open_file(archive["path"]) as file:
-        magic, version, root, size, _, _, leaves, _, tiles, *_ = HEADER.unpack(file.read(HEADER.size))
+        header = HEADER.unpack(file.read(HEADER.size))
+        magic, version, root, size, _, _, leaves, _, tiles, *_ = header
         if (magic, version) != (MAGIC, VERSION):
             raise ValueError(f"{archive['path']} is not a PMTiles archive of version {VERSION}")
 
@@ -41,7 +42,8 @@ def _tiles(archive: dict) -> Iterator[dict]:
         for tile_id, offset, length in _entries(section(root, size), section, leaves):
             z = ((3 * tile_id + 1).bit_length() - 1) // 2
             x, y = hilbert_cell(tile_id - (4**z - 1) // 3, z)
-            yield {"z": z, "x": x, "y": y, "tile_id": tile_id, "mvt": section(tiles + offset, length)}
+            mvt = section(tiles + offset, length)
+            yield {"z": z, "x": x, "y": y, "tile_id": tile_id, "mvt": mvt}
 
 
 def _entries(directory: bytes, section: Callable, leaves: int) -> Iterator[tuple[int, int, int]]:

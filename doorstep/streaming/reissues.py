@@ -101,7 +101,8 @@ def stream_tile_counts(
     def update(batch: DataFrame, folder: str) -> None:
         dated = batch.withColumn("release_date", F.date_from_unix_date("day"))
         counts = stack(output.read(_TILE_COUNTS), dated).groupBy("x", "y", "release_date")
-        write_table(counts.agg(*sums("entrance_count")).where("entrance_count > 0"), f"{folder}/data")
+        totals = counts.agg(*sums("entrance_count"))
+        write_table(totals.where("entrance_count > 0"), f"{folder}/data")
 
     drain(changes, output, update)
     return (

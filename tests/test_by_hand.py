@@ -49,9 +49,13 @@ def village(tmp_path_factory) -> str:
             line(8, 3, WEST, 10.5, 45.5, **entrance(4, 2, "Via Rome")),
             line(9, 2, WEST, 11.5, 45.5, **entrance(4, 4)),
         ],
-        municipality_rows=[(1, "1", " 1001", "Ovest "), (2, "1", "1001", "West"), (3, "1", "", "?")],
+        municipality_rows=[(1, "1", " 1001", "Ovest "), (2, "1", "1001", "West"), (3, "", "", "?")],
         boundary_shapes=[(1, WEST, "OVEST", WEST_SHAPE), (2, EAST, "Est", EAST_SHAPE)],
-        boundary_patches=[(1, WEST, day(2), REDRAWN), (2, WEST, day(1), EAST_SHAPE), (3, EAST, day(3))],
+        boundary_patches=[
+            (1, WEST, day(2), REDRAWN),
+            (2, WEST, day(1), EAST_SHAPE),
+            (3, EAST, day(3), None),
+        ],
         region_codes=[("SUD", 2, "Sud"), ("NORD", 1, "Nord")],
         address_archives=[
             (1, 1, "NORD", day(2), 200, stamped(20250301)),
@@ -120,7 +124,9 @@ EXPECTED = {
     ],
     "tolerance_sweep": [("1", m, 3, 1, 1) for m in (0, 10, 25, 50, 110, 250, 500, 1_000, 5_000)],
     "worst_addresses": [(WEST, 1, 40, "Via Rome", "2", STRAY_M)],
-    "recheck_ground_distance": [(40, WEST, STRAY_M, pytest.approx(STRAY_M * cos(radians(45.5))), True)],
+    "recheck_ground_distance": [
+        (40, WEST, STRAY_M, pytest.approx(STRAY_M * cos(radians(45.5))), True)
+    ],
     "locate_flagged_addresses": [(40, WEST, EAST, 1)],
     "trace_misplacement_flows": [(WEST, EAST, 1, 1)],
     "find_shared_borders": [(WEST, EAST, 1, 111_000)],
@@ -150,7 +156,10 @@ EXPECTED = {
         (WEST, "3", "removed", None, None),
         (WEST, "4", "changed", "coord_x_comune", 111_000),
     ],
-    "quality_trend": [(WEST, FEBRUARY, 1, 1, 1, None, -2, 0), (WEST, MARCH, 2, 2, 0, FEBRUARY, 1, -1)],
+    "quality_trend": [
+        (WEST, FEBRUARY, 1, 1, 1, None, -2, 0),
+        (WEST, MARCH, 2, 2, 0, FEBRUARY, 1, -1),
+    ],
     "build_address_history": [
         ("1", 1, None, "Via Roma", "1", None, None, None, None, MARCH),
         ("1", 2, WEST, "Via Roma", "1", None, 10.25, 45.5, MARCH, None),

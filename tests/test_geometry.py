@@ -80,7 +80,8 @@ def stored_values(draw) -> bytes | None:
     polygons = [polygon(*part, order=draw(orders)) for part in draw(st.lists(parts, max_size=2))]
     value = draw(st.sampled_from([multipolygon(*polygons, order=draw(orders)), *polygons]))
     at, byte = draw(st.integers(0, len(value))), draw(st.sampled_from([b"\0", b"\6", b"\xff"]))
-    return draw(st.sampled_from([value, value, None, value[:at], value[:at] + byte + value[at + 1 :]]))
+    damaged = value[:at], value[:at] + byte + value[at + 1 :]
+    return draw(st.sampled_from([value, value, None, *damaged]))
 
 
 @thorough
@@ -88,7 +89,7 @@ def stored_values(draw) -> bytes | None:
 def test_a_batch_decodes_like_one_value_at_a_time(values):
     decoded = to_polygons.__wrapped__(pa.array(values, pa.binary())).to_pylist()
     for value, shape in zip(values, decoded, strict=True):
-        points = [[[complex(*vertex.values()) for vertex in ring] for ring in part] for part in shape]
+        points = [[[complex(v["x"], v["y"]) for v in ring] for ring in part] for part in shape]
         assert points == [[ring.tolist() for ring in part] for part in wkb.read(value)]
 
 

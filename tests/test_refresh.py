@@ -140,7 +140,7 @@ def test_a_swap_can_be_repeated_from_any_point(tmp_path, monkeypatch, renames_be
         patch.setattr(files, "rename", lambda *paths: allowed.pop()(*paths))
         datasets._swap(*paths, files.make_folder)
     datasets._swap(*paths, files.make_folder)
-    assert sorted(tmp_path.glob("*/*")) == [tmp_path / "current/second", tmp_path / "replaced/first"]
+    assert set(tmp_path.glob("*/*")) == {tmp_path / "current/second", tmp_path / "replaced/first"}
 
 
 def test_web_maps_hold_the_published_rows(spark, data_dir, expected_outcomes, tmp_path):

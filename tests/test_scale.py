@@ -75,8 +75,10 @@ def test_stored_and_broadcast_shapes_agree(spark, awkward_dir, like_a_cluster, s
         assert_same_rows(rows_of(getattr(stored, method)(rows)), expected)
 
 
-@pytest.mark.parametrize("job", [addresses.validate_against_boundaries, addresses.publish_addresses])
-def test_jobs_with_boundaries_too_large_to_broadcast(spark, data_dir, like_a_cluster, settings, job):
+@pytest.mark.parametrize(
+    "job", [addresses.validate_against_boundaries, addresses.publish_addresses]
+)
+def test_boundaries_too_large_to_broadcast(spark, data_dir, like_a_cluster, settings, job):
     settings({BROADCAST_SETTING: "0"})
     assert_same_rows(rows_of(job(spark, data_dir)), run_sql(data_dir, statements()[job.__name__]))
 
@@ -91,7 +93,8 @@ def test_gaps_beside_a_crowd_of_overlapping_shapes(spark, like_a_cluster):
 
 
 def test_one_large_shape_is_tiled_by_many_tasks(spark):
-    shape = spark.createDataFrame([(1, polygon(box(10, 40, 13, 43)))], "shape_id int, geometry binary")
+    square = polygon(box(10, 40, 13, 43))
+    shape = spark.createDataFrame([(1, square)], "shape_id int, geometry binary")
     pieces = polygon_features(shape, [], 12, 12).select("x", "y", F.spark_partition_id()).collect()
     (west, north), (east, south) = decode.tile_of((10, 43), 12), decode.tile_of((13, 40), 12)
     expected = [(x, y) for x in range(west, east + 1) for y in range(north, south + 1)]

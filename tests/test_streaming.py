@@ -100,5 +100,7 @@ def test_a_batch_of_tile_counts_needs_only_the_counts_before_it(spark, tmp_path)
         moved = [line(month, month, "a", 10 + month, 45, progressivo_accesso="7")]
         land(landing, "address_reissues", moved)
         stored = reissues.stream_tile_counts(spark, landing, output_dir=tmp_path)
-        assert stored.collect() == [(*decode.tile_of((10 + month, 45), 14), 1, date(2025, month, 1))]
-        assert len(stored.inputFiles()) == len(Output(spark, tmp_path, "tile_counts").folders()) == 1
+        tile = decode.tile_of((10 + month, 45), 14)
+        assert stored.collect() == [(*tile, 1, date(2025, month, 1))]
+        assert len(stored.inputFiles()) == 1
+        assert len(Output(spark, tmp_path, "tile_counts").folders()) == 1
