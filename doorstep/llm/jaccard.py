@@ -2,7 +2,7 @@
 
 Documents with equal sets are represented by the one with the lowest id. Representatives that share
 a prefix signature (see :mod:`doorstep.llm.prefixes`) and whose sizes and reaches allow it are
-candidates, and each candidate pair is verified on the two whole texts.
+candidates. Each candidate that a bitmap cannot refute is verified on the two whole texts.
 """
 
 from collections.abc import Iterator
@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from doorstep.batches import map_batches
-from doorstep.llm.prefixes import ShingleSets, Similarity, describe_sets
+from doorstep.llm.prefixes import ShingleSets, Similarity, describe_sets, least_difference
 from doorstep.llm.tables import Stage, store, workspace
 from doorstep.llm.words import mix, small_batches
 from doorstep.operators.graphs import connected_components
@@ -83,9 +83,9 @@ class _PrefixIndex:
     """The ``members`` of each set, and the ``postings`` of signatures that several sets have."""
 
     def __init__(self, docs: DataFrame, similarity: Similarity, stage: Stage):
-        self._similarity = similarity
-        texts = docs.select(F.col("doc_id").cast("bigint"), "text")
-        sets = stage(describe_sets(texts, similarity))
+        self._similarity, self._stage = similarity, stage
+        self._texts = docs.select(F.col("doc_id").cast("bigint"), "text")
+        self._sets = sets = stage(describe_sets(self._texts, similarity))
 
         firsts = sets.where("size > 0").groupBy(*_SET_KEY).agg(F.min("doc_id").alias("first"))
         set_id = F.when(F.col("doc_id").isNotNull(), F.coalesce("first", "doc_id")).alias("set_id")
@@ -96,10 +96,16 @@ class _PrefixIndex:
         postings = sets.join(shuffled(representatives), "doc_id", "left_semi").select(
             "doc_id", "size", "rarity", F.inline("prefix")
         )
-        shared = stage(postings.groupBy("signature").count().where("count > 1").drop("count"))
-        postings = stage(postings.join(shuffled(shared), "signature"))
-        self.postings = postings.withColumn("component", F.col("doc_id"))
-        self._texts = stage(texts.join(shuffled(postings.select("doc_id").distinct()), "doc_id").distinct())
+        # Near copies share most signatures. Those with the same holders are merged into one, and a
+        # chance merger of others only adds candidates.
+        holders = F.xxhash64(F.count("*"), F.min("doc_id"), F.bit_xor("doc_id"))
+        shared = postings.groupBy("signature").agg(F.when(F.count("*") > 1, holders).alias("merged"))
+        merged = (
+            postings.join(shuffled(stage(shared.dropna())), "signature")
+            .groupBy(F.col("merged").alias("signature"), "doc_id", "size", "rarity")
+            .agg(F.max("reach").alias("reach"))
+        )
+        self.postings = stage(merged).withColumn("component", F.col("doc_id"))
 
     def pivot_pairs(self, postings: DataFrame) -> DataFrame:
         """Pairs of each signature's pivot and its holders in other components."""
@@ -127,12 +133,16 @@ class _PrefixIndex:
     def verify(self, pairs: DataFrame) -> DataFrame:
         """The similar ones among pairs of ids, as ``a``, ``b``, ``shared`` and ``union``.
 
-        The first id may be in very many pairs. Its text is joined last, when the rows have their
-        real size, so that Spark splits them.
+        Parities refute most dissimilar pairs, so texts are fetched only for the rest.
         """
-        pairs = pairs.toDF("a", "b").distinct()
-        for side in ("b", "a"):
-            pairs = pairs.join(shuffled(self._texts.toDF(side, f"text_{side}")), side)
+        pairs = _with_both_sides(pairs.toDF("a", "b").distinct(), self._sets, "size", "parities")
+        total = F.col("size_a").cast("bigint") + F.col("size_b")
+        unshared = least_difference("parities_a", "parities_b")
+        possible = 100 * (total - unshared) >= self._similarity.percent * (total + unshared)
+        pairs = self._stage(pairs.where(possible).select("a", "b"))
+
+        wanted = broadcast_if_small(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")))
+        pairs = _with_both_sides(pairs, self._texts.join(wanted, "doc_id", "left_semi"), "text")
         compare = partial(_compare, self._similarity)
         return map_batches(pairs, compare, "a bigint, b bigint, shared bigint, union bigint")
 
@@ -183,6 +193,18 @@ def _unsettled(postings: DataFrame) -> DataFrame:
     return attach(postings, shuffled(signatures.where("groups > 1")), ["signature"], "inner")
 
 
+def _with_both_sides(pairs: DataFrame, facts: DataFrame, *names: str) -> DataFrame:
+    """Add some facts about the documents ``a`` and ``b``.
+
+    One ``a`` may be in very many pairs. It is joined last, when the rows have their real size, so
+    that Spark splits them.
+    """
+    facts = facts.select("doc_id", *names).distinct()
+    for side in ("b", "a"):
+        pairs = pairs.join(shuffled(facts.toDF(side, *(f"{name}_{side}" for name in names))), side)
+    return pairs
+
+
 def _compare(similarity: Similarity, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in small_batches(batches, "text_a", 1 << 19):
         a, b = (ShingleSets(batch[name], similarity.shingle_words) for name in ("text_a", "text_b"))

@@ -17,13 +17,13 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from doorstep.batches import as_lists, map_batches
-from doorstep.llm.words import Words, bounds_of, expand, mix, small_batches
+from doorstep.batches import as_lists, batch_function, map_batches
+from doorstep.llm.words import Words, bounds_of, cut_at, expand, mix, small_batches, text_bytes
 
 _SLICE_BITS = 14
-_SLICES = "slice int, cells array<smallint>, counts array<bigint>"
+_SLICES = "slice int, counts binary"
 _SETS = (
-    "doc_id bigint, size int, digest_a bigint, digest_b bigint, rarity int,"
+    "doc_id bigint, size int, digest_a bigint, digest_b bigint, rarity int, parities binary,"
     " prefix array<struct<signature: bigint, reach: int>>"
 )
 
@@ -78,13 +78,37 @@ class ShingleSets:
         running = np.concatenate([np.zeros(1, np.uint64), np.cumsum(values)])
         return np.diff(running[self.bounds]).view(np.int64)
 
+    def parities(self) -> pa.Array:
+        """Per set a bitmap of about its size, a power of two, in which each shingle flips one bit."""
+        lengths = 1 << np.frexp(self.sizes // 8)[1].astype(np.int64)
+        bounds, places = bounds_of(lengths), (self.hashes >> 3).view(np.int64)
+        bitmaps, bits = np.zeros(bounds[-1], np.uint8), (1 << (self.hashes & 7)).astype(np.uint8)
+        np.bitwise_xor.at(bitmaps, bounds[self.owners] + (places & lengths[self.owners] - 1), bits)
+        return cut_at(bitmaps, bounds).view(pa.large_binary()).cast(pa.binary())
+
+
+@batch_function("bigint")
+def least_difference(one: pa.Array, other: pa.Array) -> pa.Array:
+    """A lower bound on the shingles in only one of two sets: the bits in which their parities differ.
+
+    The longer bitmap is folded onto the length of the shorter (Sandes et al. 2020).
+    """
+    sides = text_bytes(one), text_bytes(other)
+    lengths = np.minimum(*(np.diff(bounds) for _, bounds in sides))
+    folded_bounds = bounds_of(lengths)
+    folded = np.zeros(folded_bounds[-1], np.uint8)
+    for bitmaps, bounds in sides:
+        pairs, places = expand(np.diff(bounds))
+        np.bitwise_xor.at(folded, folded_bounds[pairs] + places % lengths[pairs], bitmaps)
+    return pa.array(np.diff(bounds_of(np.bitwise_count(folded))[folded_bounds]))
+
 
 def describe_sets(texts: DataFrame, similarity: Similarity) -> DataFrame:
     """For each ``doc_id`` and ``text``, what the join needs to know of its shingle set.
 
-    That is its ``size``, a 128-bit digest, its ``rarity`` as the percentage of rare shingles, and
-    its ``prefix``. Each signature there has a ``reach``: the most shingles that the set can share
-    with another whose first common signature this is.
+    That is its ``size``, a 128-bit digest, its ``rarity`` as the percentage of rare shingles, its
+    ``parities`` and its ``prefix``. Each signature there has a ``reach``: the most shingles that
+    the set can share with another whose first common signature this is.
     """
     classes = texts.sparkSession.sparkContext.broadcast(_frequency_classes(texts, similarity))
 
@@ -103,6 +127,7 @@ def describe_sets(texts: DataFrame, similarity: Similarity) -> DataFrame:
                     "digest_a": sets.sums(sets.hashes),
                     "digest_b": sets.sums(mix(sets.hashes)),
                     "rarity": (100 * n_rare // np.maximum(sets.sizes, 1)).astype(np.int32),
+                    "parities": sets.parities(),
                     "prefix": as_lists(np.bincount(owners, minlength=len(batch)), prefixes),
                 }
             )
@@ -179,10 +204,10 @@ def _frequency_classes(texts: DataFrame, similarity: Similarity) -> np.ndarray:
     Every task counts its own texts, and slices of the sketches are added up across the cluster.
     """
     slices = map_batches(texts.select("text"), partial(_count_shingles, similarity), _SLICES)
-    totals = map_batches(slices.repartition("slice"), _add_slices, "slice int, counts binary")
+    totals = map_batches(slices.repartition("slice"), _add_slices, _SLICES)
     counts = np.zeros((1 << similarity.sketch_bits - _SLICE_BITS, 1 << _SLICE_BITS), np.float32)
     for number, packed in totals.collect():
-        counts[number] = np.frombuffer(packed, np.float32)
+        counts[number] = _unpacked(packed)
     noise = np.quantile(counts, 0.9)
     return sum((counts.ravel() >= noise + n).view(np.uint8) for n in similarity.frequent_from)
 
@@ -194,28 +219,21 @@ def _count_shingles(
     for batch in small_batches(batches):
         sets = ShingleSets(batch["text"], similarity.shingle_words)
         np.add.at(sketch, _cells(sets, similarity), np.uint32(1))
-    slices, at_once = sketch.reshape(-1, 1 << _SLICE_BITS), 32
-    for first in range(0, len(slices), at_once):
-        some = slices[first : first + at_once]
-        filled = np.flatnonzero(some > 0)
-        numbers, sizes = np.unique(filled >> _SLICE_BITS, return_counts=True)
-        cells = (filled & (1 << _SLICE_BITS) - 1).astype(np.int16)
-        yield pa.record_batch(
-            {
-                "slice": (first + numbers).astype(np.int32),
-                "cells": as_lists(sizes, pa.array(cells)),
-                "counts": as_lists(sizes, pa.array(some.ravel()[filled], pa.int64())),
-            }
-        )
+    yield _packed(dict(enumerate(sketch.reshape(-1, 1 << _SLICE_BITS))))
 
 
 def _add_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     totals = {}
     for batch in batches:
-        for number in batch["slice"].unique().to_pylist():
-            own = batch.filter(pc.equal(batch["slice"], number))
-            cells, counts = (own[name].flatten().to_numpy() for name in ("cells", "counts"))
-            totals[number] = totals.get(number, 0) + np.bincount(cells, counts, 1 << _SLICE_BITS)
-    if totals:
-        packed = [counts.astype(np.float32).tobytes() for counts in totals.values()]
-        yield pa.record_batch({"slice": pa.array(totals, pa.int32()), "counts": packed})
+        for number, packed in zip(*batch.to_pydict().values()):
+            totals[number] = totals.get(number, 0) + _unpacked(packed).astype(np.int64)
+    yield _packed({number: counts.clip(max=2**32 - 1) for number, counts in totals.items()})
+
+
+def _packed(slices: dict[int, np.ndarray]) -> pa.RecordBatch:
+    packed = [pa.compress(counts.astype(np.uint32), "zstd", True) for counts in slices.values()]
+    return pa.record_batch([pa.array(slices, pa.int32()), pa.array(packed, pa.binary())], ["slice", "counts"])
+
+
+def _unpacked(packed: bytes) -> np.ndarray:
+    return np.frombuffer(pa.decompress(packed, 4 << _SLICE_BITS, "zstd"), np.uint32)
