@@ -13,7 +13,7 @@ all blocks would be quadratic, so text goes only to the block where a long facto
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 from math import ceil
 
@@ -25,8 +25,9 @@ from pyspark.sql import functions as F
 
 from doorstep.batches import as_lists, batch_function, map_batches
 from doorstep.llm.tables import Stage, store, workspace
-from doorstep.llm.words import Words, bounds_of, expand, mix, ranges, small_batches
+from doorstep.llm.words import Words, bounds_of, mix, ranges, small_batches
 from doorstep.operators.joins import broadcast_if_small, shuffled
+from doorstep.operators.ordering import top_rows
 from doorstep.session import ship_package
 
 _TEXT_KEY = ["doc", "text_hash"]
@@ -39,7 +40,7 @@ class Repeats:
 
     Longer anchors repeat less often by chance, but make more passages. A reference block holds
     about ``block_passages``. An anchor with more than ``crowd`` different passages would overfill
-    one, so those are cut into single windows, which are dealt by their whole text.
+    one, so those are parsed as a corpus of their own, in which a whole window is the anchor.
     """
 
     window: int = 35
@@ -77,13 +78,7 @@ def find_duplicate_spans(docs: DataFrame, repeats: Repeats = Repeats()) -> DataF
 
     Spans may overlap. A text is named by ``doc``, its ``doc_id`` or 0, and by ``text_hash``.
     """
-    texts = docs.select(*_text_key(), "text")
-    with workspace(docs.sparkSession) as stage:
-        shared = _shared_passages(texts, repeats, stage)
-        factors = _long_factors(stage(_quote_once(shared, texts)), repeats, stage)
-        span = F.struct((F.col("start") + F.col("offset")).alias("start"), "length")
-        spans = shared.drop("length").join(shuffled(stage(factors)), _PASSAGE_KEY)
-        return store(spans.groupBy(*_TEXT_KEY).agg(F.sort_array(F.collect_set(span)).alias("spans")))
+    return _duplicate_spans(docs.select(*_text_key(), "text"), repeats)
 
 
 class ReferenceBlock:
@@ -141,6 +136,15 @@ def _text_key() -> list:
     return [doc.alias("doc"), F.xxhash64("text").alias("text_hash")]
 
 
+def _duplicate_spans(texts: DataFrame, repeats: Repeats) -> DataFrame:
+    with workspace(texts.sparkSession) as stage:
+        shared = _shared_passages(texts, repeats, stage)
+        factors = _long_factors(stage(_quote_once(shared, texts)), repeats, stage)
+        span = F.struct((F.col("start") + F.col("offset")).alias("start"), "length")
+        placed = shared.drop("length").join(shuffled(factors), _PASSAGE_KEY).groupBy(*_TEXT_KEY)
+        return store(placed.agg(F.sort_array(F.collect_set(span)).alias("spans")))
+
+
 def _shared_passages(texts: DataFrame, repeats: Repeats, stage: Stage) -> DataFrame:
     """Where the passages lie whose anchor occurs more than once. No text is moved for this."""
     schema = "doc bigint, text_hash bigint, start int, length int, anchor bigint, digest bigint"
@@ -155,7 +159,8 @@ def _quote_once(passages: DataFrame, texts: DataFrame) -> DataFrame:
     different = passages.groupBy(*_PASSAGE_KEY).agg(first, (F.count("*") > 1).alias("copied"))
     quote = F.struct("first.start", "first.length", *_PASSAGE_KEY, "copied")
     wanted = different.groupBy("first.doc", "first.text_hash").agg(F.collect_list(quote).alias("quotes"))
-    sources = texts.join(shuffled(wanted), _TEXT_KEY).select("text", "quotes")
+    once_each = top_rows(texts, _TEXT_KEY, ["doc"], 1)
+    sources = once_each.join(shuffled(wanted), _TEXT_KEY).select("text", "quotes")
     return map_batches(sources, _quote, "anchor bigint, digest bigint, copied boolean, text string")
 
 
@@ -163,25 +168,16 @@ def _long_factors(passages: DataFrame, repeats: Repeats, stage: Stage) -> DataFr
     """``offset`` and ``length`` of the long factors of each passage, in blocks of bounded size."""
     sizes = passages.groupBy("anchor").count()
     crowded = stage(sizes.where(F.col("count") > repeats.crowd).select("anchor"))
-    if crowded.isEmpty():
-        return _parse_in_blocks(passages, repeats)
+    if repeats.anchor_words == repeats.window or crowded.isEmpty():
+        return stage(_parse_in_blocks(passages, repeats))
 
     crowded = broadcast_if_small(crowded)
-    offsets = F.explode(F.sequence(F.lit(0), F.size("words") - repeats.window)).alias("offset")
-    text = F.array_join(F.slice("words", F.col("offset") + 1, repeats.window), " ").alias("text")
-    windows = passages.join(crowded, "anchor").withColumn("words", F.split("text", " "))
-    windows = windows.select("*", offsets).select(*_PASSAGE_KEY, "copied", "offset", text)
-    own_key = [F.xxhash64("text").alias("own_anchor"), F.xxhash64(F.lit(1), "text").alias("own_digest")]
-    windows = stage(windows.select("*", *own_key))
-    different = windows.groupBy("own_anchor", "own_digest", "text").agg(
-        (F.count("*") > 1) | F.max("copied")
-    )
-    different = stage(different.toDF(*_PASSAGE_KEY, "text", "copied"))
-    found = _parse_in_blocks(different, repeats).drop("offset")
-    found = shuffled(found.toDF("own_anchor", "own_digest", "length"))
-    of_crowded = windows.join(found, ["own_anchor", "own_digest"])
-    of_crowded = of_crowded.select(*_PASSAGE_KEY, "offset", "length").distinct()
-    return _parse_in_blocks(passages.join(crowded, "anchor", "left_anti"), repeats).union(of_crowded)
+    ordinary = stage(_parse_in_blocks(passages.join(crowded, "anchor", "left_anti"), repeats))
+    crowd = stage(passages.join(crowded, "anchor").hint("rebalance"))
+    corpus = crowd.union(crowd.where("copied")).select(*_PASSAGE_KEY, "text")
+    by_window = replace(repeats, anchor_words=repeats.window)
+    spans = _duplicate_spans(corpus.toDF(*_TEXT_KEY, "text"), by_window)
+    return ordinary.union(spans.select(*_TEXT_KEY, F.inline("spans")))
 
 
 def _parse_in_blocks(passages: DataFrame, repeats: Repeats) -> DataFrame:
@@ -190,9 +186,7 @@ def _parse_in_blocks(passages: DataFrame, repeats: Repeats) -> DataFrame:
         rows, offsets, lengths = reference.long_factors(repeats.window, block["copied"].to_numpy())
         factors = block.select(_PASSAGE_KEY).take(rows)
         factors = factors.append_column("offset", [offsets.astype(np.int32)])
-        factors = factors.append_column("length", [lengths.astype(np.int32)])
-        # Repeated input rows quote the same passage more than once.
-        return factors.group_by(factors.column_names, use_threads=False).aggregate([])
+        return factors.append_column("length", [lengths.astype(np.int32)])
 
     ship_package(passages.sparkSession)
     blocks = max(ceil(passages.count() / repeats.block_passages), 1)
