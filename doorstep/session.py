@@ -80,6 +80,14 @@ def task_count(spark: SparkSession) -> int:
     return max(context.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
+def spread(table: DataFrame) -> DataFrame:
+    """A stored table whose rows are costly to process, shuffled only if it has too few splits."""
+    row_id, cores = table.columns[0], table.sparkSession.sparkContext.defaultParallelism
+    if 2 * table.select(row_id).rdd.getNumPartitions() > cores:
+        return table
+    return table.repartition(cores, row_id)
+
+
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable in Python workers, once per application."""
     _ship_package(spark.sparkContext, _run_folder(spark))

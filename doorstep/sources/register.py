@@ -9,6 +9,7 @@ from doorstep.operators.cleaning import located, normalize_lookup, with_coordina
 from doorstep.operators.joins import broadcast_if_small
 from doorstep.operators.validation import Boundaries
 from doorstep.schema import CODE, POINT, TABLES
+from doorstep.session import spread
 
 
 class Register:
@@ -25,12 +26,7 @@ class Register:
         return self.table(name) if present else None
 
     def spread(self, name: str) -> DataFrame:
-        """A table whose rows are costly to process, shuffled only if it has too few splits."""
-        table, cores = self.table(name), self.spark.sparkContext.defaultParallelism
-        row_id = table.columns[0]
-        if 2 * table.select(row_id).rdd.getNumPartitions() > cores:
-            return table
-        return table.repartition(cores, row_id)
+        return spread(self.table(name))
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         reader = self.spark.readStream.schema(TABLES[name])

@@ -15,6 +15,8 @@ def spark():
         {
             "spark.master": "local[4,2]",
             "spark.driver.memory": "6g",
+            # Tiny tables never repay the optimising compiler.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
             "spark.log.level": "OFF",
             "spark.sql.shuffle.partitions": "4",
             "spark.ui.showConsoleProgress": "false",
