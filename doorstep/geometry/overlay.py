@@ -140,10 +140,12 @@ def _merge_equal(owner, start, end, weights):
 def _candidate_pairs(start, end, owner, changed) -> tuple[np.ndarray, np.ndarray]:
     """Each pair of edges with meeting bounds of which at least one has changed, once."""
     asked = np.flatnonzero(changed)
-    tree = SegmentTree(start, end, np.bincount(owner))
+    # In a ring cut by many crossings, pieces that follow each other are no compact group.
+    order = np.lexsort((z_order(start), owner)) if len(start) > 20_000 else np.arange(len(start))
+    tree = SegmentTree(start[order], end[order], np.bincount(owner))
     chunks = tree.meeting(start[asked], end[asked], owner[asked], margin=2 * _WELD_DEG)
     query, b = map(np.concatenate, zip(*chunks))
-    a = asked[query]
+    a, b = asked[query], order[b]
     tiny = (a == b) & (np.abs(end - start) < _WELD_DEG)[a]
     kept = (a < b) | ~changed[b] | tiny
     return a[kept], b[kept]
