@@ -19,7 +19,7 @@ from doorstep.llm.prefixes import ShingleSets, Similarity, describe_sets, least_
 from doorstep.llm.tables import Stage, store, workspace
 from doorstep.llm.words import mix, small_batches
 from doorstep.operators.graphs import connected_components
-from doorstep.operators.joins import attach, broadcast_if_small, shuffled
+from doorstep.operators.joins import attach, attach_summary, broadcast_if_small, shuffled
 
 _SET_KEY = ["size", "digest_a", "digest_b"]
 # Pivots are no longer worth a pass once a posting meets no more groups than this, on average.
@@ -45,9 +45,9 @@ def group_near_duplicates(
         index = _PrefixIndex(docs, similarity, stage)
         components = _link_by_pivots(index, pivot_passes, stage)
         lowest = components.groupBy("component").agg(F.min("node").alias("lowest"))
-        named = attach(components, shuffled(lowest), ["component"]).withColumnRenamed("node", "set_id")
+        named = attach_summary(components, lowest, ["component"]).select("node", "lowest")
         component_id = F.coalesce("lowest", "set_id").alias("component_id")
-        members = index.members.join(shuffled(named), "set_id", "left")
+        members = index.members.join(broadcast_if_small(named), F.expr("set_id = node"), "left")
         return store(members.select("doc_id", "n_shingles", component_id, "set_id"))
 
 
@@ -90,18 +90,19 @@ class _PrefixIndex:
         firsts = sets.where("size > 0").groupBy(*_SET_KEY).agg(F.min("doc_id").alias("first"))
         set_id = F.when(F.col("doc_id").isNotNull(), F.coalesce("first", "doc_id")).alias("set_id")
         members = attach(sets.select("doc_id", *_SET_KEY), shuffled(firsts), _SET_KEY)
-        self.members = stage(members.select("doc_id", F.col("size").cast("bigint").alias("n_shingles"), set_id))
+        size = F.col("size").cast("bigint").alias("n_shingles")
+        self.members = stage(members.select("doc_id", size, set_id))
 
-        representatives = self.members.where("doc_id = set_id").select("doc_id")
-        postings = sets.join(shuffled(representatives), "doc_id", "left_semi").select(
+        representatives = broadcast_if_small(self.members.where("doc_id = set_id").select("doc_id"))
+        postings = sets.join(representatives, "doc_id", "left_semi").select(
             "doc_id", "size", "rarity", F.inline("prefix")
         )
         # Near copies share most signatures. Those with the same holders are merged into one, and a
         # chance merger of others only adds candidates.
         holders = F.xxhash64(F.count("*"), F.min("doc_id"), F.bit_xor("doc_id"))
-        shared = postings.groupBy("signature").agg(F.when(F.count("*") > 1, holders).alias("merged"))
+        shared = postings.groupBy("signature").agg(F.count("*").alias("n"), holders.alias("merged"))
         merged = (
-            postings.join(shuffled(stage(shared.dropna())), "signature")
+            postings.join(shuffled(stage(shared.where("n > 1"))), "signature")
             .groupBy(F.col("merged").alias("signature"), "doc_id", "size", "rarity")
             .agg(F.max("reach").alias("reach"))
         )
@@ -168,7 +169,7 @@ def _link_by_pivots(index: _PrefixIndex, pivot_passes: int, stage: Stage) -> Dat
             break
         postings = (
             postings.where(F.col("doc_id") != F.col("pivot.doc_id"))
-            .join(shuffled(components.toDF("doc_id", "merged")), "doc_id", "left")
+            .join(broadcast_if_small(components.toDF("doc_id", "merged")), "doc_id", "left")
             .withColumn("component", F.coalesce("merged", "doc_id"))
             .select(*index.postings.columns)
         )
@@ -178,19 +179,17 @@ def _link_by_pivots(index: _PrefixIndex, pivot_passes: int, stage: Stage) -> Dat
 def _unsettled(postings: DataFrame) -> DataFrame:
     """The postings of signatures that span several components, with facts about the signature.
 
-    These are the number of such ``groups``, the ``slices`` that its postings fill, and its
+    These are the rough number of such ``groups``, the ``slices`` that its postings fill, and its
     ``pivot``: the holder with the fewest shingles of its own, which is the likeliest to link.
     """
     holder = F.struct("rarity", "doc_id", "size", "reach", "component")
-    groups = postings.groupBy("signature", "component").agg(
-        F.min(holder).alias("pivot"), F.count("*").alias("holders")
+    signatures = postings.groupBy("signature").agg(
+        (F.min("component") < F.max("component")).alias("unsettled"),
+        F.min(holder).alias("pivot"),
+        F.approx_count_distinct("component", rsd=0.3).alias("groups"),
+        F.ceil(F.count("*") / _SLICE_POSTINGS).alias("slices"),
     )
-    signatures = groups.groupBy("signature").agg(
-        F.min("pivot").alias("pivot"),
-        F.count("*").alias("groups"),
-        F.ceil(F.sum("holders") / _SLICE_POSTINGS).alias("slices"),
-    )
-    return attach(postings, shuffled(signatures.where("groups > 1")), ["signature"], "inner")
+    return attach(postings, shuffled(signatures.where("unsettled")), ["signature"], "inner")
 
 
 def _with_both_sides(pairs: DataFrame, facts: DataFrame, *names: str) -> DataFrame:
@@ -212,5 +211,5 @@ def _compare(similarity: Similarity, batches: Iterator[pa.RecordBatch]) -> Itera
         common = pc.is_in(*map(pa.array, tagged)).to_numpy(zero_copy_only=False)
         shared = np.bincount(a.owners[common], minlength=len(batch))
         union = a.sizes + b.sizes - shared
-        pairs = pa.record_batch({"a": batch["a"], "b": batch["b"], "shared": shared, "union": union})
+        pairs = pa.record_batch(dict(a=batch["a"], b=batch["b"], shared=shared, union=union))
         yield pairs.filter(100 * shared >= similarity.percent * union)
