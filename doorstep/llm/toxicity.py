@@ -36,11 +36,13 @@ IDENTITY_TERMS = (
 _STEM_BYTES = (4, 6)
 # The G statistic that chance alone exceeds once in a thousand terms.
 _SIGNIFICANT = 10.83
+# In a large sample even everyday words differ significantly, but not by this factor.
+_LEAST_LIFT = 2
 
 
 @dataclass(frozen=True)
 class Training:
-    """``sample_rows`` bounds the labelled rows used, and ``terms`` the features of each.
+    """``sample_rows``, ``terms`` and ``entries`` bound the rows, columns and cells of the fit.
 
     ``fairness`` weighs the squared change of a logit under swapped identity terms against the
     logistic loss of a text. ``sparsity`` and ``shrinkage`` are the L1 and L2 penalties.
@@ -48,6 +50,7 @@ class Training:
 
     sample_rows: int = 50_000
     terms: int = 8_000
+    entries: int = 4_000_000
     fairness: float = 1.0
     sparsity: float = 0.1
     shrinkage: float = 0.02
@@ -91,7 +94,7 @@ def train_classifier(
     examples = texts.groupBy("text").agg(F.max("toxic").alias("toxic"))
     with workspace(docs.sparkSession) as stage:
         examples = stage(examples.withColumn("seed", F.xxhash64("text")))
-        terms = _telling_terms(examples, training.terms)
+        terms = _telling_terms(examples, training)
         table = _feature_rows(examples, terms, _Swapper(training.identity_terms)).toArrow()
     table = table.sort_by("seed")
     features, changes = (_Sparse.from_table(table, name) for name in ("features", "changes"))
@@ -220,8 +223,8 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch([distinct.view(np.int64), *counts], ["term", "toxic", "clean"])
 
 
-def _telling_terms(examples: DataFrame, most: int) -> np.ndarray:
-    """The terms that a G-test finds most clearly commoner in toxic texts."""
+def _telling_terms(examples: DataFrame, training: Training) -> np.ndarray:
+    """Of the terms that are far commoner in toxic texts, those with the highest G statistic."""
     n_toxic, n_all = examples.agg(F.count_if("toxic"), F.count("*")).first()
     if not 0 < n_toxic < n_all:
         return np.empty(0, np.uint64)
@@ -232,9 +235,11 @@ def _telling_terms(examples: DataFrame, most: int) -> np.ndarray:
         seen * F.log(F.greatest(seen, F.lit(1)) / ((toxic + clean) * expected))
         for seen, expected in ((toxic, share), (clean, 1 - share))
     )
-    telling = counts.where((toxic > (toxic + clean) * share) & (surprise > _SIGNIFICANT))
-    best = telling.orderBy(surprise.desc(), "term").limit(most).select("term").collect()
-    return np.sort(np.array([term for (term,) in best], np.int64).view(np.uint64))
+    lifted = toxic * (1 - share) >= _LEAST_LIFT * clean * share
+    best = counts.where(lifted & (surprise > _SIGNIFICANT)).orderBy(surprise.desc(), "term")
+    best = best.limit(training.terms).select("term", toxic + clean).collect()
+    terms, texts = np.array(best, np.int64).reshape(-1, 2).T
+    return np.sort(terms[np.cumsum(texts) <= training.entries].view(np.uint64))
 
 
 def _feature_rows(examples: DataFrame, known: np.ndarray, swapper: _Swapper) -> DataFrame:
