@@ -76,8 +76,7 @@ def archive_pages(spark: SparkSession, data_dir: str, *, output_dir: str | None
     folder, now = output_folder(spark, output_dir), f"{datetime.now(UTC):%Y-%m-%dT%H:%M:%SZ}"
     archive = warc.Archive(spark, f"{folder}/archive")
     archive.write_pages(read_table(spark, data_dir, "pages"), captured_at=now)
-    listing = warc.write_warc(archive.records(), f"{folder}/warc")
-    return warc.describe_records(warc.read_warc(listing))
+    return warc.describe_records(warc.read_warc(archive.export(f"{folder}/warc")))
 
 
 def shard_documents(

@@ -22,7 +22,7 @@ from doorstep import files
 from doorstep.batches import map_batches, unpack_content
 from doorstep.functions.columns import computed_once
 from doorstep.llm.tables import store
-from doorstep.operators.joins import attach, shuffled
+from doorstep.operators.joins import attach, shuffled, stack
 from doorstep.session import task_count
 
 _RECORD_END = b"\r\n\r\n"
@@ -84,14 +84,14 @@ class Archive:
         store(headers, self._headers)
         return self
 
-    def records(self) -> DataFrame:
-        """The records byte for byte, in no set order. A lost or altered payload is an error.
+    def records(self, part: int = 0, parts: int = 1) -> DataFrame:
+        """All records, or one part of them, byte for byte. A lost or altered payload is an error.
 
         Both sides of the join come straight from a shuffle, so Spark splits a much-used payload.
         """
-        read = self._spark.read
-        headers = read.schema("header binary, address binary").parquet(self._headers)
-        payloads = read.schema("address binary, payload binary").parquet(self._payloads)
+        read, own = self._spark.read, F.pmod(F.xxhash64("address"), parts) == part
+        headers = read.schema("header binary, address binary").parquet(self._headers).where(own)
+        payloads = read.schema("address binary, payload binary").parquet(self._payloads).where(own)
         problem = F.concat(F.lit("Lost or altered payload "), F.hex("address"))
         intact = _address(F.col("payload")) == F.col("address")
         payload = F.when(intact, F.col("payload")).otherwise(F.raise_error(problem))
@@ -99,6 +99,14 @@ class Archive:
         bare = headers.where("address IS NULL").select("header", F.lit(b""))
         return filled.select("header", payload.alias("payload")).union(bare)
 
+    def export(self, folder: str, waves: int = 2) -> DataFrame:
+        """Write all records as WARC files and list those, as :func:`write_warc` does.
+
+        Each wave joins its own part of the archive, and frees that scratch space for the next.
+        """
+        parts = (self.records(wave, waves) for wave in range(waves))
+        return stack(*(write_warc(part, f"{folder}/{wave}") for wave, part in enumerate(parts)))
+
     def _write_payloads(self, rows: DataFrame, payload: Column) -> None:
         """Copies are told by their bytes, so a digest that stood for two payloads would show."""
         payloads = rows.select(_address(payload).alias("address"), payload.alias("payload"))

@@ -37,7 +37,7 @@ def resource(payload: bytes) -> tuple[bytes, bytes]:
 def test_pages_come_back_from_the_files(spark, tmp_path, revisit_bytes):
     pages = with_clashes(table(spark, PAGES, TABLES["pages"]), "payload", "address", "size")
     archive = Archive(spark, str(tmp_path / "archive")).write_pages(pages, DATE, revisit_bytes)
-    records = read_warc(write_warc(archive.records(), str(tmp_path / "warc")))
+    records = read_warc(archive.export(str(tmp_path / "warc")))
     found = describe_records(records).collect()
 
     expected = []
