@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from doorstep.functions.columns import computed_once
+from doorstep.functions.columns import computed_once, unpacked
 
 VERBATIM, CONTROLS_ESCAPED, ESCAPES_ESCAPED = ESCAPE_LEVELS = range(3)
 
@@ -43,7 +43,7 @@ class ChatTemplate:
         return F.concat(start, role, middle, text, end)
 
     def parse(self, formatted: Column) -> Column:
-        """The ``(role, text)`` of each turn. A malformed turn is null, and so is unfinished text."""
+        """The ``(role, text)`` of each turn. A malformed turn is null, as is unfinished text."""
         pieces = F.split(formatted, f"(?<={_literal(self.turn_end)})")
         turns = F.transform(F.array_remove(pieces, ""), self._parse_turn)
         return F.when((formatted == "") | formatted.endswith(self.turn_end), turns)
@@ -72,6 +72,24 @@ class ChatTemplate:
         return f"({'|'.join(choices)})"
 
 
+def render_turns(turns: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
+    """Each row's ``conv_id``, ``turn`` and ``role``, its ``rendered`` text and ``escape_level``.
+
+    A null role or text counts as empty. Rendered turns can be joined in any number, and nothing is
+    shuffled, so this also serves for a conversation that is too long to be one value.
+    """
+    source, attempts = F.array(F.struct("role", "text")), []
+    for level in ESCAPE_LEVELS:
+        rendered = template.render(F.col("role"), F.col("text"), level)
+        attempt = F.struct(rendered.alias("rendered"), F.lit(level).alias("escape_level"))
+        attempts.append(F.when(template.parse(rendered) == source, attempt))
+    problem = F.format_string("The template cannot express conversation %s.", "conv_id")
+    # A later attempt is evaluated only for the turns on which all earlier ones failed.
+    first_identical = unpacked(F.coalesce(*attempts, F.raise_error(problem)))
+    content = {name: F.coalesce(name, F.lit("")) for name in ("role", "text")}
+    return turns.withColumns(content).select("conv_id", "turn", "role", first_identical)
+
+
 def format_conversations(
     turns: DataFrame, template: ChatTemplate = ChatTemplate(), trained_role: str = "assistant"
 ) -> DataFrame:
@@ -85,25 +103,22 @@ def format_conversations(
     are ignored, and no rows give no rows. Turns are rendered and checked before any shuffle; only
     joining them is done per conversation, whose text is one value and so limited to 2 GB.
     """
-    content = (F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text"))
-    rendered = turns.select("conv_id", "turn", *content).select(
-        "conv_id", "turn", "role", computed_once(_round_trip(template).alias("safe"))
-    )
-    text, end_bytes = F.col("safe.text"), len(template.turn_end.encode())
-    head = F.concat(F.substring_index(text, template.role_end, 1), F.lit(template.role_end))
-    body = F.substring(text, F.length(head) + 1, F.length(text) - F.length(head) - len(template.turn_end))
+    rendered, closing = F.col("rendered"), template.turn_end
+    rest = F.substring_index(rendered, template.role_end, -1)
+    body = F.left(rest, F.length(rest) - len(closing))
     order = Window.partitionBy("conv_id").orderBy(F.asc_nulls_last("turn"), "role", body)
-    end = F.sum(F.octet_length(text)).over(order.rowsBetween(Window.unboundedPreceding, 0))
-    length = F.octet_length(text) - F.octet_length(head) - end_bytes
-    span = F.struct((F.col("end") - end_bytes - length).alias("start"), length.alias("length"))
-    texts = F.sort_array(F.collect_list(F.struct("end", text.alias("text"))))["text"]
+    end = F.sum(F.octet_length(rendered)).over(order.rowsBetween(Window.unboundedPreceding, 0))
+    start = F.col("end") - F.octet_length(rest)
+    span = F.struct(start.alias("start"), F.octet_length(body).alias("length"))
+    texts = F.sort_array(F.collect_list(F.struct("end", rendered)))["rendered"]
     spans = F.sort_array(F.collect_list(F.when(F.col("role") == trained_role, span)))
     return (
-        rendered.withColumn("end", end)
+        render_turns(turns, template)
+        .withColumn("end", end)
         .groupBy("conv_id")
         .agg(
             F.array_join(texts, "").alias("formatted"),
-            F.max("safe.level").alias("escape_level"),
+            F.max("escape_level").alias("escape_level"),
             spans.alias("loss_mask"),
         )
     )
@@ -126,16 +141,5 @@ def read_back(formatted: DataFrame, template: ChatTemplate = ChatTemplate()) ->
     )
 
 
-def _round_trip(template: ChatTemplate) -> Column:
-    """A turn's least escaped rendering that parses back to it. Later levels run only if needed."""
-    source, attempts = F.array(F.struct("role", "text")), []
-    for level in ESCAPE_LEVELS:
-        text = template.render(F.col("role"), F.col("text"), level)
-        attempt = F.struct(text.alias("text"), F.lit(level).alias("level"))
-        attempts.append(F.when(template.parse(text) == source, attempt))
-    problem = F.format_string("The template cannot express conversation %s.", "conv_id")
-    return F.coalesce(*attempts, F.raise_error(problem))
-
-
 def _literal(text: str) -> str:
     return rf"\Q{text}\E"

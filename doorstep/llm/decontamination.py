@@ -17,9 +17,10 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from doorstep.arrays import bounds_of, mix, ranges
 from doorstep.batches import map_batches
 from doorstep.llm.tables import store
-from doorstep.llm.words import Words, bounds_of, expand, find_sorted, mix, ranges, small_batches
+from doorstep.llm.words import Words, find_sorted, small_batches
 from doorstep.operators.joins import attach, broadcast_if_small, stack
 from doorstep.operators.ordering import with_total_before
 
@@ -160,7 +161,8 @@ class _ItemIndex:
         order = np.lexsort((starts, -similarities))
         best = order[np.unique((owners * len(self.ids) + items)[order], return_index=True)[1]]
         places = starts - shingles.bounds[owners], ends - starts + width - 1
-        return [column[best] for column in (suspects[owners], items, *places, distances, similarities)]
+        columns = suspects[owners], items, *places, distances, similarities
+        return [column[best] for column in columns]
 
     def _possible_windows(self, shingles: _Shingles) -> list[np.ndarray]:
         """Text, start, end and item size of every window that could be similar enough.
@@ -182,7 +184,8 @@ class _ItemIndex:
             return hit_weights[np.searchsorted(hits, sizes[hit] * count + ends)] - hit_weights[hit]
 
         most = weight_from(np.arange(len(hits)), np.minimum(places + sizes, text_ends))
-        earliest = np.maximum(places - np.minimum(np.diff(hits, prepend=-1), sizes) + 1, text_starts)
+        since_last_hit = np.diff(hits, prepend=-1)
+        earliest = np.maximum(places - np.minimum(since_last_hit, sizes) + 1, text_starts)
         latest = np.clip(text_ends - sizes, text_starts, places)
         latest[most / self._lightest[sizes] < share] = -1
         first, starts = ranges(earliest, latest + 1)
@@ -211,7 +214,8 @@ class _ItemIndex:
         pairs, own = ranges(starts, ends)
         item_pairs, other = ranges(self._items.bounds[items], self._items.bounds[items + 1])
         pairs = np.append(pairs, item_pairs)
-        keys = np.append(shingles.hashes[own], self._items.hashes[other]) + mix(pairs.view(np.uint64))
+        hashes = np.append(shingles.hashes[own], self._items.hashes[other])
+        keys = hashes + mix(pairs.view(np.uint64))
         signed = np.append(shingles.weights[own], -self._items.weights[other])
         _, firsts, numbers = np.unique(keys, return_index=True, return_inverse=True)
         unmatched = np.bincount(pairs[firsts], abs(np.bincount(numbers, signed)), len(items))
@@ -230,7 +234,8 @@ def _shards(benchmark: DataFrame, matching: Matching) -> Iterator[pa.Table]:
     numbered = store(items.withColumn("number", F.monotonically_increasing_id()))
     items = with_total_before(numbered, ["number"], size, "before")
     for start in range(0, total, matching.shard_bytes):
-        yield items.where(F.col("before").between(start, start + matching.shard_bytes - 1)).toArrow()
+        in_shard = F.col("before").between(start, start + matching.shard_bytes - 1)
+        yield items.where(in_shard).toArrow()
 
 
 def _search(index: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -61,7 +61,7 @@ def as_hex(fingerprint: Column) -> Column:
 def find_neighbours(
     prints: DataFrame, radius: int = 3, blocks: int = 6, slice_size: int = 1_024
 ) -> DataFrame:
-    """Rows of a ``fingerprint`` and some ``neighbours``: others that differ in up to ``radius`` bits.
+    """Rows of a ``fingerprint`` and some ``neighbours``: others within ``radius`` bits of it.
 
     Over all its rows, each distinct fingerprint lists each of its neighbours exactly once. Such
     neighbours agree on all but ``radius`` of the ``blocks``, so there is one table for each choice

@@ -5,20 +5,42 @@ from datetime import UTC, datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from doorstep.llm import decontamination, jaccard, packing, sharding, substrings, tokens, toxicity, warc
-from doorstep.llm.tables import read_table
+from doorstep.llm import (
+    chat,
+    decontamination,
+    fingerprints,
+    jaccard,
+    packing,
+    sharding,
+    substrings,
+    tokens,
+    toxicity,
+    warc,
+)
+from doorstep.llm.tables import read_table, store
 from doorstep.llm.words import SPACE_PATTERN
-from doorstep.session import output_folder
+from doorstep.session import output_folder, spread
 
 COUNTING_TOKENIZER = "byte_bpe_50k.json"
 PACKING_TOKENIZER = "word_bpe_49k.json"
 
 
+def fingerprint_documents(spark: SparkSession, data_dir: str, *, radius: int = 3) -> DataFrame:
+    """Give each document its SimHash, and count its equal and its near fingerprints."""
+    prints = store(fingerprints.simhash(read_table(spark, data_dir, "documents")))
+    return fingerprints.with_neighbour_counts(prints, radius, blocks=radius + 3)
+
+
+def format_chats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Render each conversation as one training text, with a loss mask on the assistant's turns."""
+    return chat.format_conversations(read_table(spark, data_dir, "conversations"))
+
+
 def pack_documents(
     spark: SparkSession, data_dir: str, *, capacity: int = 2_048, tokenizer_dir: str | None = None
 ) -> DataFrame:
     """Plan the training sequences: where each piece of each document goes, with its checksum."""
-    return plan_sequences(read_table(spark, data_dir, "documents"), capacity, tokenizer_dir)
+    return plan_sequences(_documents(spark, data_dir), capacity, tokenizer_dir)
 
 
 def plan_sequences(
@@ -39,25 +61,26 @@ def find_benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document's toxicity, and mark the fifth whose labels were kept from training."""
     docs = read_table(spark, data_dir, "documents")
-    model = toxicity.train_classifier(docs, training_labels(spark, data_dir))
+    model = toxicity.train_classifier(docs, training_labels(read_table(spark, data_dir, "labels")))
     predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
     scored = toxicity.with_toxicity(docs, model)
     return scored.select("doc_id", _held_out().alias("held_out"), "score", predicted)
 
 
-def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+def training_labels(labels: DataFrame) -> DataFrame:
     """The labels that models may learn from. The others are for measuring them."""
-    return read_table(spark, data_dir, "labels").where(~_held_out())
+    return labels.where(~_held_out())
 
 
 def group_similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each document the lowest id among its exact copies, its near copies and theirs."""
-    return jaccard.group_near_duplicates(read_table(spark, data_dir, "documents"))
+    return jaccard.group_near_duplicates(_documents(spark, data_dir))
 
 
 def audit_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cut repeated passages, and give per document the words lost and a digest of those kept."""
-    cut = substrings.remove_repeats(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    docs = read_table(spark, data_dir, "documents")
+    cut = substrings.remove_repeats(docs.select("doc_id", "text"))
     kept = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), SPACE_PATTERN, " "))
     return cut.select("doc_id", "n_words", "n_removed", F.sha2(kept, 256).alias("kept_sha256"))
 
@@ -67,11 +90,13 @@ def count_document_tokens(
 ) -> DataFrame:
     """Count each document's bytes and tokens, and mark those beyond a context limit."""
     tokenizer = tokens.tokenizer_file(COUNTING_TOKENIZER, tokenizer_dir)
-    counts = tokens.count_tokens(read_table(spark, data_dir, "documents"), tokenizer)
+    counts = tokens.count_tokens(_documents(spark, data_dir), tokenizer)
     return counts.withColumn("over_limit", F.col("n_tokens") > limit)
 
 
-def archive_pages(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+def archive_pages(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+) -> DataFrame:
     """Archive the pages by content, export the archive as WARC files, and list what those hold."""
     folder, now = output_folder(spark, output_dir), f"{datetime.now(UTC):%Y-%m-%dT%H:%M:%SZ}"
     archive = warc.Archive(spark, f"{folder}/archive")
@@ -89,5 +114,9 @@ def shard_documents(
     return stored.select("doc_id", "slot", "shard", n_bytes.alias("n_bytes"))
 
 
+def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spread(read_table(spark, data_dir, "documents"))
+
+
 def _held_out() -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % 5 == 0

@@ -17,8 +17,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
+from doorstep.arrays import as_binaries, bounds_of, expand, flat_bytes, mix
 from doorstep.batches import as_lists, batch_function, map_batches
-from doorstep.llm.words import Words, bounds_of, cut_at, expand, mix, small_batches, text_bytes
+from doorstep.llm.words import Words, small_batches
 
 _SLICE_BITS = 14
 _SLICES = "slice int, counts binary"
@@ -79,21 +80,21 @@ class ShingleSets:
         return np.diff(running[self.bounds]).view(np.int64)
 
     def parities(self) -> pa.Array:
-        """Per set a bitmap of about its size, a power of two, in which each shingle flips one bit."""
+        """Per set a bitmap of about its size, a power of two, in which each shingle flips a bit."""
         lengths = 1 << np.frexp(self.sizes // 8)[1].astype(np.int64)
         bounds, places = bounds_of(lengths), (self.hashes >> 3).view(np.int64)
         bitmaps, bits = np.zeros(bounds[-1], np.uint8), (1 << (self.hashes & 7)).astype(np.uint8)
         np.bitwise_xor.at(bitmaps, bounds[self.owners] + (places & lengths[self.owners] - 1), bits)
-        return cut_at(bitmaps, bounds).view(pa.large_binary()).cast(pa.binary())
+        return as_binaries(bitmaps, bounds)
 
 
 @batch_function("bigint")
 def least_difference(one: pa.Array, other: pa.Array) -> pa.Array:
-    """A lower bound on the shingles in only one of two sets: the bits in which their parities differ.
+    """A lower bound on the shingles in only one of two sets: the bits where their parities differ.
 
     The longer bitmap is folded onto the length of the shorter (Sandes et al. 2020).
     """
-    sides = text_bytes(one), text_bytes(other)
+    sides = flat_bytes(one), flat_bytes(other)
     lengths = np.minimum(*(np.diff(bounds) for _, bounds in sides))
     folded_bounds = bounds_of(lengths)
     folded = np.zeros(folded_bounds[-1], np.uint8)
@@ -232,7 +233,8 @@ def _add_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _packed(slices: dict[int, np.ndarray]) -> pa.RecordBatch:
     packed = [pa.compress(counts.astype(np.uint32), "zstd", True) for counts in slices.values()]
-    return pa.record_batch([pa.array(slices, pa.int32()), pa.array(packed, pa.binary())], ["slice", "counts"])
+    columns = [pa.array(slices, pa.int32()), pa.array(packed, pa.binary())]
+    return pa.record_batch(columns, ["slice", "counts"])
 
 
 def _unpacked(packed: bytes) -> np.ndarray:

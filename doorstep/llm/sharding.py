@@ -1,4 +1,4 @@
-"""Even, stable sharding by a permutation-filled lookup table (Maglev hashing; Eisenbud et al. 2016)."""
+"""Even, stable sharding by a permutation-filled lookup table (Eisenbud et al. 2016)."""
 
 from collections.abc import Iterable, Iterator
 from hashlib import sha256

@@ -23,9 +23,10 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from doorstep.arrays import bounds_of, mix, ranges
 from doorstep.batches import as_lists, batch_function, map_batches
 from doorstep.llm.tables import Stage, store, workspace
-from doorstep.llm.words import Words, bounds_of, mix, ranges, small_batches
+from doorstep.llm.words import Words, small_batches
 from doorstep.operators.joins import broadcast_if_small, shuffled
 from doorstep.operators.ordering import top_rows
 from doorstep.session import ship_package
@@ -158,7 +159,8 @@ def _quote_once(passages: DataFrame, texts: DataFrame) -> DataFrame:
     first = F.min(F.struct(*_TEXT_KEY, "start", "length")).alias("first")
     different = passages.groupBy(*_PASSAGE_KEY).agg(first, (F.count("*") > 1).alias("copied"))
     quote = F.struct("first.start", "first.length", *_PASSAGE_KEY, "copied")
-    wanted = different.groupBy("first.doc", "first.text_hash").agg(F.collect_list(quote).alias("quotes"))
+    by_text = different.groupBy("first.doc", "first.text_hash")
+    wanted = by_text.agg(F.collect_list(quote).alias("quotes"))
     once_each = top_rows(texts, _TEXT_KEY, ["doc"], 1)
     sources = once_each.join(shuffled(wanted), _TEXT_KEY).select("text", "quotes")
     return map_batches(sources, _quote, "anchor bigint, digest bigint, copied boolean, text string")
@@ -234,7 +236,8 @@ def _quote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         quotes = pa.RecordBatch.from_struct_array(batch["quotes"].flatten())
         starts, ends = _word_ranges(words, batch["quotes"])
         quoted = as_lists(ends - starts, words.strings().take(ranges(starts, ends)[1]))
-        yield quotes.select([*_PASSAGE_KEY, "copied"]).append_column("text", pc.binary_join(quoted, " "))
+        texts = pc.binary_join(quoted, " ")
+        yield quotes.select([*_PASSAGE_KEY, "copied"]).append_column("text", texts)
 
 
 @batch_function("struct<text: string, n_words: bigint, n_removed: bigint>")
@@ -245,7 +248,8 @@ def _cut_spans(texts: pa.Array, spans: pa.Array) -> pa.Array:
 
 def _without_spans(texts: pa.Array, spans: pa.Array) -> pa.Array:
     words = Words.verbatim(texts)
-    opened, closed = (np.bincount(at, None, len(words.starts) + 1) for at in _word_ranges(words, spans))
+    places = len(words.starts) + 1
+    opened, closed = (np.bincount(at, minlength=places) for at in _word_ranges(words, spans))
     gone = np.flatnonzero(np.cumsum(opened - closed))
     owners = words.owners[gone]
     until = np.minimum(np.append(words.starts, len(words.data))[gone + 1], words.text_ends[owners])

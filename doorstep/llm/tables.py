@@ -53,7 +53,7 @@ def workspace(spark: SparkSession) -> Iterator[Stage]:
 
 @contextmanager
 def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Have Spark free an action's shuffle files when it ends, not at some later garbage collection."""
+    """Have Spark free an action's shuffle files when it ends, not at a later garbage collection."""
     before = spark.conf.get(_SHUFFLE_CLEANUP)
     spark.conf.set(_SHUFFLE_CLEANUP, "true")
     try:

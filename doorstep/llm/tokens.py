@@ -19,8 +19,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from doorstep.arrays import as_binaries, bounds_of, expand, flat_bytes
 from doorstep.batches import map_batches
-from doorstep.llm.words import bounds_of, cut_at, expand, small_batches, text_bytes
+from doorstep.llm.words import cut_at, small_batches
 
 _BATCH_BYTES = 4 << 20
 _REMEMBERED_BYTES = 48 << 20
@@ -64,7 +65,7 @@ def count_tokens(docs: DataFrame, tokenizer_path: str) -> DataFrame:
         for batch in small_batches(batches, size=_BATCH_BYTES):
             chunks, bounds = _chunks(batch["text"])
             counts = counter.value.memory.look_up(chunks).to_numpy()
-            n_bytes = np.diff(text_bytes(batch["text"])[1])
+            n_bytes = np.diff(flat_bytes(batch["text"])[1])
             n_tokens = np.diff(bounds_of(counts)[bounds])
             yield pa.record_batch(
                 {"doc_id": batch["doc_id"], "n_bytes": n_bytes, "n_tokens": n_tokens}
@@ -88,7 +89,7 @@ def cut_into_pieces(
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, size=_BATCH_BYTES):
             chunks, bounds = _chunks(batch["text"])
-            data, offsets = text_bytes(encoder.value.memory.look_up(chunks))
+            data, offsets = flat_bytes(encoder.value.memory.look_up(chunks))
             ends = offsets[bounds] // 4
             ids = np.insert(data.view("<u4"), ends[1:], end_id)
             totals = np.diff(ends) + 1
@@ -182,8 +183,7 @@ def _texts(docs: DataFrame) -> DataFrame:
 
 def _id_strings(ids: np.ndarray, counts: np.ndarray) -> pa.Array:
     """Consecutive runs of ids, each as a string of little-endian 32-bit numbers."""
-    data = ids.astype("<u4", copy=False).view(np.uint8)
-    return cut_at(data, 4 * bounds_of(counts)).view(pa.large_binary()).cast(pa.binary())
+    return as_binaries(ids.astype("<u4", copy=False), bounds_of(counts))
 
 
 def _chunks(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
@@ -192,7 +192,7 @@ def _chunks(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     A chunk begins where ASCII white space surely follows something else, and where a comma or a
     full stop follows an ASCII letter.
     """
-    data, offsets = text_bytes(texts)
+    data, offsets = flat_bytes(texts)
     spaces = (data == 0x20) | (data - np.uint8(0x09) <= 0x0D - 0x09)
     cuts = np.flatnonzero(spaces[1:] & (data[:-1] > 0x20)) + 1
     wide = cuts[data[cuts - 1] > 0x7F]

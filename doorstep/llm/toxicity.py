@@ -13,9 +13,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from doorstep.arrays import bounds_of, mix
 from doorstep.batches import as_lists, batch_function, map_batches
+from doorstep.functions.columns import sums
 from doorstep.llm.tables import workspace
-from doorstep.llm.words import Words, bounds_of, find_sorted, mix, small_batches
+from doorstep.llm.words import Words, find_sorted, small_batches
 
 # Terms for groups of people. Those on one line can stand in for each other.
 IDENTITY_TERMS = (
@@ -202,8 +204,11 @@ def _term_hashes(words: Words) -> _Terms:
 
 
 def _features(terms: _Terms, known: np.ndarray) -> _Sparse:
-    """Damped term counts. They shrink with the root of a text's length, once that is beyond a few
-    sentences, so a stray word does not condemn a book while sustained abuse still does."""
+    """Damped counts of the known terms.
+
+    Beyond a few sentences they shrink with the root of a text's length, so a stray word does not
+    condemn a book while sustained abuse still does.
+    """
     places, columns = find_sorted(known, terms.hashes.ravel())
     rows = np.tile(terms.owners, len(terms.hashes))[places]
     counts = _Sparse.summing(rows, columns, None, len(terms.counts))
@@ -219,7 +224,7 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cells = np.sort(columns << 32 | np.tile(terms.owners, len(terms.hashes)))
         cells = cells[np.diff(cells, prepend=-1) != 0]
         toxic = batch["toxic"].to_numpy(zero_copy_only=False)[cells & 0xFFFFFFFF]
-        counts = (np.bincount(cells[kind] >> 32, minlength=len(distinct)) for kind in (toxic, ~toxic))
+        counts = (np.bincount(cells[kind] >> 32, None, len(distinct)) for kind in (toxic, ~toxic))
         yield pa.record_batch([distinct.view(np.int64), *counts], ["term", "toxic", "clean"])
 
 
@@ -229,7 +234,7 @@ def _telling_terms(examples: DataFrame, training: Training) -> np.ndarray:
     if not 0 < n_toxic < n_all:
         return np.empty(0, np.uint64)
     counts = map_batches(examples, _count_terms, "term bigint, toxic bigint, clean bigint")
-    counts = counts.groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
+    counts = counts.groupBy("term").agg(*sums("toxic", "clean"))
     toxic, clean, share = F.col("toxic"), F.col("clean"), n_toxic / n_all
     surprise = 2 * sum(
         seen * F.log(F.greatest(seen, F.lit(1)) / ((toxic + clean) * expected))
@@ -249,7 +254,8 @@ def _feature_rows(examples: DataFrame, known: np.ndarray, swapper: _Swapper) ->
         for batch in small_batches(batches):
             terms = _term_hashes(Words.folded(batch["text"]))
             features = _features(terms, known)
-            changes = features.minus(_features(swapper.swap(terms, batch["seed"].to_numpy()), known))
+            counterfactual = swapper.swap(terms, batch["seed"].to_numpy())
+            changes = features.minus(_features(counterfactual, known))
             columns = [batch["seed"], batch["toxic"], features.to_lists(), changes.to_lists()]
             yield pa.record_batch(columns, ["seed", "toxic", "features", "changes"])
 
@@ -261,7 +267,7 @@ def _feature_rows(examples: DataFrame, known: np.ndarray, swapper: _Swapper) ->
 def _fit(
     features: _Sparse, changes: _Sparse, toxic: np.ndarray, width: int, training: Training
 ) -> tuple[np.ndarray, float]:
-    """Proximal AdaGrad on the whole sample. The last parameter is the bias, which is not penalised."""
+    """Proximal AdaGrad on the whole sample. The last parameter is the bias, without a penalty."""
     fitted = np.append(np.zeros(width), np.log((toxic.sum() + 0.5) / ((~toxic).sum() + 1)))
     squares = np.full(width + 1, 1e-8)
     for _ in range(training.steps if width else 0):

@@ -26,7 +26,9 @@ from doorstep.operators.joins import attach, shuffled, stack
 from doorstep.session import task_count
 
 _RECORD_END = b"\r\n\r\n"
-_HTTP_HEADER = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+_HTTP_HEADER = (
+    "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+)
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _BLOCK_LENGTH = re.compile(rb"^Content-Length:[ \t]*(\d+)", re.IGNORECASE | re.MULTILINE)
 _HOLDS_HTTP = re.compile(rb"^Content-Type:[ \t]*application/http", re.IGNORECASE | re.MULTILINE)

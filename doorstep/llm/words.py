@@ -8,6 +8,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from doorstep.arrays import bounds_of, expand, flat_bytes, mix
+
 # What separates words: the space, and tab to carriage return.
 SPACE_PATTERN = r"[\x20\x09-\x0D]+"
 
@@ -19,32 +21,6 @@ _OTHER_SIGNS = r"[\x{80}-\x{BF}\x{2000}-\x{206F}\x{3000}-\x{3003}]"
 _PADDING = b" " * 8
 
 
-def mix(values: np.ndarray) -> np.ndarray:
-    """Scramble unsigned 64-bit values one to one, with the finaliser of SplitMix64."""
-    values = (values ^ values >> 30) * np.uint64(0xBF58476D1CE4E5B9)
-    values ^= values >> 27
-    values *= np.uint64(0x94D049BB133111EB)
-    values ^= values >> 31
-    return values
-
-
-def bounds_of(counts: np.ndarray) -> np.ndarray:
-    """Where consecutive groups of these sizes begin, followed by where the last one ends."""
-    return np.concatenate([[0], np.cumsum(counts, dtype=np.int64)])
-
-
-def expand(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For consecutive groups of these sizes, each member's group and its place in that group."""
-    groups = np.repeat(np.arange(len(counts)), counts)
-    return groups, np.arange(len(groups)) - bounds_of(counts)[groups]
-
-
-def ranges(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For all members of some half-open ranges, the number of their range and their value."""
-    owners, places = expand(np.maximum(ends - starts, 0))
-    return owners, starts[owners] + places
-
-
 def find_sorted(known: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The places of the hashes that are among sorted, known ones, and where they first are there.
 
@@ -59,14 +35,6 @@ def find_sorted(known: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.n
     return places[equal], found[equal]
 
 
-def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The bytes of all values in a row, and the bounds of each. Null counts as empty."""
-    texts = texts.cast(pa.large_binary()).fill_null(b"")
-    _, offsets, data = texts.buffers()
-    bounds = np.frombuffer(offsets, np.int64)[texts.offset : texts.offset + len(texts) + 1]
-    return np.frombuffer(data or b"", np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
-
-
 def cut_at(data: np.ndarray, bounds: np.ndarray) -> pa.Array:
     """The strings between ascending positions in UTF-8 bytes, without copying them."""
     buffers = pa.py_buffer(np.ascontiguousarray(bounds, np.int64)), pa.py_buffer(data)
@@ -86,7 +54,7 @@ def small_batches(
 
 @dataclass(frozen=True)
 class Words:
-    """Word ``i`` is ``data[starts[i]:ends[i]]``; text ``t`` has words ``bounds[t]:bounds[t + 1]``."""
+    """Word ``i`` is ``data[starts[i]:ends[i]]``, and text ``t`` has ``bounds[t]:bounds[t + 1]``."""
 
     data: np.ndarray
     starts: np.ndarray
@@ -109,7 +77,7 @@ class Words:
     @classmethod
     def _split(cls, texts: pa.Array, in_word: bytes) -> "Words":
         texts = texts.cast(pa.binary()).fill_null(b"")
-        data, offsets = text_bytes(pc.binary_join_element_wise(texts, b"", _PADDING))
+        data, offsets = flat_bytes(pc.binary_join_element_wise(texts, b"", _PADDING))
         inside = np.frombuffer(data.tobytes().translate(in_word), bool)
         edges = np.flatnonzero(np.diff(inside, prepend=False))
         starts, ends = edges[::2].copy(), edges[1::2].copy()

@@ -49,7 +49,8 @@ def test_similar_sets_share_a_signature_that_reaches_their_overlap(percent, comb
     sets = ShingleSets(pa.array(texts), 1)
     kinds = np.array(classes, np.uint8)[(sets.hashes >> 40) % len(classes)]
     prefixes = defaultdict(dict)
-    for owner, signature, reach in zip(*find_signatures(sets, kinds, Similarity(1, percent, combination))):
+    similarity = Similarity(1, percent, combination)
+    for owner, signature, reach in zip(*find_signatures(sets, kinds, similarity)):
         prefixes[owner][signature] = reach
     links = all_links({number: shingles(text, 1) for number, text in enumerate(texts)}, percent)
     assert links

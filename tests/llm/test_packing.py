@@ -61,7 +61,7 @@ def test_assembled_sequences_hold_every_piece_where_planned(spark):
     docs = table(spark, list(enumerate([*ODD_TEXTS, invent_text(random.Random(6), 500)])))
     packed = pack_pieces(cut_into_pieces(docs, tokenizer_file(PACKING_TOKENIZER), 64), 64)
     sequences = {row.sequence_id: row.ids for row in assemble_sequences(packed).collect()}
-    checksums = {(row.doc_id, row.piece): row.ids_crc32 for row in plan_sequences(docs, 64).collect()}
+    checksums = {row[:2]: row.ids_crc32 for row in plan_sequences(docs, 64).collect()}
     for row in packed.collect():
         ids = sequences[row.sequence_id][4 * row.offset : 4 * (row.offset + row.length)]
         assert ids == row.ids and zlib.crc32(ids) == checksums.pop((row.doc_id, row.piece))

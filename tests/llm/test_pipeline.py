@@ -36,7 +36,8 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, tmp_path):
         assert docs.dtypes == columns and set(kept) == left
     assert {number for number, row in kept.items() if row.text != texts[number]} == {401}
     assert kept[401].text + passage == texts[401] and kept[401].n_chars == len(kept[401].text)
-    assert {row.doc_id for row in corpus_pipeline.STAGES[-1][1](spark, docs, folder).collect()} == left
+    _, pack = corpus_pipeline.STAGES[-1]
+    assert {row.doc_id for row in pack(spark, docs, folder).collect()} == left
 
 
 def test_an_empty_corpus_gives_no_sequences(spark, tmp_path):

@@ -23,7 +23,7 @@ def test_adding_or_retiring_a_shard_moves_little_else(shards, changed):
     assert needless < 0.01 * len(pairs)
 
 
-@pytest.mark.parametrize("shards, slots", [(range(3), 100), ([], 7), (range(8), 7), ([1], 2**31 - 1)])
+@pytest.mark.parametrize("shards, slots", [([1], 100), ([], 7), (range(8), 7), ([1], 2**31 - 1)])
 def test_impossible_tables_are_refused(shards, slots):
     with pytest.raises(ValueError):
         fill_lookup_table(shards, slots)

@@ -26,7 +26,8 @@ def labelled(spark):
     toxic = [abusive(rng) + " women" * (number % 10 > 0) for number in range(200)]
     clean = [invent_text(rng, 30) + " men" * (number % 10 == 0) for number in range(600)]
     docs = [*enumerate(toxic + clean + ODD_TEXTS), (0, toxic[0]), (None, toxic[1])]
-    labels = [(number, int(number < 200)) for number in range(804)] + [(None, 1), (805, None), (0, 0)]
+    labels = [(number, int(number < 200)) for number in range(804)]
+    labels += [(None, 1), (805, None), (0, 0)]
     return with_clashes(table(spark, docs), "toxic", "seed"), table(spark, labels, LABELS)
 
 
@@ -37,7 +38,8 @@ def model(labelled):
 
 def test_unseen_texts_are_told_apart_wherever_the_abuse_stands(model):
     rng = random.Random(8)
-    toxic = [*(abusive(rng).upper() for _ in range(50)), invent_text(rng, 3_000) + " " + " ".join(INSULTS * 10)]
+    long = " ".join([invent_text(rng, 3_000), *INSULTS * 10])
+    toxic = [*(abusive(rng).upper() for _ in range(50)), long]
     clean = [*(invent_text(rng, 30) for _ in range(50)), invent_text(rng, 20_000) + " gribbet"]
     assert model.scores(pa.array(clean)).max() < 0.5 < model.scores(pa.array(toxic)).min()
 
@@ -61,7 +63,8 @@ def test_every_row_is_scored_and_other_columns_stay(spark, model):
     scores = with_toxicity(docs, model).collect()
     by_id = {row.doc_id: row.score for row in scores}
     assert len(scores) == len(rows) and 0 < by_id[0] == by_id[1] < 0.5 < by_id[9] <= 1
-    assert set(drop_toxic(docs, model).collect()) == {(*row, "theirs", "theirs") for row in rows[:-2]}
+    kept = drop_toxic(docs, model).collect()
+    assert set(kept) == {(*row, "theirs", "theirs") for row in rows[:-2]}
 
 
 @pytest.mark.parametrize("labels", [[], [(1, 0)]])
@@ -72,8 +75,8 @@ def test_without_toxic_examples_nothing_is_rejected(spark, labels):
     assert with_toxicity(table(spark, []), model).collect() == []
 
 
-def test_held_out_sample_documents_are_classified_well(spark, sample_dir):
-    larger = sample_dir.removesuffix("sf0.01") + "sf0.1"
+def test_held_out_sample_documents_are_classified_well(spark, samples):
+    larger = str(samples / "sf0.1")
     scored = score_toxicity(spark, larger).where("held_out")
     scored = scored.join(read_table(spark, larger, "labels"), "doc_id")
     counts = {row[:2]: row[2] for row in scored.groupBy("toxic", "predicted").count().collect()}

@@ -61,8 +61,9 @@ def test_records_are_restored_byte_for_byte(spark, tmp_path):
     restored = Archive(spark, str(tmp_path / "archive")).write_records(read_warc(listing)).records()
     assert sorted(map(tuple, restored.collect())) == sorted(records)
     assert sum(row.n_records for row in write_warc(restored, str(tmp_path / "out")).collect()) == 5
-    written = b"".join(gzip.decompress(path.read_bytes()) for path in tmp_path.glob("out/*.warc.gz"))
-    assert sorted(written.split(b"WARC/")) == sorted((tmp_path / "in.warc").read_bytes().split(b"WARC/"))
+    written = gzip.decompress(b"".join(path.read_bytes() for path in tmp_path.glob("out/*.gz")))
+    original = (tmp_path / "in.warc").read_bytes()
+    assert sorted(written.split(b"WARC/")) == sorted(original.split(b"WARC/"))
 
 
 def test_an_altered_payload_is_noticed(spark, tmp_path):
