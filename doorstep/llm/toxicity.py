@@ -36,8 +36,8 @@ IDENTITY_TERMS = (
     ("elderly", "young"),
 )
 _STEM_BYTES = (4, 6)
-# The G statistic that chance alone exceeds once in a thousand terms.
-_SIGNIFICANT = 10.83
+# The G statistic that chance alone exceeds once in a hundred terms.
+_SIGNIFICANT = 6.63
 # In a large sample even everyday words differ significantly, but not by this factor.
 _LEAST_LIFT = 2
 
@@ -54,8 +54,8 @@ class Training:
     terms: int = 8_000
     entries: int = 4_000_000
     fairness: float = 1.0
-    sparsity: float = 0.1
-    shrinkage: float = 0.02
+    sparsity: float = 0.02
+    shrinkage: float = 0.005
     steps: int = 400
     identity_terms: Sequence[Sequence[str]] = IDENTITY_TERMS
 
