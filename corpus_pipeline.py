@@ -13,11 +13,13 @@ from doorstep.llm.jobs import plan_sequences, training_labels
 from doorstep.llm.substrings import remove_repeats
 from doorstep.llm.tables import read_table, store
 from doorstep.llm.toxicity import drop_toxic, train_classifier
+from doorstep.session import spread
 
 
 def remove_toxic_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn toxicity from the labelled documents, and drop all that the classifier rejects."""
-    return drop_toxic(docs, train_classifier(docs, training_labels(spark, sf_dir)))
+    labels = training_labels(read_table(spark, sf_dir, "labels"))
+    return drop_toxic(docs, train_classifier(docs, labels))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -28,7 +30,8 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut repeated passages out of the texts, and drop documents that had nothing else."""
     cut = remove_repeats(docs).where("n_removed = 0 OR n_removed < n_words")
-    return cut.withColumn("n_chars", F.length("text").cast("bigint")).to(docs.schema.toNullable())
+    n_chars = F.when(F.col("n_removed") > 0, F.length("text")).otherwise(F.col("n_chars"))
+    return cut.withColumn("n_chars", n_chars).drop("n_words", "n_removed")
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -54,5 +57,5 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the documents. Each result is written as Parquet and read again."""
     docs = read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir))
+        docs = store(stage(spark, spread(docs), sf_dir))
     return docs
