@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from doorstep.arrays import bounds_of, mix, ranges
 from doorstep.batches import map_batches
-from doorstep.llm.tables import store
+from doorstep.llm.tables import limit_batches, store
 from doorstep.llm.words import Words, find_sorted, small_batches
 from doorstep.operators.joins import attach, broadcast_if_small, stack
 from doorstep.operators.ordering import with_total_before
@@ -62,6 +62,7 @@ def find_contamination(
     empty table gives no rows. Documents are not shuffled: the benchmark is measured and broadcast
     in shards of bounded size, with one scan for each.
     """
+    limit_batches(docs.sparkSession)
     texts = docs.select(F.col("doc_id").cast("bigint"), F.xxhash64("text").alias("hash"), "text")
     broadcast = docs.sparkSession.sparkContext.broadcast
     indexes = (broadcast(_ItemIndex(items, matching)) for items in _shards(benchmark, matching))

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from doorstep.arrays import mix
 from doorstep.batches import map_batches
 from doorstep.llm.prefixes import ShingleSets, Similarity, describe_sets, least_difference
-from doorstep.llm.tables import Stage, store, workspace
+from doorstep.llm.tables import Stage, limit_batches, store, workspace
 from doorstep.llm.words import small_batches
 from doorstep.operators.graphs import connected_components
 from doorstep.operators.joins import attach, attach_summary, broadcast_if_small, shuffled
@@ -84,6 +84,7 @@ class _PrefixIndex:
     """The ``members`` of each set, and the ``postings`` of signatures that several sets have."""
 
     def __init__(self, docs: DataFrame, similarity: Similarity, stage: Stage):
+        limit_batches(docs.sparkSession)
         self._similarity, self._stage = similarity, stage
         self._texts = docs.select(F.col("doc_id").cast("bigint"), "text")
         self._sets = sets = stage(describe_sets(self._texts, similarity))

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from doorstep.arrays import bounds_of, mix, ranges
 from doorstep.batches import as_lists, batch_function, map_batches
-from doorstep.llm.tables import Stage, store, workspace
+from doorstep.llm.tables import Stage, limit_batches, store, workspace
 from doorstep.llm.words import Words, small_batches
 from doorstep.operators.joins import broadcast_if_small, shuffled
 from doorstep.operators.ordering import top_rows
@@ -79,6 +79,7 @@ def find_duplicate_spans(docs: DataFrame, repeats: Repeats = Repeats()) -> DataF
 
     Spans may overlap. A text is named by ``doc``, its ``doc_id`` or 0, and by ``text_hash``.
     """
+    limit_batches(docs.sparkSession)
     return _duplicate_spans(docs.select(*_text_key(), "text"), repeats)
 
 

@@ -21,6 +21,7 @@ from tokenizers import Tokenizer
 
 from doorstep.arrays import as_binaries, bounds_of, expand, flat_bytes
 from doorstep.batches import map_batches
+from doorstep.llm.tables import limit_batches
 from doorstep.llm.words import cut_at, small_batches
 
 _BATCH_BYTES = 4 << 20
@@ -178,6 +179,7 @@ class _Counter:
 
 
 def _texts(docs: DataFrame) -> DataFrame:
+    limit_batches(docs.sparkSession)
     return docs.select(F.col("doc_id").cast("bigint"), "text")
 
 

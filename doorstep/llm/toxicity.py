@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from doorstep.arrays import bounds_of, mix
 from doorstep.batches import as_lists, batch_function, map_batches
 from doorstep.functions.columns import sums
-from doorstep.llm.tables import workspace
+from doorstep.llm.tables import limit_batches, workspace
 from doorstep.llm.words import Words, find_sorted, small_batches
 
 # Terms for groups of people. Those on one line can stand in for each other.
@@ -85,6 +85,7 @@ def train_classifier(
     Without labels of both kinds no term tells anything, and all texts get the same score, which is
     below a half unless the labels say toxic.
     """
+    limit_batches(docs.sparkSession)
     sample = (
         labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL")
         .groupBy("doc_id")
@@ -116,6 +117,7 @@ def with_toxicity(docs: DataFrame, model: ToxicityModel, name: str = "score") ->
         batches = small_batches([pa.record_batch({"text": texts})])
         return pa.array(np.concatenate([[], *(model.scores(batch["text"]) for batch in batches)]))
 
+    limit_batches(docs.sparkSession)
     return docs.withColumn(name, toxicity("text"))
 
 

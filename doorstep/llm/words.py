@@ -44,12 +44,16 @@ def cut_at(data: np.ndarray, bounds: np.ndarray) -> pa.Array:
 def small_batches(
     batches: Iterable[pa.RecordBatch], column: str = "text", size: int = 1 << 20
 ) -> Iterator[pa.RecordBatch]:
-    """Cut batches to about ``size`` bytes of text, so that arrays over their words stay small."""
+    """Cut batches to about ``size`` bytes of text, so that arrays over their words stay small.
+
+    Arrow's allocator gives back what each one freed, which a reused worker would otherwise keep.
+    """
     for batch in batches:
         lengths = pc.binary_length(batch[column]).fill_null(0).to_numpy()
         _, starts = np.unique(bounds_of(lengths)[:-1] // size, return_index=True)
         for start, end in pairwise([*starts, len(batch)]):
             yield batch.slice(start, end - start)
+            pa.default_memory_pool().release_unused()
 
 
 @dataclass(frozen=True)
