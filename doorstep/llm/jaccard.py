@@ -63,7 +63,7 @@ def find_similar_pairs(
     """
     with workspace(docs.sparkSession) as stage:
         index = _PrefixIndex(docs, similarity, stage)
-        links = index.verify(index.remaining_pairs(stage(_unsettled(index.postings))))
+        links = index.verify(index.remaining_pairs(index.unsettled(index.postings)))
         ends = F.least("a", "b").alias("set_a"), F.greatest("a", "b").alias("set_b")
         return store(links.select(*ends, "shared", "union")), store(index.members)
 
@@ -110,6 +110,23 @@ class _PrefixIndex:
         )
         self.postings = stage(merged).withColumn("component", F.col("doc_id"))
 
+    def unsettled(self, postings: DataFrame) -> DataFrame:
+        """The postings of signatures that can still join components, with facts about each.
+
+        These are the rough number of ``groups`` that a posting would meet there, the ``slices``
+        that its postings fill, and its ``pivot``: the holder with the fewest shingles of its own,
+        which is the likeliest to link.
+        """
+        target = F.when(self._is_target(), F.col("component"))
+        signatures = postings.groupBy("signature").agg(
+            ((F.min("component") < F.max("component")) & (F.count(target) > 0)).alias("unsettled"),
+            F.min(F.struct("rarity", "doc_id", "size", "reach", "component")).alias("pivot"),
+            F.approx_count_distinct(target, rsd=0.3).alias("groups"),
+            F.ceil(F.count("*") / _SLICE_POSTINGS).alias("slices"),
+        )
+        signatures = shuffled(signatures.where("unsettled"))
+        return self._stage(attach(postings, signatures, ["signature"], "inner"))
+
     def pivot_pairs(self, postings: DataFrame) -> DataFrame:
         """Pairs of each signature's pivot and its holders in other components."""
         apart = postings.where(F.col("component") != F.col("pivot.component"))
@@ -119,10 +136,9 @@ class _PrefixIndex:
         """Pairs that share a signature but no component, without listing those that share both.
 
         A posting first meets the other components under its signature, and only then their members.
-        The smaller set of a pair must reach further, so only such postings are looked up.
         """
         own = F.struct("size", "doc_id", "reach")
-        targets = postings.where(self._can_link(own)).select(
+        targets = postings.where(self._is_target()).select(
             "signature", "slices", F.col("component").alias("other"), own.alias("target")
         )
         others = targets.drop("target").distinct()
@@ -149,6 +165,10 @@ class _PrefixIndex:
         compare = partial(_compare, self._similarity)
         return map_batches(pairs, compare, "a bigint, b bigint, shared bigint, union bigint")
 
+    def _is_target(self) -> Column:
+        """Whether a posting reaches far enough for its set to be the smaller one of a link."""
+        return self._can_link(F.struct("size", "reach"))
+
     def _can_link(self, other: Column) -> Column:
         """Whether a posting's set and another can overlap enough, if they first meet here."""
         percent, most = self._similarity.percent, F.least("reach", other["reach"]).cast("bigint")
@@ -160,7 +180,7 @@ def _link_by_pivots(index: _PrefixIndex, pivot_passes: int, stage: Stage) -> Dat
     postings = index.postings
     links = components = postings.selectExpr("doc_id AS node", "component").limit(0)
     for number in range(pivot_passes + 1):
-        postings = stage(_unsettled(postings))
+        postings = index.unsettled(postings)
         if (groups := postings.agg(F.avg("groups")).first()[0]) is None:
             break
         last = number == pivot_passes or (number > 0 and groups <= _FEW_GROUPS)
@@ -178,22 +198,6 @@ def _link_by_pivots(index: _PrefixIndex, pivot_passes: int, stage: Stage) -> Dat
     return components
 
 
-def _unsettled(postings: DataFrame) -> DataFrame:
-    """The postings of signatures that span several components, with facts about the signature.
-
-    These are the rough number of such ``groups``, the ``slices`` that its postings fill, and its
-    ``pivot``: the holder with the fewest shingles of its own, which is the likeliest to link.
-    """
-    holder = F.struct("rarity", "doc_id", "size", "reach", "component")
-    signatures = postings.groupBy("signature").agg(
-        (F.min("component") < F.max("component")).alias("unsettled"),
-        F.min(holder).alias("pivot"),
-        F.approx_count_distinct("component", rsd=0.3).alias("groups"),
-        F.ceil(F.count("*") / _SLICE_POSTINGS).alias("slices"),
-    )
-    return attach(postings, shuffled(signatures.where("unsettled")), ["signature"], "inner")
-
-
 def _with_both_sides(pairs: DataFrame, facts: DataFrame, *names: str) -> DataFrame:
     """Add some facts about the documents ``a`` and ``b``.
 

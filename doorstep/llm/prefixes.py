@@ -2,9 +2,9 @@
 
 All shingles are put in one order: by frequency class, rare ones first. A set's prefix is long
 enough that any similar set shares one of its *signatures*. A rare shingle is a signature by itself.
-Frequent ones would bring too many sets together, so their classes are dealt into parts, and a
-signature is a combination of several shingles of one part. The prefix is extended to make up for
-the shingles of each part that two sets can share without sharing a combination.
+Frequent ones would bring too many sets together, so they are dealt into parts, and a signature is a
+combination of several shingles of one part. The prefix is extended to make up for the shingles of
+each part that two sets can share without sharing a combination.
 """
 
 from collections.abc import Iterator
@@ -173,17 +173,17 @@ def _combinations(
     """Extend prefixes over frequent shingles, from a reach of ``left`` down to ``least``."""
     # With so few parts, similar sets cannot avoid having a whole combination in one of them.
     extra = similarity.combination - 1
-    n_parts = (similarity.least_overlap(scale) - 1) // (len(similarity.frequent_from) * extra)
+    n_parts = (similarity.least_overlap(scale) - 1) // extra
     if not n_parts:
         extra, n_parts = 0, 1
-    classes = owners * (len(similarity.frequent_from) + 1) + kinds
-    parts = classes * n_parts + (hashes % n_parts).view(np.int64)
-    order = np.argsort(parts, kind="stable")
-    owners, hashes = owners[order], hashes[order]
+    parts = owners * n_parts + (hashes % n_parts).view(np.int64)
+    order = np.lexsort((kinds, parts))
+    owners, kinds, hashes = owners[order], kinds[order], hashes[order]
     _, places = expand(np.unique(parts, return_counts=True)[1])
 
-    # Only a shingle that completes a combination lowers the reach.
+    # Only a shingle that completes a combination with earlier ones of its part lowers the reach.
     lasts = np.flatnonzero(places >= extra)
+    lasts = lasts[np.lexsort((kinds[lasts], owners[lasts]))]
     reaches = left[owners[lasts]] - expand(np.bincount(owners[lasts]))[1]
     needed = reaches >= least[owners[lasts]]
     members, reaches = lasts[needed], reaches[needed]
