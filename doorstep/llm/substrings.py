@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from doorstep.arrays import bounds_of, mix, ranges
 from doorstep.batches import as_lists, batch_function, map_batches
+from doorstep.functions.columns import computed_once
 from doorstep.llm.tables import Stage, limit_batches, store, workspace
 from doorstep.llm.words import Words, small_batches
 from doorstep.operators.joins import broadcast_if_small, shuffled
@@ -67,7 +68,7 @@ def remove_repeats(docs: DataFrame, repeats: Repeats = Repeats()) -> DataFrame:
     """
     rows = docs.select(*_text_key(), F.struct("*").alias("row"))
     rows = rows.join(shuffled(find_duplicate_spans(docs, repeats)), _TEXT_KEY, "left")
-    rows = rows.select("row", _cut_spans("row.text", "spans").alias("cut"))
+    rows = rows.select("row", computed_once(_cut_spans("row.text", "spans").alias("cut")))
     row = F.col("row")
     for name in ("text", "n_words", "n_removed"):
         row = row.withField(name, F.col("cut")[name])

@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 
 from doorstep.llm.jobs import audit_repeated_passages
 from doorstep.llm.substrings import ReferenceBlock, Repeats, remove_repeats
-from tests.llm.corpus import ODD_TEXTS, edit, invent_text, plain_words, table, with_clashes
+from tests.llm.corpus import ODD_TEXTS, edit, invent_text, plain_words, plan_of, table, with_clashes
 
 
 def repeated_places(texts: list[str | None], window: int) -> list[set[int]]:
@@ -73,6 +73,11 @@ def test_no_documents_give_no_rows(spark):
     assert remove_repeats(table(spark, [])).collect() == []
 
 
+def test_a_filter_on_the_counts_does_not_cut_the_texts_twice(spark):
+    kept = remove_repeats(table(spark, [(1, "a b")])).where("n_removed < n_words")
+    assert plan_of(kept).count("ArrowEvalPython") == 1
+
+
 def test_the_audit_of_the_sample_equals_counting_all_windows(spark, sample_dir):
     docs = pq.read_table(f"{sample_dir}/documents.parquet").to_pydict()
     expected = expected_rows(list(zip(docs["doc_id"], docs["text"])), 35)
