@@ -59,8 +59,9 @@ def test_similar_sets_share_a_signature_that_reaches_their_overlap(percent, comb
         assert any(min(prefixes[a][key], prefixes[b][key]) >= shared for key in common)
 
 
-@pytest.mark.parametrize("similarity", [Similarity(), MOSTLY_FREQUENT])
-def test_components_equal_those_of_all_pairs(spark, rows, similarity):
+@pytest.mark.parametrize("similarity, few_groups", [(Similarity(), 64), (MOSTLY_FREQUENT, 0)])
+def test_components_equal_those_of_all_pairs(spark, rows, monkeypatch, similarity, few_groups):
+    monkeypatch.setattr("doorstep.llm.jaccard._FEW_GROUPS", few_groups)
     sets = {doc_id: shingles(text) for doc_id, text in rows}
     lowest = {doc_id: doc_id for doc_id in sets}
     for a, b, *_ in all_links(sets):
