@@ -17,7 +17,6 @@ from doorstep.units import EPSILON_DEG
 
 # Wider than any distance at which the exact test sees a contact.
 _MARGIN = 8 * EPSILON_DEG
-_CELL = ["shape_id", "cell_x", "cell_y"]
 
 
 def invalid_shapes(shapes: DataFrame) -> DataFrame:
@@ -106,7 +105,9 @@ def _contacts(corners: DataFrame) -> DataFrame:
         low, high = F.least(*ends) - _MARGIN, F.greatest(*ends) + _MARGIN
         cells = F.sequence(F.floor(low / F.col("cell")), F.floor(high / F.col("cell")))
         filed = filed.withColumn(f"cell_{axis}", F.explode(cells))
-    filed = filed.select(*_CELL, "edges", "number", "a", "b")
+    # Leading with a hash keeps the sort cheap. Cells that share one only add candidates.
+    place, keys = F.xxhash64("shape_id", "cell_x", "cell_y"), ["place", "shape_id"]
+    filed = filed.select(place.alias("place"), "shape_id", "edges", "number", "a", "b")
 
     def wholly_beside(start: Column, end: Column, *tips: Column) -> Column:
         turns, slack = [_turn(start, end, tip) for tip in tips], _MARGIN * _length(start, end)
@@ -117,5 +118,5 @@ def _contacts(corners: DataFrame) -> DataFrame:
         low = F.greatest(F.least(a[axis], b[axis]), F.least(p[axis], q[axis]))
         high = F.least(F.greatest(a[axis], b[axis]), F.greatest(p[axis], q[axis]))
         apart |= low > high + _MARGIN
-    pairs = filed.join(shuffled(filed.toDF(*_CELL, "edges", "later", "p", "q")), [*_CELL, "edges"])
+    pairs = filed.join(shuffled(filed.toDF(*keys, "edges", "later", "p", "q")), [*keys, "edges"])
     return pairs.where("later - number BETWEEN 2 AND edges - 2").where(~apart).select("shape_id")
