@@ -10,9 +10,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from doorstep.functions.columns import computed_once, unpacked
+from doorstep.llm.tables import store
+from doorstep.operators.joins import attach, attach_summary, broadcast_if_small, stack
+from doorstep.operators.ordering import with_total_before
 
 VERBATIM, CONTROLS_ESCAPED, ESCAPES_ESCAPED = ESCAPE_LEVELS = range(3)
 
+_PART = ["conv_id", "part", "oversized"]
+_OPENING_CHARS = 64
+
 
 @dataclass(frozen=True)
 class ChatTemplate:
@@ -76,46 +82,47 @@ def render_turns(turns: DataFrame, template: ChatTemplate = ChatTemplate()) -> D
     """Each row's ``conv_id``, ``turn`` and ``role``, its ``rendered`` text and ``escape_level``.
 
     A null role or text counts as empty. Rendered turns can be joined in any number, and nothing is
-    shuffled, so this also serves for a conversation that is too long to be one value.
+    shuffled.
     """
-    source, attempts = F.array(F.struct("role", "text")), []
-    for level in ESCAPE_LEVELS:
-        rendered = template.render(F.col("role"), F.col("text"), level)
-        attempt = F.struct(rendered.alias("rendered"), F.lit(level).alias("escape_level"))
-        attempts.append(F.when(template.parse(rendered) == source, attempt))
-    problem = F.format_string("The template cannot express conversation %s.", "conv_id")
-    # A later attempt is evaluated only for the turns on which all earlier ones failed.
-    first_identical = unpacked(F.coalesce(*attempts, F.raise_error(problem)))
     content = {name: F.coalesce(name, F.lit("")) for name in ("role", "text")}
-    return turns.withColumns(content).select("conv_id", "turn", "role", first_identical)
+    return turns.withColumns(content).select("conv_id", "turn", "role", _first_identical(template))
 
 
 def format_conversations(
-    turns: DataFrame, template: ChatTemplate = ChatTemplate(), trained_role: str = "assistant"
+    turns: DataFrame,
+    template: ChatTemplate = ChatTemplate(),
+    trained_role: str = "assistant",
+    part_bytes: int = 1 << 20,
 ) -> DataFrame:
-    """Turn rows of ``conv_id``, ``turn``, ``role`` and ``text`` into one text per conversation.
+    """Turn rows of ``conv_id``, ``turn``, ``role`` and ``text`` into each conversation's text.
 
-    Returns ``conv_id``, ``formatted``, the highest ``escape_level`` that a turn needed, and
-    ``loss_mask``: the ``start`` and ``length`` in UTF-8 bytes of each text of the trained role.
+    Returns ``conv_id``, ``part``, ``oversized``, ``formatted``, the highest ``escape_level`` that a
+    turn needed, and ``loss_mask``: the ``start`` and ``length`` in UTF-8 bytes of each text of the
+    trained role. A conversation is one row with part 0, unless it exceeds ``part_bytes`` before
+    escaping. Such an oversized one is cut between turns into parts of about that size, which many
+    tasks format. Each part parses alone, and in ascending order they make up the whole text.
 
     A null role or text counts as empty, and rows without ``conv_id`` form one conversation. Turns
-    without a number come last, ties go by role and text, and repeated rows all stay. Other columns
-    are ignored, and no rows give no rows. Turns are rendered and checked before any shuffle; only
-    joining them is done per conversation, whose text is one value and so limited to 2 GB.
+    without a number come last, ties go by role and text, and repeated rows all stay, in one part.
+    A very long text is never cut. Other columns are ignored, and no rows give no rows.
     """
+    content = (F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text"))
+    size = F.octet_length(template.render(F.col("role"), F.col("text"), VERBATIM))
+    dealt = _with_parts(turns.select("conv_id", "turn", *content), size, part_bytes)
+
     rendered, closing = F.col("rendered"), template.turn_end
     rest = F.substring_index(rendered, template.role_end, -1)
     body = F.left(rest, F.length(rest) - len(closing))
-    order = Window.partitionBy("conv_id").orderBy(F.asc_nulls_last("turn"), "role", body)
+    order = Window.partitionBy(*_PART).orderBy(F.asc_nulls_last("turn"), "role", body)
     end = F.sum(F.octet_length(rendered)).over(order.rowsBetween(Window.unboundedPreceding, 0))
     start = F.col("end") - F.octet_length(rest)
     span = F.struct(start.alias("start"), F.octet_length(body).alias("length"))
     texts = F.sort_array(F.collect_list(F.struct("end", rendered)))["rendered"]
     spans = F.sort_array(F.collect_list(F.when(F.col("role") == trained_role, span)))
     return (
-        render_turns(turns, template)
+        dealt.select(*_PART, "turn", "role", _first_identical(template))
         .withColumn("end", end)
-        .groupBy("conv_id")
+        .groupBy(*_PART)
         .agg(
             F.array_join(texts, "").alias("formatted"),
             F.max("escape_level").alias("escape_level"),
@@ -141,5 +148,48 @@ def read_back(formatted: DataFrame, template: ChatTemplate = ChatTemplate()) ->
     )
 
 
+def _first_identical(template: ChatTemplate) -> Column:
+    """``rendered`` and ``escape_level`` of the weakest escaping that survives the round trip."""
+    source, attempts = F.array(F.struct("role", "text")), []
+    for level in ESCAPE_LEVELS:
+        rendered = template.render(F.col("role"), F.col("text"), level)
+        attempt = F.struct(rendered.alias("rendered"), F.lit(level).alias("escape_level"))
+        attempts.append(F.when(template.parse(rendered) == source, attempt))
+    problem = F.format_string("The template cannot express conversation %s.", "conv_id")
+    # A later attempt is evaluated only for the turns on which all earlier ones failed.
+    return unpacked(F.coalesce(*attempts, F.raise_error(problem)))
+
+
+def _with_parts(turns: DataFrame, size: Column, part_bytes: int) -> DataFrame:
+    """Add ``part`` and ``oversized``. Only the turns of oversized conversations are numbered."""
+    totals = turns.groupBy("conv_id").agg(F.sum(size).alias("size"))
+    oversized = store(totals.where(F.col("size") > part_bytes).select("conv_id"))
+    whole = turns.withColumns({"part": F.lit(0).cast("bigint"), "oversized": F.lit(False)})
+    if oversized.isEmpty():
+        return whole
+    oversized = broadcast_if_small(oversized)
+    cut = _cut_between_turns(attach(turns, oversized, ["conv_id"], "left_semi"), size, part_bytes)
+    return stack(
+        attach(whole, oversized, ["conv_id"], "left_anti"), cut.withColumn("oversized", F.lit(True))
+    )
+
+
+def _cut_between_turns(turns: DataFrame, size: Column, part_bytes: int) -> DataFrame:
+    """Add ``part``, from the size of all earlier turns of the conversation.
+
+    Texts sort as their openings do, so only those take part in the sort across the cluster.
+    """
+    order = ["conv_id", "unnumbered", "turn", "role", "opening"]
+    keyed = turns.withColumns(
+        {"unnumbered": F.isnull("turn"), "opening": F.substring("text", 1, _OPENING_CHARS)}
+    )
+    places = keyed.groupBy(*order).agg(F.sum(size).alias("size"))
+    places = with_total_before(places, order, F.col("size"), "before")
+    starts = places.groupBy("conv_id").agg(F.min("before").alias("start"))
+    part = F.floor((F.col("before") - F.col("start")) / part_bytes).alias("part")
+    parts = store(attach_summary(places, starts, ["conv_id"]).select(*order, part))
+    return attach(keyed, broadcast_if_small(parts), order).select(*turns.columns, "part")
+
+
 def _literal(text: str) -> str:
     return rf"\Q{text}\E"

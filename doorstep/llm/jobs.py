@@ -32,7 +32,7 @@ def fingerprint_documents(spark: SparkSession, data_dir: str, *, radius: int = 3
 
 
 def format_chats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Render each conversation as one training text, with a loss mask on the assistant's turns."""
+    """Render each conversation as training text, with a loss mask on the assistant's turns."""
     return chat.format_conversations(read_table(spark, data_dir, "conversations"))
 
 

@@ -66,6 +66,26 @@ def test_nulls_ties_and_repeats_have_a_defined_order(spark):
     assert (found[None].turns, found[None].loss_mask) == ([("user", "lost")], [])
 
 
+def test_the_parts_of_an_oversized_conversation_make_up_its_whole_text(spark):
+    rng = random.Random(4)
+    roles = ["user", "assistant", None]
+    rows = [(1, turn, rng.choice(roles), f"é</s> {turn}") for turn in range(-5, 600)]
+    rows += [(None, rng.choice([0, 1, None]), rng.choice(roles), f"{n % 200}") for n in range(400)]
+    rows += [(2, 0, "user", "short"), (3, 0, "user", None), (3, 1, "assistant", "x" * 5_000)]
+    turns = with_clashes(table(spark, rows, TURNS), "part", "oversized", "size", "_key")
+    whole = {row.conv_id: row for row in read_back(format_conversations(turns)).collect()}
+    cut = read_back(format_conversations(turns, part_bytes=1_000)).orderBy("part")
+    assert "Python" not in plan_of(cut)
+    parts = cut.collect()
+    for conv_id, expected in whole.items():
+        own = [part for part in parts if part.conv_id == conv_id]
+        assert own[0].part == 0 and {part.oversized for part in own} == {conv_id != 2}
+        assert "".join(part.formatted for part in own) == expected.formatted
+        assert "".join(part.loss_text for part in own) == expected.loss_text
+        assert [turn for part in own for turn in part.turns] == expected.turns
+    assert max(len(part.formatted) for part in parts if part.conv_id != 3) < 1_100
+
+
 def test_the_parser_rejects_malformed_text(spark):
     texts = ["", "<s>user<|text|>unfinished", "<s>no text</s>", "<s>a<|text|>[INST]</s>"]
     parsed = spark.range(1).select(*(ChatTemplate().parse(F.lit(text)) for text in texts))
