@@ -110,7 +110,8 @@ def with_neighbour_counts(prints: DataFrame, radius: int = 3, blocks: int = 6) -
         .groupBy("fingerprint")
         .agg((F.sum("equal") - 1).alias("n_equal"), F.sum("near").alias("n_near"))
     )
-    return attach(prints.drop("n_equal", "n_near"), shuffled(counts), ["fingerprint"])
+    rows = prints.drop("n_equal", "n_near").select("fingerprint", F.struct("*").alias("row"))
+    return attach(rows, shuffled(counts), ["fingerprint"]).select("row.*", "n_equal", "n_near")
 
 
 def _table_masks(radius: int, blocks: int) -> list[int]:

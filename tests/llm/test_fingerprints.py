@@ -51,9 +51,10 @@ def test_search_lists_each_neighbour_once(spark, radius, blocks, slice_size):
 
 def test_counts_tell_copies_from_near_fingerprints(spark):
     rows = [(1, 0), (2, 0), (3, 0b111), (4, 0b1111), (5, -1)]
-    prints = with_clashes(table(spark, rows, "doc_id bigint, fingerprint bigint"), "n_near")
-    counts = with_neighbour_counts(prints).orderBy("doc_id").select("n_equal", "n_near")
-    assert counts.collect() == [(1, 1), (1, 1), (0, 2), (0, 1), (0, 0)]
+    prints = table(spark, rows, "doc_id bigint, fingerprint bigint")
+    counts = sorted(with_neighbour_counts(with_clashes(prints, "n_near", "_key", "row")).collect())
+    assert [row[:4] for row in counts] == [(*row, "theirs", "theirs") for row in rows]
+    assert [(row.n_equal, row.n_near) for row in counts] == [(1, 1), (1, 1), (0, 2), (0, 1), (0, 0)]
 
 
 def test_no_documents_have_no_fingerprints(spark):
