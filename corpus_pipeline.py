@@ -1,7 +1,9 @@
 """From raw documents to packed training sequences.
 
 Every stage is a function of a session, the documents that the stage before it kept, and the folder
-of input tables. All but the last return documents again.
+of input tables. All but the last return documents again, with every column they were given, whatever
+its name. Only ``doc_id`` and the whole ``text``, however long, decide what happens to a row, so
+nulls elsewhere pass through. No documents give no rows.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,30 +19,53 @@ from doorstep.session import spread
 
 
 def remove_toxic_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn toxicity from the labelled documents, and drop all that the classifier rejects."""
+    """Learn toxicity from the labelled documents, and drop all that the classifier rejects.
+
+    A score of exactly a half is rejected. A null text is scored as an empty one, a row without an
+    id like any other, and repeated rows all stay or all go. Without labels, every row stays.
+    """
     labels = training_labels(read_table(spark, sf_dir, "labels"))
     return drop_toxic(docs, train_classifier(docs, labels))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group of exact and near copies."""
+    """Keep the document with the lowest id of each group of exact and near copies.
+
+    One of the rows that share that id stays. Null and blank texts are copies of nothing, and rows
+    without an id all stay.
+    """
     return drop_near_duplicates(docs)
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut repeated passages out of the texts, and drop documents that had nothing else."""
-    cut = remove_repeats(docs).where("n_removed = 0 OR n_removed < n_words")
-    n_chars = F.when(F.col("n_removed") > 0, F.length("text")).otherwise(F.col("n_chars"))
-    return cut.withColumn("n_chars", n_chars).drop("n_words", "n_removed")
+    """Cut repeated passages out of the texts, and drop documents that had nothing else.
+
+    Every occurrence goes, so there are no ties, and a repeated row or one without an id is a copy
+    like any other. Null, empty and short texts stay. ``n_chars`` changes only where text was cut.
+    """
+    rows = docs.select("doc_id", "text", F.struct("*").withField("text", F.lit("")).alias("row"))
+    cut = remove_repeats(rows).where("n_removed = 0 OR n_removed < n_words")
+    n_chars = F.when(F.col("n_removed") > 0, F.length("text")).otherwise(F.col("row.n_chars"))
+    row = F.col("row").withField("text", F.col("text")).withField("n_chars", n_chars)
+    return cut.select(row.alias("row")).select("row.*")
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a benchmark item."""
+    """Drop the documents that hold a benchmark item.
+
+    Null and empty texts stay, and null and empty items match nothing. Repeated rows all stay or all
+    go, and rows that share an id or have none are judged each by its own text.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def pack_into_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenise the documents, and give each piece its place in a training sequence."""
+    """Tokenise the documents, and give each piece its place in a training sequence.
+
+    A null or empty text is the end token alone, and a long one gives several pieces. Every row is
+    packed, also if it is repeated or has no id. Equally long pieces go by input order. Other
+    columns are left behind.
+    """
     return plan_sequences(docs)
 
 
