@@ -1,10 +1,15 @@
 """The documents here, and the insult in the toxic ones, are made up for the test."""
 
 import random
+from collections import Counter
+
+import pytest
 
 import corpus_pipeline
 from doorstep.llm.tables import TABLES, read_table, store
-from tests.llm.corpus import ODD_TEXTS, edit, invent_text, table
+from tests.llm.corpus import ODD_TEXTS, edit, invent_text, table, with_clashes
+
+CLASHES = ("row", "score", "rows", "n_words", "n_removed", "text_hash", "length", "_key", "a.b")
 
 
 def write_corpus(spark, folder, **rows) -> str:
@@ -42,3 +47,52 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, tmp_path):
 
 def test_an_empty_corpus_gives_no_sequences(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(spark, tmp_path)).collect() == []
+
+
+@pytest.fixture(scope="module")
+def odd_corpus(spark, tmp_path_factory) -> tuple:
+    """Named odd rows, the same as documents with clashing columns, and the other tables' folder."""
+    rng = random.Random(15)
+    item, twice = invent_text(rng, 20), invent_text(rng, 50)
+    rows = {f"odd {n}": (n, text, None, None, None) for n, text in enumerate(ODD_TEXTS)}
+    rows |= {
+        "all null": (None, None, None, None, None),
+        "long": (20, invent_text(rng, 30_000), "en", None, 1),
+        "repeated": (21, twice, "en", "test", len(twice)),
+        "repeated again": (21, twice, "en", "test", len(twice)),
+        "leak without id": (None, item, None, "test", None),
+    }
+    folder = write_corpus(
+        spark,
+        tmp_path_factory.mktemp("odd"),
+        labels=[(None, 1, 1), (20, None, None), (21, None, 0), (21, None, 0)],
+        benchmark=[(None, item), (None, item), (1, None), (2, "")],
+    )
+    docs = with_clashes(table(spark, list(rows.values()), TABLES["documents"]), *CLASHES)
+    return rows, store(docs), folder
+
+
+@pytest.mark.parametrize(
+    "name, gone",
+    [
+        ("toxicity", []),
+        ("near_duplicates", ["repeated again"]),
+        ("substring_dedup", ["repeated", "repeated again"]),
+        ("decontamination", ["leak without id"]),
+    ],
+)
+def test_odd_rows_and_extra_columns_pass_through_a_filter(spark, odd_corpus, name, gone):
+    rows, docs, folder = odd_corpus
+    kept = store(dict(corpus_pipeline.STAGES)[name](spark, docs, folder))
+    expected = (row + ("theirs",) * len(CLASHES) for key, row in rows.items() if key not in gone)
+    assert kept.dtypes == docs.dtypes
+    assert Counter(kept.collect()) == Counter(expected)
+
+
+def test_every_odd_row_is_packed(spark, odd_corpus):
+    rows, docs, folder = odd_corpus
+    pieces = corpus_pipeline.pack_into_sequences(spark, docs, folder).collect()
+    firsts = Counter(piece.doc_id for piece in pieces if piece.piece == 0)
+    assert firsts == Counter(row[0] for row in rows.values()) and len(pieces) > len(rows)
+    assert [piece.length for piece in pieces if piece.doc_id in (0, 1, 2)] == [1, 1, 1]
+    assert all(piece.offset + piece.length <= 2_048 for piece in pieces)
