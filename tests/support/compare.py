@@ -1,6 +1,7 @@
 """Compare results regardless of row order, and run SQL over a folder of tables."""
 
 import json
+from collections.abc import Iterable
 from math import isclose
 from pathlib import Path
 
@@ -32,9 +33,9 @@ def published(output_dir: Path, name: str) -> Path:
     return Path(output_dir, name, pointer["versions"][-1])
 
 
-def run_sql(data_dir: str, statement: str) -> list[dict]:
+def run_sql(data_dir: str, statement: str, tables: Iterable[str] = TABLES) -> list[dict]:
     with duckdb.connect() as connection:
-        for name in TABLES:
+        for name in tables:
             path = Path(data_dir, f"{name}.parquet")
             pattern = path / "*.parquet" if path.is_dir() else path
             connection.execute(f"CREATE VIEW {name} AS SELECT * FROM '{pattern}'")
