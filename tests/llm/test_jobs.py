@@ -5,6 +5,9 @@ import pytest
 
 from doorstep import cli
 from doorstep.llm import jobs
+from doorstep.llm.plain_sql import statements
+from doorstep.llm.tables import TABLES
+from tests.support.compare import assert_same_rows, rows_of, run_sql
 
 
 def column(data_dir: str, table: str, name: str) -> list:
@@ -25,6 +28,13 @@ def test_job_gives_one_row_for_every_id(spark, sample_dir, job, table, key):
     assert sorted(found) == sorted(set(column(sample_dir, table, key)))
 
 
+@pytest.mark.parametrize("job", statements())
+def test_job_agrees_with_its_statement(spark, sample_dir, job):
+    expected = run_sql(sample_dir, statements()[job], TABLES)
+    assert expected
+    assert_same_rows(rows_of(getattr(jobs, job)(spark, sample_dir)), expected)
+
+
 def test_every_verbatim_benchmark_item_is_found(spark, sample_dir):
     docs, items = (
         dict(zip(column(sample_dir, table, key), column(sample_dir, table, "text")))
