@@ -4,6 +4,7 @@ Each turn is rendered, parsed again and compared with its source. Where they dif
 escaped more strongly, until they are identical. Everything is built-in Spark expressions.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -44,34 +45,47 @@ class ChatTemplate:
 
     def render(self, role: Column, text: Column, level: int) -> Column:
         """One turn, with role and text escaped at the given level."""
-        role, text = self._escape(role, level), self._escape(text, level)
-        start, middle, end = map(F.lit, (self.turn_start, self.role_end, self.turn_end))
-        return F.concat(start, role, middle, text, end)
+        return self.close(self.head(role, level), self.escape(text, level))
+
+    def head(self, role: Column, level: int) -> Column:
+        """What precedes the text of a turn."""
+        return F.concat(F.lit(self.turn_start), self.escape(role, level), F.lit(self.role_end))
+
+    def close(self, head: Column | str, body: Column | str) -> Column:
+        """One turn, from its head and its escaped text."""
+        return F.concat(head, body, F.lit(self.turn_end))
 
     def parse(self, formatted: Column) -> Column:
         """The ``(role, text)`` of each turn. A malformed turn is null, as is unfinished text."""
-        pieces = F.split(formatted, f"(?<={_literal(self.turn_end)})")
-        turns = F.transform(F.array_remove(pieces, ""), self._parse_turn)
-        return F.when((formatted == "") | formatted.endswith(self.turn_end), turns)
 
-    def unescape(self, content: Column) -> Column:
-        return F.regexp_replace(content, self._opening(r"\\+") + r"\\", "$1")
+        def read(pieces: Column) -> Column:
+            turns = F.transform(F.slice(pieces, 1, F.size(pieces) - 1), self._parse_turn)
+            return F.when(F.element_at(pieces, -1) == "", turns)
 
-    def _parse_turn(self, turn: Column) -> Column:
-        def read(fields: Column) -> Column:
-            role, text = F.get(fields, 1), F.get(fields, 2)
-            parsed = F.struct(self.unescape(role).alias("role"), self.unescape(text).alias("text"))
-            return F.when(self.render(role, text, VERBATIM) == turn, parsed)
+        return _with_value(F.split(formatted, _literal(self.turn_end)), read)
 
-        fields = F.split(turn, "|".join(map(_literal, self.controls)))
-        return F.transform(F.array(fields), read)[0]
+    def unescape(self, content: Column) -> Column:
+        unescaped = F.regexp_replace(content, self._opening(r"\\+") + r"\\", "$1")
+        return F.when(content.contains("\\"), unescaped).otherwise(content)
 
-    def _escape(self, content: Column, level: int) -> Column:
+    def escape(self, content: Column, level: int) -> Column:
         if level == VERBATIM:
             return content
         backslashes = r"\\*" if level == ESCAPES_ESCAPED else ""
         return F.regexp_replace(content, self._opening(backslashes), r"$1\\")
 
+    def _parse_turn(self, unclosed: Column) -> Column:
+        def read(fields: Column) -> Column:
+            opened, text = F.get(fields, 0), F.get(fields, 1)
+            role = F.substr(opened, F.lit(len(self.turn_start) + 1))
+            well_formed = (F.size(fields) == 2) & opened.startswith(self.turn_start)
+            for control in (self.turn_start, *self.reserved):
+                well_formed &= ~role.contains(control) & ~text.contains(control)
+            parsed = F.struct(self.unescape(role).alias("role"), self.unescape(text).alias("text"))
+            return F.when(well_formed, parsed)
+
+        return _with_value(F.split(unclosed, _literal(self.role_end)), read)
+
     def _opening(self, gap: str) -> str:
         """A pattern that captures a control string's first character, if the rest follows a gap."""
         choices = (f"{_literal(text[0])}(?={gap}{_literal(text[1:])})" for text in self.controls)
@@ -85,7 +99,9 @@ def render_turns(turns: DataFrame, template: ChatTemplate = ChatTemplate()) -> D
     shuffled.
     """
     content = {name: F.coalesce(name, F.lit("")) for name in ("role", "text")}
-    return turns.withColumns(content).select("conv_id", "turn", "role", _first_identical(template))
+    kept = "conv_id", "turn", "role"
+    escaped = turns.withColumns(content).select(*kept, _first_identical(template))
+    return escaped.select(*kept, template.close("head", "body").alias("rendered"), "escape_level")
 
 
 def format_conversations(
@@ -110,17 +126,15 @@ def format_conversations(
     size = F.octet_length(template.render(F.col("role"), F.col("text"), VERBATIM))
     dealt = _with_parts(turns.select("conv_id", "turn", *content), size, part_bytes)
 
-    rendered, closing = F.col("rendered"), template.turn_end
-    rest = F.substring_index(rendered, template.role_end, -1)
-    body = F.left(rest, F.length(rest) - len(closing))
-    order = Window.partitionBy(*_PART).orderBy(F.asc_nulls_last("turn"), "role", body)
+    rendered, length = template.close("head", "body"), F.octet_length("body")
+    order = Window.partitionBy(*_PART).orderBy(F.asc_nulls_last("turn"), "role", "text")
     end = F.sum(F.octet_length(rendered)).over(order.rowsBetween(Window.unboundedPreceding, 0))
-    start = F.col("end") - F.octet_length(rest)
-    span = F.struct(start.alias("start"), F.octet_length(body).alias("length"))
-    texts = F.sort_array(F.collect_list(F.struct("end", rendered)))["rendered"]
+    start = F.col("end") - len(template.turn_end.encode()) - length
+    span = F.struct(start.alias("start"), length.alias("length"))
+    texts = F.sort_array(F.collect_list(F.struct("end", rendered.alias("rendered"))))["rendered"]
     spans = F.sort_array(F.collect_list(F.when(F.col("role") == trained_role, span)))
     return (
-        dealt.select(*_PART, "turn", "role", _first_identical(template))
+        dealt.select("*", _first_identical(template))
         .withColumn("end", end)
         .groupBy(*_PART)
         .agg(
@@ -136,7 +150,7 @@ def read_back(formatted: DataFrame, template: ChatTemplate = ChatTemplate()) ->
 
     def masked(span: Column) -> Column:
         part = F.substring("loss_text", span["start"].cast("int") + 1, span["length"])
-        return template.unescape(part.cast("string"))
+        return _with_value(part.cast("string"), template.unescape)
 
     as_bytes = computed_once(F.col("formatted").cast("binary").alias("loss_text"))
     encoded = formatted.drop("loss_text").select("*", as_bytes)
@@ -149,12 +163,13 @@ def read_back(formatted: DataFrame, template: ChatTemplate = ChatTemplate()) ->
 
 
 def _first_identical(template: ChatTemplate) -> Column:
-    """``rendered`` and ``escape_level`` of the weakest escaping that survives the round trip."""
+    """A turn's ``head`` and ``body`` at the lowest ``escape_level`` that parses back the same."""
     source, attempts = F.array(F.struct("role", "text")), []
     for level in ESCAPE_LEVELS:
-        rendered = template.render(F.col("role"), F.col("text"), level)
-        attempt = F.struct(rendered.alias("rendered"), F.lit(level).alias("escape_level"))
-        attempts.append(F.when(template.parse(rendered) == source, attempt))
+        head, body = template.head(F.col("role"), level), template.escape(F.col("text"), level)
+        fields = head.alias("head"), body.alias("body"), F.lit(level).alias("escape_level")
+        identical = template.parse(template.close(head, body)) == source
+        attempts.append(F.when(identical, F.struct(*fields)))
     problem = F.format_string("The template cannot express conversation %s.", "conv_id")
     # A later attempt is evaluated only for the turns on which all earlier ones failed.
     return unpacked(F.coalesce(*attempts, F.raise_error(problem)))
@@ -191,5 +206,10 @@ def _cut_between_turns(turns: DataFrame, size: Column, part_bytes: int) -> DataF
     return attach(keyed, broadcast_if_small(parts), order).select(*turns.columns, "part")
 
 
+def _with_value(value: Column, use: Callable[[Column], Column]) -> Column:
+    """Evaluate an expression once, however often ``use`` refers to it."""
+    return F.transform(F.array(value), use)[0]
+
+
 def _literal(text: str) -> str:
     return rf"\Q{text}\E"

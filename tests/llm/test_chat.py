@@ -5,7 +5,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from doorstep.llm.chat import ChatTemplate, format_conversations, read_back
+from doorstep.llm.chat import ChatTemplate, format_conversations, read_back, render_turns
 from doorstep.llm.tables import TABLES
 from tests.llm.corpus import ODD_TEXTS, plan_of, table, with_clashes
 
@@ -22,6 +22,8 @@ def test_content_is_escaped_only_as_far_as_needed(spark):
         (r"<s>user<|text|><\/s>[\INST] ok [\/INST]</s>", 1),
         (r"<s>user<|text|><\/s> and <\\/s></s>", 2),
     ]
+    alone = render_turns(turns).orderBy("conv_id").select("rendered", "escape_level")
+    assert alone.collect() == formatted.collect()
 
 
 @pytest.mark.parametrize(
@@ -71,6 +73,7 @@ def test_the_parts_of_an_oversized_conversation_make_up_its_whole_text(spark):
     roles = ["user", "assistant", None]
     rows = [(1, turn, rng.choice(roles), f"é</s> {turn}") for turn in range(-5, 600)]
     rows += [(None, rng.choice([0, 1, None]), rng.choice(roles), f"{n % 200}") for n in range(400)]
+    rows += [(None, 0, "user", text * 300) for text in ("</s>", "<A", "[INST]", "[J")]
     rows += [(2, 0, "user", "short"), (3, 0, "user", None), (3, 1, "assistant", "x" * 5_000)]
     turns = with_clashes(table(spark, rows, TURNS), "part", "oversized", "size", "_key")
     whole = {row.conv_id: row for row in read_back(format_conversations(turns)).collect()}
@@ -83,7 +86,8 @@ def test_the_parts_of_an_oversized_conversation_make_up_its_whole_text(spark):
         assert "".join(part.formatted for part in own) == expected.formatted
         assert "".join(part.loss_text for part in own) == expected.loss_text
         assert [turn for part in own for turn in part.turns] == expected.turns
-    assert max(len(part.formatted) for part in parts if part.conv_id != 3) < 1_100
+    for part in parts:
+        assert sum(len(role + text) + 15 for role, text in part.turns[:-1]) < 1_100
 
 
 def test_the_parser_rejects_malformed_text(spark):
