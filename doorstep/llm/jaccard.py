@@ -68,6 +68,19 @@ def find_similar_pairs(
         return store(links.select(*ends, "shared", "union")), store(index.members)
 
 
+def count_links(links: DataFrame, members: DataFrame) -> DataFrame:
+    """The members of :func:`find_similar_pairs` with ``n_links``, the other rows they link with.
+
+    Copies are counted by the size of their group, and never paired. A row without an id or without
+    words has no links.
+    """
+    sizes = members.dropna(subset="set_id").groupBy("set_id").agg(F.count("*").alias("rows"))
+    ends = links.select("set_a", "set_b").union(links.select("set_b", "set_a"))
+    partners = attach(ends.toDF("own", "set_id"), shuffled(sizes), ["set_id"]).select("own", "rows")
+    totals = sizes.union(partners).groupBy("set_id").agg((F.sum("rows") - 1).alias("n_links"))
+    return attach(members, shuffled(totals), ["set_id"]).fillna(0, "n_links")
+
+
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """One row of each component, that with the lowest id, and all rows without an id."""
     beaten = F.max(F.col("doc_id") != F.col("component_id")).alias("beaten")

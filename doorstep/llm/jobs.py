@@ -77,6 +77,11 @@ def group_similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return jaccard.group_near_duplicates(_documents(spark, data_dir))
 
 
+def count_similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count for each document the others that are its exact or near copies."""
+    return jaccard.count_links(*jaccard.find_similar_pairs(_documents(spark, data_dir)))
+
+
 def audit_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cut repeated passages, and give per document the words lost and a digest of those kept."""
     docs = read_table(spark, data_dir, "documents")

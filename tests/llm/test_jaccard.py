@@ -6,7 +6,12 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from doorstep.llm.jaccard import drop_near_duplicates, find_similar_pairs, group_near_duplicates
+from doorstep.llm.jaccard import (
+    count_links,
+    drop_near_duplicates,
+    find_similar_pairs,
+    group_near_duplicates,
+)
 from doorstep.llm.prefixes import ShingleSets, Similarity, find_signatures
 from tests.llm.corpus import ODD_TEXTS, edit, invent_text, invent_words, table, with_clashes
 
@@ -80,6 +85,11 @@ def test_no_link_between_different_sets_is_lost(spark, rows):
     set_ids = {doc_id: firsts.get(shingles(text), doc_id) for doc_id, text in rows}
     assert {row.doc_id: row.set_id for row in members.collect()} == set_ids
 
+    expanded = all_links({doc_id: shingles(text) for doc_id, text in rows})
+    degrees = Counter(doc_id for link in expanded for doc_id in link[:2])
+    counted = {row.doc_id: row.n_links for row in count_links(links, members).collect()}
+    assert counted == {doc_id: degrees[doc_id] for doc_id, _ in rows}
+
 
 def test_one_row_of_each_component_stays(spark):
     rows = [(2, "a b"), (1, "A  B"), (1, "A  B"), (3, None), (4, ""), (None, "a b"), (5, "c")]
