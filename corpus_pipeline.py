@@ -1,9 +1,9 @@
 """From raw documents to packed training sequences.
 
 Every stage is a function of a session, the documents that the stage before it kept, and the folder
-of input tables. All but the last return documents again, with every column they were given, whatever
-its name. Only ``doc_id`` and the whole ``text``, however long, decide what happens to a row, so
-nulls elsewhere pass through. No documents give no rows.
+of input tables. All but the last return documents again, with every column they were given,
+whatever its name. Only ``doc_id`` and the whole ``text``, however long, decide what happens to a
+row, so nulls elsewhere pass through. No documents give no rows.
 """
 
 from pyspark.sql import DataFrame, SparkSession
