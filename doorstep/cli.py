@@ -25,6 +25,7 @@ def find_jobs(*modules: ModuleType) -> dict[str, Callable]:
         for module in modules
         for name, function in inspect.getmembers(module, inspect.isfunction)
         if not name.startswith("_")
+        and function.__module__ == module.__name__
         and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
     }
 
