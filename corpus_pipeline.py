@@ -6,16 +6,20 @@ whatever its name. Only ``doc_id`` and the whole ``text``, however long, decide
 row, so nulls elsewhere pass through. No documents give no rows.
 """
 
+import sys
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from doorstep.cli import main
 from doorstep.llm.decontamination import drop_contaminated
 from doorstep.llm.jaccard import drop_near_duplicates
-from doorstep.llm.jobs import plan_sequences, training_labels
+from doorstep.llm.jobs import fill_sequences, plan_sequences, training_labels
+from doorstep.llm.stages import Step, run_in_scratch, run_resumably
 from doorstep.llm.substrings import remove_repeats
-from doorstep.llm.tables import read_table, store
+from doorstep.llm.tables import read_table, table_path
 from doorstep.llm.toxicity import drop_toxic, train_classifier
-from doorstep.session import spread
 
 
 def remove_toxic_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -76,11 +80,35 @@ STAGES = [
     ("decontamination", remove_benchmark_leaks),
     ("packing", pack_into_sequences),
 ]
+_TABLES_READ = {"toxicity": ["documents", "labels"], "decontamination": ["benchmark"]}
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the documents. Each result is written as Parquet and read again."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = store(stage(spark, spread(docs), sf_dir))
-    return docs
+    return run_in_scratch(read_table(spark, sf_dir, "documents"), _steps(spark, sf_dir))
+
+
+def publish_sequences(
+    spark: SparkSession, data_dir: str, *, output_dir: str, force: bool = False
+) -> DataFrame:
+    """Clean the documents, and publish them as training sequences with their token ids.
+
+    What each filter kept is published too, so a stopped run resumes at its stage, and a new
+    benchmark repeats only decontamination and packing. Changed code or a changed tokenizer is not
+    noticed: set ``force`` then. Returns the sequences.
+    """
+    *filters, _ = _steps(spark, data_dir)
+    steps = [*filters, Step("sequences", fill_sequences)]
+    return run_resumably(read_table(spark, data_dir, "documents"), steps, output_dir, force)
+
+
+def _steps(spark: SparkSession, folder: str) -> list[Step]:
+    steps = []
+    for name, stage in STAGES:
+        inputs = [table_path(folder, table) for table in _TABLES_READ.get(name, [])]
+        steps.append(Step(name, partial(stage, spark, sf_dir=folder), inputs))
+    return steps
+
+
+if __name__ == "__main__":
+    main(modules=[sys.modules[__name__]])

@@ -52,6 +52,15 @@ def plan_sequences(
     return packing.pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), capacity)
 
 
+def fill_sequences(
+    docs: DataFrame, capacity: int = 2_048, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Tokenise, cut and pack documents into one row per sequence, with its token ids."""
+    tokenizer = tokens.tokenizer_file(PACKING_TOKENIZER, tokenizer_dir)
+    pieces = tokens.cut_into_pieces(docs, tokenizer, capacity)
+    return packing.assemble_sequences(packing.pack_pieces(pieces, capacity))
+
+
 def find_benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the documents that hold a benchmark item, with the item and where it stands."""
     docs, items = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))

@@ -22,9 +22,14 @@ _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 Stage = Callable[[DataFrame], DataFrame]
 
 
+def table_path(data_dir: str, name: str) -> str:
+    """Where an input table lies, as a file or a folder."""
+    return f"{str(data_dir).rstrip('/')}/{name}.parquet"
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read ``<data_dir>/<name>.parquet``, a file or a folder, with its declared schema."""
-    return spark.read.schema(TABLES[name]).parquet(f"{str(data_dir).rstrip('/')}/{name}.parquet")
+    """Read an input table with its declared schema."""
+    return spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
 
 
 def limit_batches(spark: SparkSession) -> None:

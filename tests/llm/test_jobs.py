@@ -45,6 +45,11 @@ def test_every_verbatim_benchmark_item_is_found(spark, sample_dir):
     assert verbatim and verbatim <= found and len(found) < 1.2 * len(verbatim)
 
 
+def test_imported_helpers_are_not_offered_as_jobs():
+    offered = cli.find_jobs(jobs)
+    assert "pack_documents" in offered and "read_table" not in offered
+
+
 def test_token_counts_from_the_command_line(spark, sample_dir, tmp_path):
     command = ["count_document_tokens", sample_dir, "--limit=100", f"--result={tmp_path}/counts"]
     cli.main(command, [jobs])

@@ -3,10 +3,16 @@
 import random
 from collections import Counter
 
+import numpy as np
+import pyarrow.parquet as pq
 import pytest
+from tokenizers import Tokenizer
 
 import corpus_pipeline
-from doorstep.llm.tables import TABLES, read_table, store
+from doorstep import cli
+from doorstep.llm.jobs import PACKING_TOKENIZER
+from doorstep.llm.tables import TABLES, read_table, store, table_path
+from doorstep.llm.tokens import tokenizer_file
 from tests.llm.corpus import ODD_TEXTS, edit, invent_text, table, with_clashes
 
 CLASHES = ("row", "score", "rows", "n_words", "n_removed", "text_hash", "length", "_key", "a.b")
@@ -49,6 +55,27 @@ def test_an_empty_corpus_gives_no_sequences(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(spark, tmp_path)).collect() == []
 
 
+def test_published_sequences_hold_the_kept_texts_and_follow_a_new_benchmark(spark, tmp_path):
+    rng = random.Random(16)
+    texts = [invent_text(rng, size) for size in (60, 40, 20)]
+    documents = [(n, text, "en", "test", len(text)) for n, text in enumerate([*texts, texts[0]])]
+    folder, output = write_corpus(spark, tmp_path, documents=documents), tmp_path / "out"
+    encode = Tokenizer.from_file(tokenizer_file(PACKING_TOKENIZER)).encode
+    ids = [[*encode(text, add_special_tokens=False).ids, 0] for text in texts]
+
+    (first,) = corpus_pipeline.publish_sequences(spark, folder, output_dir=str(output)).collect()
+    assert first.doc_ids == [0, 1, 2] and np.frombuffer(first.ids, "<u4").tolist() == sum(ids, [])
+
+    item = table(spark, [(1, texts[2])], TABLES["benchmark"])
+    item.write.parquet(table_path(folder, "benchmark"), mode="append")
+    options = [f"--output-dir={output}", f"--result={tmp_path}/result"]
+    cli.main(["publish_sequences", folder, *options], [corpus_pipeline])
+    assert pq.read_table(tmp_path / "result")["doc_ids"].to_pylist() == [[0, 1]]
+    versions = Counter(version.parent.name for version in output.glob("*/v*"))
+    once = dict.fromkeys(["toxicity", "near_duplicates", "substring_dedup"], 1)
+    assert versions == once | {"decontamination": 2, "sequences": 2}
+
+
 @pytest.fixture(scope="module")
 def odd_corpus(spark, tmp_path_factory) -> tuple:
     """Named odd rows, the same as documents with clashing columns, and the other tables' folder."""
