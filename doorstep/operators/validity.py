@@ -1,8 +1,9 @@
 """Find and repair invalid boundaries.
 
-Nearly every boundary is one ring that never meets itself. Spark proves that from a table of edges,
-with a join on grid cells that shares even one huge ring among many tasks. Only the remaining
-suspects have their rings cut and rebuilt in Python.
+Nearly every boundary is one ring that never meets itself. Spark proves that in a single pass where
+the ring circles its centre without ever turning back. Other rings become a table of edges, with a
+join on grid cells that shares even one huge ring among many tasks. Only the remaining suspects have
+their rings cut and rebuilt in Python.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -21,7 +22,7 @@ _MARGIN = 8 * EPSILON_DEG
 
 def invalid_shapes(shapes: DataFrame) -> DataFrame:
     """The rows that break OGC validity, with one broken rule as their ``reason``."""
-    suspects = _spread(shapes.join(screened(shapes).where("suspect"), "shape_id", "left_semi"))
+    suspects = _spread(shapes.join(_findings(shapes).where("suspect"), "shape_id", "left_semi"))
     reason = computed_once(invalid_reason("geometry").alias("reason"))
     return suspects.select("*", reason).dropna(subset="reason")
 
@@ -34,23 +35,26 @@ def repair_suspects(shapes: DataFrame) -> DataFrame:
 
 def screened(shapes: DataFrame) -> DataFrame:
     """``shape_id`` and ``suspect`` of all rows with geometry. All but the suspects are valid."""
-    ring = F.col("rings")[0]
-    distinct = F.filter(ring, lambda vertex, place: vertex != _ahead(ring, place, 1))
-    stored = F.flatten(to_polygons("geometry")).alias("rings")
-    rings = shapes.select("shape_id", computed_once(stored))
+    return _findings(shapes).groupBy("shape_id").agg(F.some("suspect").alias("suspect"))
+
+
+def _findings(shapes: DataFrame) -> DataFrame:
+    """At least one row per shape. A shape is valid if none of its rows is ``suspect``."""
+    first, ring = F.col("rings")[0], F.col("ring")
+    distinct = F.filter(first, lambda vertex, place: vertex != _ahead(first, place, 1))
+    lone = F.when(F.size("rings") == 1, distinct).otherwise(F.array())
+    undecided = (F.size(ring) >= 3) & ~_circles_once(ring, F.col("centre"))
     rings = stage(
-        rings.where(F.size("rings") > 0).select(
-            "shape_id", F.when(F.size("rings") == 1, distinct).otherwise(F.array()).alias("ring")
-        )
+        shapes.select("shape_id", computed_once(F.flatten(to_polygons("geometry")).alias("rings")))
+        .where(F.size("rings") > 0)
+        .select("shape_id", computed_once(lone.alias("ring")))
+        .select("*", computed_once(_centre(ring).alias("centre")))
+        .withColumns({"suspect": F.size(ring) < 3, "ring": F.when(undecided, ring)})
+        .drop("centre")
     )
-    corners = _corners(rings.where(F.size("ring") >= 3))
+    corners = _corners(rings.select("shape_id", "ring").where("ring IS NOT NULL"))
     doubts = stack(corners.where(_folds_back()).select("shape_id"), _contacts(corners))
-    return (
-        rings.select("shape_id", (F.size("ring") < 3).alias("suspect"))
-        .union(doubts.withColumn("suspect", F.lit(True)))
-        .groupBy("shape_id")
-        .agg(F.some("suspect").alias("suspect"))
-    )
+    return stack(rings.drop("ring"), doubts.withColumn("suspect", F.lit(True)))
 
 
 def _spread(shapes: DataFrame) -> DataFrame:
@@ -70,6 +74,28 @@ def _turn(a: Column, b: Column, c: Column) -> Column:
     return (b.x - a.x) * (c.y - a.y) - (b.y - a.y) * (c.x - a.x)
 
 
+def _centre(ring: Column) -> Column:
+    """The mean of the vertices."""
+    totals = {axis: F.aggregate(ring[axis], F.lit(0.0), lambda a, b: a + b) for axis in "xy"}
+    return F.struct(*(F.try_divide(totals[axis], F.size(ring)).alias(axis) for axis in "xy"))
+
+
+def _circles_once(ring: Column, centre: Column) -> Column:
+    """Whether all edges clearly advance the same way around a centre, for one turn in all.
+
+    Each edge then has a sector to itself, wide enough to keep all other vertices off it.
+    """
+
+    def sense(a: Column, b: Column) -> Column:
+        turn, slack = _turn(centre, a, b), _MARGIN * (_length(centre, a) + _length(centre, b))
+        return F.when(F.abs(turn) > slack, F.signum(turn)).otherwise(0.0)
+
+    following = F.transform(ring, lambda _, place: _ahead(ring, place, 1))
+    senses = F.array_distinct(F.zip_with(ring, following, sense))
+    rising = F.filter(ring, lambda a, at: (a.y < centre.y) & (_ahead(ring, at, 1).y >= centre.y))
+    return senses.isin(F.array(F.lit(1.0)), F.array(F.lit(-1.0))) & (F.size(rising) == 1)
+
+
 def _corners(rings: DataFrame) -> DataFrame:
     """Each edge from ``a`` to ``b`` with the next vertex ``c``, and its ring's ``cell`` size."""
     ring, number = F.col("ring"), F.col("number")
