@@ -4,7 +4,7 @@ Each turn is rendered, parsed again and compared with its source. Where they dif
 escaped more strongly, until they are identical. Everything is built-in Spark expressions.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -14,6 +14,7 @@ from doorstep.functions.columns import computed_once, unpacked
 from doorstep.llm.tables import store
 from doorstep.operators.joins import attach, attach_summary, broadcast_if_small, stack
 from doorstep.operators.ordering import with_total_before
+from doorstep.session import task_count
 
 VERBATIM, CONTROLS_ESCAPED, ESCAPES_ESCAPED = ESCAPE_LEVELS = range(3)
 
@@ -119,8 +120,9 @@ def format_conversations(
     tasks format. Each part parses alone, and in ascending order they make up the whole text.
 
     A null role or text counts as empty, and rows without ``conv_id`` form one conversation. Turns
-    without a number come last, ties go by role and text, and repeated rows all stay, in one part.
-    A very long text is never cut. Other columns are ignored, and no rows give no rows.
+    without a number come last, ties go by role and text, and repeated rows all stay. Tied and
+    repeated turns are cut into parts like any others, but a very long text is never cut. Other
+    columns are ignored, and no rows give no rows.
     """
     content = (F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text"))
     size = F.octet_length(template.render(F.col("role"), F.col("text"), VERBATIM))
@@ -192,18 +194,53 @@ def _with_parts(turns: DataFrame, size: Column, part_bytes: int) -> DataFrame:
 def _cut_between_turns(turns: DataFrame, size: Column, part_bytes: int) -> DataFrame:
     """Add ``part``, from the size of all earlier turns of the conversation.
 
-    Texts sort as their openings do, so only those take part in the sort across the cluster.
+    Texts sort as their openings do, so only those take part in the sort across the cluster. Whole
+    texts are sorted only where the turns that tie on an opening would overfill a part.
     """
     order = ["conv_id", "unnumbered", "turn", "role", "opening"]
     keyed = turns.withColumns(
         {"unnumbered": F.isnull("turn"), "opening": F.substring("text", 1, _OPENING_CHARS)}
     )
-    places = keyed.groupBy(*order).agg(F.sum(size).alias("size"))
+    crowded = ((F.col("rows") > 1) & (F.col("size") > part_bytes)).alias("crowded")
+    places = store(_places(keyed, size, order, ["conv_id"]).select(*order, "offset", crowded))
+    placed = attach(keyed, broadcast_if_small(places), order)
+    cut = placed.withColumn("part", F.floor(F.col("offset") / part_bytes))
+    if not places.where("crowded").isEmpty():
+        cut = stack(cut.where("NOT crowded"), _cut_ties(placed.where("crowded"), size, part_bytes))
+    return cut.select(*turns.columns, "part")
+
+
+def _cut_ties(turns: DataFrame, size: Column, part_bytes: int) -> DataFrame:
+    """Add ``part`` to turns that share an ``offset``.
+
+    Copies of a turn are sorted as one row with their number, and each part writes out its share.
+    """
+    tie, part = ["conv_id", "turn", "role", "tied_at"], F.col("part")
+    texts = _places(turns.withColumnRenamed("offset", "tied_at"), size, [*tie, "text"], tie)
+    first = F.col("tied_at") + F.col("offset")
+    last = first + F.col("size") - size
+
+    def copies_before(number: Column) -> Column:
+        return F.least(F.greatest(F.ceil((number * part_bytes - first) / size), F.lit(0)), "rows")
+
+    reached = F.sequence(F.floor(first / part_bytes), F.floor(last / part_bytes))
+    share = (copies_before(part + 1) - copies_before(part)).cast("int")
+    return (
+        texts.withColumn("part", F.explode(reached))
+        .where(share > 0)
+        .repartition(task_count(turns.sparkSession), "conv_id", "part")
+        .withColumn("text", F.explode(F.array_repeat("text", share)))
+    )
+
+
+def _places(
+    turns: DataFrame, size: Column, order: Sequence[str], within: Sequence[str]
+) -> DataFrame:
+    """The ``rows`` and ``size`` of each place in an order, and its ``offset`` within its group."""
+    places = turns.groupBy(*order).agg(F.count("*").alias("rows"), F.sum(size).alias("size"))
     places = with_total_before(places, order, F.col("size"), "before")
-    starts = places.groupBy("conv_id").agg(F.min("before").alias("start"))
-    part = F.floor((F.col("before") - F.col("start")) / part_bytes).alias("part")
-    parts = store(attach_summary(places, starts, ["conv_id"]).select(*order, part))
-    return attach(keyed, broadcast_if_small(parts), order).select(*turns.columns, "part")
+    starts = places.groupBy(*within).agg(F.min("before").alias("start"))
+    return attach_summary(places, starts, within).withColumn("offset", F.expr("before - start"))
 
 
 def _with_value(value: Column, use: Callable[[Column], Column]) -> Column:

@@ -103,3 +103,20 @@ def test_no_turns_give_no_conversations(spark):
 def test_a_control_string_that_cannot_be_escaped_is_refused():
     with pytest.raises(ValueError, match="two characters"):
         ChatTemplate(role_end="\n")
+
+
+def test_crowds_of_tied_and_repeated_turns_are_cut_into_bounded_parts(spark):
+    # All these turns are made up for the test.
+    opening, limit = "the same long opening " * 4, 500
+    rows = [(1, 0, "user", "first"), *[(1, 1, "assistant", "again")] * 400, (1, 2, "user", "last")]
+    rows += [(None, None, "assistant", f"{opening}{number % 25}") for number in range(60)]
+    rows += [(2, 0, "user", "long " * 250)] * 3
+    turns = table(spark, rows, "conv_id bigint, turn bigint, role string, text string")
+    parts = read_back(format_conversations(turns, part_bytes=limit)).collect()
+    for conv_id in (1, None, 2):
+        own = sorted((row for row in parts if row.conv_id == conv_id), key=lambda row: row.part)
+        expected = [row[2:] for row in sorted(row for row in rows if row[0] == conv_id)]
+        assert [tuple(turn) for row in own for turn in row.turns] == expected
+        trained = "".join(text for role, text in expected if role == "assistant")
+        assert "".join(row.loss_text for row in own) == trained
+        assert all(len(row.formatted) < 2 * limit or len(row.turns) == 1 for row in own)
