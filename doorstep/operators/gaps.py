@@ -7,7 +7,7 @@ from doorstep.functions.shapes import distance
 from doorstep.geometry import pairs, rings, validity, wkb
 from doorstep.operators.graphs import propagate_in_order
 from doorstep.operators.joins import attach
-from doorstep.operators.spatial_join import ShapePairs, covering_codes
+from doorstep.operators.spatial_join import ShapePairs
 from doorstep.schema import CODE, POINT
 from doorstep.session import stage
 from doorstep.units import EPSILON_DEG, METRES_PER_DEGREE
@@ -29,9 +29,8 @@ def is_apart(gap_deg: Column) -> Column:
     return gap_deg > TOUCHING_DEG + EPSILON_DEG
 
 
-def near_pairs(shapes: DataFrame, widest_deg: float = WIDEST_GAP_DEG) -> DataFrame:
+def near_pairs(index: ShapePairs, widest_deg: float = WIDEST_GAP_DEG) -> DataFrame:
     """The pairs of shapes with different codes that come close without meeting."""
-    index = ShapePairs(shapes)
     _, measured = index.within_reach(widest_deg)
     return index.by_code(measured.where(is_apart(F.col("gap_deg"))))
 
@@ -43,12 +42,11 @@ def drop_excluded_pairs(gaps: DataFrame, sea_gaps: DataFrame) -> DataFrame:
     return gaps.join(sea_gaps.distinct(), ["istat_a", "istat_b"], "left_anti")
 
 
-def drop_covered_gaps(gaps: DataFrame, shapes: DataFrame) -> DataFrame:
+def drop_covered_gaps(gaps: DataFrame, index: ShapePairs) -> DataFrame:
     """Remove the gaps whose middle lies inside a third municipality."""
     middles = gaps.withColumns({axis: F.col(f"mid_{axis}") for axis in POINT})
     around = (
-        covering_codes(middles, shapes)
-        .where("inside")
+        index.enclosing_codes(middles)
         .groupBy(*POINT)
         .agg(F.count("*").alias("codes"), F.array(F.min(CODE), F.max(CODE)).alias("extremes"))
     )
@@ -59,8 +57,9 @@ def drop_covered_gaps(gaps: DataFrame, shapes: DataFrame) -> DataFrame:
 
 def open_gaps(shapes: DataFrame, sea_gaps: DataFrame) -> DataFrame:
     """The near pairs with neither the sea nor a third municipality between them."""
-    on_land = stage(drop_excluded_pairs(near_pairs(shapes), sea_gaps))
-    return drop_covered_gaps(on_land, shapes).select(
+    index = ShapePairs(shapes)
+    on_land = stage(drop_excluded_pairs(near_pairs(index), sea_gaps))
+    return drop_covered_gaps(on_land, index).select(
         "shape_a", "shape_b", "istat_a", "istat_b", "gap_deg"
     )
 

@@ -4,6 +4,8 @@ Every box is filed in the finest grid whose cells are at least its size, so it t
 cells whether it is a rock or a continent, and no cell size needs tuning.
 """
 
+from functools import cached_property
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -85,8 +87,7 @@ class ShapePairs:
             )
         )
         pairs = (
-            Boundaries(self._shapes, "copy_of")
-            .with_containment(close)
+            self._boundaries.with_containment(close)
             .groupBy("copy_a", "copy_b")
             .agg(
                 F.some(F.coalesce("shared", "inside")).alias("meeting"),
@@ -113,23 +114,38 @@ class ShapePairs:
             .select("shape_a", "shape_b", "istat_a", "istat_b", *results)
         )
 
+    def enclosing_codes(self, points: DataFrame) -> DataFrame:
+        """For each distinct point, the codes of the shapes that it lies strictly inside."""
+        boxes = _filed(self._shapes.select("copy_of", CODE, "box").dropna(), 0.0)
+        candidates = _boxes_around(points, boxes.distinct(), _cell_sizes(boxes))
+        enclosing = self._boundaries.with_containment(candidates).where("inside")
+        return enclosing.select(*POINT, CODE).distinct()
+
+    @cached_property
+    def _boundaries(self) -> Boundaries:
+        return Boundaries(self._shapes, "copy_of")
+
 
 def covering_codes(points: DataFrame, shapes: DataFrame) -> DataFrame:
     """For each distinct point, the codes whose shapes cover it and whether it is ``inside``."""
     boxes = shapes.select(CODE, computed_once(envelope("geometry").alias("box"))).dropna()
     boxes = stage(_filed(boxes.distinct(), 0.0))
+    candidates = _boxes_around(points, boxes, _cell_sizes(boxes)).distinct()
+    return Boundaries(shapes).with_containment(candidates).where("covered").drop("covered")
+
+
+def _boxes_around(points: DataFrame, boxes: DataFrame, cell_sizes: Column) -> DataFrame:
+    """Each distinct point with the other columns of every filed box that it lies in."""
     x, y, box = F.col("longitude"), F.col("latitude"), F.col("box")
-    candidates = (
+    return (
         points.select(*POINT)
         .distinct()
-        .withColumn("cell_size", F.explode(_cell_sizes(boxes)))
+        .withColumn("cell_size", F.explode(cell_sizes))
         .withColumns({"cell_x": _cell(x), "cell_y": _cell(y)})
         .join(_in_cells(boxes), _CELL)
         .where(x.between(box.xmin, box.xmax) & y.between(box.ymin, box.ymax))
-        .select(*POINT, CODE)
-        .distinct()
+        .drop("box", *_CELL)
     )
-    return Boundaries(shapes).with_containment(candidates).where("covered").drop("covered")
 
 
 def _gaps(pairs: DataFrame, stretches: DataFrame, reach: float) -> DataFrame:

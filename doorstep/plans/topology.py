@@ -58,7 +58,8 @@ def find_near_pairs(
     spark: SparkSession, data_dir: str, *, widest_deg: float = gaps.WIDEST_GAP_DEG
 ) -> DataFrame:
     """Find the municipalities that come close without meeting, with each gap's width and middle."""
-    pairs = gaps.near_pairs(Register(spark, data_dir).table("boundary_shapes"), widest_deg)
+    index = ShapePairs(Register(spark, data_dir).table("boundary_shapes"))
+    pairs = gaps.near_pairs(index, widest_deg)
     gap_m = (F.col("gap_deg") * METRES_PER_DEGREE).alias("gap_m")
     return pairs.select(*_PAIR, "gap_deg", gap_m, "mid_longitude", "mid_latitude")
 
@@ -77,10 +78,10 @@ def classify_near_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     has in the wrong order, where the entry has no effect.
     """
     register = Register(spark, data_dir)
-    shapes, sea_gaps = register.table("boundary_shapes"), register.table("sea_gaps")
-    near = stage(gaps.near_pairs(shapes))
+    index, sea_gaps = ShapePairs(register.table("boundary_shapes")), register.table("sea_gaps")
+    near = stage(gaps.near_pairs(index))
     on_land = gaps.drop_excluded_pairs(near, sea_gaps)
-    still_open = gaps.drop_covered_gaps(on_land, shapes)
+    still_open = gaps.drop_covered_gaps(on_land, index)
     listed = sea_gaps.toDF("istat_b", "istat_a").distinct().withColumn("listed", F.lit(True))
     verdict = F.element_at(F.lit(["sea", "third_municipality", "open"]), F.count("*").cast("int"))
     return (

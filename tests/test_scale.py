@@ -16,6 +16,7 @@ from doorstep.operators import coverage, curve, graphs, ordering, proximity
 from doorstep.operators.gaps import near_pairs
 from doorstep.operators.joins import Blocks, BlockSize, attach, broadcast_if_small
 from doorstep.operators.polygon_tiles import polygon_features
+from doorstep.operators.spatial_join import ShapePairs
 from doorstep.operators.validation import BROADCAST_SETTING, Boundaries
 from doorstep.plain_sql import statements
 from doorstep.plans import addresses, layout, models, quality
@@ -88,7 +89,7 @@ def test_gaps_beside_a_crowd_of_overlapping_shapes(spark, like_a_cluster):
     squares.append(box(-1, 0, -6.5 / 4_096, 1))
     rows = [(i, f"{i:06d}", polygon(square)) for i, square in enumerate(squares)]
     shapes = spark.createDataFrame(rows, "shape_id bigint, codice_istat string, geometry binary")
-    found = near_pairs(shapes).select("shape_a", "shape_b", "gap_deg", "mid_latitude")
+    found = near_pairs(ShapePairs(shapes)).select("shape_a", "shape_b", "gap_deg", "mid_latitude")
     assert sorted(found.collect()) == [(i, 300, (6.5 + i) / 4_096, i / 4_096) for i in (0, 1)]
 
 
