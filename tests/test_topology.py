@@ -6,6 +6,7 @@ from math import dist
 import numpy as np
 import pytest
 
+from doorstep.operators.validation import BROADCAST_SETTING
 from doorstep.plans import boundaries, topology
 from doorstep.schema import BOUNDS
 from tests.support import plane
@@ -80,6 +81,12 @@ def test_open_gaps(spark, data_dir):
     assert set(found) == set(open_gaps(data_dir)) < set(near_pairs(data_dir))
 
 
+def test_open_gaps_among_shapes_too_large_to_broadcast(spark, awkward_dir, settings):
+    settings({BROADCAST_SETTING: "0"})
+    found = by_key(topology.find_open_gaps(spark, awkward_dir), "shape_a", "shape_b")
+    assert set(found) == set(open_gaps(awkward_dir))
+
+
 def test_near_pairs_are_classified(spark, awkward_dir):
     found = by_key(topology.classify_near_pairs(spark, awkward_dir), "shape_a", "shape_b")
     assert set(found) == set(near_pairs(awkward_dir))
