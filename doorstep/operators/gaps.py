@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from doorstep.functions.shapes import distance
 from doorstep.geometry import pairs, rings, validity, wkb
 from doorstep.operators.graphs import propagate_in_order
-from doorstep.operators.joins import attach
+from doorstep.operators.joins import attach, shuffled
 from doorstep.operators.spatial_join import ShapePairs
 from doorstep.schema import CODE, POINT
 from doorstep.session import stage
@@ -39,7 +39,7 @@ def drop_excluded_pairs(gaps: DataFrame, sea_gaps: DataFrame) -> DataFrame:
     """Remove the gaps whose codes are listed, in that order, as divided by the sea."""
     for a, b in KNOWN_SEA_GAPS:
         gaps = gaps.where((F.col("istat_a") != a) | (F.col("istat_b") != b))
-    return gaps.join(sea_gaps.distinct(), ["istat_a", "istat_b"], "left_anti")
+    return gaps.join(shuffled(sea_gaps.distinct()), ["istat_a", "istat_b"], "left_anti")
 
 
 def drop_covered_gaps(gaps: DataFrame, index: ShapePairs) -> DataFrame:
@@ -52,7 +52,8 @@ def drop_covered_gaps(gaps: DataFrame, index: ShapePairs) -> DataFrame:
     )
     foreign = F.array_except("extremes", F.array("istat_a", "istat_b"))
     by_third = (F.col("codes") > 2) | (F.array_size(foreign) > 0)
-    return attach(middles, around, POINT).where(F.isnull("codes") | ~by_third).select(*gaps.columns)
+    surrounded = attach(middles, shuffled(around), POINT)
+    return surrounded.where(F.isnull("codes") | ~by_third).select(*gaps.columns)
 
 
 def open_gaps(shapes: DataFrame, sea_gaps: DataFrame) -> DataFrame:
@@ -87,7 +88,7 @@ def close_gaps(shapes: DataFrame, sea_gaps: DataFrame) -> tuple[DataFrame, DataF
     gaps = stage(open_gaps(shapes, sea_gaps))
     geometries = shapes.select(shape_node().alias("node"), F.col("geometry").alias("value"))
     snapped = propagate_in_order(gap_links(gaps), geometries, _snap_onto, _SHAPES_PER_TASK)
-    snapped = snapped.select("node.shape_id", "value")
+    snapped = shuffled(snapped.select("node.shape_id", "value"))
 
     report = stage(
         gaps.join(snapped.toDF("shape_a", "geometry_a"), "shape_a")
@@ -105,7 +106,7 @@ def close_gaps(shapes: DataFrame, sea_gaps: DataFrame) -> tuple[DataFrame, DataF
     )
     geometry = F.when(F.col("gap_count") > 0, F.col("value")).otherwise(F.col("geometry"))
     closed = (
-        shapes.join(counts.join(snapped, "shape_id"), "shape_id", "left")
+        shapes.join(shuffled(counts.join(snapped, "shape_id")), "shape_id", "left")
         .fillna(0, ["gap_count", "gaps_left"])
         .withColumn("geometry", geometry)
         .drop("value")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from doorstep.functions.columns import computed_once
 from doorstep.functions.shapes import GAP_FIELDS, envelope
 from doorstep.functions.stretches import path_gap, to_stretches
-from doorstep.operators.joins import attach, broadcast_if_small, stack
+from doorstep.operators.joins import attach, broadcast_if_small, shuffled, stack
 from doorstep.operators.validation import Boundaries
 from doorstep.schema import CODE, POINT
 from doorstep.session import stage, task_count
@@ -104,20 +104,21 @@ class ShapePairs:
         pairs = measured.select(*results, F.explode(F.array_distinct(both_ways)).alias("pair"))
         pairs = pairs.withColumns({"copy_a": F.col("pair")[0], "copy_b": F.col("pair")[1]})
         # Codes are paired before shapes, so that many copies under one code never meet each other.
-        codes = self.members.select("copy_of", CODE).distinct()
+        codes = shuffled(self.members.select("copy_of", CODE).distinct())
+        members = shuffled(self.members)
         return (
             pairs.join(codes.toDF("copy_a", "istat_a"), "copy_a")
             .join(codes.toDF("copy_b", "istat_b"), "copy_b")
             .where("istat_a < istat_b")
-            .join(self.members.toDF("copy_a", "shape_a", "istat_a"), ["copy_a", "istat_a"])
-            .join(self.members.toDF("copy_b", "shape_b", "istat_b"), ["copy_b", "istat_b"])
+            .join(members.toDF("copy_a", "shape_a", "istat_a"), ["copy_a", "istat_a"])
+            .join(members.toDF("copy_b", "shape_b", "istat_b"), ["copy_b", "istat_b"])
             .select("shape_a", "shape_b", "istat_a", "istat_b", *results)
         )
 
     def enclosing_codes(self, points: DataFrame) -> DataFrame:
         """For each distinct point, the codes of the shapes that it lies strictly inside."""
         boxes = _filed(self._shapes.select("copy_of", CODE, "box").dropna(), 0.0)
-        candidates = _boxes_around(points, boxes.distinct(), _cell_sizes(boxes))
+        candidates = _boxes_around(points, shuffled(boxes.distinct()), _cell_sizes(boxes))
         enclosing = self._boundaries.with_containment(candidates).where("inside")
         return enclosing.select(*POINT, CODE).distinct()
 
@@ -152,7 +153,7 @@ def _gaps(pairs: DataFrame, stretches: DataFrame, reach: float) -> DataFrame:
     """The shortest line over a pair's ``numbers`` of stretches; of equals, the most south-west."""
     for place, side in enumerate("ab"):
         names = f"copy_{side}", f"number_{side}", f"path_{side}"
-        paths = stretches.select("copy_of", "number", "path").toDF(*names)
+        paths = shuffled(stretches.select("copy_of", "number", "path").toDF(*names))
         pairs = pairs.withColumn(names[1], F.col("numbers")[place]).join(paths, list(names[:2]))
     gaps = (
         pairs.select("*", computed_once(path_gap("path_a", "path_b", F.lit(reach)).alias("line")))
@@ -202,7 +203,7 @@ def _meeting_boxes(boxes: DataFrame) -> DataFrame:
     west, south = F.greatest(a.xmin, b.xmin), F.greatest(a.ymin, b.ymin)
     in_order = prober.copy_of <= row.copy_of
     return (
-        probing.join(own, place)
+        probing.join(shuffled(own), place)
         .where((F.col("own_size") < F.col("cell_size")) | in_order)
         .where((west <= F.least(a.xmax, b.xmax)) & (south <= F.least(a.ymax, b.ymax)))
         # Two boxes can share four cells; only the one with their overlap's corner reports them.
