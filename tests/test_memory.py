@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from doorstep.plans import boundaries
+from doorstep.plans import boundaries, refresh
 from tests.support.build import box, shapefile, write_tables, zipped
 
 
@@ -43,3 +43,8 @@ def test_building_boundaries_broadcasts_no_outlines(spark, two_neighbours, stage
     built = boundaries.build_boundaries(spark, two_neighbours)
     assert sorted(built.select("record_no", "gap_count").collect()) == [(1, 0), (2, 1)]
     assert broadcast_shape_columns(staged_plans()) == []
+
+
+def test_the_workflow_broadcasts_no_outlines(spark, two_neighbours, staged_plans):
+    assert ("boundaries", 2, 2) in refresh.run_workflow(spark, two_neighbours).collect()
+    assert broadcast_shape_columns(staged_plans()) == []
