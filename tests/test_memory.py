@@ -48,3 +48,9 @@ def test_building_boundaries_broadcasts_no_outlines(spark, two_neighbours, stage
 def test_the_workflow_broadcasts_no_outlines(spark, two_neighbours, staged_plans):
     assert ("boundaries", 2, 2) in refresh.run_workflow(spark, two_neighbours).collect()
     assert broadcast_shape_columns(staged_plans()) == []
+
+
+def test_the_repeated_workflow_broadcasts_no_outlines(spark, two_neighbours, staged_plans):
+    counts = refresh.refresh_all_outputs(spark, two_neighbours).collect()
+    assert (1, "boundaries", 2, 2) in counts and (2, "boundaries", 0, 2) in counts
+    assert broadcast_shape_columns(staged_plans()) == []
