@@ -18,8 +18,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from doorstep.arrays import bounds_of, mix, ranges
-from doorstep.batches import map_batches
-from doorstep.llm.tables import limit_batches, store
+from doorstep.batches import limit_batches, map_batches
+from doorstep.llm.tables import store
 from doorstep.llm.words import Words, find_sorted, small_batches
 from doorstep.operators.joins import attach, broadcast_if_small, stack
 from doorstep.operators.ordering import with_total_before

@@ -15,9 +15,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from doorstep.arrays import mix
-from doorstep.batches import map_batches
+from doorstep.batches import limit_batches, map_batches
 from doorstep.llm.prefixes import ShingleSets, Similarity, describe_sets, least_difference
-from doorstep.llm.tables import Stage, limit_batches, store, workspace
+from doorstep.llm.tables import Stage, store, workspace
 from doorstep.llm.words import small_batches
 from doorstep.operators.graphs import connected_components
 from doorstep.operators.joins import attach, attach_summary, broadcast_if_small, shuffled

@@ -24,9 +24,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from doorstep.arrays import bounds_of, mix, ranges
-from doorstep.batches import as_lists, batch_function, map_batches
+from doorstep.batches import as_lists, batch_function, limit_batches, map_batches
 from doorstep.functions.columns import computed_once
-from doorstep.llm.tables import Stage, limit_batches, store, workspace
+from doorstep.llm.tables import Stage, store, workspace
 from doorstep.llm.words import Words, small_batches
 from doorstep.operators.joins import broadcast_if_small, shuffled
 from doorstep.operators.ordering import top_rows

@@ -20,8 +20,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from doorstep.arrays import as_binaries, bounds_of, expand, flat_bytes
-from doorstep.batches import map_batches
-from doorstep.llm.tables import limit_batches
+from doorstep.batches import limit_batches, map_batches
 from doorstep.llm.words import cut_at, small_batches
 
 _BATCH_BYTES = 4 << 20

@@ -14,9 +14,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from doorstep.arrays import bounds_of, mix
-from doorstep.batches import as_lists, batch_function, map_batches
+from doorstep.batches import as_lists, batch_function, limit_batches, map_batches
 from doorstep.functions.columns import sums
-from doorstep.llm.tables import limit_batches, workspace
+from doorstep.llm.tables import workspace
 from doorstep.llm.words import Words, find_sorted, small_batches
 
 # Terms for groups of people. Those on one line can stand in for each other.

@@ -9,7 +9,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from doorstep.batches import batch_function
+from doorstep.batches import apply_sliced, as_lists, batch_function
 from doorstep.functions import protobuf as pb
 from doorstep.functions.mercator import EXTENT, TILE, tile_id
 from doorstep.operators.joins import attach, broadcast_if_small, stack
@@ -134,16 +134,15 @@ def _layer_body(groups: pa.Array, first_values: pa.Array, geometry_types: pa.Arr
     commands, _, copies = groups.flatten().flatten()
     tables = _ValueTables(groups)
     values = tables.place + first_values.to_numpy()[tables.group[tables.feature]]
-    tags = pb.joined(
-        np.bincount(tables.feature, minlength=len(commands)),
-        pb.concat(pb.varints(tables.key), pb.varints(values)),
+    tags = as_lists(
+        np.bincount(tables.feature, minlength=len(commands)) * 2,
+        pa.array(np.column_stack([tables.key, values]).ravel()),
     )
-    geometry = pb.joined(commands.value_lengths().to_numpy(), pb.varints(commands.flatten()))
     feature = pb.concat(
-        pb.delimited(_FEATURE_TAGS, tags),
+        pb.delimited(_FEATURE_TAGS, apply_sliced(_packed, tags)),
         pb.tag(_FEATURE_TYPE, pb.VARINT),
         pb.varints(geometry_types.take(tables.group)),
-        pb.delimited(_FEATURE_GEOMETRY, geometry),
+        pb.delimited(_FEATURE_GEOMETRY, apply_sliced(_packed, commands)),
     )
     features = pc.binary_repeat(pb.delimited(_LAYER_FEATURES, feature), copies)
     return pb.concat(
@@ -152,6 +151,11 @@ def _layer_body(groups: pa.Array, first_values: pa.Array, geometry_types: pa.Arr
     )
 
 
+def _packed(lists: pa.ListArray) -> pa.Array:
+    """Each list of numbers as varints, end to end."""
+    return pb.joined(lists.value_lengths().to_numpy(), pb.varints(lists.flatten()))
+
+
 class _ValueTables:
     """The distinct attribute values of each group, and each non-null attribute's place in them."""
 

@@ -1,9 +1,14 @@
 """What one process, task or Python call holds stays bounded as the tables grow."""
 
 import re
+import tracemalloc
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
+from doorstep.batches import as_lists
+from doorstep.operators import vector_tiles
 from doorstep.plans import boundaries, refresh
 from tests.support.build import box, shapefile, write_tables, zipped
 
@@ -54,3 +59,43 @@ def test_the_repeated_workflow_broadcasts_no_outlines(spark, two_neighbours, sta
     counts = refresh.refresh_all_outputs(spark, two_neighbours).collect()
     assert (1, "boundaries", 2, 2) in counts and (2, "boundaries", 0, 2) in counts
     assert broadcast_shape_columns(staged_plans()) == []
+
+
+@pytest.fixture
+def in_little_memory(spark, monkeypatch):
+    """Calls a column function on arrays as a worker would, allowing it twice their bytes."""
+    monkeypatch.setattr(F, "arrow_udf", lambda function, _: function)
+
+    def call(function, *arrays: pa.Array) -> pa.Array:
+        tracemalloc.start()
+        try:
+            result = function(*arrays)
+            _, peak = tracemalloc.get_traced_memory()
+        finally:
+            tracemalloc.stop()
+        assert peak < 2 * sum(array.nbytes for array in arrays)
+        assert len(result) == len(arrays[0])
+        for row in (0, len(result) // 3, len(result) - 1):
+            assert result[row] == function(*(array.take([row]) for array in arrays))[0]
+        return result
+
+    return call
+
+
+def tile_batch(tiles: int, features: int, commands: int) -> list[pa.Array]:
+    numbers = np.arange(tiles * features)
+    steps = np.arange(len(numbers) * commands, dtype=np.int32) % 8_191
+    members = pa.StructArray.from_arrays(
+        [
+            as_lists([commands] * len(numbers), pa.array(steps)),
+            pa.StructArray.from_arrays([numbers, numbers % 7], ["serial", "kind"]),
+            np.ones_like(numbers),
+        ],
+        ["commands", "tags", "copies"],
+    )
+    groups = as_lists([features] * tiles, members)
+    return [groups, pa.nulls(tiles, pa.binary()), pa.repeat(1, tiles), pa.repeat(b"", tiles)]
+
+
+def test_one_tile_of_many_outlines_is_encoded_in_little_memory(in_little_memory):
+    in_little_memory(vector_tiles._tile, *tile_batch(tiles=1, features=20_000, commands=200))
