@@ -99,3 +99,7 @@ def tile_batch(tiles: int, features: int, commands: int) -> list[pa.Array]:
 
 def test_one_tile_of_many_outlines_is_encoded_in_little_memory(in_little_memory):
     in_little_memory(vector_tiles._tile, *tile_batch(tiles=1, features=20_000, commands=200))
+
+
+def test_many_tiles_of_points_are_encoded_in_little_memory(in_little_memory):
+    in_little_memory(vector_tiles._tile, *tile_batch(tiles=800, features=500, commands=3))
