@@ -8,9 +8,10 @@ import pyarrow as pa
 import pytest
 
 from doorstep.batches import as_lists
+from doorstep.functions import shapes
 from doorstep.operators import vector_tiles
 from doorstep.plans import boundaries, refresh
-from tests.support.build import box, shapefile, write_tables, zipped
+from tests.support.build import box, polygon, shapefile, write_tables, zipped
 
 
 @pytest.fixture
@@ -103,3 +104,15 @@ def test_one_tile_of_many_outlines_is_encoded_in_little_memory(in_little_memory)
 
 def test_many_tiles_of_points_are_encoded_in_little_memory(in_little_memory):
     in_little_memory(vector_tiles._tile, *tile_batch(tiles=800, features=500, commands=3))
+
+
+@pytest.fixture(scope="module")
+def circles() -> pa.Array:
+    """16 MB of shapes, no two alike."""
+    ring = np.exp(2j * np.pi * (np.arange(201) % 200) / 200)
+    head = polygon([(0, 0)] * len(ring))[: -ring.nbytes]
+    return pa.array([head + (ring + 3 * number).tobytes() for number in range(5_000)])
+
+
+def test_many_shapes_are_oriented_in_little_memory(in_little_memory, circles):
+    assert in_little_memory(shapes.interior_on_left, circles) == circles
