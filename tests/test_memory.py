@@ -6,12 +6,13 @@ import tracemalloc
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from doorstep.batches import as_lists
 from doorstep.functions import shapes
 from doorstep.operators import vector_tiles
-from doorstep.plans import boundaries, refresh
-from tests.support.build import box, polygon, shapefile, write_tables, zipped
+from doorstep.plans import boundaries, corrections, refresh
+from tests.support.build import address, box, line, polygon, shapefile, write_tables, zipped
 
 
 @pytest.fixture
@@ -116,3 +117,58 @@ def circles() -> pa.Array:
 
 def test_many_shapes_are_oriented_in_little_memory(in_little_memory, circles):
     assert in_little_memory(shapes.interior_on_left, circles) == circles
+
+
+@pytest.fixture
+def one_street(tmp_path) -> str:
+    """A hundred houses of six entrances each, of which the last has no point."""
+    rows = []
+    for row_id in range(600):
+        house, door = divmod(row_id, 6)
+        point = (12 + house / 128, 42.0) if door < 5 else ()
+        serials = {"progressivo_nazionale": "1", "progressivo_accesso": str(row_id)}
+        rows.append(address(row_id, "001001", *point, civico=str(house + 1), **serials))
+    return write_tables(
+        tmp_path,
+        address_rows=rows,
+        address_reissues=[line(1, 3, "001001", progressivo_accesso="0")],
+        boundary_shapes=[(1, "001001", "Square", polygon(box(11, 41, 14, 43)))],
+    )
+
+
+@pytest.fixture
+def in_small_tasks(spark, settings, one_street):
+    """Runs a job on the street with 75 rows a task, which must give eight tasks at a time."""
+    settings({"spark.doorstep.taskRows": "75", "spark.sql.shuffle.partitions": "1"})
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    context, tracker = spark.sparkContext, spark.sparkContext.statusTracker()
+
+    def run(job) -> list:
+        context.setLocalProperty("spark.jobGroup.id", one_street)
+        try:
+            rows = job(spark, one_street).collect()
+        finally:
+            context.setLocalProperty("spark.jobGroup.id", None)
+        jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(one_street))
+        stages = (tracker.getStageInfo(stage) for job in jobs for stage in job.stageIds)
+        assert max(stage.numTasks for stage in stages if stage) >= 8
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "1"
+        assert spark.conf.get("spark.sql.files.minPartitionNum", None) is None
+        return rows
+
+    return run
+
+
+def test_corrections_take_more_tasks_for_more_rows(in_small_tasks):
+    rows = in_small_tasks(corrections.build_corrected_register)
+    assert sorted((row.row_id, row.point_source, row.longitude) for row in rows) == [
+        (i, "confirmed" if i % 6 < 5 else "same_number", 12 + i // 6 / 128) for i in range(600)
+    ]
+
+
+def test_rows_that_landed_together_are_joined_in_one_task(spark, settings):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false", **corrections._KEEP_RUNS})
+    rows, facts = (spark.range(0, 1_000, step).toDF("row_id") for step in (1, 2))
+    joined = corrections._joined_in_runs(rows, facts).select("row_id", F.spark_partition_id())
+    ids, tasks = zip(*joined.collect())
+    assert sorted(ids) == list(range(0, 1_000, 2)) and len(set(tasks)) == 1
