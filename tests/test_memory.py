@@ -172,3 +172,8 @@ def test_rows_that_landed_together_are_joined_in_one_task(spark, settings):
     joined = corrections._joined_in_runs(rows, facts).select("row_id", F.spark_partition_id())
     ids, tasks = zip(*joined.collect())
     assert sorted(ids) == list(range(0, 1_000, 2)) and len(set(tasks)) == 1
+
+
+def test_many_shapes_are_measured_in_little_memory(in_little_memory, circles):
+    areas = in_little_memory(shapes.measures, circles).field("area_deg2")
+    assert np.allclose(areas, np.pi, rtol=0.001)
