@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from doorstep.batches import as_lists
 from doorstep.functions import shapes
 from doorstep.operators import vector_tiles
+from doorstep.operators.validation import BROADCAST_SETTING, Boundaries
 from doorstep.plans import boundaries, corrections, refresh
 from tests.support.build import address, box, line, polygon, shapefile, write_tables, zipped
 
@@ -177,3 +178,15 @@ def test_rows_that_landed_together_are_joined_in_one_task(spark, settings):
 def test_many_shapes_are_measured_in_little_memory(in_little_memory, circles):
     areas = in_little_memory(shapes.measures, circles).field("area_deg2")
     assert np.allclose(areas, np.pi, rtol=0.001)
+
+
+def test_stored_shapes_are_indexed_in_small_blocks(spark, settings, circles, tmp_path, monkeypatch):
+    settings({BROADCAST_SETTING: "0"})
+    folder = tmp_path / "blocks"
+    monkeypatch.setattr("doorstep.operators.validation.fresh_folder", lambda *_: str(folder))
+    table = pa.table({"key": range(len(circles)), "geometry": circles})
+    stored = Boundaries(spark.createDataFrame(table), "key")
+    centres = spark.range(len(circles)).selectExpr("id key", "3d * id longitude", "0d latitude")
+    assert stored.with_containment(centres).where("inside").count() == len(circles)
+    sizes = spark.read.parquet(str(folder)).groupBy("block").agg(F.sum(F.length("geometry")))
+    assert max(size for _, size in sizes.collect()) < 3 << 20
