@@ -10,7 +10,7 @@ from doorstep.functions.text import street_key, strip
 from doorstep.operators.corrections import surviving_rows
 from doorstep.operators.joins import shuffled, stack
 from doorstep.schema import CODE, ENTRANCE, FIELDS, POINT
-from doorstep.session import stage
+from doorstep.session import stage, tasks_sized_for
 from doorstep.sinks.output import Output
 from doorstep.sources.register import Register
 
@@ -58,22 +58,22 @@ def profile_address_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     def rows_where(condition: Column) -> Column:
         return F.sum(F.when(condition, F.col("count")).otherwise(0))
 
-    value = F.col("value")
-    return (
-        Register(spark, data_dir)
-        .spread("address_rows")
-        .unpivot("region_code", list(FIELDS), "field_name", "value")
-        .groupBy("region_code", "field_name", value)
-        .count()
-        .groupBy("region_code", "field_name")
-        .agg(
-            F.sum("count").alias("row_count"),
-            rows_where(value.isNull()).alias("null_count"),
-            rows_where(strip(value) == "").alias("blank_count"),
-            F.count(value).alias("distinct_count"),
-            F.max(F.length(value)).alias("max_length"),
+    register, value = Register(spark, data_dir), F.col("value")
+    with tasks_sized_for(register.table("address_rows")):
+        return stage(
+            register.spread("address_rows")
+            .unpivot("region_code", list(FIELDS), "field_name", "value")
+            .groupBy("region_code", "field_name", value)
+            .count()
+            .groupBy("region_code", "field_name")
+            .agg(
+                F.sum("count").alias("row_count"),
+                rows_where(value.isNull()).alias("null_count"),
+                rows_where(strip(value) == "").alias("blank_count"),
+                F.count(value).alias("distinct_count"),
+                F.max(F.length(value)).alias("max_length"),
+            )
         )
-    )
 
 
 def find_stacked_points(spark: SparkSession, data_dir: str, *, min_entrances: int = 5) -> DataFrame:

@@ -12,7 +12,7 @@ from doorstep.batches import as_lists
 from doorstep.functions import shapes
 from doorstep.operators import vector_tiles
 from doorstep.operators.validation import BROADCAST_SETTING, Boundaries
-from doorstep.plans import boundaries, corrections, refresh
+from doorstep.plans import boundaries, corrections, profiling, refresh
 from tests.support.build import address, box, line, polygon, shapefile, write_tables, zipped
 
 
@@ -190,3 +190,8 @@ def test_stored_shapes_are_indexed_in_small_blocks(spark, settings, circles, tmp
     assert stored.with_containment(centres).where("inside").count() == len(circles)
     sizes = spark.read.parquet(str(folder)).groupBy("block").agg(F.sum(F.length("geometry")))
     assert max(size for _, size in sizes.collect()) < 3 << 20
+
+
+def test_profiles_take_more_tasks_for_more_rows(in_small_tasks):
+    rows = in_small_tasks(profiling.profile_address_columns)
+    assert ("NORD", "civico", 600, 0, 0, 100, 3) in rows and len(rows) == 18
