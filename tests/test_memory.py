@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from doorstep.batches import as_lists
-from doorstep.functions import shapes
+from doorstep.functions import shapes, stretches
 from doorstep.operators import vector_tiles
 from doorstep.operators.validation import BROADCAST_SETTING, Boundaries
 from doorstep.plans import boundaries, corrections, profiling, refresh
@@ -195,3 +195,8 @@ def test_stored_shapes_are_indexed_in_small_blocks(spark, settings, circles, tmp
 def test_profiles_take_more_tasks_for_more_rows(in_small_tasks):
     rows = in_small_tasks(profiling.profile_address_columns)
     assert ("NORD", "civico", 600, 0, 0, 100, 3) in rows and len(rows) == 18
+
+
+def test_many_shapes_are_cut_into_stretches_in_little_memory(in_little_memory, circles):
+    counts = in_little_memory(stretches.to_stretches, circles).value_lengths()
+    assert counts.unique().to_pylist() == [13]
