@@ -200,3 +200,8 @@ def test_profiles_take_more_tasks_for_more_rows(in_small_tasks):
 def test_many_shapes_are_cut_into_stretches_in_little_memory(in_little_memory, circles):
     counts = in_little_memory(stretches.to_stretches, circles).value_lengths()
     assert counts.unique().to_pylist() == [13]
+
+
+def test_many_shapes_are_opened_in_little_memory(in_little_memory, circles):
+    vertices = in_little_memory(shapes.to_polygons, circles).flatten(recursive=True)
+    assert len(vertices) == 201 * len(circles)
