@@ -12,7 +12,7 @@ from doorstep.operators.joins import attach, shuffled
 from doorstep.operators.proximity import nearest_points
 from doorstep.operators.validation import is_flagged
 from doorstep.schema import CODE, POINT, STREET
-from doorstep.session import stage
+from doorstep.session import stage, tasks_sized_for
 from doorstep.sources.register import Register
 
 # From the loosest match to the closest.
@@ -27,13 +27,14 @@ def interpolate_coordinates(spark: SparkSession, data_dir: str) -> DataFrame:
     ``basis`` is 'same_number', 'between' the nearest numbers on the same side, or 'none'.
     """
     register = Register(spark, data_dir)
-    measured = register.measured("progressivo_nazionale", "civico")
-    numbered = measured.select("*", computed_once(house_number().alias("number")))
-    estimates = house_estimates(numbered, wanted=~is_located())
-    unlocated = register.addresses().where(~is_located())
-    unlocated = unlocated.select("row_id", *STREET, house_number().alias("number"))
-    estimated = attach(unlocated, shuffled(estimates), HOUSE)
-    return estimated.select("row_id", "basis", *POINT).fillna("none")
+    with tasks_sized_for(register.table("address_rows")):
+        measured = register.measured("progressivo_nazionale", "civico")
+        numbered = measured.select("*", computed_once(house_number().alias("number")))
+        estimates = house_estimates(numbered, wanted=~is_located())
+        unlocated = register.addresses().where(~is_located())
+        unlocated = unlocated.select("row_id", *STREET, house_number().alias("number"))
+        estimated = attach(unlocated, shuffled(estimates), HOUSE)
+        return stage(estimated.select("row_id", "basis", *POINT).fillna("none"))
 
 
 def geocode_by_text(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from doorstep.batches import as_lists
 from doorstep.functions import shapes, stretches
 from doorstep.operators import vector_tiles
 from doorstep.operators.validation import BROADCAST_SETTING, Boundaries
-from doorstep.plans import boundaries, corrections, profiling, refresh
+from doorstep.plans import boundaries, corrections, geocoding, profiling, refresh
 from tests.support.build import address, box, line, polygon, shapefile, write_tables, zipped
 
 
@@ -205,3 +205,9 @@ def test_many_shapes_are_cut_into_stretches_in_little_memory(in_little_memory, c
 def test_many_shapes_are_opened_in_little_memory(in_little_memory, circles):
     vertices = in_little_memory(shapes.to_polygons, circles).flatten(recursive=True)
     assert len(vertices) == 201 * len(circles)
+
+
+def test_estimates_take_more_tasks_for_more_rows(in_small_tasks):
+    assert sorted(in_small_tasks(geocoding.interpolate_coordinates)) == [
+        (6 * house + 5, "same_number", 12 + house / 128, 42.0) for house in range(100)
+    ]
