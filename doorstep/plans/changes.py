@@ -19,7 +19,7 @@ from doorstep.operators.shapes import winning_patches
 from doorstep.operators.tiling import pyramid
 from doorstep.operators.validation import Boundaries, is_flagged, quality_counts
 from doorstep.schema import CODE, ENTRANCE, FIELDS, POINT, RAW_POINT
-from doorstep.session import stage, stage_table
+from doorstep.session import stage, stage_table, tasks_sized_for
 from doorstep.sinks.output import KeyedOutput, Output
 from doorstep.sources.register import Register
 
@@ -94,11 +94,15 @@ def upsert_addresses(
     rows, lines = register.spread("address_rows"), register.table("address_reissues")
     first = entrance_table(rows)
     if not output.exists():
-        output.publish(first)
-    merged = output.publish(
-        merge_entrances(output.read(first.schema), entrance_table(lines)),
-        rejected=stack(rows, lines).where(F.isnull(ENTRANCE)),
-    )
+        # Small files here let the merge read them in small tasks.
+        with tasks_sized_for(rows):
+            output.publish(first)
+    stored, reissued = output.read(first.schema), entrance_table(lines)
+    with tasks_sized_for(stack(stored, reissued)):
+        merged = output.publish(
+            merge_entrances(stored, reissued),
+            rejected=stack(rows, lines).where(F.isnull(ENTRANCE)),
+        )
     release_date = F.col("recency.release_date")
     action = F.when(release_date.isNull(), "kept").when(F.col("in_first_release"), "updated")
     return merged.select(*FIELDS, release_date, action.otherwise("inserted").alias("merge_action"))

@@ -12,7 +12,7 @@ from doorstep.batches import as_lists
 from doorstep.functions import shapes, stretches
 from doorstep.operators import vector_tiles
 from doorstep.operators.validation import BROADCAST_SETTING, Boundaries
-from doorstep.plans import boundaries, corrections, geocoding, profiling, refresh
+from doorstep.plans import boundaries, changes, corrections, geocoding, profiling, refresh
 from tests.support.build import address, box, line, polygon, shapefile, write_tables, zipped
 
 
@@ -211,3 +211,8 @@ def test_estimates_take_more_tasks_for_more_rows(in_small_tasks):
     assert sorted(in_small_tasks(geocoding.interpolate_coordinates)) == [
         (6 * house + 5, "same_number", 12 + house / 128, 42.0) for house in range(100)
     ]
+
+
+def test_merges_take_more_tasks_for_more_rows(in_small_tasks):
+    rows = in_small_tasks(changes.upsert_addresses)
+    assert sorted(row.merge_action for row in rows) == ["kept"] * 599 + ["updated"]
