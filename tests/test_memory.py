@@ -216,3 +216,13 @@ def test_estimates_take_more_tasks_for_more_rows(in_small_tasks):
 def test_merges_take_more_tasks_for_more_rows(in_small_tasks):
     rows = in_small_tasks(changes.upsert_addresses)
     assert sorted(row.merge_action for row in rows) == ["kept"] * 599 + ["updated"]
+
+
+def test_column_functions_limit_batches_unless_the_session_has_a_limit(spark, settings):
+    limit = "spark.sql.execution.arrow.maxBytesPerBatch"
+    settings({limit: "1m"})
+    shapes.from_polygons("polygons")
+    assert spark.conf.get(limit) == "1m"
+    spark.conf.unset(limit)
+    shapes.from_polygons("polygons")
+    assert spark.conf.get(limit) == "8m"
