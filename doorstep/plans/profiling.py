@@ -78,17 +78,18 @@ def profile_address_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def find_stacked_points(spark: SparkSession, data_dir: str, *, min_entrances: int = 5) -> DataFrame:
     """Detect placeholder coordinates: points on which a municipality has put many entrances."""
-    return (
-        Register(spark, data_dir)
-        .located()
-        .groupBy(CODE, *POINT)
-        .agg(
-            F.count_distinct(ENTRANCE).alias("entrance_count"),
-            F.count("*").alias("address_count"),
-            F.count_distinct("progressivo_nazionale").alias("street_count"),
+    register = Register(spark, data_dir)
+    with tasks_sized_for(register.table("address_rows")):
+        return stage(
+            register.located()
+            .groupBy(CODE, *POINT)
+            .agg(
+                F.count_distinct(ENTRANCE).alias("entrance_count"),
+                F.count("*").alias("address_count"),
+                F.count_distinct("progressivo_nazionale").alias("street_count"),
+            )
+            .where(F.col("entrance_count") >= min_entrances)
         )
-        .where(F.col("entrance_count") >= min_entrances)
-    )
 
 
 def deduplicate_entrances(

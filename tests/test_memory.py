@@ -226,3 +226,9 @@ def test_column_functions_limit_batches_unless_the_session_has_a_limit(spark, se
     spark.conf.unset(limit)
     shapes.from_polygons("polygons")
     assert spark.conf.get(limit) == "8m"
+
+
+def test_stacked_points_take_more_tasks_for_more_rows(in_small_tasks):
+    assert sorted(in_small_tasks(profiling.find_stacked_points)) == [
+        ("001001", 12 + house / 128, 42.0, 5, 5, 1) for house in range(100)
+    ]
