@@ -8,7 +8,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from doorstep.batches import as_lists
+from doorstep.batches import as_lists, map_batches
 from doorstep.functions import shapes, stretches
 from doorstep.operators import vector_tiles
 from doorstep.operators.validation import BROADCAST_SETTING, Boundaries
@@ -232,3 +232,12 @@ def test_stacked_points_take_more_tasks_for_more_rows(in_small_tasks):
     assert sorted(in_small_tasks(profiling.find_stacked_points)) == [
         ("001001", 12 + house / 128, 42.0, 5, 5, 1) for house in range(100)
     ]
+
+
+def test_large_values_reach_a_task_function_in_small_batches(spark):
+    def sizes(batches):
+        yield pa.record_batch({"size": [batch.nbytes for batch in batches]})
+
+    spark.conf.unset("spark.sql.execution.arrow.maxBytesPerBatch")
+    values = spark.range(100, 400, numPartitions=1).selectExpr("repeat(string(id), 30000)")
+    assert max(map_batches(values, sizes, "size bigint").collect()).size < 9 << 20
