@@ -12,7 +12,7 @@ from doorstep.batches import as_lists, map_batches
 from doorstep.functions import shapes, stretches
 from doorstep.operators import vector_tiles
 from doorstep.operators.validation import BROADCAST_SETTING, Boundaries
-from doorstep.plans import boundaries, changes, corrections, geocoding, profiling, refresh
+from doorstep.plans import boundaries, changes, corrections, geocoding, models, profiling, refresh
 from tests.support.build import address, box, line, polygon, shapefile, write_tables, zipped
 
 
@@ -241,3 +241,10 @@ def test_large_values_reach_a_task_function_in_small_batches(spark):
     spark.conf.unset("spark.sql.execution.arrow.maxBytesPerBatch")
     values = spark.range(100, 400, numPartitions=1).selectExpr("repeat(string(id), 30000)")
     assert max(map_batches(values, sizes, "size bigint").collect()).size < 9 << 20
+
+
+def test_settlements_pair_cells_by_patch_in_small_tasks(in_small_tasks, staged_plans):
+    assert sorted(in_small_tasks(models.find_settlements)) == [
+        (row_id, row_id - row_id % 6, 5) for row_id in range(600) if row_id % 6 < 5
+    ]
+    assert "hashpartitioning(patch#" in staged_plans()
