@@ -65,10 +65,9 @@ class Refresh:
 
     def map_archives(self) -> DataFrame:
         """``dataset_id``, ``path`` and ``tile_count`` of the archives in the maps' indexes."""
-        schema = "dataset_id bigint, archives array<struct<file:string,tile_count:bigint>>"
-        indexes = self.maps.read(schema, "json", pathGlobFilter=MAP_INDEX)
-        path = F.concat(F.lit(f"{self.maps.current}/dataset_id="), "dataset_id", F.lit("/"), "file")
-        archives = indexes.select("dataset_id", F.inline("archives"))
+        index = F.from_json("text", "archives array<struct<file:string,tile_count:bigint>>")
+        archives = self.maps.texts(MAP_INDEX).select("*", F.inline(index["archives"]))
+        path = F.concat("folder", F.lit("/"), "file")
         return archives.select("dataset_id", path.alias("path"), "tile_count")
 
     def run(
@@ -246,7 +245,7 @@ def run_workflow(
         outcomes.agg(*sums("address_count", "tile_count")).first,
         read_json_lookup(spark, lookup_file).count,
         shapes.count,
-        lambda: refresh.addresses.read(DATASET_ADDRESSES).count(),
+        refresh.addresses.row_count,
         lambda: refresh.map_archives().agg(*sums("tile_count")).first()[0],
     )
     counts = {

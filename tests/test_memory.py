@@ -1,10 +1,12 @@
 """What one process, task or Python call holds stays bounded as the tables grow."""
 
+import json
 import re
 import tracemalloc
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -248,3 +250,36 @@ def test_settlements_pair_cells_by_patch_in_small_tasks(in_small_tasks, staged_p
         (row_id, row_id - row_id % 6, 5) for row_id in range(600) if row_id % 6 < 5
     ]
     assert "hashpartitioning(patch#" in staged_plans()
+
+
+@pytest.fixture
+def forty_datasets(spark, tmp_path) -> refresh.Refresh:
+    """An output in which dataset N has N addresses, and a map whose index claims 2 N tiles."""
+    for dataset in range(40):
+        rows, maps = (
+            tmp_path / f"dataset_{kind}/current/dataset_id={dataset}"
+            for kind in ("addresses", "maps")
+        )
+        rows.mkdir(parents=True)
+        maps.mkdir(parents=True)
+        pq.write_table(pa.table({"civico": pa.repeat("1", dataset)}), rows / "part-0.parquet")
+        index = {"archives": [{"file": "overview.pmtiles", "tile_count": 2 * dataset}]}
+        (maps / "map.json").write_text(json.dumps(index))
+    return refresh.Refresh(spark, tmp_path, tmp_path)
+
+
+def test_stored_outputs_are_counted_without_a_list_of_all_files(forty_datasets):
+    archives, maps = forty_datasets.map_archives(), forty_datasets.maps.current
+    assert archives.inputFiles() == []
+    assert sorted(archives.collect()) == [
+        (i, f"{maps}/dataset_id={i}/overview.pmtiles", 2 * i) for i in range(40)
+    ]
+    assert forty_datasets.addresses.row_count() == sum(range(40))
+
+
+def test_listing_datasets_takes_no_task_per_folder(spark, forty_datasets):
+    context = spark.sparkContext
+    job = context._jsc.sc().dagScheduler().numTotalJobs()
+    assert forty_datasets.addresses.read("civico string").count() == sum(range(40))
+    (listing,) = context.statusTracker().getJobInfo(job).stageIds
+    assert context.statusTracker().getStageInfo(listing).numTasks == context.defaultParallelism
