@@ -26,6 +26,9 @@ log = logging.getLogger(__name__)
 STORED_COLUMNS = (*PUBLISHED_FIELDS, "geometry", *FLAGS, "bbox")
 RECORD = ("archive_id", "record_no")
 
+# A scan that names more folders than this is slower to plan than one of their parent.
+_NAMED_FOLDERS = 2_500
+
 _NOT_TEXT = {
     "dataset_id": "bigint",
     **dict.fromkeys((*POINT, "oob_distance_m"), "double"),
@@ -104,9 +107,13 @@ def publish_datasets(
 
 
 def current_addresses(output: DatasetFolders, datasets: DataFrame) -> DataFrame:
-    """The published rows of some datasets."""
-    wanted = broadcast_if_small(datasets.select("dataset_id"))
-    return output.read(DATASET_ADDRESSES).join(wanted, "dataset_id", "left_semi")
+    """The published rows of some built datasets. If they are few, no others are even listed."""
+    wanted, columns = datasets.select("dataset_id"), ["dataset_id", *STORED_COLUMNS]
+    ids = [row.dataset_id for row in wanted.take(_NAMED_FOLDERS + 1)]
+    if len(ids) <= _NAMED_FOLDERS:
+        return output.read(DATASET_ADDRESSES, sorted(set(ids))).select(*columns)
+    rows = output.read(DATASET_ADDRESSES)
+    return rows.join(broadcast_if_small(wanted), "dataset_id", "left_semi")
 
 
 def report_counts(written: Written, path: str) -> None:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from doorstep.batches import as_lists, map_batches
 from doorstep.functions import shapes, stretches
-from doorstep.operators import vector_tiles
+from doorstep.operators import publishing, vector_tiles
 from doorstep.operators.validation import BROADCAST_SETTING, Boundaries
 from doorstep.plans import boundaries, changes, corrections, geocoding, models, profiling, refresh
 from tests.support.build import address, box, line, polygon, shapefile, write_tables, zipped
@@ -283,3 +283,18 @@ def test_listing_datasets_takes_no_task_per_folder(spark, forty_datasets):
     assert forty_datasets.addresses.read("civico string").count() == sum(range(40))
     (listing,) = context.statusTracker().getJobInfo(job).stageIds
     assert context.statusTracker().getStageInfo(listing).numTasks == context.defaultParallelism
+
+
+def test_a_few_rebuilt_datasets_are_read_without_listing_the_rest(
+    spark, forty_datasets, monkeypatch
+):
+    rebuilt = spark.range(2, 5).toDF("dataset_id")
+    named = publishing.current_addresses(forty_datasets.addresses, rebuilt)
+    assert len(named.inputFiles()) == 3
+    assert publishing.current_addresses(forty_datasets.addresses, rebuilt.limit(0)).isEmpty()
+
+    monkeypatch.setattr(publishing, "_NAMED_FOLDERS", 2)
+    joined = publishing.current_addresses(forty_datasets.addresses, rebuilt)
+    assert named.dtypes == joined.dtypes
+    for rows in (named, joined):
+        assert dict(rows.groupBy("dataset_id").count().collect()) == {2: 2, 3: 3, 4: 4}
