@@ -45,7 +45,8 @@ def encode_vector_tiles(
     ``sizes`` has one row per tile, with its ``feature_count`` and any other facts. ``features`` has
     the tile, the attributes and the drawing ``commands``. Features are put in order before they are
     encoded, so payloads are not moved again. Only a crowded tile is encoded beforehand, in slices
-    by many tasks and with equal features counted instead of repeated.
+    by many tasks and with equal features counted instead of repeated. Spark joins the slices, so
+    Python never holds such a tile whole.
     """
     tile, order = [*within, *TILE], [*within, "tile_id"]
     features = features.select(*tile, "commands", F.struct(*attributes).alias("tags"))
@@ -79,7 +80,9 @@ def encode_vector_tiles(
         features = marked.where("slices IS NULL").drop("slices")
         parts.append(in_slices(marked.where("slices IS NOT NULL")))
     facts = sizes.drop(*tile).columns
-    mvt = _tile("features", "body", F.lit(geometry_type), F.lit(_layer_head(layer, attributes)))
+    head = F.lit(_layer_head(layer, attributes))
+    front = _tile("features", F.octet_length("body"), F.lit(geometry_type), head)
+    mvt = F.concat(front, F.coalesce("body", F.lit(b"")))
     return (
         stack(*parts, features.withColumn("copies", F.lit(1)))
         .select("*", tile_id())
@@ -113,10 +116,11 @@ def _layer_head(name: str, keys: Sequence[str]) -> bytes:
 
 
 @batch_function("binary")
-def _tile(groups: pa.Array, sliced: pa.Array, kinds: pa.Array, heads: pa.Array) -> pa.Array:
-    """A whole tile, from its features or from the body that its slices gave."""
-    bodies = _layer_body(groups, pa.repeat(0, len(groups)), kinds)
-    return pb.delimited(_TILE_LAYERS, pb.concat(heads, pc.coalesce(sliced, bodies)))
+def _tile(groups: pa.Array, sliced_bytes: pa.Array, kinds: pa.Array, heads: pa.Array) -> pa.Array:
+    """A whole tile from its features, or what precedes the bytes that its slices gave."""
+    layers = pb.concat(heads, _layer_body(groups, pa.repeat(0, len(groups)), kinds))
+    sizes = pc.add(pc.binary_length(layers), sliced_bytes.cast(pa.int64()).fill_null(0))
+    return pb.concat(pb.tag(_TILE_LAYERS, pb.DELIMITED), pb.varints(sizes), layers)
 
 
 @batch_function("binary")

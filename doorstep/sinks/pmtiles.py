@@ -12,6 +12,7 @@ Each archive holds all the map's tiles in the zooms and bounds that it states.
 import gzip
 import json
 import struct
+import zlib
 from collections.abc import Iterator
 from itertools import accumulate
 from math import atan, ceil, degrees, floor, pi, sinh
@@ -25,9 +26,8 @@ from pyspark.sql import functions as F
 
 from doorstep import files
 from doorstep.arrays import flat_bytes
-from doorstep.batches import batch_function, for_each_batch, map_batches, runs_of
+from doorstep.batches import for_each_batch, map_batches, runs_of
 from doorstep.functions import protobuf as pb
-from doorstep.functions.columns import computed_once
 from doorstep.functions.mercator import zoomed_out
 from doorstep.session import task_count
 from doorstep.sinks.output import write_table
@@ -45,6 +45,10 @@ _UNITS_PER_DEGREE = 10_000_000
 # Header and root must fit the first 16 KiB, which this many root entries always do.
 _MAX_LEAVES = 800
 
+# Tiles are compressed and written in pieces, since a crowded one can have any size.
+_PIECE_BYTES = 1 << 20
+_GZIP_HEADER = gzip.compress(b"", compresslevel=6, mtime=0)[:10]
+
 
 class Layer(NamedTuple):
     """The name of the tiles' only layer, and the type of each of its attributes."""
@@ -73,11 +77,11 @@ def write_maps(
     # The directories precede the tiles but depend on all their lengths. So each tile is sent twice,
     # first without its payload.
     rows = (
-        tiles.select(*columns, computed_once(_gzipped("mvt").alias("mvt")))
-        .withColumns({"archive": archive, "byte_length": F.octet_length("mvt").cast("bigint")})
-        .withColumn("mvt", F.explode(F.array(F.lit(None), "mvt")))
+        _gzipped(tiles)
+        .withColumn("archive", archive)
         .repartition(task_count(tiles.sparkSession), "archive")
-        .sortWithinPartitions("archive", F.isnotnull("mvt"), "tile_id")
+        .sortWithinPartitions("archive", F.isnotnull("mvt"), "tile_id", "start")
+        .select(*columns, "mvt", "archive", "byte_length")
     )
 
     def write_archives(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -162,9 +166,40 @@ def _offsets(lengths: np.ndarray) -> np.ndarray:
     return np.cumsum(lengths) - lengths
 
 
-@batch_function("binary")
-def _gzipped(payloads: pa.Array) -> pa.Array:
-    return pa.array(map(_gzip, payloads.to_pylist()), pa.binary())
+def _gzipped(tiles: DataFrame) -> DataFrame:
+    """Each tile's compressed ``mvt``, in pieces ordered by ``start``.
+
+    One more row per tile has no payload, but the ``byte_length`` of all its pieces.
+    """
+    columns, size, start = tiles.drop("mvt").columns, F.octet_length("mvt"), F.col("start")
+    pieces = (
+        tiles.withColumn("start", F.explode(F.sequence(F.lit(0), size, F.lit(_PIECE_BYTES))))
+        .withColumn("last", size - start < _PIECE_BYTES)
+        .select(*columns, start, F.substring("mvt", start + 1, _PIECE_BYTES).alias("mvt"), "last")
+    )
+    schema = pieces.drop("last").schema.toNullable().add("byte_length", "long")
+    return map_batches(pieces, _gzip_pieces, schema)
+
+
+def _gzip_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        rows = []
+        places = zip(batch["start"].to_pylist(), batch["last"].to_pylist())
+        for row, (start, last) in enumerate(places):
+            piece, packed = batch["mvt"][row].as_py(), b"" if start else _GZIP_HEADER
+            if not start:
+                deflater, checksum, length = zlib.compressobj(6, wbits=-zlib.MAX_WBITS), 0, 0
+            packed += deflater.compress(piece)
+            checksum = zlib.crc32(piece, checksum)
+            if last:
+                packed += deflater.flush() + struct.pack("<2I", checksum, start + len(piece))
+                rows.append((row, None, length + len(packed)))
+            rows.append((row, packed, None))
+            length += len(packed)
+        sources, payloads, lengths = zip(*rows)
+        tiles = batch.drop_columns(["mvt", "last"]).take(pa.array(sources))
+        tiles = tiles.append_column("mvt", pa.array(payloads, pa.binary()))
+        yield tiles.append_column("byte_length", pa.array(lengths, pa.int64()))
 
 
 def _gzip(data: bytes) -> bytes:

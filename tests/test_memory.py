@@ -1,5 +1,6 @@
 """What one process, task or Python call holds stays bounded as the tables grow."""
 
+import gzip
 import json
 import re
 import tracemalloc
@@ -12,9 +13,10 @@ from pyspark.sql import functions as F
 
 from doorstep.batches import as_lists, map_batches
 from doorstep.functions import shapes, stretches
-from doorstep.operators import publishing, vector_tiles
+from doorstep.operators import publishing, tiling, vector_tiles
 from doorstep.operators.validation import BROADCAST_SETTING, Boundaries
 from doorstep.plans import boundaries, changes, corrections, geocoding, models, profiling, refresh
+from doorstep.sinks import pmtiles
 from tests.support.build import address, box, line, polygon, shapefile, write_tables, zipped
 
 
@@ -298,3 +300,54 @@ def test_a_few_rebuilt_datasets_are_read_without_listing_the_rest(
     assert named.dtypes == joined.dtypes
     for rows in (named, joined):
         assert dict(rows.groupBy("dataset_id").count().collect()) == {2: 2, 3: 3, 4: 4}
+
+
+@pytest.fixture
+def python_input_limit(spark, monkeypatch):
+    """Makes Python workers fail on a batch, or on a value, of more than the given bytes."""
+    frames = type(spark.range(0))
+    arrow_udf, map_in_arrow = F.arrow_udf, frames.mapInArrow
+
+    def limit(batch_bytes: float = np.inf, value_bytes: float = np.inf) -> None:
+        def checked(arrays):
+            values = (v for a in arrays if a.type == pa.binary() for v in a.drop_null().to_pylist())
+            largest = max(map(len, values), default=0)
+            if sum(array.nbytes for array in arrays) > batch_bytes or largest > value_bytes:
+                raise MemoryError("too many bytes at once")
+            return arrays
+
+        def column_function(function, return_type):
+            return arrow_udf(lambda *arrays: function(*checked(arrays)), return_type)
+
+        def task_function(frame, function, schema):
+            def run(batches):
+                return function(batch for batch in batches if checked(batch.columns))
+
+            return map_in_arrow(frame, run, schema)
+
+        monkeypatch.setattr(F, "arrow_udf", column_function)
+        monkeypatch.setattr(frames, "mapInArrow", task_function)
+
+    return limit
+
+
+def test_a_crowded_tile_never_reaches_python_whole(spark, python_input_limit):
+    python_input_limit(value_bytes=10_000)
+    tile = "0 z", "0 x", "0 y"
+    features = spark.range(2_000).selectExpr(*tile, "array(9, 2 * id, 0) commands", "id < 7 marked")
+    sizes = spark.range(1).selectExpr(*tile, "2000L feature_count")
+    (row,) = vector_tiles.encode_vector_tiles(features, sizes, "a", 1, ["marked"], 100).collect()
+    assert len(row.mvt) > 10_000 and vector_tiles.count_features(row.mvt, "marked") == (2_000, 7)
+
+
+def test_large_tiles_are_archived_in_pieces(spark, python_input_limit, settings, tmp_path):
+    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "3"})
+    python_input_limit(value_bytes=1.1 * 2**20)
+    # Made-up payloads: the archive does not look into them.
+    payloads = [np.random.default_rng(1).bytes(size) for size in (3_500_000, 0, 2 << 20, 10)]
+    rows = [(1, i // 2, i % 2, i + 1, payload) for i, payload in enumerate(payloads)]
+    tiles = spark.createDataFrame(rows, "z int, x int, y int, tile_id bigint, mvt binary")
+    index = pmtiles.write_maps(tiles, tmp_path.as_uri(), tiling.ADDRESS_LAYER)
+    spans = index.orderBy("tile_id").select("byte_offset", "byte_length").collect()
+    archive = (tmp_path / "data/overview.pmtiles").read_bytes()
+    assert [gzip.decompress(archive[at : at + size]) for at, size in spans] == payloads
