@@ -1,6 +1,7 @@
 """Cut edges where they meet, find what lies on either side, and trace the result into polygons."""
 
-from collections.abc import Callable
+from array import array
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -67,11 +68,19 @@ def split_at_contacts(start, end, owner) -> tuple[np.ndarray, np.ndarray, np.nda
     for _ in range(_MAX_PASSES):
         if not changed.any():
             return start, end, source
-        a, b = _candidate_pairs(start, end, owner[source], changed)
-        edge = np.concatenate((a, a, b, b))
-        vertex = np.concatenate((start[b], end[b], start[a], end[a]))
+        welded_start, welded_end, cuts = start.copy(), end.copy(), []
+        for a, b in _candidate_pairs(start, end, owner[source], changed):
+            edge = np.concatenate((a, a, b, b))
+            vertex = np.concatenate((start[b], end[b], start[a], end[a]))
+            _weld(welded_start, start, edge, vertex)
+            _weld(welded_end, end, edge, vertex)
+
+            touching = distances(vertex, start[edge], end[edge]) < EPSILON_DEG
+            clear = ~touching.reshape(4, -1).any(axis=0)
+            a, b, crossing = crossings(start, end, a[clear], b[clear])
+            touching &= (vertex != start[edge]) & (vertex != end[edge])
+            cuts += [(edge[touching], vertex[touching]), (a, crossing), (b, crossing)]
 
-        welded_start, welded_end = _weld(start, edge, vertex), _weld(end, edge, vertex)
         moved = (welded_start != start) | (welded_end != end)
         if moved.any():
             kept = welded_start != welded_end
@@ -79,14 +88,9 @@ def split_at_contacts(start, end, owner) -> tuple[np.ndarray, np.ndarray, np.nda
             changed = (changed | moved)[kept]
             continue
 
-        touching = distances(vertex, start[edge], end[edge]) < EPSILON_DEG
-        clear = ~touching.reshape(4, -1).any(axis=0)
-        a, b, crossing = crossings(start, end, a[clear], b[clear])
-        touching &= (vertex != start[edge]) & (vertex != end[edge])
-        cut_edge = np.concatenate((edge[touching], a, b))
+        cut_edge, cut_point = map(np.concatenate, zip(*cuts))
         if not len(cut_edge):
             return start, end, source
-        cut_point = np.concatenate((vertex[touching], crossing, crossing))
         start, end, parent = _cut(start, end, cut_edge, cut_point)
         source, changed = source[parent], np.isin(parent, cut_edge)
     raise ArithmeticError(f"edges near {start[changed][:1]} keep creating new contacts")
@@ -137,26 +141,24 @@ def _merge_equal(owner, start, end, weights):
     return owner[first[kept]], start[first[kept]], end[first[kept]], total[kept]
 
 
-def _candidate_pairs(start, end, owner, changed) -> tuple[np.ndarray, np.ndarray]:
-    """Each pair of edges with meeting bounds of which at least one has changed, once."""
+def _candidate_pairs(start, end, owner, changed) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """In chunks, each pair of edges with meeting bounds of which at least one has changed, once."""
     asked = np.flatnonzero(changed)
     # In a ring cut by many crossings, pieces that follow each other are no compact group.
     order = np.lexsort((z_order(start), owner)) if len(start) > 20_000 else np.arange(len(start))
     tree = SegmentTree(start[order], end[order], np.bincount(owner))
     chunks = tree.meeting(start[asked], end[asked], owner[asked], margin=2 * _WELD_DEG)
-    query, b = map(np.concatenate, zip(*chunks))
-    a, b = asked[query], order[b]
-    tiny = (a == b) & (np.abs(end - start) < _WELD_DEG)[a]
-    kept = (a < b) | ~changed[b] | tiny
-    return a[kept], b[kept]
+    tiny = np.abs(end - start) < _WELD_DEG
+    for query, found in chunks:
+        a, b = asked[query], order[found]
+        kept = (a < b) | ~changed[b] | ((a == b) & tiny[a])
+        yield a[kept], b[kept]
 
 
-def _weld(tips: np.ndarray, edge: np.ndarray, vertex: np.ndarray) -> np.ndarray:
-    """Move each edge's tip onto the lowest vertex that is indistinguishable from it."""
+def _weld(welded: np.ndarray, tips: np.ndarray, edge: np.ndarray, vertex: np.ndarray) -> None:
+    """Move each edge's ``welded`` tip onto the lowest vertex indistinguishable from its tip."""
     close = (vertex < tips[edge]) & (np.abs(vertex - tips[edge]) < _WELD_DEG)
-    welded = tips.copy()
     np.minimum.at(welded, edge[close], vertex[close])
-    return welded
 
 
 def _cut(start, end, edge, point) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -182,19 +184,21 @@ def _trace(start: np.ndarray, end: np.ndarray) -> list[Ring]:
         turn = np.searchsorted(options, np.angle(start[edge] - end[edge])) - 1
         successor[edge] += turn % len(options)
 
-    node = np.searchsorted(start, start).tolist()
-    unvisited = dict(enumerate(successor.tolist()))
+    # Flat arrays, with -1 for a visited edge or a node off the path, keep a long outline small.
+    nodes, places = np.searchsorted(start, start), np.full(len(start), -1)
+    node, place, following = map(memoryview, (nodes, places, successor))
     loops = []
     for edge in range(len(start)):
-        path, place = [], {}
-        while edge in unvisited:
+        path = array("q")
+        while following[edge] >= 0:
             place[node[edge]] = len(path)
             path.append(edge)
-            edge = unvisited.pop(edge)
-            if node[edge] in place:
-                loop = path[place[node[edge]] :]
+            following[edge], edge = -1, following[edge]
+            if place[node[edge]] >= 0:
+                loop = np.array(path[place[node[edge]] :])
                 del path[-len(loop) :]
-                for member in loop:
-                    del place[node[member]]
+                places[nodes[loop]] = -1
                 loops.append(start[loop])
+        for member in path:
+            place[node[member]] = -1
     return loops

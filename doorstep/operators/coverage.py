@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from doorstep.batches import as_points, batch_function
+from doorstep.batches import as_points, batch_function, small_batches
 from doorstep.functions.columns import computed_once
 from doorstep.functions.hilbert import hilbert_key
 from doorstep.functions.shapes import envelope, interior_on_left, measures
@@ -39,7 +39,8 @@ _MERGE_GROWTH = 12
 def dissolve(shapes: DataFrame, key: str, task_edges: int = _TASK_EDGES) -> DataFrame:
     """Per key the union of its valid shapes, as one valid geometry."""
     directed = shapes.select(key, interior_on_left("geometry").alias("geometry"))
-    return _outlines(_reduced_edges(directed, [key], task_edges))
+    with small_batches(shapes.sparkSession):
+        return stage(_outlines(_reduced_edges(directed, [key], task_edges)))
 
 
 def uncovered_holes(shapes: DataFrame, largest_deg2: float) -> DataFrame:
@@ -54,11 +55,12 @@ def uncovered_holes(shapes: DataFrame, largest_deg2: float) -> DataFrame:
     wanted = max(_SMALLEST_CELL_DEG, 2 * sqrt(largest_deg2), widest / _MOST_CELLS_ACROSS)
     size = 2.0 ** ceil(log2(wanted))
     clipped = shapes.select(F.inline(_cut_into_cells(interior_on_left("geometry"), F.lit(size))))
-    cells = stage(
-        _gathered(_reduced_edges(clipped, _CELL, _CELL_EDGES)).select(
-            *_CELL, _uncovered("edges", *_CELL, F.lit(size)).alias("patches")
+    with small_batches(shapes.sparkSession):
+        cells = stage(
+            _gathered(_reduced_edges(clipped, _CELL, _CELL_EDGES)).select(
+                *_CELL, _uncovered("edges", *_CELL, F.lit(size)).alias("patches")
+            )
         )
-    )
     patches = stage(
         cells.select(*_CELL, F.explode("patches").alias("geometry")).select(
             "*",

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from doorstep.batches import stage_shapes
 from doorstep.functions.columns import sums, unpacked
 from doorstep.functions.coordinates import metres
 from doorstep.functions.shapes import measures, relation
@@ -186,7 +187,7 @@ def dissolve_provinces(
     shapes = _valid_shapes(spark, data_dir).withColumn("province", province_of(F.col(CODE)))
     shapes = shapes.dropna(subset=["province", "was_invalid"])
     counts = shapes.groupBy("province").agg(F.count_distinct(CODE).alias("municipality_count"))
-    outlines = with_bbox(stage(dissolve(shapes, "province")).dropna()).withColumn(
+    outlines = with_bbox(dissolve(shapes, "province").dropna()).withColumn(
         "area_deg2", measures("geometry")["area_deg2"]
     )
     with Output(spark, output_dir, "provinces").replacing() as folder:
@@ -195,7 +196,7 @@ def dissolve_provinces(
 
 
 def _valid_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stage(repaired(Register(spark, data_dir).spread("boundary_shapes")))
+    return stage_shapes(repaired(Register(spark, data_dir).spread("boundary_shapes")))
 
 
 def _meeting_pairs(shapes: DataFrame) -> DataFrame:

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from doorstep.batches import as_lists, map_batches
 from doorstep.functions import shapes, stretches
-from doorstep.operators import publishing, tiling, vector_tiles
+from doorstep.geometry.validity import even_odd_polygons
+from doorstep.operators import coverage, publishing, tiling, vector_tiles
 from doorstep.operators.validation import BROADCAST_SETTING, Boundaries
 from doorstep.plans import boundaries, changes, corrections, geocoding, models, profiling, refresh
 from doorstep.sinks import pmtiles
@@ -351,3 +352,30 @@ def test_large_tiles_are_archived_in_pieces(spark, python_input_limit, settings,
     spans = index.orderBy("tile_id").select("byte_offset", "byte_length").collect()
     archive = (tmp_path / "data/overview.pmtiles").read_bytes()
     assert [gzip.decompress(archive[at : at + size]) for at, size in spans] == payloads
+
+
+@pytest.fixture
+def many_circles(spark, circles, python_input_limit):
+    """3 MB of boundaries in one partition, of which no worker may get half at once."""
+    ids = range(1_000)
+    codes = [f"{i:06d}" for i in ids]
+    table = pa.table({"shape_id": ids, "codice_istat": codes, "geometry": circles[: len(ids)]})
+    python_input_limit(batch_bytes=1.25 * 2**20)
+    return spark.createDataFrame(table).repartition(1)
+
+
+def test_shapes_are_dissolved_in_small_batches(many_circles):
+    outlines = coverage.dissolve(many_circles.withColumn("key", F.col("shape_id") % 100), "key")
+    counts = outlines.select(shapes.measures("geometry")["polygon_count"].alias("count"), "key")
+    assert counts.where("key = 3").collect() == [(10, 3)] and outlines.count() == 100
+
+
+def test_a_long_outline_is_traced_in_little_memory():
+    ring = np.exp(2j * np.pi * np.arange(100_000) / 100_000)
+    tracemalloc.start()
+    try:
+        ((traced,),) = even_odd_polygons([ring])
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert np.array_equal(np.sort(traced), np.sort(ring)) and peak < 30 * ring.nbytes
