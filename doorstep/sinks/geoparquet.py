@@ -7,6 +7,7 @@ PyArrow. File names depend only on the partition, so a retried task replaces its
 import json
 import re
 from collections.abc import Iterable, Iterator, Sequence
+from contextlib import nullcontext
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -19,7 +20,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DataType, StructType
 
 from doorstep import files
-from doorstep.batches import map_batches, runs_of
+from doorstep.batches import map_batches, runs_of, small_batches
 from doorstep.functions.columns import sums
 from doorstep.functions.coordinates import encode_points
 from doorstep.geometry import wkb
@@ -27,6 +28,8 @@ from doorstep.schema import BBOX_TYPE, BOUNDS, POINT
 
 ROW_GROUP_ROWS = 100_000
 _ROW_GROUP_BYTES = 64 << 20
+# Ends a row group of polygons early; a full one of points stays below it.
+_ROW_GROUP_GEOMETRY_BYTES = 3 << 20
 _TYPE_NAMES = {wkb.POINT: "Point", wkb.POLYGON: "Polygon", wkb.MULTIPOLYGON: "MultiPolygon"}
 _MANIFEST_COLUMNS = (
     "file string, row_count bigint, flagged_count bigint, "
@@ -81,7 +84,9 @@ def write_geoparquet(
 
     totals = Observation()
     entries = map_batches(frame, write_partition, manifest_schema)
-    entries.observe(totals, *sums("row_count", "flagged_count")).write.parquet(f"{folder}/manifest")
+    entries = entries.observe(totals, *sums("row_count", "flagged_count"))
+    with small_batches(spark) if "geometry" in frame.columns else nullcontext():
+        entries.write.parquet(f"{folder}/manifest")
     if not totals.get["row_count"]:
         write_empty_geoparquet(schema, f"{folder}/data")
     manifest = spark.read.schema(manifest_schema).parquet(f"{folder}/manifest")
@@ -104,13 +109,14 @@ def _with_geometry(batch: pa.RecordBatch) -> pa.RecordBatch:
 def _row_groups(
     batches: Iterable[pa.RecordBatch], schema: pa.Schema, most_rows: int
 ) -> Iterator[pa.Table]:
-    held, rows, size = [], 0, 0
+    held, rows, size, geometry = [], 0, 0, 0
     for batch in batches:
         held.append(batch.select(schema.names))
         rows, size = rows + batch.num_rows, size + batch.nbytes
-        if rows >= most_rows or size >= _ROW_GROUP_BYTES:
+        geometry += batch["geometry"].nbytes
+        if rows >= most_rows or size >= _ROW_GROUP_BYTES or geometry >= _ROW_GROUP_GEOMETRY_BYTES:
             yield pa.Table.from_batches(held).cast(schema)
-            held, rows, size = [], 0, 0
+            held, rows, size, geometry = [], 0, 0, 0
     if held:
         yield pa.Table.from_batches(held).cast(schema)
 

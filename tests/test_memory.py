@@ -15,9 +15,10 @@ from doorstep.batches import as_lists, map_batches
 from doorstep.functions import shapes, stretches
 from doorstep.geometry.validity import even_odd_polygons
 from doorstep.operators import coverage, publishing, tiling, vector_tiles
+from doorstep.operators.shapes import with_bbox
 from doorstep.operators.validation import BROADCAST_SETTING, Boundaries
 from doorstep.plans import boundaries, changes, corrections, geocoding, models, profiling, refresh
-from doorstep.sinks import pmtiles
+from doorstep.sinks import geoparquet, pmtiles
 from tests.support.build import address, box, line, polygon, shapefile, write_tables, zipped
 
 
@@ -379,3 +380,11 @@ def test_a_long_outline_is_traced_in_little_memory():
     finally:
         tracemalloc.stop()
     assert np.array_equal(np.sort(traced), np.sort(ring)) and peak < 30 * ring.nbytes
+
+
+def test_shapes_are_written_in_small_batches_and_row_groups(many_circles, tmp_path):
+    repeated = many_circles.withColumn("copy", F.explode(F.lit([1, 2, 3])))
+    assert geoparquet.write_geoparquet(with_bbox(repeated), tmp_path).read().count() == 3_000
+    (footer,) = map(pq.read_metadata, tmp_path.glob("data/*.parquet"))
+    groups = map(footer.row_group, range(footer.num_row_groups))
+    assert max(group.num_rows for group in groups) < 1_400
