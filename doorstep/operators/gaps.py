@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from doorstep.batches import stage_shapes
 from doorstep.functions.shapes import distance
 from doorstep.geometry import pairs, rings, validity, wkb
 from doorstep.operators.graphs import propagate_in_order
@@ -59,7 +60,7 @@ def drop_covered_gaps(gaps: DataFrame, index: ShapePairs) -> DataFrame:
 def open_gaps(shapes: DataFrame, sea_gaps: DataFrame) -> DataFrame:
     """The near pairs with neither the sea nor a third municipality between them."""
     index = ShapePairs(shapes)
-    on_land = stage(drop_excluded_pairs(near_pairs(index), sea_gaps))
+    on_land = stage_shapes(drop_excluded_pairs(near_pairs(index), sea_gaps))
     return drop_covered_gaps(on_land, index).select(
         "shape_a", "shape_b", "istat_a", "istat_b", "gap_deg"
     )

@@ -9,6 +9,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from doorstep.batches import stage_shapes
 from doorstep.functions.columns import computed_once
 from doorstep.functions.shapes import GAP_FIELDS, envelope
 from doorstep.functions.stretches import path_gap, to_stretches
@@ -29,7 +30,7 @@ class ShapePairs:
     """
 
     def __init__(self, shapes: DataFrame):
-        boxed = stage(
+        boxed = stage_shapes(
             shapes.select(
                 "shape_id",
                 CODE,
@@ -67,7 +68,7 @@ class ShapePairs:
         stretches = F.posexplode(to_stretches("geometry")).alias("number", "stretch")
         stretches = self._groups.select("copy_of", "codes", stretches).select("*", "stretch.*")
         wholes = self._groups.drop("geometry")
-        parts = stage(_filed(stack(stretches.drop("stretch"), wholes), reach / 2))
+        parts = stage_shapes(_filed(stack(stretches.drop("stretch"), wholes), reach / 2))
 
         a, b = F.col("a"), F.col("b")
         holder = F.when(a.number.isNull() & b.opens_ring, a.copy_of)

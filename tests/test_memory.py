@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from doorstep.batches import as_lists, map_batches
 from doorstep.functions import shapes, stretches
 from doorstep.geometry.validity import even_odd_polygons
-from doorstep.operators import coverage, publishing, tiling, vector_tiles
+from doorstep.operators import coverage, gaps, publishing, tiling, vector_tiles
 from doorstep.operators.shapes import with_bbox
 from doorstep.operators.validation import BROADCAST_SETTING, Boundaries
 from doorstep.plans import boundaries, changes, corrections, geocoding, models, profiling, refresh
@@ -388,3 +388,20 @@ def test_shapes_are_written_in_small_batches_and_row_groups(many_circles, tmp_pa
     (footer,) = map(pq.read_metadata, tmp_path.glob("data/*.parquet"))
     groups = map(footer.row_group, range(footer.num_row_groups))
     assert max(group.num_rows for group in groups) < 1_400
+
+
+@pytest.fixture
+def circles_in_pairs(spark, python_input_limit) -> tuple:
+    """300 pairs of circles a thousandth of a degree apart, and no sea. Batches must be small."""
+    ring = np.exp(2j * np.pi * (np.arange(201) % 200) / 200)
+    head = polygon([(0, 0)] * len(ring))[: -ring.nbytes]
+    outlines = (head + (ring + 5 * (i // 2) + 2.001 * (i % 2)).tobytes() for i in range(600))
+    rows = [(i, f"{i:06d}", outline) for i, outline in enumerate(outlines)]
+    frame = spark.createDataFrame(rows, "shape_id bigint, codice_istat string, geometry binary")
+    python_input_limit(batch_bytes=1.25 * 2**20)
+    return frame.repartition(1), spark.createDataFrame([], "istat_a string, istat_b string")
+
+
+def test_gaps_are_found_in_small_batches(circles_in_pairs):
+    found = gaps.open_gaps(*circles_in_pairs).select("shape_a", "shape_b")
+    assert sorted(found.collect()) == [(i, i + 1) for i in range(0, 600, 2)]
