@@ -9,11 +9,12 @@ their rings cut and rebuilt in Python.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from doorstep.batches import stage_shapes
 from doorstep.functions.columns import computed_once
 from doorstep.functions.shapes import invalid_reason, to_polygons
 from doorstep.operators.joins import shuffled, stack
 from doorstep.operators.shapes import repaired
-from doorstep.session import stage, task_count
+from doorstep.session import task_count
 from doorstep.units import EPSILON_DEG
 
 # Wider than any distance at which the exact test sees a contact.
@@ -44,7 +45,7 @@ def _findings(shapes: DataFrame) -> DataFrame:
     distinct = F.filter(first, lambda vertex, place: vertex != _ahead(first, place, 1))
     lone = F.when(F.size("rings") == 1, distinct).otherwise(F.array())
     undecided = (F.size(ring) >= 3) & ~_circles_once(ring, F.col("centre"))
-    rings = stage(
+    rings = stage_shapes(
         shapes.select("shape_id", computed_once(F.flatten(to_polygons("geometry")).alias("rings")))
         .where(F.size("rings") > 0)
         .select("shape_id", computed_once(lone.alias("ring")))

@@ -17,6 +17,7 @@ from doorstep.geometry.validity import even_odd_polygons
 from doorstep.operators import coverage, gaps, publishing, tiling, vector_tiles
 from doorstep.operators.shapes import with_bbox
 from doorstep.operators.validation import BROADCAST_SETTING, Boundaries
+from doorstep.operators.validity import screened
 from doorstep.plans import boundaries, changes, corrections, geocoding, models, profiling, refresh
 from doorstep.sinks import geoparquet, pmtiles
 from tests.support.build import address, box, line, polygon, shapefile, write_tables, zipped
@@ -405,3 +406,7 @@ def circles_in_pairs(spark, python_input_limit) -> tuple:
 def test_gaps_are_found_in_small_batches(circles_in_pairs):
     found = gaps.open_gaps(*circles_in_pairs).select("shape_a", "shape_b")
     assert sorted(found.collect()) == [(i, i + 1) for i in range(0, 600, 2)]
+
+
+def test_shapes_are_screened_in_small_batches(many_circles):
+    assert dict(screened(many_circles).collect()) == dict.fromkeys(range(1_000), False)
