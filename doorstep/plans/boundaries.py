@@ -5,6 +5,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from doorstep.batches import stage_shapes
 from doorstep.functions.columns import computed_once, unpacked
 from doorstep.functions.projection import utm_to_lonlat
 from doorstep.functions.shapes import checked_envelope, measures, read_error
@@ -46,11 +47,11 @@ def build_boundaries(
     record, as written.
     """
     register = Register(spark, data_dir)
-    records = stage(layer_records(register.table("boundary_archives")))
+    records = stage_shapes(layer_records(register.table("boundary_archives")))
     layer = decode_shapes(records).select(
         F.struct("bundle_id", "record_no").alias("shape_id"), CODE, "nome_comune", "geometry"
     )
-    shapes = stage(repaired(reprojected(layer)))
+    shapes = stage_shapes(repaired(reprojected(layer)))
     closed, gaps = close_gaps(shapes, register.table("sea_gaps"))
     columns = ["shape_id.*", CODE, "nome_comune"]
     result = with_bbox(closed.select(*columns, "was_invalid", "gap_count", "geometry"))
@@ -73,7 +74,7 @@ def read_shapefile(
 
     All bundles without a readable layer are stored with their problem, as 'unreadable_bundles'.
     """
-    records = stage(layer_records(Register(spark, data_dir).table("boundary_archives")))
+    records = stage_shapes(layer_records(Register(spark, data_dir).table("boundary_archives")))
     report = Output(spark, output_dir, "unreadable_bundles")
     if count := report.publish(_unreadable_bundles(records)).count():
         log.warning("%d bundles give no boundaries; see %s", count, report.root)
@@ -211,14 +212,14 @@ def diff_boundary_editions(spark: SparkSession, data_dir: str) -> DataFrame:
     register = Register(spark, data_dir)
     layer = decode_shapes(layer_records(register.table("boundary_archives")))
     old = register.spread("boundary_shapes")
-    new = stage(reprojected(layer.select(CODE, "geometry")))
+    new = stage_shapes(reprojected(layer.select(CODE, "geometry")))
 
     def shifts(shapes: DataFrame, other: DataFrame, alone: str) -> DataFrame:
         vertices = to_vertices(shapes.dropna(subset=CODE), [CODE])
         return Boundaries(other).with_edge_distance(vertices).withColumn("presence", F.lit(alone))
 
     shift = F.max("edge_m")
-    return (
+    return stage_shapes(
         stack(shifts(old, new, "old_only"), shifts(new, old, "new_only"))
         .groupBy(CODE, "presence")
         .agg(shift.alias("edge_m"))

@@ -410,3 +410,10 @@ def test_gaps_are_found_in_small_batches(circles_in_pairs):
 
 def test_shapes_are_screened_in_small_batches(many_circles):
     assert dict(screened(many_circles).collect()) == dict.fromkeys(range(1_000), False)
+
+
+def test_editions_are_compared_in_small_batches(spark, circles, python_input_limit, tmp_path):
+    old = [(i, f"{i:06d}", "Circle", shape) for i, shape in enumerate(circles[:2_000].to_pylist())]
+    python_input_limit(batch_bytes=1.25 * 2**20)
+    found = boundaries.diff_boundary_editions(spark, write_tables(tmp_path, boundary_shapes=old))
+    assert sorted(found.collect()) == [(code, "old_only", None, True) for _, code, _, _ in old]
