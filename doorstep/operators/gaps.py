@@ -91,7 +91,7 @@ def close_gaps(shapes: DataFrame, sea_gaps: DataFrame) -> tuple[DataFrame, DataF
     snapped = propagate_in_order(gap_links(gaps), geometries, _snap_onto, _SHAPES_PER_TASK)
     snapped = shuffled(snapped.select("node.shape_id", "value"))
 
-    report = stage(
+    report = stage_shapes(
         gaps.join(snapped.toDF("shape_a", "geometry_a"), "shape_a")
         .join(snapped.toDF("shape_b", "geometry_b"), "shape_b")
         .withColumn("after_deg", distance("geometry_a", "geometry_b"))

@@ -417,3 +417,11 @@ def test_editions_are_compared_in_small_batches(spark, circles, python_input_lim
     python_input_limit(batch_bytes=1.25 * 2**20)
     found = boundaries.diff_boundary_editions(spark, write_tables(tmp_path, boundary_shapes=old))
     assert sorted(found.collect()) == [(code, "old_only", None, True) for _, code, _, _ in old]
+
+
+def test_gaps_are_closed_and_measured_again_in_small_batches(circles_in_pairs, settings):
+    settings({"spark.sql.shuffle.partitions": "1"})
+    closed, report = gaps.close_gaps(*circles_in_pairs)
+    counts = closed.select("shape_id", "gap_count", "gaps_left")
+    assert sorted(counts.collect()) == [(i, i % 2, 0) for i in range(600)]
+    assert report.where("after_m = 0").count() == 300
